@@ -1,0 +1,67 @@
+"""Feeding stored rows to a running query in the order in which they once arrived."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.listener import StreamingQueryProgress
+
+from chronofleet.storage.folders import literal_glob
+from chronofleet.storage.scratch import materialize
+from chronofleet.streaming.job import StreamJob
+
+
+class Replay:
+    """Cuts rows into portions of equal ``received_at`` span and delivers them one by one.
+
+    A replay is an experiment with a watermark of its own, so it needs a new job folder.
+    """
+
+    def __init__(self, job: StreamJob, rows: DataFrame, portions: int):
+        self._job = job
+        self._schema = rows.schema
+        self._portions = portions
+        self._waiting = job.folder / "replay" / "waiting"
+        self._delivered = job.folder / "replay" / "delivered"
+
+        rows = materialize(rows)
+        arrival = F.unix_millis("received_at")
+        first, last = rows.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
+        portion = F.floor((arrival - first) * portions / (last - first + 1))
+        rows.withColumn("portion", portion).write.partitionBy("portion").parquet(self._waiting.path)
+        self._delivered.make_folder()
+
+    def stream(self) -> DataFrame:
+        reader = self._job.spark.readStream.schema(self._schema)
+        return reader.parquet(f"{literal_glob(self._delivered.path)}/*")
+
+    def run(self, writer: DataStreamWriter, name: str) -> Iterator[StreamingQueryProgress]:
+        """Run a query on the stream, yielding the progress of each micro-batch with rows."""
+        query = self._job.start(writer, name)
+        reported = -1
+        try:
+            for portion in range(self._portions):
+                if not self._deliver(portion):
+                    continue
+                # The first wait can end on a look at the folder from before the delivery.
+                query.processAllAvailable()
+                query.processAllAvailable()
+                for progress in query.recentProgress:
+                    if progress.batchId > reported and progress.numInputRows:
+                        reported = progress.batchId
+                        yield progress
+        finally:
+            query.stop()
+
+    def _deliver(self, portion: int) -> bool:
+        """Move a portion into the stream's folder; false if it has no rows."""
+        file_system, waiting = (self._waiting / f"portion={portion}").hadoop()
+        if not file_system.exists(waiting):
+            return False
+        _, delivered = (self._delivered / str(portion)).hadoop()
+        if not file_system.rename(waiting, delivered):
+            raise OSError(f"Could not move {waiting} to {delivered}.")
+        return True
