@@ -1,0 +1 @@
+SELECT * EXCLUDE (levels) FROM checked_subscriptions WHERE reason IS NOT NULL
