@@ -1,4 +1,4 @@
-"""Checking and typing the top-level fields of a JSON object that was parsed once."""
+"""Parsing JSON objects, and checking and typing their top-level fields."""
 
 from __future__ import annotations
 
@@ -21,6 +21,15 @@ def utf8_text(payload: Column) -> Column:
     return F.make_valid_utf8(payload.cast("string"))
 
 
+def count_commas(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+
+
+def parse_struct(text: Column, schema: str) -> Column:
+    """The fields of a JSON object that ``schema`` names; null where one cannot be read."""
+    return F.from_json(text, schema, _STANDARD_JSON)
+
+
 def parse_fields(text: Column) -> Column:
     """A JSON object as a map from field name to value text; null for any other text.
 
@@ -44,5 +53,5 @@ def undeclared_fields(fields: Column, declared: Sequence[str]) -> Column:
 
 
 def name_list(names: Column) -> Column:
-    """An array of field names, sorted and joined by commas."""
-    return F.array_join(F.sort_array(names), ",")
+    """An array of field names, sorted and joined by commas; null if there are none."""
+    return F.when(F.size(names) > 0, F.array_join(F.sort_array(names), ","))

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from chronofleet.functions.time import to_instant, to_wall_time
 from chronofleet.operators import windows
 from chronofleet.plans.queries import DEFAULTS, Parameters
-from chronofleet.sources.lines import LINES_SCHEMA, CheckedLines, check_lines, stage_records
+from chronofleet.sources.lines import CheckedLines, check_lines, lines_table, stage_records
 from chronofleet.sources.records import USER
-from chronofleet.sources.tables import InputTable
 from chronofleet.storage.folders import job_folder
 from chronofleet.storage.tables import replace_table
 from chronofleet.streaming.event_time import EventClock
@@ -67,7 +66,7 @@ def stream_user_window_report(
 ) -> DataFrame:
     """``user_window_report`` as a restartable stream that appends each window as it closes."""
     with StreamJob(job_folder(spark, out, "stream_user_window_report"), feed) as job:
-        lines = InputTable(USER.lines_table, LINES_SCHEMA).stream(job, data_dir)
+        lines = lines_table(USER).stream(job, data_dir)
         checked = job.append(check_lines(lines, USER, strict), "user_records", ["verdict"])
         clock = EventClock(job, parameters.period)
         users = clock.enter(_timed_ids(CheckedLines(job.follow(checked)).accepted))

@@ -17,8 +17,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chronofleet.functions.columns import computed_once
-from chronofleet.functions.json_fields import absent_fields, is_blank, name_list, parse_fields
+from chronofleet.functions.json_fields import absent_fields, is_blank, name_list
+from chronofleet.sources.decoding import decode
 from chronofleet.sources.records import RecordType
 from chronofleet.sources.tables import InputTable
 from chronofleet.storage.folders import Location, literal_glob
@@ -29,6 +29,10 @@ LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
 _REJECTION_COLUMNS = ("reason", "missing_fields", "line_text")
 
 
+def lines_table(record: RecordType) -> InputTable:
+    return InputTable(record.lines_table, LINES_SCHEMA, fan_out_by=("file_name", "line_no"))
+
+
 def read_lines(
     spark: SparkSession, data_dir: str, record: RecordType, skip: DataFrame | None = None
 ) -> DataFrame:
@@ -36,7 +40,7 @@ def read_lines(
 
     ``skip`` lists, in a column ``file_name``, the files to leave out.
     """
-    table = InputTable(record.lines_table, LINES_SCHEMA)
+    table = lines_table(record)
     if not table.location(spark, data_dir).exists():
         return _read_folder(Location(spark, data_dir), record.source, skip)
     lines = table.read(spark, data_dir)
@@ -85,32 +89,24 @@ def _number_lines(lines: DataFrame) -> DataFrame:
 
 
 def check_lines(lines: DataFrame, record: RecordType, strict: bool = False) -> DataFrame:
-    """Give each line that is not blank a ``verdict``, in one parse and without a shuffle.
+    """Give each line that is not blank a ``verdict``.
 
     An ``accepted`` line fills the record's typed columns. A ``rejected`` one keeps its text
     beside the reason or, in ``strict`` mode, fails the job.
     """
-    fields = F.col("_fields")
-    absent = absent_fields(fields, record.field_names)
-    reason = (
-        F.when(fields.isNull(), "malformed")
-        .when(F.size(absent) > 0, "missing_field")
-        .when(record.has_bad_value(fields), "bad_value")
-    )
-    judged = (
-        lines.where(~is_blank(F.col("line_text")))
-        .withColumn("_fields", computed_once(parse_fields(F.col("line_text"))))
-        .withColumn("reason", reason)
+    text = F.col("line_text")
+    decoded = decode(
+        lines.where(~is_blank(text)), text, {record: F.lit(True)}, absent_fields, "missing_field"
     )
     passed = F.col("reason").isNull()
-    complaint = F.format_string("Rejected line %2$d of %1$s: %3$s", "file_name", "line_no", "reason")
-    return judged.select(
+    complaint = F.format_string("Rejected line %d of %s: %s", "line_no", "file_name", "reason")
+    return decoded.select(
         "file_name",
         "line_no",
-        *[field.as_column(F.when(passed, field.value(fields))) for field in record.fields],
+        *record.columns,
         "reason",
-        F.when(F.col("reason") == "missing_field", name_list(absent)).alias("missing_fields"),
-        F.when(~passed, F.col("line_text")).alias("line_text"),
+        name_list(F.col("wrong_fields")).alias("missing_fields"),
+        F.when(~passed, text).alias("line_text"),
         F.when(passed, "accepted")
         .otherwise(F.raise_error(complaint) if strict else "rejected")
         .alias("verdict"),

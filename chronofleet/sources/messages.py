@@ -11,13 +11,13 @@ Absent fields are null.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronofleet.functions.columns import computed_once
-from chronofleet.functions.json_fields import name_list, parse_fields, undeclared_fields, utf8_text
+from chronofleet.functions.json_fields import name_list, undeclared_fields, utf8_text
+from chronofleet.sources.decoding import decode
 from chronofleet.sources.records import RecordType
 from chronofleet.sources.tables import BROKER_MESSAGES
 from chronofleet.storage.tables import FolderTable
@@ -29,42 +29,28 @@ REJECTED = "rejected"
 def decode_messages(
     messages: DataFrame, records: Sequence[RecordType], strict: bool = False
 ) -> DataFrame:
-    """Decode the messages on the records' topics, in one parse and without a shuffle.
+    """Decode the messages on the records' topics.
 
     ``record_kind`` tells which record's columns a row fills. It is ``rejected`` for a
     message that keeps its payload beside the reason; in ``strict`` mode that fails the job.
     """
-
-    def by_topic(value: Callable[[RecordType], Column | str]) -> Column:
-        return F.coalesce(*[F.when(F.col("topic") == r.topic, value(r)) for r in records])
-
-    fields = F.col("_fields")
-    unknown = by_topic(lambda record: undeclared_fields(fields, record.field_names))
-    reason = (
-        F.when(fields.isNull(), "malformed")
-        .when(F.size(unknown) > 0, "unknown_field")
-        .when(by_topic(lambda record: record.has_bad_value(fields)), "bad_value")
-    )
-    judged = (
-        messages.where(F.col("topic").isin([record.topic for record in records]))
-        .withColumn("_fields", computed_once(parse_fields(utf8_text(F.col("payload")))))
-        .withColumn("reason", reason)
+    on_topic = {record: F.col("topic") == record.topic for record in records}
+    subscribed = messages.where(F.col("topic").isin([record.topic for record in records]))
+    decoded = decode(
+        subscribed, utf8_text(F.col("payload")), on_topic, undeclared_fields, "unknown_field"
     )
     passed = F.col("reason").isNull()
-    declared = {field.column: field for record in records for field in record.fields}
+    kind = F.coalesce(*[F.when(on_topic[record], record.kind) for record in records])
     complaint = F.format_string("Rejected message %d on %s: %s", "message_id", "topic", "reason")
-    return judged.select(
-        "message_id",
-        "topic",
-        "received_at",
-        *[field.as_column(F.when(passed, field.value(fields))) for field in declared.values()],
-        "reason",
-        F.when(F.col("reason") == "unknown_field", name_list(unknown)).alias("unknown_fields"),
-        F.when(~passed, F.col("payload")).alias("payload"),
-        F.when(passed, by_topic(lambda record: record.kind))
-        .otherwise(F.raise_error(complaint) if strict else REJECTED)
-        .alias("record_kind"),
-    )
+    return decoded.withColumns(
+        {
+            "payload": F.when(~passed, F.col("payload")),
+            "unknown_fields": name_list(F.col("wrong_fields")),
+            "record_kind": F.when(passed, kind).otherwise(
+                F.raise_error(complaint) if strict else REJECTED
+            ),
+        }
+    ).drop("wrong_fields")
 
 
 def records_of(decoded: DataFrame, record: RecordType, *envelope: str) -> DataFrame:

@@ -2,50 +2,46 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from chronofleet.functions.json_fields import parse_id
 from chronofleet.functions.time import parse_instant, parse_wall_time
 
 
 @dataclass(frozen=True)
 class Field:
-    """A declared JSON field and the column that it fills.
+    """A declared JSON field and the column that it fills. Any field may be null.
 
-    If ``parse`` cannot read a value, a ``checked`` field rejects the record and any other
-    becomes null. A ``key`` is declared in the column's metadata but never enforced.
+    Attributes:
+        is_id: It holds a decimal integer within 64 bits, bare or quoted, and not a text.
+        parse: Turns its text into the column's type, or into null if it is unreadable.
+        checked: An unreadable value rejects the record.
+        key: The column's metadata declares it the primary key, which nothing enforces.
     """
 
     name: str
     column: str
+    is_id: bool = False
     parse: Callable[[Column], Column] | None = None
     checked: bool = False
     key: bool = False
 
-    def value(self, fields: Column) -> Column:
-        text = fields[self.name]
-        return self.parse(text) if self.parse else text
-
-    def as_column(self, value: Column) -> Column:
-        metadata = {"primary_key": True, "enforced": False} if self.key else {}
-        return value.alias(self.column, metadata=metadata)
+    @property
+    def metadata(self) -> dict[str, bool]:
+        return {"primary_key": True, "enforced": False} if self.key else {}
 
 
 def id_field(name: str, key: bool = False) -> Field:
-    return Field(name, name, parse_id, checked=True, key=key)
+    return Field(name, name, is_id=True, checked=True, key=key)
 
 
 def text_field(name: str) -> Field:
     return Field(name, name)
 
 
-EVENT_TIME = Field("event_time", "rowtime", parse_instant)
+EVENT_TIME = Field("event_time", "rowtime", parse=parse_instant)
 
 
 @dataclass(frozen=True)
@@ -70,14 +66,6 @@ class RecordType:
     def columns(self) -> list[str]:
         return [field.column for field in self.fields]
 
-    def has_bad_value(self, fields: Column) -> Column:
-        faults = [
-            fields[field.name].isNotNull() & field.value(fields).isNull()
-            for field in self.fields
-            if field.checked
-        ]
-        return reduce(operator.or_, faults, F.lit(False))
-
 
 ACTION = RecordType(
     kind="action",
@@ -106,7 +94,7 @@ USER = RecordType(
     fields=(
         id_field("nameid", key=True),
         text_field("name"),
-        Field("timeValue", "time_value", parse_wall_time, checked=True),
+        Field("timeValue", "time_value", parse=parse_wall_time, checked=True),
     ),
     source="users",
     lines_table="user_lines",

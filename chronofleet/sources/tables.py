@@ -12,20 +12,41 @@ from chronofleet.functions.time import parse_instant
 from chronofleet.storage.folders import Location
 from chronofleet.streaming.job import StreamJob
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_BYTES_PER_PARSING_TASK = 128 * 1024
+
 
 @dataclass(frozen=True)
 class InputTable:
+    """A table that can be read whole or as a stream.
+
+    Raw text costs far more to parse than to read. A table of it that is too small to give
+    each core a split is therefore shuffled by its key, ``fan_out_by``. A larger one never is.
+    """
+
     name: str
     schema: str
+    fan_out_by: tuple[str, ...] = ()
 
     def location(self, spark: SparkSession, data_dir: str) -> Location:
         return Location(spark, data_dir) / f"{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.location(spark, data_dir).path)
+        location = self.location(spark, data_dir)
+        return self._fan_out(spark.read.schema(self.schema).parquet(location.path), location)
 
     def stream(self, job: StreamJob, data_dir: str) -> DataFrame:
-        return job.read(self.location(job.spark, data_dir), self.schema)
+        location = self.location(job.spark, data_dir)
+        return self._fan_out(job.read(location, self.schema), location)
+
+    def _fan_out(self, rows: DataFrame, location: Location) -> DataFrame:
+        if not self.fan_out_by:
+            return rows
+        size, cores = location.size(), location.spark.sparkContext.defaultParallelism
+        tasks = min(cores, size // _BYTES_PER_PARSING_TASK)
+        if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
+            return rows
+        return rows.repartition(tasks, *self.fan_out_by)
 
 
 DEVICE_ACTIONS = InputTable(
@@ -38,7 +59,9 @@ DEVICE_STATUS = InputTable(
     "deviceid bigint, name string, status string, event_time string, received_at timestamp",
 )
 BROKER_MESSAGES = InputTable(
-    "broker_messages", "message_id bigint, topic string, payload binary, received_at timestamp"
+    "broker_messages",
+    "message_id bigint, topic string, payload binary, received_at timestamp",
+    fan_out_by=("message_id",),
 )
 TOPIC_SUBSCRIPTIONS = InputTable(
     "topic_subscriptions",

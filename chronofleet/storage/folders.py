@@ -35,6 +35,11 @@ class Location:
         file_system, path = self.hadoop()
         return file_system.isFile(path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        file_system, path = self.hadoop()
+        return file_system.getContentSummary(path).getLength()
+
     def absolute(self) -> str:
         """The absolute path, without scheme and host."""
         file_system, path = self.hadoop()

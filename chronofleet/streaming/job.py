@@ -19,12 +19,13 @@ from chronofleet.storage.tables import FolderTable, KeyedTable
 # Longer than the distance between any two readable times, so that no row is ever late.
 ANY_DISORDER = timedelta(days=366 * 10_000)
 
-# State lives on the executors' disks, and each micro-batch uploads only what it changed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# State lives on the executors' disks, each micro-batch uploads only what it changed, and a
+# join keeps both its sides in one store instead of four.
+_ROCKSDB_SETTINGS = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -152,11 +153,12 @@ class StreamJob:
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start a query that the caller looks after, with its checkpoint in the job's folder.
 
-        Adaptive execution cannot merge the partitions of a stateful query, so a session that
-        does not choose their number gets one per core.
+        A session that chooses no state store gets RocksDB. One that does not choose the number
+        of shuffle partitions gets one per core, since a stateful query cannot adapt it later.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+        settings = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        if self.spark.conf.get(_STATE_STORE, None) in (None, _ROCKSDB_SETTINGS[_STATE_STORE]):
+            settings |= _ROCKSDB_SETTINGS
         with default_settings(self.spark, settings):
             return writer.start(checkpointLocation=(self.folder / "checkpoints" / name).path)
 
