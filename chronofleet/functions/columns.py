@@ -15,6 +15,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def nullable(value: Column) -> Column:
+    """``value``, declared nullable in a way that the optimizer does not undo."""
+    return F.explode_outer(F.array(value))
+
+
 def ascending(*names: str) -> list[Column]:
     """The library's order for breaking ties: ascending, with nulls last."""
     return [F.col(name).asc_nulls_last() for name in names]

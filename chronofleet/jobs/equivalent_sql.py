@@ -17,20 +17,22 @@ _RELATIONS = _JOBS.parent / "sources" / "sql"
 
 def equivalent_sql() -> dict[str, str]:
     """A complete statement for each job name."""
-    relations = {path.stem: path.read_text() for path in _RELATIONS.glob("*.sql")}
     statements = {}
     for path in sorted(_JOBS.glob("*/*.sql")):
         if path.parent.name != "named" or path.stem == "run_named_query":
-            statements[path.stem] = _complete(path.read_text(), relations)
+            statements[path.stem] = complete(path.read_text())
             continue
         for feed in ("file", "live"):
             inputs = {name: f"SELECT * FROM {feed}_{name}\n" for name in ("actions", "reports")}
-            statements[f"{feed}_{path.stem}"] = _complete(path.read_text(), relations | inputs)
+            statements[f"{feed}_{path.stem}"] = complete(path.read_text(), **inputs)
     statements["stream_user_window_report"] = statements["user_window_report"]
     return statements
 
 
-def _complete(statement: str, relations: Mapping[str, str]) -> str:
+def complete(statement: str, **further_relations: str) -> str:
+    """Put the definitions of the relations that a statement reads in front of it."""
+    relations = {path.stem: path.read_text() for path in _RELATIONS.glob("*.sql")}
+    relations |= further_relations
     definitions = [f"{name} AS (\n{relations[name]})" for name in _needed(statement, relations)]
     if not definitions:
         return statement

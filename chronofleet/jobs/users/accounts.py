@@ -9,6 +9,7 @@ from chronofleet.sources.lines import read_records, stage_records
 from chronofleet.sources.records import USER
 from chronofleet.sources.tables import read_actions
 from chronofleet.storage.folders import job_folder
+from chronofleet.storage.tables import replace_table
 
 
 def user_projection(
@@ -16,15 +17,17 @@ def user_projection(
 ) -> DataFrame:
     """The name in every user record."""
     folder = job_folder(spark, out, "user_projection")
-    return stage_records(data_dir, USER, folder, strict).select("name")
+    users = stage_records(data_dir, USER, folder, strict)
+    return replace_table(users.select("name"), folder / "result")
 
 
 def user_group_count(
     spark: SparkSession, data_dir: str, *, out: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The number of records per user id, without the ids."""
-    users = stage_records(data_dir, USER, job_folder(spark, out, "user_group_count"), strict)
-    return users.groupBy("nameid").agg(F.count("*").alias("number_of_results")).drop("nameid")
+    folder = job_folder(spark, out, "user_group_count")
+    counts = stage_records(data_dir, USER, folder, strict).groupBy("nameid").count()
+    return replace_table(counts.select(F.col("count").alias("number_of_results")), folder / "result")
 
 
 def user_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronofleet.functions.time import to_instant, to_wall_time
@@ -31,9 +31,10 @@ def user_tumbling_window(
     parameters: Parameters = DEFAULTS,
 ) -> DataFrame:
     """User ids per 10-minute window."""
-    users = stage_records(data_dir, USER, job_folder(spark, out, "user_tumbling_window"), strict)
-    ids = F.count("nameid").alias("number_of_results")
-    return _zoneless_bounds(windows.tumbling(_timed_ids(users), parameters.window, ids))
+    folder = job_folder(spark, out, "user_tumbling_window")
+    users = _timed_ids(stage_records(data_dir, USER, folder, strict))
+    counts = windows.tumbling(users, parameters.window, _number_of_ids())
+    return replace_table(_zoneless_bounds(counts), folder / "result")
 
 
 def user_window_report(
@@ -79,11 +80,14 @@ def _timed_ids(users: DataFrame) -> DataFrame:
     return users.select("nameid", to_instant(F.col("time_value")).alias("rowtime"))
 
 
+def _number_of_ids() -> Column:
+    return F.count("nameid").alias("number_of_results")
+
+
 def _counts_by_kind(users: DataFrame, parameters: Parameters) -> dict[str, DataFrame]:
-    ids = F.count("nameid").alias("number_of_results")
     return {
-        "hop": windows.hopping(users, parameters.window, parameters.slide, ids),
-        "cumulate": windows.cumulating(users, parameters.window, parameters.step, ids),
+        "hop": windows.hopping(users, parameters.window, parameters.slide, _number_of_ids()),
+        "cumulate": windows.cumulating(users, parameters.window, parameters.step, _number_of_ids()),
     }
 
 

@@ -23,15 +23,13 @@ def match_topics(topics: DataFrame, subscriptions: DataFrame) -> DataFrame:
     Topics are not compared with filters one by one. Filters come in few shapes, and for each
     shape a topic spells out the only filter that would match it, which is then looked up.
     """
+    shaped = subscriptions.withColumn("_shape", filter_shape("topic_filter"))
     first_level = levels("topic_filter")[0]
-    shapes = subscriptions.select(
-        F.when(first_level == "#", "+").otherwise(first_level).alias("_root"),
-        filter_shape("topic_filter").alias("_shape"),
-    ).distinct()
-    roots = F.array_distinct(F.array(levels("topic")[0], F.lit("+")))
+    root = F.when(first_level == "#", "+").otherwise(first_level)
+    fitting_roots = F.array_distinct(F.array(levels("topic")[0], F.lit("+")))
     candidates = (
-        topics.withColumn("_root", F.explode(roots))
-        .join(shapes, "_root")
-        .select("topic", filter_of_shape(F.col("topic"), F.col("_shape")).alias("topic_filter"))
+        topics.withColumn("_root", F.explode(fitting_roots))
+        .join(shaped.select(root.alias("_root"), "_shape").distinct(), "_root")
+        .withColumn("topic_filter", filter_of_shape(F.col("topic"), F.col("_shape")))
     )
-    return candidates.join(subscriptions, "topic_filter")
+    return candidates.join(shaped, ["topic_filter", "_shape"]).drop("_root", "_shape")

@@ -54,13 +54,12 @@ def decode(
         )
     )
     unreadable = [
-        fields[field.name].isNotNull() & F.col(field.column).isNull()
-        for field in declared
-        if field.checked
+        F.col(f.column).isNull() & (typed[f.name].isNotNull() | fields[f.name].isNotNull())
+        for f in declared
+        if f.checked
     ]
     reason = (
-        F.when(is_plain, None)
-        .when(fields.isNull(), "malformed")
+        F.when(~is_plain & fields.isNull(), "malformed")
         .when(F.size("wrong_fields") > 0, wrong_fields_reason)
         .when(reduce(operator.or_, unreadable, F.lit(False)), "bad_value")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from chronofleet.functions.columns import nullable
 from chronofleet.functions.time import DAY, MILLISECOND, duration_text, micros, plus
 from chronofleet.streaming.job import ANY_DISORDER, StreamJob
 
@@ -39,6 +40,10 @@ def with_watermark(
     end = F.timestamp_micros(F.lit(micros(_END_OF_TIME)))
     marks = job.end_of_input().select(F.explode(F.array(end, plus(end, _END_OF_TIME))).alias(time))
     delay = job.feed.disorder + (MILLISECOND if keep_ties else timedelta(0))
+    # Marks are null in all other columns. Stored state must allow for that from the start.
+    for field in stream.schema:
+        if not field.nullable:
+            stream = stream.withColumn(field.name, nullable(F.col(field.name)))
     return (
         stream.unionByName(marks, allowMissingColumns=True)
         .withWatermark(time, duration_text(delay))

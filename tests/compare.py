@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chronofleet.jobs.equivalent_sql import equivalent_sql
+from chronofleet.jobs.equivalent_sql import complete, equivalent_sql
 
 STATEMENTS = equivalent_sql()
 
@@ -42,6 +42,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in plain(result).columns]))
 
 
+def exact_rows(statement: str, data_dir: str | Path) -> list[tuple]:
+    """The rows of a test's own statement, which may read the library's shared relations."""
+    return rows_of(run_sql(complete(statement), data_dir))
+
+
 def assert_rows(result: DataFrame | pa.Table, expected: list[tuple]) -> None:
     """Compare as multisets."""
     found, wanted = Counter(rows_of(result)), Counter(expected)
