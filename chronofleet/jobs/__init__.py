@@ -90,7 +90,11 @@ from chronofleet.jobs.streams.alerts import (
     stream_fault_alerts,
     stream_unanswered_links,
 )
-from chronofleet.jobs.streams.changelogs import changelog_top_n, changelog_user_counts
+from chronofleet.jobs.streams.changelogs import (
+    changelog_device_counts,
+    changelog_top_n,
+    changelog_user_counts,
+)
 from chronofleet.jobs.streams.cleaning import stream_deduplicate_actions, stream_status_changes
 from chronofleet.jobs.streams.views import stream_view_sql
 from chronofleet.jobs.streams.windows import (
@@ -126,6 +130,7 @@ __all__ = [
     "approx_delay_quantiles",
     "approx_heavy_hitters",
     "broker_gaps",
+    "changelog_device_counts",
     "changelog_top_n",
     "changelog_user_counts",
     "daily_cumulative_users",

@@ -14,7 +14,7 @@ from chronofleet.sources.tables import DEVICE_ACTIONS, arrival_span, read_action
 from chronofleet.storage.folders import job_folder
 from chronofleet.storage.tables import replace_table
 
-# From fine to coarse; each is a multiple of the first.
+# Each grain is a multiple of the one before it.
 _GRAINS = {"ten_minutes": 10 * MINUTE, "hour": HOUR, "day": DAY}
 
 
@@ -70,12 +70,19 @@ def action_rollup(spark: SparkSession, data_dir: str, *, out: str | None = None)
         for grain, size in _GRAINS.items()
         for is_total in (False, True)
     ]
+    # A device's day has at most one cell per window and name. With all of them in one task,
+    # the device is counted for all groupings without shuffling a copy for each.
+    periods = ["grain", "period_start", "is_total", "event_name"]
     rollup = (
-        cells.select(F.inline(F.array(*groupings)), "deviceid", "count")
-        .groupBy("grain", "period_start", "is_total", "event_name")
-        .agg(F.sum("count").alias("actions"), F.count_distinct("deviceid").alias("devices"))
+        cells.withColumn("day", floor_time("start", max(_GRAINS.values())))
+        .repartition("deviceid", "day")
+        .select("deviceid", "day", "count", F.inline(F.array(*groupings)))
+        .groupBy("deviceid", "day", *periods)
+        .agg(F.sum("count").alias("actions"))
+        .groupBy(*periods)
+        .agg(F.sum("actions").alias("actions"), F.count("deviceid").alias("devices"))
     )
-    return replace_table(rollup, job_folder(spark, out, "action_rollup") / "rollup", ["grain"])
+    return replace_table(rollup, job_folder(spark, out, "action_rollup") / "rollup")
 
 
 def window_count_anomalies(

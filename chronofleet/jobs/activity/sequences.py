@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from chronofleet.fleet import FAULT, RECOVERIES
 from chronofleet.functions.time import MINUTE, plus
-from chronofleet.operators.joins import look_back
 from chronofleet.operators.patterns import match_runs
 from chronofleet.operators.ranking import top_n
-from chronofleet.operators.sequences import Sequences
+from chronofleet.operators.sequences import Sequences, trailing_sums
 from chronofleet.plans.queries import USER_ORDER, latest_first
 from chronofleet.sources.records import ACTION
 from chronofleet.sources.tables import read_actions, timed
@@ -28,14 +27,10 @@ def device_trailing_counts(
     spark: SparkSession, data_dir: str, *, span: timedelta = 10 * MINUTE
 ) -> DataFrame:
     """Each action with the number of actions and faults on its device in the span up to it."""
-    actions = timed(read_actions(spark, data_dir))
-    return look_back(
-        actions.select("actionid", "deviceid", "rowtime"),
-        actions,
-        ["deviceid"],
-        span,
-        sums={"recent_actions": F.lit(1), "recent_faults": F.col("event_name") == FAULT},
-    )
+    counted = {"recent_actions": F.lit(True), "recent_faults": F.col("event_name").eqNullSafe(FAULT)}
+    ones = [condition.cast("int").alias(name) for name, condition in counted.items()]
+    actions = timed(read_actions(spark, data_dir)).select("actionid", "deviceid", "rowtime", *ones)
+    return trailing_sums(actions, ["deviceid"], "rowtime", span, list(counted))
 
 
 def fault_recovery_pattern(

@@ -39,7 +39,7 @@ def faults_before_offline(
 ) -> DataFrame:
     """For each time that a device reported offline, its actions and faults shortly before."""
     reports = timed(read_reports(spark, data_dir), "deviceid")
-    outages = reports.where(F.col("status") == OFFLINE).select("deviceid", "rowtime").distinct()
+    outages = reports.where(F.col("status") == OFFLINE)
     is_fault = F.col("event_name") == FAULT
     summed = look_back(
         outages,

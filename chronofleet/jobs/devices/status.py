@@ -18,12 +18,7 @@ from chronofleet.functions.time import (
     plus,
     utc_date,
 )
-from chronofleet.operators.timeline import (
-    status_changes,
-    status_periods,
-    status_spans,
-    status_timeline,
-)
+from chronofleet.operators.timeline import status_changes, status_periods, status_spans
 from chronofleet.operators.windows import for_each_period, hopping
 from chronofleet.sources.messages import records_of, subscribe
 from chronofleet.sources.records import STATUS
@@ -40,7 +35,7 @@ _STATE_SCHEMA = (
 
 def device_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods of validity, one for each stretch in which a device's status stays the same."""
-    return status_periods(status_timeline(read_reports(spark, data_dir)))
+    return status_periods(read_reports(spark, data_dir))
 
 
 def device_daily_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +46,7 @@ def device_daily_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     first_arrival, last_arrival = arrival_span(DEVICE_STATUS.read(spark, data_dir))
     days = for_each_period(
-        status_spans(status_timeline(read_reports(spark, data_dir))),
+        status_spans(read_reports(spark, data_dir)),
         "day",
         first=floor_time(F.greatest("valid_from", first_arrival), DAY),
         last=F.least(plus("valid_to", -MICROSECOND), last_arrival),
@@ -83,7 +78,7 @@ def fleet_status_counts(
     )
     in_time = Window.partitionBy("status").orderBy("since")
     levels = (
-        status_spans(status_timeline(read_reports(spark, data_dir)))
+        status_spans(read_reports(spark, data_dir))
         .select("status", F.inline(moves))
         .where(F.col("time") <= last_arrival)
         .groupBy("status", ceil_time(F.greatest("time", first_arrival), every).alias("since"))
@@ -106,7 +101,7 @@ def device_flapping(
     slide: timedelta = 5 * MINUTE,
 ) -> DataFrame:
     """The sliding windows in which a device's status keeps changing."""
-    changes = status_changes(status_timeline(read_reports(spark, data_dir)))
+    changes = status_changes(read_reports(spark, data_dir))
     counts = hopping(
         changes.where(F.col("previous_status").isNotNull()),
         window,

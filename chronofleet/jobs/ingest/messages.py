@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from chronofleet.operators.routing import check_subscriptions, match_topics
 from chronofleet.operators.skew import spread_join
-from chronofleet.sources.messages import REJECTED, dead_letters, decode_messages, subscribe
+from chronofleet.sources.messages import dead_letters, decode_messages, records_of
 from chronofleet.sources.records import ACTION, STATUS
 from chronofleet.sources.tables import BROKER_MESSAGES, TOPIC_SUBSCRIPTIONS
 from chronofleet.storage.folders import job_folder
 from chronofleet.storage.scratch import materialize
 from chronofleet.storage.tables import BatchTable, replace_table
 from chronofleet.streaming.job import STORED_LOG, Feed, StreamJob
+from chronofleet.streaming.operators import stream_to_tables
 
+_ENVELOPE = ("message_id", "received_at", "record_kind")
 _ROUTED_SCHEMA = (
     "subscription_id bigint, message_id bigint, client_id string, topic string, "
     "payload binary, received_at timestamp"
@@ -31,14 +33,21 @@ def ingest_broker_messages(
 ) -> DataFrame:
     """Decode the action and status topics into a table each, and return both together.
 
-    The tables are the partitions ``action`` and ``status`` of ``decoded``. Rejected messages
-    go to its partition ``rejected``; in ``strict`` mode they fail the job.
+    The tables are ``action_records`` and ``status_records``. Rejected messages go to
+    ``dead_letters``; in ``strict`` mode they fail the job.
     """
+    parts = {
+        "action_records": lambda rows: records_of(rows, ACTION, *_ENVELOPE),
+        "status_records": lambda rows: records_of(rows, STATUS, *_ENVELOPE),
+        "dead_letters": dead_letters,
+    }
     with StreamJob(job_folder(spark, out, "ingest_broker_messages"), feed) as job:
-        decoded = subscribe(job, data_dir, [ACTION, STATUS], strict)
-    records = decoded.read().where(F.col("record_kind") != REJECTED)
+        decoded = decode_messages(BROKER_MESSAGES.stream(job, data_dir), [ACTION, STATUS], strict)
+        tables = stream_to_tables(job, decoded, "decoded", parts)
+    actions, reports = tables["action_records"].read(), tables["status_records"].read()
     fields = ["actionid", "userid", "deviceid", "event_name", "name", "status", "rowtime"]
-    return records.select("message_id", "record_kind", *fields)
+    together = actions.unionByName(reports, allowMissingColumns=True)
+    return together.select("message_id", "record_kind", *fields)
 
 
 def rejected_messages(

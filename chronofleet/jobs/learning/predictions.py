@@ -58,7 +58,7 @@ def device_behaviour_clusters(
     out: str | None = None,
     clusters: int = 4,
     min_actions: int = 10,
-    starts: int = 3,
+    starts: int = 2,
 ) -> DataFrame:
     """Group devices into kinds of behaviour by their mix of regular actions.
 

@@ -23,7 +23,6 @@ from chronofleet.streaming.job import STORED_LOG, Feed, StreamJob
 from chronofleet.streaming.operators import with_remembered
 
 _CHANGE_SCHEMA = "delivery_day date, op string"
-_COUNT_SCHEMA = "userid bigint, number_of_results_per_user bigint"
 _ACTION_SCHEMA = (
     "actionid bigint, userid bigint, deviceid bigint, event_name string, rowtime timestamp"
 )
@@ -33,36 +32,53 @@ def changelog_user_counts(
     spark: SparkSession, data_dir: str, *, out: str | None = None, feed: Feed = STORED_LOG
 ) -> DataFrame:
     """The changes of the number of actions per user."""
-    folder = job_folder(spark, out, "changelog_user_counts")
-    changes = BatchTable(folder / "changes", f"{_CHANGE_SCHEMA}, {_COUNT_SCHEMA}")
-    totals = KeyedTable(folder / "totals", "userid bigint, actions bigint", ["userid"])
+    with StreamJob(job_folder(spark, out, "changelog_user_counts"), feed) as job:
+        actions = DEVICE_ACTIONS.stream(job, data_dir)
+        changes = _publish_counts(job, actions, "userid", "number_of_results_per_user")
+    return changes.read()
 
-    def condense(actions: DataFrame) -> DataFrame:
-        return fold_by(actions, ["userid", "day"], {"actions": SUM})
+
+def changelog_device_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    feed: Feed = STORED_LOG,
+    above_deviceid: int = 1,
+) -> DataFrame:
+    """The changes of the number of actions per device, for the devices above a given id."""
+    with StreamJob(job_folder(spark, out, "changelog_device_counts"), feed) as job:
+        actions = DEVICE_ACTIONS.stream(job, data_dir).where(F.col("deviceid") > above_deviceid)
+        changes = _publish_counts(job, actions, "deviceid", "number_of_results_for_device")
+    return changes.read()
+
+
+def _publish_counts(job: StreamJob, actions: DataFrame, key: str, count: str) -> BatchTable:
+    schema = f"{key} bigint, {count} bigint"
+    changes = BatchTable(job.folder / "changes", f"{_CHANGE_SCHEMA}, {schema}")
+    totals = KeyedTable(job.folder / "totals", schema, [key])
+
+    def condense(rows: DataFrame) -> DataFrame:
+        return fold_by(rows, [key, "day"], {count: SUM})
 
     def publish(delivered: DataFrame, batch_id: int) -> None:
-        daily = with_remembered(delivered, totals, ["userid"], batch_id)
-        changes.write(_count_changes(daily), batch_id)
-        totals.write(fold_by(daily, ["userid"], {"actions": SUM}), batch_id)
+        daily = with_remembered(delivered, totals, [key], batch_id)
+        changes.write(_count_changes(daily, key, count), batch_id)
+        totals.write(fold_by(daily, [key], {count: SUM}), batch_id)
 
-    with StreamJob(folder, feed) as job:
-        one = F.lit(1).cast("bigint").alias("actions")
-        actions = DEVICE_ACTIONS.stream(job, data_dir).select("userid", "received_at", one)
-        each_delivery(job, actions, "changes", condense, publish)
-    return changes.read()
+    ones = actions.select(key, "received_at", F.lit(1).cast("bigint").alias(count))
+    each_delivery(job, ones, "changes", condense, publish)
+    return changes
 
 
-def _count_changes(daily: DataFrame) -> DataFrame:
-    """A user has one row per day, and one without a day for the total published so far."""
+def _count_changes(daily: DataFrame, key: str, count: str) -> DataFrame:
+    """A key has one row per day, and one without a day for the total published so far."""
     new = F.col("total")
-    old = F.nullif(new - F.col("actions"), F.lit(0))
-    so_far = F.sum("actions").over(Window.partitionBy("userid").orderBy("day"))
+    old = F.nullif(new - F.col(count), F.lit(0))
+    so_far = F.sum(count).over(Window.partitionBy(key).orderBy("day"))
     days = daily.withColumn("total", so_far).where(F.col("day").isNotNull())
     return change_rows(days, old, new).select(
-        utc_date("day").alias("delivery_day"),
-        "op",
-        "userid",
-        F.col("value").alias("number_of_results_per_user"),
+        utc_date("day").alias("delivery_day"), "op", key, F.col("value").alias(count)
     )
 
 

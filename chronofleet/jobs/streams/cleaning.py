@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronofleet.operators.timeline import status_changes, status_timeline
+from chronofleet.operators.timeline import status_changes
 from chronofleet.sources.records import ACTION
 from chronofleet.sources.tables import stream_actions, stream_reports
 from chronofleet.storage.folders import job_folder
@@ -40,8 +40,8 @@ def stream_status_changes(
     last_changes = KeyedTable(folder / "last_changes", _LAST_CHANGES_SCHEMA, ["deviceid"])
 
     def step(reports: DataFrame, batch_id: int) -> None:
-        timeline = with_remembered(status_timeline(reports), last_changes, ["deviceid"], batch_id)
-        changes.write(status_changes(timeline).where(~F.col("remembered")), batch_id)
+        reports = with_remembered(reports, last_changes, ["deviceid"], batch_id)
+        changes.write(status_changes(reports, "remembered").where(~F.col("remembered")), batch_id)
         latest = (
             changes.read_batches([batch_id])
             .groupBy("deviceid")

@@ -65,7 +65,7 @@ def stream_view_sql(
     since_epoch = F.col("rowtime").isNull() | (F.col("rowtime") >= instant(EPOCH))
     with StreamJob(folder, feed) as job:
         actions, reports = (
-            with_watermark(job, stream(job, data_dir).where(since_epoch))
+            with_watermark(job, stream(job, data_dir).where(since_epoch), keep_ties=True)
             for stream in (stream_actions, stream_reports)
         )
         table = job.append(sql_on_views(statement, actions, reports), "result")

@@ -32,27 +32,49 @@ def live_late_drop_monitor(
     data_dir: str,
     *,
     out: str | None = None,
+    feed: Feed | None = None,
     portions: int = 5,
-    disorder: timedelta = timedelta(0),
     window: timedelta = 10 * MINUTE,
 ) -> DataFrame:
     """Run the live window counts and report how many actions each micro-batch drops as late.
 
-    The log is fed to the running query in ``portions`` of arrival time; the more there are,
-    the closer it is to a live feed. After each, a row goes to the table ``report`` and to the
-    logger. The table ``window_increments`` holds what each micro-batch added to a window.
+    With a ``feed``, the monitor follows the log as it grows. Without one, it tolerates no
+    disorder and replays the stored log in ``portions`` of arrival time; the more there are,
+    the closer this comes to a live feed. After each micro-batch, a row goes to the table
+    ``report`` and to the logger. The table ``window_increments`` holds what it added to each
+    window.
 
     Spark's own figure for dropped rows counts partial aggregates. The drops are therefore
     measured as the actions that went into the aggregation, less those that it counted.
     """
-    job = StreamJob(job_folder(spark, out, "live_late_drop_monitor"), Feed(disorder))
-    decoded = decode_messages(BROKER_MESSAGES.read(spark, data_dir), [ACTION])
-    actions = timed(records_of(decoded, ACTION, "received_at")).select("rowtime", "received_at")
-    replay = Replay(job, actions, portions)
+    folder = job_folder(spark, out, "live_late_drop_monitor")
+    report = BatchTable(folder / "report", _REPORT_SCHEMA)
+
+    def record(progress: StreamingQueryProgress) -> None:
+        if progress.observedMetrics["arrived"].actions:
+            report.write(_drop_report(spark, progress), progress.batchId)
+
+    with StreamJob(folder, feed or Feed(), on_progress=record) as job:
+        if feed is None:
+            replay = Replay(job, _action_times(BROKER_MESSAGES.read(spark, data_dir)), portions)
+            actions, run = replay.stream(), replay.run
+        else:
+            actions, run = _action_times(BROKER_MESSAGES.stream(job, data_dir)), job.run
+        counts = _observed_counts(actions, job.feed.disorder, window)
+        increments = BatchTable(folder / "window_increments", counts.schema)
+        run(counts.writeStream.outputMode("update").foreachBatch(increments.write), "counts")
+    return report.read()
+
+
+def _action_times(messages: DataFrame) -> DataFrame:
+    actions = records_of(decode_messages(messages, [ACTION]), ACTION, "received_at")
+    return timed(actions).select("rowtime", "received_at")
 
+
+def _observed_counts(actions: DataFrame, disorder: timedelta, window: timedelta) -> DataFrame:
+    """Counts per window and micro-batch, with metrics on what goes in and what comes out."""
     arrived = (
-        replay.stream()
-        .withWatermark("rowtime", duration_text(disorder))
+        actions.withWatermark("rowtime", duration_text(disorder))
         .observe(
             "arrived",
             F.count("*").alias("actions"),
@@ -62,14 +84,7 @@ def live_late_drop_monitor(
         .withColumn("proctime", F.current_timestamp())
     )
     counts = tumbling(arrived, window, F.count("*").alias("added"), keys=["proctime"])
-    counts = counts.observe("counted", F.coalesce(F.sum("added"), F.lit(0)).alias("actions"))
-    increments = BatchTable(job.folder / "window_increments", counts.schema)
-    writer = counts.writeStream.outputMode("update").foreachBatch(increments.write)
-
-    report = BatchTable(job.folder / "report", _REPORT_SCHEMA)
-    for progress in replay.run(writer, "window_increments"):
-        report.write(_drop_report(spark, progress), progress.batchId)
-    return report.read()
+    return counts.observe("counted", F.coalesce(F.sum("added"), F.lit(0)).alias("actions"))
 
 
 def _drop_report(spark: SparkSession, progress: StreamingQueryProgress) -> DataFrame:

@@ -15,7 +15,7 @@ from chronofleet.operators.skew import Spread, spread_join
 from chronofleet.session import task_rows
 from chronofleet.storage.scratch import materialize
 
-_STEPS_PER_CHECK = 4
+_STEPS_PER_CHECK = 5
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,8 @@ class _Contraction:
     def shrink(self, edges: DataFrame) -> DataFrame:
         """The edges that remain between different targets."""
         for end in ("src", "dst"):
-            edges = self._join(edges, self.targets.withColumnRenamed("node", end), end)
+            targets = self.targets.withColumnRenamed("node", end)
+            edges = (spread_join if self.may_have_hubs else DataFrame.join)(edges, targets, end)
             edges = edges.withColumn(end, F.col("target")).drop("target")
         return (
             edges.where(F.col("src") != F.col("dst"))
@@ -53,12 +54,15 @@ class _Contraction:
         if shrunk is None:
             return self.targets.select("node", label)
         shrunk = shrunk.withColumnRenamed("node", "target")
-        finished = self.targets.select("target").distinct().join(shrunk, "target", "left_anti")
-        labels = materialize(shrunk.unionByName(finished.select("target", label)))
-        return self._join(self.targets, labels, "target").select("node", "component")
 
-    def _join(self, left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-        return spread_join(left, right, key) if self.may_have_hubs else left.join(right, key)
+        def labelled(rows: DataFrame) -> DataFrame:
+            found = rows.join(shrunk, "target", "left")
+            return found.withColumn("component", F.coalesce("component", label))
+
+        if not self.may_have_hubs:
+            return labelled(self.targets).drop("target")
+        labels = materialize(labelled(self.targets.select("target").distinct()))
+        return spread_join(self.targets, labels, "target").drop("target")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -110,10 +114,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
 
     masses = nodes.withColumn("mass", F.lit(1 / (1 - damping)))
     while True:
-        for _ in range(_STEPS_PER_CHECK):
+        for _ in range(_STEPS_PER_CHECK - 1):
             masses = step(masses)
-        masses = materialize(masses)
-        stepped = materialize(step(masses).join(masses.withColumnRenamed("mass", "before"), "node"))
+        before = masses.withColumnRenamed("mass", "before")
+        stepped = materialize(step(masses).join(before, "node"))
         jump = F.col("before") - F.col("mass") + 1
         lowest, mean, highest, total = stepped.agg(
             F.min(jump), F.avg(jump), F.max(jump), F.sum("mass")

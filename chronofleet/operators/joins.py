@@ -13,8 +13,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronofleet.functions.time import MICROSECOND, floor_time, interval, plus
-from chronofleet.operators.sequences import MAX, SUM, running_totals
+from chronofleet.functions.time import DAY, MICROSECOND, floor_time, interval, plus
+from chronofleet.operators.sequences import MAX, SUM, fold_by, running_totals
 from chronofleet.operators.windows import time_window, window_bounds
 
 
@@ -52,8 +52,12 @@ def interval_join(
     bucket = floor_time(right_time, size)
     left = left.withColumn("_bucket", floor_time(left_time, size))
     right = right.withColumn("_bucket", F.explode(F.array(bucket, plus(bucket, size))))
-    recent = F.col(left_time) <= F.col(right_time) + interval(max_age)
-    return left.join(right, [*keys, "_bucket"]).where(not_later & recent).drop("_bucket")
+    recent = F.col(left_time) <= plus(right_time, max_age)
+    # A stream derives what it may forget only from intervals, whose days follow daylight saving.
+    kept_for = interval(max_age if max_age < DAY else max_age + DAY)
+    still_kept = F.col(left_time) <= F.col(right_time) + kept_for
+    pairs = left.join(right, [*keys, "_bucket"]).where(not_later & recent & still_kept)
+    return pairs.drop("_bucket")
 
 
 def as_of_join(
@@ -79,34 +83,37 @@ def look_back(
     keys: Sequence[str],
     span: timedelta,
     sums: Mapping[str, Column],
-    latest: Mapping[str, Column] | None = None,
+    latest: Mapping[str, Column],
     time: str = "rowtime",
 ) -> DataFrame:
-    """Sum up, for each probe, its key's events from ``span`` before it up to its own time.
+    """Sum up, per distinct key and time of the ``probes``, the key's events shortly before.
 
-    Both ends are included. ``sums`` names whole numbers to add up. ``latest`` names
-    conditions, and gives the time of the last event in the span that meets each.
+    The events are those from ``span`` before that time up to it, both ends included. ``sums``
+    names whole numbers to add up. ``latest`` names conditions, and gives the time of the last
+    of those events that meets each. Null is a key like any other.
 
-    An event enters a running sum at its time and leaves it when the span has passed, so the
-    cost does not depend on how many events a span holds. Null is a key like any other.
+    A sum is the difference between the running sums at the two ends of the span, so the cost
+    does not depend on how many events a span holds or how far spans overlap.
     """
-    latest = latest or {}
-    amounts = {name: value.cast("bigint") for name, value in sums.items()}
-    enters = F.struct(
-        F.col(time),
-        *[amount.alias(name) for name, amount in amounts.items()],
+    marks = events.select(
+        *keys,
+        time,
+        *[amount.cast("bigint").alias(name) for name, amount in sums.items()],
         *[F.when(condition, F.col(time)).alias(name) for name, condition in latest.items()],
     )
-    leaves = F.struct(
-        plus(time, span + MICROSECOND).alias(time),
-        *[(-amount).alias(name) for name, amount in amounts.items()],
-        *[F.lit(None).cast("timestamp").alias(name) for name in latest],
+    both_ends = F.create_map(F.lit(1), F.col(time), F.lit(-1), plus(time, -span - MICROSECOND))
+    ends = (
+        probes.select(*keys, time)
+        .distinct()
+        .select(*keys, F.col(time).alias("_probe"), F.explode(both_ends).alias("_sign", time))
     )
-    changes = events.where(F.col(time).isNotNull()).select(*keys, F.inline(F.array(enters, leaves)))
-    merged = probes.withColumn("_asks", F.lit(True)).unionByName(changes, allowMissingColumns=True)
+    merged = ends.unionByName(marks, allowMissingColumns=True).where(F.col(time).isNotNull())
     folds = {**dict.fromkeys(sums, SUM), **dict.fromkeys(latest, MAX)}
-    answered = running_totals(merged, keys, time, **folds).where("_asks").drop("_asks")
-    return answered.withColumns(
-        {name: F.coalesce(name, F.lit(0)) for name in sums}
-        | {name: F.when(F.col(name) >= plus(time, -span), F.col(name)) for name in latest}
+    readings = (
+        running_totals(merged, keys, time, **folds)
+        .where(F.col("_sign").isNotNull())
+        .withColumn(time, F.col("_probe"))
+        .withColumns({name: F.col("_sign") * F.coalesce(name, F.lit(0)) for name in sums})
+        .withColumns({n: F.when(F.col(n) >= plus(time, -span), F.col(n)) for n in latest})
     )
+    return fold_by(readings, [*keys, time], folds)

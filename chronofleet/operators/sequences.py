@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chronofleet.functions.columns import ascending
+from chronofleet.functions.time import MICROSECOND, plus
 from chronofleet.operators.skew import join_on_equal, split_hot
 from chronofleet.session import shuffle_partitions
 from chronofleet.storage.scratch import materialize
@@ -124,13 +126,35 @@ def running_totals(rows: DataFrame, keys: Sequence[str], time: str, **folds: Fol
     totals = _fold_over(ordinary, Window.partitionBy(*keys).orderBy(*ascending(time)), folds)
     if hot is None:
         return totals
-    # One row per instant contributes for all its ties and sorts ahead of them. The ties then
-    # only read the total, so that even a single instant can be cut into several slices.
-    instants = fold_by(hot, [*keys, time], folds).withColumn("_reads", F.lit(False))
-    readers = hot.drop(*folds).withColumn("_reads", F.lit(True))
-    sliced = _slice(readers.unionByName(instants, allowMissingColumns=True), keys, [time, "_reads"])
-    hot_totals = _running_in_slices(sliced, keys, folds).where("_reads")
-    return totals.unionByName(hot_totals.select(*totals.columns))
+    sliced = _slice(hot, keys, [time])
+    own = _fold_over(sliced, Window.partitionBy(_SLICE, *keys).orderBy(*ascending(time)), folds)
+    so_far = _merge_in(own, _earlier_slices(sliced, keys, folds), keys, folds)
+    complete = _merge_in(so_far, _later_ties(sliced, keys, time, folds), [*keys, time], folds)
+    return totals.unionByName(complete.drop(_SLICE, _POSITION))
+
+
+def trailing_sums(
+    rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, sums: Sequence[str]
+) -> DataFrame:
+    """Replace each of the columns ``sums`` by its sum over the key's last ``span`` of time.
+
+    Both ends of the span are included, and all rows need a time. A row enters a running sum
+    at its time and leaves it when the span has passed. Unlike with a sliding SQL frame, the
+    cost therefore does not depend on how many rows a span holds.
+    """
+
+    def on_leaving(name: str) -> Column:
+        if name in keys:
+            return F.col(name)
+        if name in sums:
+            return -F.col(name)
+        return plus(time, span + MICROSECOND) if name == time else F.lit(None)
+
+    enters = F.struct(*rows.columns, F.lit(True).alias("_enters"))
+    leaves = F.struct(*[on_leaving(c).alias(c) for c in rows.columns], F.lit(False).alias("_enters"))
+    moves = rows.select(F.inline(F.array(enters, leaves)))
+    totals = running_totals(moves, keys, time, **dict.fromkeys(sums, SUM))
+    return totals.where("_enters").drop("_enters")
 
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -188,16 +212,36 @@ def _neighbour_in_slices(
 def _running_in_slices(
     rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]
 ) -> DataFrame:
-    carried = {name: f"_carried_{name}" for name in folds}
-    earlier = _across_slices(keys).rowsBetween(Window.unboundedPreceding, -1)
-    carry = _fold_over(fold_by(rows, [_SLICE, *keys], folds), earlier, folds)
     so_far = _within_slice(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = {name: f.merge(F.col(carried[name]), F.col(name)) for name, f in folds.items()}
-    return (
-        _with_summary(_fold_over(rows, so_far, folds), carry.withColumnsRenamed(carried), keys)
-        .withColumns(merged)
-        .drop(*carried.values())
-    )
+    own = _fold_over(rows, so_far, folds)
+    return _merge_in(own, _earlier_slices(rows, keys, folds), keys, folds)
+
+
+def _earlier_slices(rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    """Per slice and key, the fold of the key's rows in all earlier slices."""
+    earlier = _across_slices(keys).rowsBetween(Window.unboundedPreceding, -1)
+    return _fold_over(fold_by(rows, [_SLICE, *keys], folds), earlier, folds)
+
+
+def _later_ties(
+    rows: DataFrame, keys: Sequence[str], time: str, folds: Mapping[str, Fold]
+) -> DataFrame:
+    """For the instants that a slice bound may cut, the fold of their rows in later slices."""
+    instant = [*keys, time]
+    firsts = rows.groupBy(_SLICE, *keys).agg(F.min(time).alias(time)).drop(_SLICE)
+    at_bounds = join_on_equal(rows, F.broadcast(firsts), instant, "left_semi")
+    backwards = Window.partitionBy(*instant).orderBy(F.desc(_SLICE))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    return _fold_over(fold_by(at_bounds, [_SLICE, *instant], folds), later, folds)
+
+
+def _merge_in(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]
+) -> DataFrame:
+    outside = {name: f"_outside_{name}" for name in folds}
+    merged = {name: f.merge(F.col(outside[name]), F.col(name)) for name, f in folds.items()}
+    joined = _with_summary(rows, summary.withColumnsRenamed(outside), keys)
+    return joined.withColumns(merged).drop(*outside.values())
 
 
 def _overall_in_slices(

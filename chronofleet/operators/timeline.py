@@ -9,39 +9,38 @@ from chronofleet.functions.time import millis_between
 from chronofleet.operators.sequences import MAX, Sequences
 
 
-def status_timeline(reports: DataFrame) -> DataFrame:
-    """One ``status`` per ``deviceid`` and ``rowtime``: the last received, then the greatest.
+def status_timeline(reports: DataFrame, *kept: str) -> Sequences:
+    """Each device's entries in order, one per ``rowtime``, with any further ``kept`` columns.
 
-    Reports that lack any of the three are left out.
+    Of several reports at one time, the last received counts, then the greatest ``status``.
+    Reports without a device, status or time are left out.
     """
+    order = ["rowtime", "received_at", "status"]
+    usable = reports.dropna(subset=["deviceid", "status", "rowtime"])
     return (
-        reports.dropna(subset=["deviceid", "status", "rowtime"])
-        .groupBy("deviceid", "rowtime")
-        .agg(F.max(F.struct("received_at", "status"))["status"].alias("status"))
+        Sequences.of(usable.select("deviceid", *order, *kept), ["deviceid"], order)
+        .following(next_time="rowtime")
+        .where(~F.col("next_time").eqNullSafe(F.col("rowtime")))
     )
 
 
-def _in_order(timeline: DataFrame) -> Sequences:
-    return Sequences.of(timeline, ["deviceid"], ["rowtime"])
-
-
 def _is_change() -> Column:
     return ~F.col("status").eqNullSafe(F.col("previous_status"))
 
 
-def status_spans(timeline: DataFrame) -> DataFrame:
+def status_spans(reports: DataFrame) -> DataFrame:
     """Each entry as a span from ``valid_from`` to ``valid_to``, which is null for the last."""
-    spans = _in_order(timeline).following(valid_to="rowtime").rows()
-    return spans.withColumnRenamed("rowtime", "valid_from")
+    entries = status_timeline(reports).rows().drop("received_at")
+    return entries.withColumnsRenamed({"rowtime": "valid_from", "next_time": "valid_to"})
 
 
-def status_changes(timeline: DataFrame) -> DataFrame:
+def status_changes(reports: DataFrame, *kept: str) -> DataFrame:
     """Each device's first entry and those that differ in status from the one before.
 
     ``previous_ms`` is how long the previous status had lasted.
     """
     changes = (
-        _in_order(timeline)
+        status_timeline(reports, *kept)
         .previous(previous_status="status")
         .where(_is_change())
         .previous(previous_change="rowtime")
@@ -49,18 +48,18 @@ def status_changes(timeline: DataFrame) -> DataFrame:
     return changes.rows().select(
         "deviceid",
         F.col("rowtime").alias("changed_at"),
-        *timeline.drop("deviceid", "rowtime").columns,
+        "status",
         "previous_status",
         millis_between("previous_change", "rowtime").alias("previous_ms"),
+        *kept,
     )
 
 
-def status_periods(timeline: DataFrame) -> DataFrame:
+def status_periods(reports: DataFrame) -> DataFrame:
     """One period of validity per longest run of entries with the same status."""
     entries = (
-        _in_order(timeline)
+        status_timeline(reports)
         .previous(previous_status="status")
-        .following(next_time="rowtime")
         .with_columns(valid_from=F.when(_is_change(), F.col("rowtime")))
         .running(valid_from=MAX)
     )

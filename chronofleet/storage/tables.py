@@ -6,7 +6,8 @@ counts once Spark has marked it with ``_SUCCESS``, and writing it again replaces
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from chronofleet.storage.folders import Location
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 class Table(Protocol):
     def read(self) -> DataFrame:
@@ -22,9 +25,8 @@ class Table(Protocol):
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(
-        *[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    ).limit(0)
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*nulls).limit(0)
 
 
 def replace_table(
@@ -142,27 +144,35 @@ class KeyedTable:
             if full_id is not None:
                 self._own_changes.remove_before(full_id + 1)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that a given batch starts from."""
-        return self._merge(*self._layers(before))
+    def read(self, before: int | None = None, select_keys: KeyFilter | None = None) -> DataFrame:
+        """The current rows, or those that a given batch starts from.
+
+        ``select_keys`` filters rows by their key before the layers are merged, so that looking
+        up a few keys does not shuffle the whole table.
+        """
+        return self._merge(*self._layers(before), select_keys)
 
     def _layers(self, before: int | None) -> tuple[int | None, list[int]]:
         full_id = max(self._full.versions.batch_ids(before), default=None)
         change_ids = self.changes.batch_ids(before)
         return full_id, [i for i in change_ids if full_id is None or i > full_id]
 
-    def _merge(self, full_id: int | None, change_ids: list[int]) -> DataFrame:
-        if full_id is None and len(change_ids) <= 1:
-            return self.changes.read_batches(change_ids)
-        full = self._full.versions.read_batches([] if full_id is None else [full_id])
-        if not change_ids:
-            return full
-        layers = full.withColumn("_layer", F.lit(0))
-        for layer, batch_id in enumerate(change_ids, start=1):
-            changed = self.changes.read_batches([batch_id])
-            layers = layers.unionByName(changed.withColumn("_layer", F.lit(layer)))
-        newest = F.max_by(F.struct(*full.columns), "_layer")
-        return layers.groupBy(*self._keys).agg(newest.alias("_row")).select("_row.*")
+    def _merge(
+        self, full_id: int | None, change_ids: list[int], select_keys: KeyFilter | None = None
+    ) -> DataFrame:
+        layers = [self.changes.read_batches([batch_id]) for batch_id in change_ids]
+        if full_id is not None:
+            layers.insert(0, self._full.versions.read_batches([full_id]))
+        if not layers:
+            return self.changes.read_batches([])
+        numbered = [layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)]
+        rows = reduce(DataFrame.unionByName, numbered)
+        if select_keys is not None:
+            rows = select_keys(rows)
+        if len(layers) == 1:
+            return rows.drop("_layer")
+        newest = F.max_by(F.struct(*self.changes.schema.names), "_layer")
+        return rows.groupBy(*self._keys).agg(newest.alias("_row")).select("_row.*")
 
 
 class _OwnBatches:

@@ -93,8 +93,8 @@ def settled(
     """Hold rows back until the watermark has passed their ``rowtime``, then release them.
 
     Each micro-batch of the result thus lies wholly after the one before it in event time.
-    Of several streams, the slowest sets the pace. Rows that are not ``wanted`` advance the
-    watermark without being held.
+    Of several streams the slowest sets the pace, and after a restart time moves on only when
+    each has brought a row. Rows that are not ``wanted`` advance time without being held.
 
     Waiting rows are stored under all their columns and the task that read them. So the
     state is spread evenly whatever the keys, and copies of a row are only counted.

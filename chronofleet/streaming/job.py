@@ -9,6 +9,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from chronofleet.session import default_settings
@@ -69,15 +70,23 @@ class StreamJob:
 
     Every query works off its backlog before the call that starts it returns. On a polled
     feed it then keeps running, and leaving the ``with`` block waits until a query stops.
+    Meanwhile ``on_progress``, if given, hears of every micro-batch that had input.
     """
 
-    def __init__(self, folder: Location, feed: Feed = STORED_LOG):
+    def __init__(
+        self,
+        folder: Location,
+        feed: Feed = STORED_LOG,
+        on_progress: Callable[[StreamingQueryProgress], None] | None = None,
+    ):
         self.spark = folder.spark
         self.folder = folder
         self.feed = feed
         self._end_marks = folder / "end_of_input"
         self._awaits_end = False
         self._running: list[StreamingQuery] = []
+        self._on_progress = on_progress
+        self._last_reported: dict[uuid.UUID, int] = {}
 
     def __enter__(self) -> StreamJob:
         if not self.feed.ends and self._end_marks.matches("*.txt"):
@@ -87,7 +96,7 @@ class StreamJob:
     def __exit__(self, error_type, error, traceback) -> None:
         try:
             while error is None and self._running:
-                if any(query.awaitTermination(1) for query in self._running):
+                if any(self._has_stopped(query) for query in self._running):
                     break
         finally:
             for query in self._running:
@@ -126,7 +135,7 @@ class StreamJob:
         """Append each final row of a stream exactly once to the job's table ``name``."""
         table = FolderTable(self.folder / name, stream.schema)
         writer = stream.writeStream.format("parquet").option("path", table.location.path)
-        self._run(writer.partitionBy(*partition_by) if partition_by else writer, name)
+        self.run(writer.partitionBy(*partition_by) if partition_by else writer, name)
         return table
 
     def upsert(self, stream: DataFrame, name: str, keys: Sequence[str]) -> KeyedTable:
@@ -148,7 +157,20 @@ class StreamJob:
             with scratch_scope():
                 handle(rows, batch_id)
 
-        self._run(stream.writeStream.outputMode(mode).foreachBatch(handle_in_scope), name)
+        self.run(stream.writeStream.outputMode(mode).foreachBatch(handle_in_scope), name)
+
+    def run(self, writer: DataStreamWriter, name: str) -> None:
+        """Work off a query's backlog and, on a polled feed, leave it running."""
+        if self.feed.ends and self._awaits_end:
+            if self.feed.max_files:
+                self._drain(writer, name)
+            # A new mark on every run makes sure of a micro-batch, which a run needs that was
+            # stopped after it had read the last mark but before it had emitted its windows.
+            (self._end_marks / f"{uuid.uuid4().hex}.txt").write_text("end\n")
+        self._drain(writer, name)
+        if self.feed.poll is not None:
+            pause = f"{self.feed.poll // timedelta(milliseconds=1)} milliseconds"
+            self._running.append(self.start(writer.trigger(processingTime=pause), name))
 
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start a query that the caller looks after, with its checkpoint in the job's folder.
@@ -162,22 +184,26 @@ class StreamJob:
         with default_settings(self.spark, settings):
             return writer.start(checkpointLocation=(self.folder / "checkpoints" / name).path)
 
-    def _run(self, writer: DataStreamWriter, name: str) -> None:
-        if self.feed.ends and self._awaits_end:
-            if self.feed.max_files:
-                self._drain(writer, name)
-            # A new mark on every run makes sure of a micro-batch, which a run needs that was
-            # stopped after it had read the last mark but before it had emitted its windows.
-            (self._end_marks / f"{uuid.uuid4().hex}.txt").write_text("end\n")
-        self._drain(writer, name)
-        if self.feed.poll is not None:
-            pause = f"{self.feed.poll // timedelta(milliseconds=1)} milliseconds"
-            self._running.append(self.start(writer.trigger(processingTime=pause), name))
+    def report_progress(self, query: StreamingQuery) -> None:
+        """Tell ``on_progress`` of the micro-batches that a query has finished since last time."""
+        if self._on_progress is None:
+            return
+        for progress in query.recentProgress:
+            if progress.numInputRows and progress.batchId > self._last_reported.get(progress.id, -1):
+                self._last_reported[progress.id] = progress.batchId
+                self._on_progress(progress)
+
+    def _has_stopped(self, query: StreamingQuery) -> bool:
+        """Wait up to a second for a query, raising its error if it has failed."""
+        stopped = query.awaitTermination(1)
+        self.report_progress(query)
+        return stopped
 
     def _drain(self, writer: DataStreamWriter, name: str) -> None:
         query = self.start(writer.trigger(availableNow=True), name)
         try:
-            query.awaitTermination()
+            while not self._has_stopped(query):
+                continue
         finally:
             query.stop()
         if self.feed.lossless and self._awaits_end and _dropped_rows(query):

@@ -10,7 +10,7 @@ before it and writes under its own number, so running it twice changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,23 @@ def each_stored_batch(
     job.each_batch(stream, name, handle)
 
 
+def stream_to_tables(
+    job: StreamJob,
+    stream: DataFrame,
+    name: str,
+    parts: Mapping[str, Callable[[DataFrame], DataFrame]],
+) -> dict[str, BatchTable]:
+    """Compute a stream once, and append each of its ``parts`` to the table of that name."""
+    tables = {key: BatchTable(job.folder / key, part(stream).schema) for key, part in parts.items()}
+
+    def step(rows: DataFrame, batch_id: int) -> None:
+        for key, part in parts.items():
+            tables[key].write(part(rows), batch_id)
+
+    each_stored_batch(job, stream, name, step)
+    return tables
+
+
 def latest_time(settled_rows: DataFrame) -> Column:
     """The event time that a settled micro-batch has reached, as a constant."""
     (reached,) = settled_rows.agg(F.max(F.unix_micros("rowtime"))).first()
@@ -46,7 +63,8 @@ def with_remembered(
     rows: DataFrame, memory: KeyedTable, keys: Sequence[str], batch_id: int
 ) -> DataFrame:
     """A micro-batch and what is remembered of its keys, told apart by ``remembered``."""
-    known = join_on_equal(memory.read(batch_id), rows.select(*keys).distinct(), keys, "left_semi")
+    touched = rows.select(*keys).distinct()
+    known = memory.read(batch_id, lambda stored: join_on_equal(stored, touched, keys, "left_semi"))
     return rows.withColumn("remembered", F.lit(False)).unionByName(
         known.withColumn("remembered", F.lit(True)), allowMissingColumns=True
     )

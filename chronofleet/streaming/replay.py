@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from chronofleet.storage.folders import literal_glob
 from chronofleet.storage.scratch import materialize
@@ -38,21 +35,16 @@ class Replay:
         reader = self._job.spark.readStream.schema(self._schema)
         return reader.parquet(f"{literal_glob(self._delivered.path)}/*")
 
-    def run(self, writer: DataStreamWriter, name: str) -> Iterator[StreamingQueryProgress]:
-        """Run a query on the stream, yielding the progress of each micro-batch with rows."""
+    def run(self, writer: DataStreamWriter, name: str) -> None:
+        """Run a query on the stream, letting it finish each portion before the next comes."""
         query = self._job.start(writer, name)
-        reported = -1
         try:
             for portion in range(self._portions):
-                if not self._deliver(portion):
-                    continue
-                # The first wait can end on a look at the folder from before the delivery.
-                query.processAllAvailable()
-                query.processAllAvailable()
-                for progress in query.recentProgress:
-                    if progress.batchId > reported and progress.numInputRows:
-                        reported = progress.batchId
-                        yield progress
+                if self._deliver(portion):
+                    # The first wait can end on a look at the folder from before the delivery.
+                    query.processAllAvailable()
+                    query.processAllAvailable()
+                    self._job.report_progress(query)
         finally:
             query.stop()
 

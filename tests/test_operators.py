@@ -18,7 +18,7 @@ from chronofleet.operators.graph import connected_components, page_rank
 from chronofleet.operators.joins import as_of_join, interval_join, look_back
 from chronofleet.operators.patterns import match_runs, number_sessions
 from chronofleet.operators.ranking import mark_median
-from chronofleet.operators.sequences import MAX, SUM, Sequences, running_totals
+from chronofleet.operators.sequences import MAX, SUM, Sequences, running_totals, trailing_sums
 from chronofleet.operators.skew import Spread, split_hot, spread_join
 from tests.compare import assert_rows, rows_of
 from tests.fleets import at
@@ -107,7 +107,19 @@ def test_looking_back_includes_both_ends(any_spark, events):
             recent = [e for e in own if time - span <= e[1] <= time]
             positive = max((e[1] for e in recent if (e[2] or 0) > 0), default=None)
             expected.append((key, time, sum(values(recent)), positive))
-    assert_rows(summed, expected)
+    assert_rows(summed, list(set(expected)))
+
+
+@over_events
+def test_trailing_sums_include_both_ends(any_spark, events):
+    span = 2 * MINUTE
+    rows = frame(any_spark, events).fillna({"v": 0}).withColumn("kept", F.col("v"))
+    expected = [
+        (key, time, sum(values([e for e in own if time - span <= e[1] <= time])), v or 0)
+        for own in groups(events)
+        for key, time, v in own
+    ]
+    assert_rows(trailing_sums(rows, ["key"], "rowtime", span, ["v"]), expected)
 
 
 @over_events

@@ -74,7 +74,8 @@ def test_an_unanswered_link_waits_for_both_streams_to_pass_its_deadline(spark, t
     job = RunningJob(spark, tmp_path, jobs.stream_unanswered_links)
     links = [action(1, 1, 1, "openLink", 0), action(2, 1, 2, "openLink", 0)]
     assert_rows(job.after(*links, tick(30), online(1)), [])
-    assert_rows(job.after(online(2, deviceid=2), online(3)), [(1, 1, 1, at(0), at(2))])
+    alerts = job.after(tick(31), online(2, deviceid=2), online(3))
+    assert_rows(alerts, [(1, 1, 1, at(0), at(2))])
 
 
 def test_a_silence_is_recorded_at_once_and_completed_later(spark, tmp_path):
@@ -197,6 +198,13 @@ def test_the_drop_monitor_counts_rows_and_not_partial_aggregates(spark, tmp_path
     assert rows_of(monitored.select("watermark"))[1:] == [(at(35),), (at(35),), (at(40),)]
 
 
+def test_the_drop_monitor_follows_a_running_feed(spark, tmp_path):
+    job = RunningJob(spark, tmp_path, jobs.live_late_drop_monitor)
+    job.after(tick(20), tick(35))
+    job.after(online(36))
+    assert_rows(job.after(tick(21), tick(31)).select("actions", "dropped"), [(2, 0), (2, 1)])
+
+
 def test_lag_is_processing_time_less_event_time(spark, tmp_path):
     log = fleets.messages([tick(0), tick(10), b"not JSON"])
     lag = jobs.live_processing_lag(spark, fleets.write(tmp_path, broker_messages=log))
