@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +23,11 @@ def nullable(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
+def all_present(*names: str) -> Column:
+    """None of the columns is null. Unlike ``dropna``, this test reaches the scan."""
+    return reduce(operator.and_, [F.col(name).isNotNull() for name in names])
+
+
 def ascending(*names: str) -> list[Column]:
     """The library's order for breaking ties: ascending, with nulls last."""
     return [F.col(name).asc_nulls_last() for name in names]

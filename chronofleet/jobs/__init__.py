@@ -1,4 +1,4 @@
-"""Every job of the library: a function of a session and a data folder, returning a DataFrame."""
+"""The library's jobs. Each takes a session and a data folder, and returns a DataFrame."""
 
 from chronofleet.jobs.activity.counts import (
     action_rollup,
@@ -44,8 +44,8 @@ from chronofleet.jobs.ingest.files import (
 )
 from chronofleet.jobs.ingest.messages import (
     ingest_broker_messages,
-    invalid_subscriptions,
     rejected_messages,
+    subscription_traffic,
     topic_subscription_fanout,
 )
 from chronofleet.jobs.learning.predictions import (
@@ -166,7 +166,6 @@ __all__ = [
     "ingest_broker_messages",
     "ingest_status_files",
     "ingest_user_files",
-    "invalid_subscriptions",
     "late_records",
     "latest_actions_per_device",
     "live_cumulate_window",
@@ -200,6 +199,7 @@ __all__ = [
     "stream_user_window_report",
     "stream_view_sql",
     "stream_window_top_devices",
+    "subscription_traffic",
     "topic_subscription_fanout",
     "user_activity_summary",
     "user_device_groups",

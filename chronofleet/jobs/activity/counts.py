@@ -101,7 +101,8 @@ def window_count_anomalies(
     """
     first_arrival, last_arrival = arrival_span(DEVICE_ACTIONS.read(spark, data_dir))
     days = for_each_period(spark.range(1), "day", floor_time(first_arrival, DAY), last_arrival, DAY)
-    calendar = for_each_period(days, "window_start", F.col("day"), plus("day", DAY - window), window)
+    last_window = plus("day", DAY - window)
+    calendar = for_each_period(days, "window_start", F.col("day"), last_window, window)
     counts = tumbling(read_actions(spark, data_dir), window, F.count("*").alias("actions"))
 
     time_of_day = F.pmod(F.unix_micros("window_start"), F.lit(micros(DAY)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chronofleet.fleet import LAST_SHARED_DEVICEID, SERVICE_USERID
 from chronofleet.jobs.activity.sequences import handovers
 from chronofleet.operators.graph import connected_components, page_rank
-from chronofleet.operators.skew import spread_join
+from chronofleet.operators.skew import lookup_join
 from chronofleet.sources.tables import DEVICE_ACTIONS, read_actions
 from chronofleet.storage.scratch import materialize
 
@@ -32,7 +32,7 @@ def user_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(~is_device).alias("group_users"),
         F.count_if(is_device).alias("group_devices"),
     )
-    return spread_join(members, groups, "component").drop("component")
+    return lookup_join(members, groups, "component").drop("component")
 
 
 def _member(kind: str, column: str) -> Column:

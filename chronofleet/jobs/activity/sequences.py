@@ -27,7 +27,8 @@ def device_trailing_counts(
     spark: SparkSession, data_dir: str, *, span: timedelta = 10 * MINUTE
 ) -> DataFrame:
     """Each action with the number of actions and faults on its device in the span up to it."""
-    counted = {"recent_actions": F.lit(True), "recent_faults": F.col("event_name").eqNullSafe(FAULT)}
+    is_fault = F.col("event_name").eqNullSafe(FAULT)
+    counted = {"recent_actions": F.lit(True), "recent_faults": is_fault}
     ones = [condition.cast("int").alias(name) for name, condition in counted.items()]
     actions = timed(read_actions(spark, data_dir)).select("actionid", "deviceid", "rowtime", *ones)
     return trailing_sums(actions, ["deviceid"], "rowtime", span, list(counted))

@@ -20,7 +20,7 @@ from chronofleet.functions.time import (
 )
 from chronofleet.operators.timeline import status_changes, status_periods, status_spans
 from chronofleet.operators.windows import for_each_period, hopping
-from chronofleet.sources.messages import records_of, subscribe
+from chronofleet.sources.messages import subscribe
 from chronofleet.sources.records import STATUS
 from chronofleet.sources.tables import DEVICE_STATUS, arrival_span, read_reports, timed
 from chronofleet.storage.folders import job_folder
@@ -138,8 +138,8 @@ def device_state_upsert(
         state.write(_newest_reports(contenders), batch_id + 1)
 
     with StreamJob(folder, feed) as job:
-        decoded = job.follow(subscribe(job, data_dir, [STATUS], strict))
-        job.each_batch(records_of(decoded, STATUS, "received_at"), "device_state", merge)
+        intakes = subscribe(job, data_dir, [STATUS], strict, envelope=["received_at"])
+        job.each_batch(intakes[STATUS].stream(), "device_state", merge)
     return state.read().drop("received_at")
 
 

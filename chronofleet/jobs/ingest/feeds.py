@@ -11,6 +11,7 @@ from chronofleet.functions.columns import ascending
 from chronofleet.functions.time import HOUR, MINUTE, floor_time, plus
 from chronofleet.operators.ranking import top_n
 from chronofleet.operators.sequences import Sequences
+from chronofleet.operators.skew import lookup_join
 from chronofleet.operators.windows import for_each_period
 from chronofleet.plans.queries import tumbling_window
 from chronofleet.sources.lines import read_records, stage_records
@@ -70,10 +71,12 @@ def broker_gaps(
         read_records(spark, data_dir, record).select(F.lit(record.topic).alias("topic"), "rowtime")
         for record in (ACTION, STATUS)
     )
+    bucket = F.struct("topic", "hour").alias("bucket")
     records = actions.unionByName(reports).withColumn("hour", floor_time("rowtime", HOUR))
     gap_hours = for_each_period(gaps, "hour", floor_time("gap_start", HOUR), F.col("gap_end"), HOUR)
+    nearby = lookup_join(records.select(bucket, "rowtime"), gap_hours.select(bucket, "*"), "bucket")
     inside = (F.col("gap_start") < F.col("rowtime")) & (F.col("rowtime") < F.col("gap_end"))
-    missed = records.join(gap_hours, ["topic", "hour"]).where(inside).drop("hour")
+    missed = nearby.where(inside).select(*gaps.columns, "rowtime")
     return (
         gaps.unionByName(missed, allowMissingColumns=True)
         .groupBy("topic", "gap_start", "gap_end")

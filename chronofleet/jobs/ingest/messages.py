@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronofleet.operators.routing import check_subscriptions, match_topics
-from chronofleet.operators.skew import spread_join
+from chronofleet.operators.sequences import SUM, fold_by
+from chronofleet.operators.skew import lookup_join
 from chronofleet.sources.messages import dead_letters, decode_messages, records_of
 from chronofleet.sources.records import ACTION, STATUS
 from chronofleet.sources.tables import BROKER_MESSAGES, TOPIC_SUBSCRIPTIONS
 from chronofleet.storage.folders import job_folder
-from chronofleet.storage.scratch import materialize
 from chronofleet.storage.tables import BatchTable, replace_table
 from chronofleet.streaming.job import STORED_LOG, Feed, StreamJob
 from chronofleet.streaming.operators import stream_to_tables
@@ -61,10 +61,26 @@ def rejected_messages(
     return letters.read().select("message_id", "topic", "reason", "unknown_fields", size)
 
 
-def invalid_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subscriptions that lack a required setting or have an invalid filter, and why."""
-    checked = check_subscriptions(TOPIC_SUBSCRIPTIONS.read(spark, data_dir))
-    return checked.where(F.col("reason").isNotNull())
+def subscription_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many topics, messages and bytes each subscription would get, without routing any.
+
+    This shows the filters that match nothing or far too much. An invalid subscription gets
+    nothing, and has the ``reason``.
+    """
+    subscriptions = check_subscriptions(TOPIC_SUBSCRIPTIONS.read(spark, data_dir))
+    topics = (
+        BROKER_MESSAGES.read(spark, data_dir)
+        .groupBy("topic")
+        .agg(
+            F.lit(1).alias("topics"),
+            F.count("*").alias("messages"),
+            F.sum(F.length("payload")).alias("payload_bytes"),
+        )
+    )
+    sums = dict.fromkeys(("topics", "messages", "payload_bytes"), SUM)
+    matches = match_topics(topics, subscriptions.where(F.col("reason").isNull()))
+    traffic = fold_by(matches, ["subscription_id"], sums)
+    return subscriptions.drop("server_url").join(traffic, "subscription_id", "left").fillna(0)
 
 
 def topic_subscription_fanout(
@@ -76,15 +92,15 @@ def topic_subscription_fanout(
     be served are listed in the table ``invalid_subscriptions``.
     """
     folder = job_folder(spark, out, "topic_subscription_fanout")
-    replace_table(invalid_subscriptions(spark, data_dir), folder / "invalid_subscriptions")
-    checked = check_subscriptions(TOPIC_SUBSCRIPTIONS.read(spark, data_dir))
-    valid = checked.where(F.col("reason").isNull())
+    subscriptions = check_subscriptions(TOPIC_SUBSCRIPTIONS.read(spark, data_dir))
+    is_valid = F.col("reason").isNull()
+    replace_table(subscriptions.where(~is_valid), folder / "invalid_subscriptions")
     routed = BatchTable(folder / "routed", _ROUTED_SCHEMA)
 
     def route(messages: DataFrame, batch_id: int) -> None:
-        matches = match_topics(messages.select("topic").distinct(), valid)
-        routes = materialize(matches.select("topic", "subscription_id", "client_id"))
-        routed.write(spread_join(messages, routes, "topic"), batch_id)
+        matches = match_topics(messages.select("topic").distinct(), subscriptions.where(is_valid))
+        routes = matches.select("topic", "subscription_id", "client_id")
+        routed.write(lookup_join(messages, routes, "topic"), batch_id)
 
     with StreamJob(folder, feed) as job:
         job.each_batch(BROKER_MESSAGES.stream(job, data_dir), "routed", route)

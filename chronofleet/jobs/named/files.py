@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chronofleet.plans import catalog
+from chronofleet.plans.live import RESULT, LiveRun
 from chronofleet.plans.queries import DEFAULTS, Parameters
-from chronofleet.sources.lines import stage_records
+from chronofleet.sources.lines import stage_records, watch_files
 from chronofleet.storage.folders import job_folder
 from chronofleet.storage.tables import replace_table
+from chronofleet.streaming.job import Feed, StreamJob
 
 
 def run_on_files(
@@ -19,14 +21,24 @@ def run_on_files(
     out: str | None = None,
     strict: bool = False,
     parameters: Parameters = DEFAULTS,
+    feed: Feed | None = None,
 ) -> DataFrame:
     """Check all files, run a query on the accepted records and replace the table ``result``.
 
     Rejected lines are set aside with their reason; in ``strict`` mode they fail the job.
+    With a ``feed``, the files are taken as a restartable stream instead, just as topics are.
     """
     folder = job_folder(spark, out, f"file_{query.name}")
-    inputs = [stage_records(data_dir, r, folder, strict).select(*r.columns) for r in query.inputs]
-    return replace_table(query.on_tables(*inputs, parameters), folder / "result")
+    if feed is None:
+        inputs = [
+            stage_records(data_dir, record, folder, strict).select(*record.columns)
+            for record in query.inputs
+        ]
+        return replace_table(query.on_tables(*inputs, parameters), folder / RESULT)
+    with StreamJob(folder, feed) as job:
+        intakes = {record: watch_files(job, data_dir, record, strict) for record in query.inputs}
+        result = query.on_streams(LiveRun(job, intakes, parameters))
+    return result.read()
 
 
 def file_projection(spark: SparkSession, data_dir: str, **options) -> DataFrame:

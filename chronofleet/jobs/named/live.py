@@ -29,8 +29,8 @@ def run_on_topics(
     ``STORED_LOG`` any.
     """
     with StreamJob(job_folder(spark, out, f"live_{query.name}"), feed) as job:
-        decoded = subscribe(job, data_dir, query.inputs, strict)
-        result = query.on_streams(LiveRun(job, decoded, parameters))
+        intakes = subscribe(job, data_dir, query.inputs, strict)
+        result = query.on_streams(LiveRun(job, intakes, parameters))
     return result.read()
 
 

@@ -85,8 +85,8 @@ def stream_unanswered_links(
             F.when(F.col("status") == ONLINE, F.col("rowtime")).alias("last_online"),
             "rowtime",
         )
-        wanted = F.col("deviceid").isNotNull() & F.coalesce("action_time", "last_online").isNotNull()
-        rows = settled(job, deadlines, reports, wanted=wanted)
+        matters = F.col("action_time").isNotNull() | F.col("last_online").isNotNull()
+        rows = settled(job, deadlines, reports, wanted=F.col("deviceid").isNotNull() & matters)
         table = stream_running_totals(job, rows, "alerts", ["deviceid"], _overdue, last_online=MAX)
     return table.read()
 

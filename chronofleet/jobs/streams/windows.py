@@ -13,7 +13,7 @@ from chronofleet.operators.joins import interval_join
 from chronofleet.operators.patterns import number_sessions
 from chronofleet.operators.ranking import top_n
 from chronofleet.operators.sequences import MAX, MIN, SUM, fold_by
-from chronofleet.operators.skew import spread_join
+from chronofleet.operators.skew import lookup_join
 from chronofleet.operators.windows import tumbling
 from chronofleet.plans.queries import PAIR_COLUMNS, action_side, report_side
 from chronofleet.sources.tables import read_actions, read_reports, stream_actions, stream_reports
@@ -73,7 +73,7 @@ def stream_user_sessions(
         closed_sessions.write(sessions.where(is_over), batch_id)
         # All visits of an open session bear its last time, so that they stay one session.
         last_times = sessions.where(~is_over).select("session", "rowtime")
-        open_visits.write(spread_join(visits.drop("rowtime"), last_times, "session"), batch_id)
+        open_visits.write(lookup_join(visits.drop("rowtime"), last_times, "session"), batch_id)
 
     with StreamJob(folder, feed) as job:
         faults = F.col("event_name").eqNullSafe(FAULT).cast("bigint").alias("faults")

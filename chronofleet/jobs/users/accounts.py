@@ -26,8 +26,9 @@ def user_group_count(
 ) -> DataFrame:
     """The number of records per user id, without the ids."""
     folder = job_folder(spark, out, "user_group_count")
-    counts = stage_records(data_dir, USER, folder, strict).groupBy("nameid").count()
-    return replace_table(counts.select(F.col("count").alias("number_of_results")), folder / "result")
+    users = stage_records(data_dir, USER, folder, strict)
+    counts = users.groupBy("nameid").agg(F.count("*").alias("number_of_results"))
+    return replace_table(counts.drop("nameid"), folder / "result")
 
 
 def user_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chronofleet.functions.time import to_instant, to_wall_time
 from chronofleet.operators import windows
 from chronofleet.plans.queries import DEFAULTS, Parameters
-from chronofleet.sources.lines import CheckedLines, check_lines, lines_table, stage_records
+from chronofleet.sources.lines import stage_records, watch_files
 from chronofleet.sources.records import USER
 from chronofleet.storage.folders import job_folder
 from chronofleet.storage.tables import replace_table
@@ -67,10 +67,9 @@ def stream_user_window_report(
 ) -> DataFrame:
     """``user_window_report`` as a restartable stream that appends each window as it closes."""
     with StreamJob(job_folder(spark, out, "stream_user_window_report"), feed) as job:
-        lines = lines_table(USER).stream(job, data_dir)
-        checked = job.append(check_lines(lines, USER, strict), "user_records", ["verdict"])
+        intake = watch_files(job, data_dir, USER, strict)
         clock = EventClock(job, parameters.period)
-        users = clock.enter(_timed_ids(CheckedLines(job.follow(checked)).accepted))
+        users = clock.enter(_timed_ids(intake.stream()))
         counts = clock.leave(_by_kind(_counts_by_kind(users, parameters)))
         report = job.append(_zoneless_bounds(counts), "result", partition_by=["window_kind"])
     return report.read()

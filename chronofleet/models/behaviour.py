@@ -42,6 +42,7 @@ def cluster_means(assigned: DataFrame) -> DataFrame:
 
 
 def with_distance(assigned: DataFrame, means: DataFrame) -> DataFrame:
-    """Add each profile's Euclidean ``distance`` from the mean of its cluster."""
+    """Add each profile's Euclidean ``distance`` from ``means``, which has one row per cluster."""
     squares = [(F.col(event) - F.col(f"mean_{event}")) ** 2 for event in REGULAR_EVENTS]
-    return assigned.join(means, "cluster_id").withColumn("distance", F.sqrt(sum(squares)))
+    beside_mean = assigned.join(F.broadcast(means), "cluster_id")
+    return beside_mean.withColumn("distance", F.sqrt(sum(squares)))

@@ -13,6 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronofleet.functions.columns import all_present
 from chronofleet.functions.time import DAY, MICROSECOND, floor_time, interval, plus
 from chronofleet.operators.sequences import MAX, SUM, fold_by, running_totals
 from chronofleet.operators.windows import time_window, window_bounds
@@ -69,7 +70,7 @@ def as_of_join(
     Of right rows with the same time, the greatest wins.
     """
     values = [column for column in right.columns if column not in (*keys, time)]
-    entries = right.dropna(subset=[*keys, time]).select(
+    entries = right.where(all_present(*keys, time)).select(
         *keys, time, F.struct(time, *values).alias(name)
     )
     merged = left.withColumn("_asks", F.lit(True)).unionByName(entries, allowMissingColumns=True)

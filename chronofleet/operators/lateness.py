@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 
 from chronofleet.functions.time import MICROSECOND, floor_time, period_end, plus
 from chronofleet.operators.sequences import MAX, MIN, Sequences, fold_by, running_totals
+from chronofleet.operators.skew import lookup_join
 from chronofleet.storage.scratch import materialize
 
 
 def flag_late(rows: DataFrame, size: timedelta, delays: Mapping[str, timedelta]) -> DataFrame:
     """The rows with a rowtime, with ``window_end`` and one flag of lateness per named delay."""
     rows = rows.where(F.col("rowtime").isNotNull())
-    closings = materialize(_closing_times(rows, size, delays))
+    closings = _closing_times(rows, size, delays)
     windowed = rows.withColumn("window_end", period_end("rowtime", size))
-    return windowed.join(closings, "window_end").withColumns(
+    return lookup_join(windowed, closings, "window_end").withColumns(
         {name: (F.col("received_at") > F.col(name)).eqNullSafe(True) for name in delays}
     )
 

@@ -151,7 +151,9 @@ def trailing_sums(
         return plus(time, span + MICROSECOND) if name == time else F.lit(None)
 
     enters = F.struct(*rows.columns, F.lit(True).alias("_enters"))
-    leaves = F.struct(*[on_leaving(c).alias(c) for c in rows.columns], F.lit(False).alias("_enters"))
+    leaves = F.struct(
+        *[on_leaving(name).alias(name) for name in rows.columns], F.lit(False).alias("_enters")
+    )
     moves = rows.select(F.inline(F.array(enters, leaves)))
     totals = running_totals(moves, keys, time, **dict.fromkeys(sums, SUM))
     return totals.where("_enters").drop("_enters")

@@ -2,7 +2,7 @@
 
 A key is hot if it outweighs both an even share of a shuffle partition and the setting
 ``spark.chronofleet.taskRows``. There are thus fewer hot keys than shuffle partitions, which
-bounds everything that is collected or broadcast here.
+bounds the lists of them that are collected and broadcast here.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronofleet.session import shuffle_partitions, task_rows
+from chronofleet.session import broadcast_rows, shuffle_partitions, task_rows
+from chronofleet.storage.scratch import materialize
 
 _CELL = "_cell"
 
@@ -145,3 +146,15 @@ def spread_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     spread = Spread.measure(left, right, key)
     left, right = spread.apply(left, right)
     return left.join(right, spread.join_keys).drop(_CELL)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Inner join with a table that is usually small, which is stored and counted first.
+
+    Up to ``spark.chronofleet.broadcastRows`` it is broadcast, and ``rows`` are not shuffled at
+    all. Beyond that, this is a ``spread_join``.
+    """
+    lookup = materialize(lookup)
+    if lookup.count() <= broadcast_rows(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), key)
+    return spread_join(rows, lookup, key)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronofleet.functions.columns import all_present
 from chronofleet.functions.time import millis_between
 from chronofleet.operators.sequences import MAX, Sequences
 
@@ -16,7 +17,7 @@ def status_timeline(reports: DataFrame, *kept: str) -> Sequences:
     Reports without a device, status or time are left out.
     """
     order = ["rowtime", "received_at", "status"]
-    usable = reports.dropna(subset=["deviceid", "status", "rowtime"])
+    usable = reports.where(all_present("deviceid", "status", "rowtime"))
     return (
         Sequences.of(usable.select("deviceid", *order, *kept), ["deviceid"], order)
         .following(next_time="rowtime")

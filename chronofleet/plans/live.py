@@ -1,8 +1,8 @@
-"""How each named query runs on the topics' streams and keeps its table ``result``."""
+"""How each named query runs on streams and keeps its table ``result``."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +14,11 @@ from chronofleet.operators.sequences import SUM
 from chronofleet.operators.skew import Spread
 from chronofleet.plans import queries
 from chronofleet.plans.queries import RUNNING_COUNT, USER_ORDER, Parameters
-from chronofleet.sources.messages import records_of
 from chronofleet.sources.records import ACTION, STATUS, RecordType
 from chronofleet.sources.tables import timed
-from chronofleet.storage.tables import FolderTable, Table
+from chronofleet.storage.tables import Table
 from chronofleet.streaming.event_time import EventClock, settled
-from chronofleet.streaming.job import StreamJob
+from chronofleet.streaming.job import Intake, StreamJob
 from chronofleet.streaming.joins import lasting_spread
 from chronofleet.streaming.operators import stream_matches, stream_running_totals, stream_top_n
 
@@ -30,20 +29,20 @@ Plan = Callable[..., DataFrame]
 
 @dataclass(frozen=True)
 class LiveRun:
-    """A job, its table of decoded messages, and the parameters of the query to run on it."""
+    """A job, the records that it takes in, and the parameters of the query to run on them."""
 
     job: StreamJob
-    decoded: FolderTable
+    intakes: Mapping[RecordType, Intake]
     parameters: Parameters
 
     def stream(self, record: RecordType) -> DataFrame:
-        return records_of(self.job.follow(self.decoded), record)
+        return self.intakes[record].stream()
 
     def clock(self) -> EventClock:
         return EventClock(self.job, self.parameters.period)
 
     def device_spread(self, within: Column | None = None) -> Spread:
-        actions, reports = (records_of(self.decoded.read(), record) for record in (ACTION, STATUS))
+        actions, reports = (self.intakes[record].backlog() for record in (ACTION, STATUS))
         return lasting_spread(self.job, actions, reports, "deviceid", within)
 
 

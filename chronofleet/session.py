@@ -10,12 +10,15 @@ from pyspark.sql import SparkSession
 
 TASK_ROWS = "spark.chronofleet.taskRows"
 DEFAULT_TASK_ROWS = 100_000
+BROADCAST_ROWS = "spark.chronofleet.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 500_000
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _settings_lock = threading.RLock()
 
@@ -39,6 +42,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
 
 
+def broadcast_rows(spark: SparkSession) -> int:
+    """The size up to which a lookup table is sent to every executor."""
+    return int(spark.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session leaves open."""

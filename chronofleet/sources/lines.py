@@ -18,12 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronofleet.functions.json_fields import absent_fields, is_blank, name_list
+from chronofleet.operators.skew import lookup_join
 from chronofleet.sources.decoding import decode
 from chronofleet.sources.records import RecordType
 from chronofleet.sources.tables import InputTable
 from chronofleet.storage.folders import Location, literal_glob
 from chronofleet.storage.scratch import materialize
 from chronofleet.storage.tables import replace_table
+from chronofleet.streaming.job import Intake, StreamJob
 
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
 _REJECTION_COLUMNS = ("reason", "missing_fields", "line_text")
@@ -55,16 +57,26 @@ def _read_folder(root: Location, folder: str, skip: DataFrame | None) -> DataFra
         new_files = listing.select(file_name, "_metadata.file_path").join(
             skip, "file_name", "left_anti"
         )
+        # These are no more paths than Spark itself holds to plan a scan of the folder.
         paths = [literal_glob(unquote(row.file_path)) for row in new_files.toLocalIterator()]
     text = root.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    return _number_lines(
-        text.select(
-            file_name,
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-        )
-    )
+    split = F.struct(file_name, F.col("_metadata.file_block_start").alias("start")).alias("split")
+    position = F.monotonically_increasing_id().alias("position")
+    return _number_lines(text.select(split, position, _line_text()))
+
+
+def stream_lines(job: StreamJob, data_dir: str, record: RecordType) -> DataFrame:
+    """``read_lines`` as a stream. Lines that it takes from a folder have no ``line_no``."""
+    table, root = lines_table(record), Location(job.spark, data_dir)
+    if table.location(job.spark, data_dir).exists():
+        return table.stream(job, data_dir)
+    text = job.reader().text((root / record.source).path, lineSep="\n", recursiveFileLookup=True)
+    no_number = F.lit(None).cast("bigint").alias("line_no")
+    return text.select(_path_below(root).alias("file_name"), no_number, _line_text())
+
+
+def _line_text() -> Column:
+    return F.regexp_replace("value", r"\r\z", "").alias("line_text")
 
 
 def _path_below(root: Location) -> Column:
@@ -76,15 +88,13 @@ def _path_below(root: Location) -> Column:
 def _number_lines(lines: DataFrame) -> DataFrame:
     """Number each file's lines from the sizes of its splits, so no file needs a single task."""
     lines = materialize(lines)
-    splits = lines.groupBy("file_name", "split").agg(
+    splits = lines.groupBy("split").agg(
         F.count("*").alias("lines"), F.max("position").alias("last_position")
     )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    offsets = splits.select(
-        "file_name", "split", (last_line_no - F.col("last_position")).alias("offset")
-    )
-    return lines.join(materialize(offsets), ["file_name", "split"]).select(
-        "file_name", (F.col("position") + F.col("offset")).alias("line_no"), "line_text"
+    last_line_no = F.sum("lines").over(Window.partitionBy("split.file_name").orderBy("split.start"))
+    offsets = splits.select("split", (last_line_no - F.col("last_position")).alias("offset"))
+    return lookup_join(lines, offsets, "split").select(
+        "split.file_name", (F.col("position") + F.col("offset")).alias("line_no"), "line_text"
     )
 
 
@@ -144,3 +154,10 @@ def stage_records(
     checked = check_lines(read_lines(folder.spark, data_dir, record), record, strict)
     staged = replace_table(checked, folder / f"{record.kind}_records", partition_by=["verdict"])
     return CheckedLines(staged).accepted
+
+
+def watch_files(job: StreamJob, data_dir: str, record: RecordType, strict: bool = False) -> Intake:
+    """``stage_records`` as the first stage of a streaming job."""
+    checked = check_lines(stream_lines(job, data_dir, record), record, strict)
+    staged = job.append(checked, f"{record.kind}_records", partition_by=["verdict"])
+    return Intake(job, staged, lambda rows: CheckedLines(rows).accepted.select(*record.columns))

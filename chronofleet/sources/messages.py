@@ -20,8 +20,7 @@ from chronofleet.functions.json_fields import name_list, undeclared_fields, utf8
 from chronofleet.sources.decoding import decode
 from chronofleet.sources.records import RecordType
 from chronofleet.sources.tables import BROKER_MESSAGES
-from chronofleet.storage.tables import FolderTable
-from chronofleet.streaming.job import StreamJob
+from chronofleet.streaming.job import Intake, StreamJob
 
 REJECTED = "rejected"
 
@@ -66,12 +65,20 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
 
 
 def subscribe(
-    job: StreamJob, data_dir: str, records: Sequence[RecordType], strict: bool = False
-) -> FolderTable:
+    job: StreamJob,
+    data_dir: str,
+    records: Sequence[RecordType],
+    strict: bool = False,
+    envelope: Sequence[str] = (),
+) -> dict[RecordType, Intake]:
     """Stream the log into the job's table ``decoded``, partitioned by ``record_kind``.
 
-    The job's later stages follow that table. Each payload is thus parsed once, and the dead
-    letters are committed together with the records beside which they arrived.
+    The rejected messages are set aside in the partition ``record_kind=rejected``.
     """
     decoded = decode_messages(BROKER_MESSAGES.stream(job, data_dir), records, strict)
-    return job.append(decoded, "decoded", partition_by=["record_kind"])
+    table = job.append(decoded, "decoded", partition_by=["record_kind"])
+
+    def intake(record: RecordType) -> Intake:
+        return Intake(job, table, lambda rows: records_of(rows, record, *envelope))
+
+    return {record: intake(record) for record in records}

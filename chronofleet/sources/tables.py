@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronofleet.functions.columns import computed_once
+from chronofleet.functions.columns import all_present, computed_once
 from chronofleet.functions.time import parse_instant
 from chronofleet.storage.folders import Location
 from chronofleet.streaming.job import StreamJob
@@ -42,9 +44,11 @@ class InputTable:
     def _fan_out(self, rows: DataFrame, location: Location) -> DataFrame:
         if not self.fan_out_by:
             return rows
-        size, cores = location.size(), location.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _BYTES_PER_PARSING_TASK)
-        if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
+        cores = location.spark.sparkContext.defaultParallelism
+        sizes = list(islice(location.file_sizes(), cores))
+        splits = sum(math.ceil(size / _SMALLEST_SPLIT_BYTES) for size in sizes)
+        tasks = min(cores, sum(sizes) // _BYTES_PER_PARSING_TASK)
+        if tasks <= splits:
             return rows
         return rows.repartition(tasks, *self.fan_out_by)
 
@@ -76,9 +80,7 @@ def with_rowtime(rows: DataFrame) -> DataFrame:
 
 def timed(rows: DataFrame, *required: str) -> DataFrame:
     """The rows that have a ``rowtime`` and a value in each of the ``required`` columns."""
-    for name in (*required, "rowtime"):
-        rows = rows.where(F.col(name).isNotNull())
-    return rows
+    return rows.where(all_present(*required, "rowtime"))
 
 
 def read_actions(spark: SparkSession, data_dir: str) -> DataFrame:

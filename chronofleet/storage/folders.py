@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -35,10 +36,12 @@ class Location:
         file_system, path = self.hadoop()
         return file_system.isFile(path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
+    def file_sizes(self) -> Iterator[int]:
+        """The bytes in this file, or in each file below this folder, listed as they are needed."""
         file_system, path = self.hadoop()
-        return file_system.getContentSummary(path).getLength()
+        files = file_system.listFiles(path, True)
+        while files.hasNext():
+            yield files.next().getLen()
 
     def absolute(self) -> str:
         """The absolute path, without scheme and host."""

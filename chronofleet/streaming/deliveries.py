@@ -45,7 +45,7 @@ def each_delivery(
         newest_open_day = floor_time(plus(F.max("received_at"), -job.feed.disorder), DAY)
         reached, ended = batch.agg(F.unix_micros(newest_open_day), F.max("_ended")).first()
         if was_open_from == _ALL_COMPLETE and reached is not None:
-            raise InputEndedError(f"The input of {job.folder} has ended; use a new folder.")
+            raise InputEndedError(job.folder)
         open_from = was_open_from if reached is None else max(was_open_from, reached)
         if ended:
             open_from = _ALL_COMPLETE

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
@@ -17,9 +18,12 @@ from chronofleet.storage.folders import Location, literal_glob
 from chronofleet.storage.scratch import scratch_scope
 from chronofleet.storage.tables import FolderTable, KeyedTable
 
+log = logging.getLogger(__name__)
+
 # Longer than the distance between any two readable times, so that no row is ever late.
 ANY_DISORDER = timedelta(days=366 * 10_000)
 
+_BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # State lives on the executors' disks, each micro-batch uploads only what it changed, and a
 # join keeps both its sides in one store instead of four.
@@ -64,20 +68,34 @@ STORED_LOG = Feed(disorder=ANY_DISORDER, ends=True)
 class InputEndedError(RuntimeError):
     """A job whose windows were closed for good has been given more input."""
 
+    def __init__(self, folder: Location):
+        super().__init__(f"The input of {folder} has ended; more of it needs a new folder.")
+
+
+def log_progress(progress: StreamingQueryProgress) -> None:
+    log.info(
+        "%s: micro-batch %d read %d rows in %d ms, watermark %s",
+        progress.sink.description,
+        progress.batchId,
+        progress.numInputRows,
+        progress.batchDuration,
+        progress.eventTime.get("watermark"),
+    )
+
 
 class StreamJob:
     """Starts the streaming queries of one job, each with a checkpoint in the job's folder.
 
     Every query works off its backlog before the call that starts it returns. On a polled
     feed it then keeps running, and leaving the ``with`` block waits until a query stops.
-    Meanwhile ``on_progress``, if given, hears of every micro-batch that had input.
+    Meanwhile ``on_progress`` hears of every micro-batch that had input.
     """
 
     def __init__(
         self,
         folder: Location,
         feed: Feed = STORED_LOG,
-        on_progress: Callable[[StreamingQueryProgress], None] | None = None,
+        on_progress: Callable[[StreamingQueryProgress], None] = log_progress,
     ):
         self.spark = folder.spark
         self.folder = folder
@@ -90,7 +108,7 @@ class StreamJob:
 
     def __enter__(self) -> StreamJob:
         if not self.feed.ends and self._end_marks.matches("*.txt"):
-            raise InputEndedError(f"The input of {self.folder} has ended; use a new folder.")
+            raise InputEndedError(self.folder)
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
@@ -102,29 +120,26 @@ class StreamJob:
             for query in self._running:
                 query.stop()
 
-    def read(
-        self, location: Location, schema: StructType | str, limited: bool = True
-    ) -> DataFrame:
-        """A Parquet file or folder as a stream. No file is skipped for its age."""
-        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    def reader(self, limited: bool = True) -> DataStreamReader:
+        """A reader of files that keeps to the feed's ``max_files`` and skips none for its age."""
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if limited and self.feed.max_files:
-            reader = reader.option("maxFilesPerTrigger", self.feed.max_files)
+            return reader.option("maxFilesPerTrigger", self.feed.max_files)
+        return reader
+
+    def read(self, location: Location, schema: StructType | str, limited: bool = True) -> DataFrame:
+        """A Parquet file or folder as a stream."""
+        reader = self.reader(limited).schema(schema)
         if not location.is_file():
             return reader.parquet(location.path)
         # A stream takes folders and patterns, so a single file goes by a pattern for itself.
         parent, _, name = literal_glob(location.path).rpartition("/")
         return reader.parquet(f"{parent}/{{{name}}}")
 
-    def follow(self, table: FolderTable) -> DataFrame:
-        """A table that an earlier stage of this job appends to, as a stream.
-
-        Where rows can be late, the earlier stage's micro-batches are kept whole, because
-        taking their files one by one would add disorder that the input never had.
-        """
-        return self.read(table.location, table.schema, limited=self.feed.lossless)
-
     def end_of_input(self) -> DataFrame:
         """A stream that stays empty until the input is complete, and then gives a row."""
+        if self.spark.conf.get(_BATCHES_WITHOUT_DATA).lower() != "true":
+            raise ValueError(f"Closing the last windows needs {_BATCHES_WITHOUT_DATA}.")
         self._end_marks.make_folder()
         self._awaits_end = True
         return self.spark.readStream.text(self._end_marks.path)
@@ -162,12 +177,9 @@ class StreamJob:
     def run(self, writer: DataStreamWriter, name: str) -> None:
         """Work off a query's backlog and, on a polled feed, leave it running."""
         if self.feed.ends and self._awaits_end:
-            if self.feed.max_files:
-                self._drain(writer, name)
-            # A new mark on every run makes sure of a micro-batch, which a run needs that was
-            # stopped after it had read the last mark but before it had emitted its windows.
-            (self._end_marks / f"{uuid.uuid4().hex}.txt").write_text("end\n")
-        self._drain(writer, name)
+            self._drain_and_close(writer, name)
+        else:
+            self._drain(writer, name)
         if self.feed.poll is not None:
             pause = f"{self.feed.poll // timedelta(milliseconds=1)} milliseconds"
             self._running.append(self.start(writer.trigger(processingTime=pause), name))
@@ -186,10 +198,9 @@ class StreamJob:
 
     def report_progress(self, query: StreamingQuery) -> None:
         """Tell ``on_progress`` of the micro-batches that a query has finished since last time."""
-        if self._on_progress is None:
-            return
         for progress in query.recentProgress:
-            if progress.numInputRows and progress.batchId > self._last_reported.get(progress.id, -1):
+            is_new = progress.batchId > self._last_reported.get(progress.id, -1)
+            if is_new and progress.numInputRows:
                 self._last_reported[progress.id] = progress.batchId
                 self._on_progress(progress)
 
@@ -199,17 +210,55 @@ class StreamJob:
         self.report_progress(query)
         return stopped
 
-    def _drain(self, writer: DataStreamWriter, name: str) -> None:
+    def _drain(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         query = self.start(writer.trigger(availableNow=True), name)
         try:
             while not self._has_stopped(query):
                 continue
         finally:
             query.stop()
-        if self.feed.lossless and self._awaits_end and _dropped_rows(query):
-            raise InputEndedError(
-                f"Rows reached {self.folder} after their windows had closed; use a new folder."
-            )
+        return query
+
+    def _drain_and_close(self, writer: DataStreamWriter, name: str) -> None:
+        """Mark the end of input so that it arrives with the last files, or after them.
+
+        Every run writes a new mark. That makes sure of a micro-batch, which a query needs if
+        it was stopped after it had read the last mark but before it had emitted its windows.
+        """
+        closed = self._end_marks / f"_{name}_closed"
+        runs = [self._drain(writer, name)] if self.feed.max_files else []
+        (self._end_marks / f"{uuid.uuid4().hex}.txt").write_text("end\n")
+        runs.append(self._drain(writer, name))
+        if (self.feed.lossless or closed.exists()) and any(map(_dropped_rows, runs)):
+            raise InputEndedError(self.folder)
+        if not closed.exists():
+            closed.write_text("")
+
+
+@dataclass(frozen=True)
+class Intake:
+    """The records, picked by ``select``, that a job's first stage appends to its ``table``.
+
+    Later stages follow that table. Each record is thus parsed once, and rejected ones are
+    committed together with those beside which they arrived.
+    """
+
+    job: StreamJob
+    table: FolderTable
+    select: Callable[[DataFrame], DataFrame]
+
+    def backlog(self) -> DataFrame:
+        """The records so far."""
+        return self.select(self.table.read())
+
+    def stream(self) -> DataFrame:
+        """The records as a stream.
+
+        Where rows can be late, the first stage's micro-batches are kept whole, because taking
+        their files one by one would add disorder that the input never had.
+        """
+        limited = self.job.feed.lossless
+        return self.select(self.job.read(self.table.location, self.table.schema, limited))
 
 
 def _dropped_rows(query: StreamingQuery) -> bool:

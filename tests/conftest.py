@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from chronofleet.session import TASK_ROWS, build_session
+from chronofleet.session import BROADCAST_ROWS, TASK_ROWS, build_session
 from tests import fleets
 
 
@@ -24,9 +24,11 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def touchy_spark(spark: SparkSession) -> SparkSession:
-    """A session in which tiny keys count as hot, in a time zone with half-hour daylight saving."""
+    """A session that treats tiny data as huge, in a time zone with half-hour daylight saving."""
     session = spark.newSession()
     session.conf.set(TASK_ROWS, "5")
+    session.conf.set(BROADCAST_ROWS, "5")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Australia/Lord_Howe")
     return session
 

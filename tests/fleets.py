@@ -14,7 +14,13 @@ from chronofleet.fleet import REGULAR_EVENTS
 
 _ID, _TEXT, _TIME = pa.int64(), pa.string(), pa.timestamp("us", tz="UTC")
 _LINES = {"file_name": _TEXT, "line_no": _ID, "line_text": _TEXT}
-_ACTION = {"actionid": _ID, "userid": _ID, "deviceid": _ID, "event_name": _TEXT, "event_time": _TEXT}
+_ACTION = {
+    "actionid": _ID,
+    "userid": _ID,
+    "deviceid": _ID,
+    "event_name": _TEXT,
+    "event_time": _TEXT,
+}
 _REPORT = {"deviceid": _ID, "name": _TEXT, "status": _TEXT, "event_time": _TEXT}
 TABLES = {
     "device_actions": {**_ACTION, "received_at": _TIME},
@@ -103,13 +109,18 @@ _ODD_TIMES = [
     "1500-06-01 12:03:00",
 ]
 _ODD_IDS = [None, 0, -1, 2**63 - 1, -(2**63), 5_000_000_001]
-_ODD_NAMES = [None, "", "raiseFault ", "ONLINE", 'a,"b"\\\t', "é", "\uff5e", "\U0001f600", "x" * 3000]
+_ODD_NAMES = [None, "", "reboot ", "ONLINE", 'a,"b"\\\t', "é", "\uff5e", "\U0001f600", "x" * 3000]
 # Deliberately corrupted text, made up for the tests.
 _BROKEN_TEXTS = ["", " \t", "null", "17", "[]", "{}", "restarted", '{"deviceid": 1, "name": "cut']
 _BAD_IDS = [True, "0x1f", "unset", [7], {"id": 7}, 2**63, str(-(2**63) - 1)]
-_FILTERS = "# + +/# +/+ fleet/# fleet/+ fleet/actions fleet/actions fleet/actions/# fleet//+ /+/+"
-_MORE_FILTERS = "$broker/# +/load Fleet/# fleet/v1.2/log fleet/#/log fleet/act+ fleet/status# #/#"
-_OTHER_TOPICS = "fleet fleet/ fleet//actions /fleet/actions Fleet/Actions fleet/actions/ $broker/load"
+_FILTERS = """
+    # + +/# +/+ fleet/# fleet/+ fleet/actions fleet/actions fleet/actions/# fleet//+ /+/+
+    $broker/# +/load Fleet/# fleet/v1.2/log fleet/#/log fleet/act+ fleet/status# #/#
+""".split()
+_OTHER_TOPICS = """
+    fleet fleet/ fleet//actions /fleet/actions Fleet/Actions fleet/actions/ fleet/v1x2/log
+    fleet/+ $broker/load
+""".split()
 
 
 def odd_fleet(seed: int = 7) -> dict[str, list[tuple]]:
@@ -180,10 +191,11 @@ def odd_fleet(seed: int = 7) -> dict[str, list[tuple]]:
 
     published = [("fleet/actions", some_text(r).encode()) for r in most_of(recent_actions)]
     published += [("fleet/status", some_text(r).encode()) for r in most_of(recent_reports)]
-    published += [(topic, b"{}") for topic in ["", "fleet/v1x2/log", *_OTHER_TOPICS.split()]]
+    published += [(topic, b"{}") for topic in ["", *_OTHER_TOPICS]]
     # Deliberately corrupted bytes, made up for the tests.
-    published += [("fleet/actions", b'{"event_name": "a\xb5\xe2\x82"}'), ("fleet/status", b"\x89\xfe")]
-    filters = [None, "", *_FILTERS.split(), *_MORE_FILTERS.split()]
+    published += [("fleet/actions", b'{"event_name": "a\xb5\xe2\x82"}')]
+    published += [("fleet/status", b"\x89\xfe")]
+    filters = [None, "", *_FILTERS]
     subscriptions = [("tcp://broker.invalid", "reader", text) for text in filters]
     subscriptions += [(None, "reader", "#"), ("tcp://broker.invalid", None, "#")]
     return {

@@ -32,7 +32,7 @@ def test_a_report_is_written_to_the_output_folder(spark, odd_dir, tmp_path):
     [
         (["query", "LIVE", "projection"], "testing, live"),
         (["query", "live", "nothing"], "windowAggregation"),
-        (["query", "testing", "projection", "--running"], "takes no options for: feed"),
+        (["job", "device_flapping", "--running"], "takes no options for: feed"),
         (["job", "nothing"], "device_flapping"),
     ],
 )

@@ -13,6 +13,7 @@ from chronofleet import jobs
 from chronofleet.sources.lines import read_lines
 from chronofleet.sources.records import ACTION
 from chronofleet.storage.tables import BatchTable
+from chronofleet.streaming.job import STORED_LOG
 from tests import fleets
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.fleets import action, at
@@ -23,7 +24,7 @@ TYPED = (1, 2, 3, "signIn", at(5))
 RULES = [
     (json.dumps(GOOD), None, None),
     (json.dumps(dict(reversed(GOOD.items())), indent="\t").replace("\n", ""), None, None),
-    (json.dumps(GOOD).replace("signIn", "\\u0073ignIn").replace("userid", "\\u0075serid"), None, None),
+    (json.dumps(GOOD).replace("s", "\\u0073"), None, None),
     (json.dumps({**GOOD, "userid": "2"}), None, None),
     (json.dumps({**GOOD, "fw": None}), None, "unknown_field"),
     (json.dumps({**GOOD, "relay": {"userid": 9}}), None, "unknown_field"),
@@ -120,12 +121,14 @@ def test_lines_of_a_file_are_numbered_across_its_splits(spark, tmp_path):
     assert_rows(read_lines(session, str(tmp_path / "the data"), ACTION), expected)
 
 
-def test_a_folder_of_files_gives_the_same_result_as_its_lines_table(spark, tmp_path, odd_dir):
+@pytest.mark.parametrize("feed", [None, STORED_LOG])
+def test_a_folder_of_files_gives_the_same_result_as_its_lines_table(spark, tmp_path, odd_dir, feed):
     tables = fleets.odd_fleet()
     for table, folder in (("action_lines", "actions"), ("status_lines", "status")):
         for name in {row[0] for row in tables[table]}:
             write_file(tmp_path / folder / name, [r[2] for r in tables[table] if r[0] == name])
-    assert_matches_sql(jobs.file_window_join(spark, str(tmp_path)), "file_window_join", odd_dir)
+    pairs = jobs.file_window_join(spark, str(tmp_path), feed=feed)
+    assert_matches_sql(pairs, "file_window_join", odd_dir)
 
 
 @pytest.mark.parametrize("as_folder", [False, True])
