@@ -124,13 +124,8 @@ def stream_recent_status_join(
     Records that can no longer pair are forgotten, so the join can run for ever.
     """
     with StreamJob(job_folder(spark, out, "stream_recent_status_join"), feed) as job:
-        spread = lasting_spread(
-            job,
-            read_actions(spark, data_dir),
-            read_reports(spark, data_dir),
-            "deviceid",
-            within=floor_time("rowtime", max(max_age, MICROSECOND)),
-        )
+        backlog = read_actions(spark, data_dir), read_reports(spark, data_dir)
+        spread = lasting_spread(job, *backlog, floor_time("rowtime", max(max_age, MICROSECOND)))
         actions, reports = spread.apply(
             action_side(stream_actions(job, data_dir)), report_side(stream_reports(job, data_dir))
         )

@@ -15,7 +15,7 @@ from chronofleet.operators.skew import Spread, spread_join
 from chronofleet.session import task_rows
 from chronofleet.storage.scratch import materialize
 
-_STEPS_PER_CHECK = 5
+_STEPS_PER_CHECK = 8
 
 
 @dataclass(frozen=True)
@@ -94,30 +94,31 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     ``mass - damping * inflow(mass)`` lies between two positive bounds at all nodes, ``mass``
     lies between the same multiples of that solution. The loop ends when the bounds are close.
     """
-    nodes = materialize(edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct())
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
     spread = Spread.measure(edges, outflow, "src")
 
     def per_edge(links: DataFrame, sources: DataFrame) -> DataFrame:
         links, sources = spread.apply(links, sources)
-        return links.join(sources, spread.join_keys)
+        return links.join(sources.hint("shuffle_hash"), spread.join_keys)
 
-    shares = materialize(per_edge(edges, outflow).select("src", "dst", share))
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    # A loop that carries nothing keeps each node in a step's result, with its mass before.
+    loops = nodes.select("node", "node", F.lit(0.0))
+    shares = materialize(per_edge(edges, outflow).select("src", "dst", share).union(loops))
 
     def step(masses: DataFrame) -> DataFrame:
-        inflow = per_edge(shares, masses.select(F.col("node").alias("src"), "mass")).select(
-            F.col("dst").alias("node"), (F.col("mass") * F.col("share")).alias("mass")
+        flows = per_edge(shares, masses.select(F.col("node").alias("src"), "mass"))
+        return flows.groupBy(F.col("dst").alias("node")).agg(
+            (1 + F.sum(F.col("mass") * F.col("share"))).alias("mass"),
+            F.max(F.when(F.col("src") == F.col("dst"), F.col("mass"))).alias("before"),
         )
-        arriving = inflow.unionByName(nodes.withColumn("mass", F.lit(1.0)))
-        return arriving.groupBy("node").agg(F.sum("mass").alias("mass"))
 
     masses = nodes.withColumn("mass", F.lit(1 / (1 - damping)))
     while True:
-        for _ in range(_STEPS_PER_CHECK - 1):
+        for _ in range(_STEPS_PER_CHECK):
             masses = step(masses)
-        before = masses.withColumnRenamed("mass", "before")
-        stepped = materialize(step(masses).join(before, "node"))
+        stepped = materialize(masses)
         jump = F.col("before") - F.col("mass") + 1
         lowest, mean, highest, total = stepped.agg(
             F.min(jump), F.avg(jump), F.max(jump), F.sum("mass")

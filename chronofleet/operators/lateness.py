@@ -58,4 +58,5 @@ def with_arrival_watermark(chosen: DataFrame, rows: DataFrame) -> DataFrame:
         F.max("rowtime").alias("watermark")
     )
     merged = chosen.withColumn("_asks", F.lit(True)).unionByName(advances, allowMissingColumns=True)
-    return running_totals(merged, [], "received_at", watermark=MAX).where("_asks").drop("_asks")
+    answered = running_totals(materialize(merged), [], "received_at", watermark=MAX)
+    return answered.where("_asks").drop("_asks")

@@ -99,7 +99,11 @@ class Spread:
 
     def _to_cells(self, rows: DataFrame, cells: Column) -> DataFrame:
         with_grid = rows.join(F.broadcast(self.grids), self.key, "left")
-        return with_grid.select(*rows.columns, F.explode(cells).alias(_CELL))
+        in_cells = with_grid.select(*rows.columns, F.explode(cells).alias(_CELL))
+        if rows.isStreaming:
+            return in_cells
+        # Adaptive execution sees only the input, and would merge small cells with many pairs.
+        return in_cells.repartition(shuffle_partitions(rows.sparkSession), *self.join_keys)
 
 
 def size_grids(
@@ -136,6 +140,16 @@ def size_grids(
     return heaviest.select(key, height.alias("_height"), F.ceil(cells / height).alias("_width"))
 
 
+def with_announced(grids: DataFrame, key: str, values: Sequence[int]) -> DataFrame:
+    """Give keys that are expected to become hot a square grid over all shuffle partitions."""
+    if not values:
+        return grids
+    spark = grids.sparkSession
+    side = F.ceil(F.sqrt(F.lit(shuffle_partitions(spark))))
+    announced = spark.range(1).select(F.explode(F.lit(sorted(set(values)))), side, side)
+    return grids.where(~F.col(key).isin(*values)).union(announced)
+
+
 def _salt(rows: DataFrame) -> Column:
     """A hash that also separates identical rows, yet is the same when a task is run again."""
     return F.xxhash64(*rows.columns, F.spark_partition_id())

@@ -18,7 +18,8 @@ from chronofleet.sources.records import ACTION, STATUS, RecordType
 from chronofleet.sources.tables import timed
 from chronofleet.storage.tables import Table
 from chronofleet.streaming.event_time import EventClock, settled
-from chronofleet.streaming.job import Intake, StreamJob
+from chronofleet.streaming.intake import Intake
+from chronofleet.streaming.job import StreamJob
 from chronofleet.streaming.joins import lasting_spread
 from chronofleet.streaming.operators import stream_matches, stream_running_totals, stream_top_n
 
@@ -43,7 +44,7 @@ class LiveRun:
 
     def device_spread(self, within: Column | None = None) -> Spread:
         actions, reports = (self.intakes[record].backlog() for record in (ACTION, STATUS))
-        return lasting_spread(self.job, actions, reports, "deviceid", within)
+        return lasting_spread(self.job, actions, reports, within)
 
 
 def row_by_row(plan: Plan, run: LiveRun) -> Table:

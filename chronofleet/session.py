@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 TASK_ROWS = "spark.chronofleet.taskRows"
 DEFAULT_TASK_ROWS = 100_000
 BROADCAST_ROWS = "spark.chronofleet.broadcastRows"
@@ -34,7 +35,7 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -48,14 +49,20 @@ def broadcast_rows(spark: SparkSession) -> int:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session leaves open."""
+def temporary_settings(
+    spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str]
+) -> Iterator[None]:
+    """Apply, within the block, the ``overrides`` and the ``defaults`` that the session lacks."""
     with _settings_lock:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
+        former = {key: spark.conf.get(key, None) for key in (*defaults, *overrides)}
+        settings = {key: defaults[key] for key in defaults if former[key] is None} | dict(overrides)
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key in settings:
+                if former[key] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, former[key])

@@ -25,7 +25,8 @@ from chronofleet.sources.tables import InputTable
 from chronofleet.storage.folders import Location, literal_glob
 from chronofleet.storage.scratch import materialize
 from chronofleet.storage.tables import replace_table
-from chronofleet.streaming.job import Intake, StreamJob
+from chronofleet.streaming.intake import Intake
+from chronofleet.streaming.job import StreamJob
 
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
 _REJECTION_COLUMNS = ("reason", "missing_fields", "line_text")
@@ -70,7 +71,7 @@ def stream_lines(job: StreamJob, data_dir: str, record: RecordType) -> DataFrame
     table, root = lines_table(record), Location(job.spark, data_dir)
     if table.location(job.spark, data_dir).exists():
         return table.stream(job, data_dir)
-    text = job.reader().text((root / record.source).path, lineSep="\n", recursiveFileLookup=True)
+    text = job.read_text(root / record.source)
     no_number = F.lit(None).cast("bigint").alias("line_no")
     return text.select(_path_below(root).alias("file_name"), no_number, _line_text())
 
@@ -159,5 +160,5 @@ def stage_records(
 def watch_files(job: StreamJob, data_dir: str, record: RecordType, strict: bool = False) -> Intake:
     """``stage_records`` as the first stage of a streaming job."""
     checked = check_lines(stream_lines(job, data_dir, record), record, strict)
-    staged = job.append(checked, f"{record.kind}_records", partition_by=["verdict"])
-    return Intake(job, staged, lambda rows: CheckedLines(rows).accepted.select(*record.columns))
+    intake = Intake.start(job, checked, f"{record.kind}_records", partition_by="verdict")
+    return intake.of(lambda rows: CheckedLines(rows).accepted.select(*record.columns))

@@ -20,7 +20,8 @@ from chronofleet.functions.json_fields import name_list, undeclared_fields, utf8
 from chronofleet.sources.decoding import decode
 from chronofleet.sources.records import RecordType
 from chronofleet.sources.tables import BROKER_MESSAGES
-from chronofleet.streaming.job import Intake, StreamJob
+from chronofleet.streaming.intake import Intake
+from chronofleet.streaming.job import StreamJob
 
 REJECTED = "rejected"
 
@@ -76,9 +77,9 @@ def subscribe(
     The rejected messages are set aside in the partition ``record_kind=rejected``.
     """
     decoded = decode_messages(BROKER_MESSAGES.stream(job, data_dir), records, strict)
-    table = job.append(decoded, "decoded", partition_by=["record_kind"])
+    intake = Intake.start(job, decoded, "decoded", partition_by="record_kind")
 
-    def intake(record: RecordType) -> Intake:
-        return Intake(job, table, lambda rows: records_of(rows, record, *envelope))
+    def intake_of(record: RecordType) -> Intake:
+        return intake.of(lambda rows: records_of(rows, record, *envelope))
 
-    return {record: intake(record) for record in records}
+    return {record: intake_of(record) for record in records}

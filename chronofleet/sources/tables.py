@@ -39,7 +39,7 @@ class InputTable:
 
     def stream(self, job: StreamJob, data_dir: str) -> DataFrame:
         location = self.location(job.spark, data_dir)
-        return self._fan_out(job.read(location, self.schema), location)
+        return self._fan_out(job.read_table(location, self.schema), location)
 
     def _fan_out(self, rows: DataFrame, location: Location) -> DataFrame:
         if not self.fan_out_by:

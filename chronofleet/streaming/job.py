@@ -7,13 +7,13 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
-from pyspark.sql.types import StructType
 
-from chronofleet.session import default_settings
+from chronofleet.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
 from chronofleet.storage.folders import Location, literal_glob
 from chronofleet.storage.scratch import scratch_scope
 from chronofleet.storage.tables import FolderTable, KeyedTable
@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 # Longer than the distance between any two readable times, so that no row is ever late.
 ANY_DISORDER = timedelta(days=366 * 10_000)
 
+_SMALL_INPUT_FILES = 100
+_SMALL_INPUT_BYTES = 128 * 1024 * 1024
+
 _BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # State lives on the executors' disks, each micro-batch uploads only what it changed, and a
@@ -44,12 +47,15 @@ class Feed:
         poll: Keep running and look for new input this often. Without it, the job works off
             what is there and stops; its next run goes on from that point.
         max_files: The most input files that one micro-batch takes.
+        hot_devices: Devices that a join should spread although its backlog does not yet show
+            them as hot. Only a job's first run can take them into account.
     """
 
     disorder: timedelta = timedelta(0)
     ends: bool = False
     poll: timedelta | None = None
     max_files: int | None = None
+    hot_devices: tuple[int, ...] = ()
 
     def __post_init__(self) -> None:
         if not timedelta(0) <= self.disorder <= ANY_DISORDER:
@@ -102,6 +108,7 @@ class StreamJob:
         self.feed = feed
         self._end_marks = folder / "end_of_input"
         self._awaits_end = False
+        self._inputs: list[Location] = []
         self._running: list[StreamingQuery] = []
         self._on_progress = on_progress
         self._last_reported: dict[uuid.UUID, int] = {}
@@ -120,16 +127,21 @@ class StreamJob:
             for query in self._running:
                 query.stop()
 
-    def reader(self, limited: bool = True) -> DataStreamReader:
-        """A reader of files that keeps to the feed's ``max_files`` and skips none for its age."""
+    def reader(self, max_files: int | None) -> DataStreamReader:
+        """A reader of files that skips none for its age."""
         reader = self.spark.readStream.option("maxFileAge", "36500d")
-        if limited and self.feed.max_files:
-            return reader.option("maxFilesPerTrigger", self.feed.max_files)
-        return reader
+        return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+    def read_text(self, folder: Location) -> DataFrame:
+        """The lines of all files below a folder as a stream."""
+        self._inputs.append(folder)
+        reader = self.reader(self.feed.max_files)
+        return reader.text(folder.path, lineSep="\n", recursiveFileLookup=True)
 
-    def read(self, location: Location, schema: StructType | str, limited: bool = True) -> DataFrame:
+    def read_table(self, location: Location, schema: str) -> DataFrame:
         """A Parquet file or folder as a stream."""
-        reader = self.reader(limited).schema(schema)
+        self._inputs.append(location)
+        reader = self.reader(self.feed.max_files).schema(schema)
         if not location.is_file():
             return reader.parquet(location.path)
         # A stream takes folders and patterns, so a single file goes by a pattern for itself.
@@ -187,13 +199,17 @@ class StreamJob:
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start a query that the caller looks after, with its checkpoint in the job's folder.
 
-        A session that chooses no state store gets RocksDB. One that does not choose the number
-        of shuffle partitions gets one per core, since a stateful query cannot adapt it later.
+        A session that chooses no state store gets RocksDB. Adaptive execution cannot merge
+        state partitions, so there is one per core unless the session asks for another number,
+        and never more than that for a small input that cannot grow.
         """
-        settings = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        cores = self.spark.sparkContext.defaultParallelism
+        defaults, overrides = {SHUFFLE_PARTITIONS: str(cores)}, {}
+        if shuffle_partitions(self.spark) > cores and self._input_stays_small():
+            overrides[SHUFFLE_PARTITIONS] = str(cores)
         if self.spark.conf.get(_STATE_STORE, None) in (None, _ROCKSDB_SETTINGS[_STATE_STORE]):
-            settings |= _ROCKSDB_SETTINGS
-        with default_settings(self.spark, settings):
+            defaults |= _ROCKSDB_SETTINGS
+        with temporary_settings(self.spark, defaults, overrides):
             return writer.start(checkpointLocation=(self.folder / "checkpoints" / name).path)
 
     def report_progress(self, query: StreamingQuery) -> None:
@@ -204,6 +220,13 @@ class StreamJob:
                 self._last_reported[progress.id] = progress.batchId
                 self._on_progress(progress)
 
+    def _input_stays_small(self) -> bool:
+        if not self.feed.ends:
+            return False
+        files = chain.from_iterable(location.file_sizes() for location in self._inputs)
+        sizes = list(islice(files, _SMALL_INPUT_FILES + 1))
+        return 0 < len(sizes) <= _SMALL_INPUT_FILES and sum(sizes) <= _SMALL_INPUT_BYTES
+
     def _has_stopped(self, query: StreamingQuery) -> bool:
         """Wait up to a second for a query, raising its error if it has failed."""
         stopped = query.awaitTermination(1)
@@ -235,32 +258,6 @@ class StreamJob:
             closed.write_text("")
 
 
-@dataclass(frozen=True)
-class Intake:
-    """The records, picked by ``select``, that a job's first stage appends to its ``table``.
-
-    Later stages follow that table. Each record is thus parsed once, and rejected ones are
-    committed together with those beside which they arrived.
-    """
-
-    job: StreamJob
-    table: FolderTable
-    select: Callable[[DataFrame], DataFrame]
-
-    def backlog(self) -> DataFrame:
-        """The records so far."""
-        return self.select(self.table.read())
-
-    def stream(self) -> DataFrame:
-        """The records as a stream.
-
-        Where rows can be late, the first stage's micro-batches are kept whole, because taking
-        their files one by one would add disorder that the input never had.
-        """
-        limited = self.job.feed.lossless
-        return self.select(self.job.read(self.table.location, self.table.schema, limited))
-
-
 def _dropped_rows(query: StreamingQuery) -> bool:
     return any(
         operator.numRowsDroppedByWatermark

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from chronofleet.operators.skew import Spread, size_grids
+from chronofleet.operators.skew import Spread, size_grids, with_announced
 from chronofleet.storage.tables import BatchTable
 from chronofleet.streaming.job import StreamJob
 
 
 def lasting_spread(
-    job: StreamJob, left: DataFrame, right: DataFrame, key: str, within: Column | None = None
+    job: StreamJob, left: DataFrame, right: DataFrame, within: Column | None = None
 ) -> Spread:
-    """The spread of the job's join, measured on the backlog that its first run finds.
+    """The spread of the job's join on ``deviceid``, measured on the backlog of its first run.
 
     Rows in the join's state stay in their cells. The spread is therefore stored in the job's
     folder, and all later runs use the same.
     """
-    measured = size_grids(left, right, key, within)
+    measured = size_grids(left, right, "deviceid", within)
     grids = BatchTable(job.folder / "join_spread", measured.schema)
     if not grids.batch_ids():
-        grids.write(measured, 0)
-    return Spread.of(key, grids.read())
+        grids.write(with_announced(measured, "deviceid", job.feed.hot_devices), 0)
+    return Spread.of("deviceid", grids.read())

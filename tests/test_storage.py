@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pyarrow as pa
 import pytest
 
-from chronofleet.session import default_settings
+from chronofleet.session import temporary_settings
 from chronofleet.storage.folders import Location, job_folder, shared_root
 from chronofleet.storage.scratch import materialize, scratch_scope
 from chronofleet.storage.tables import BatchTable, KeyedTable, SnapshotTable
@@ -79,8 +79,11 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_root(named).path == "hdfs:///shared/chronofleet"
 
 
-def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
-    with default_settings(spark, {"spark.sql.shuffle.partitions": "99", "spark.test.open": "1"}):
-        assert spark.conf.get("spark.sql.shuffle.partitions") != "99"
-        assert spark.conf.get("spark.test.open") == "1"
-    assert spark.conf.get("spark.test.open", None) is None
+def test_temporary_settings_leave_no_trace(spark):
+    session = spark.newSession()
+    keys = ("spark.test.open", "spark.test.chosen", "spark.test.overridden")
+    for key in keys[1:]:
+        session.conf.set(key, "own")
+    with temporary_settings(session, dict.fromkeys(keys, "default"), {keys[2]: "forced"}):
+        assert [session.conf.get(key) for key in keys] == ["default", "own", "forced"]
+    assert [session.conf.get(key, None) for key in keys] == [None, "own", "own"]

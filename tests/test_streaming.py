@@ -108,8 +108,8 @@ def test_a_straggler_joins_the_first_open_delivery(spark, tmp_path):
         job.after(tick(2), feed=Feed(ends=True))
 
 
-@pytest.mark.parametrize("name", ["live_window_join", "stream_recent_status_join"])
-def test_bounded_joins_forget_old_records(spark, tmp_path, monkeypatch, name):
+@pytest.fixture
+def started_queries(monkeypatch):
     queries, start = [], StreamJob.start
 
     def start_and_note(*arguments):
@@ -117,12 +117,44 @@ def test_bounded_joins_forget_old_records(spark, tmp_path, monkeypatch, name):
         return queries[-1]
 
     monkeypatch.setattr(StreamJob, "start", start_and_note)
+    return queries
+
+
+@pytest.mark.parametrize("name", ["live_window_join", "stream_recent_status_join"])
+def test_bounded_joins_forget_old_records(spark, tmp_path, started_queries, name):
     records = [make(minutes) for minutes in range(0, 400, 20) for make in (tick, online)]
     assert RunningJob(spark, tmp_path, getattr(jobs, name)).after(*records).count() == 20
-    (join,) = queries[-1].lastProgress.stateOperators
+    (join,) = started_queries[-1].lastProgress.stateOperators
     assert join.numRowsRemoved >= len(records) - 2
 
 
+def test_a_join_spreads_an_announced_device_from_its_first_run(spark, tmp_path):
+    job = RunningJob(spark, tmp_path, jobs.live_regular_join)
+    job.after(online(0), online(0, deviceid=8), feed=Feed(hot_devices=(9,)))
+    assert job.after(*map(tick, range(20)), tick(0, deviceid=8), online(1)).count() == 41
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/join_spread/batch=0"), [(9, 2, 2)])
+
+
+def test_a_backlog_of_known_disorder_is_worked_off_in_portions(spark, tmp_path, started_queries):
+    for part in range(6):
+        actions = [tick(10 * part + minute) for minute in range(10)]
+        data = fleets.write(tmp_path, broker_messages=fleets.messages(actions, first_id=10 * part))
+        time.sleep(0.02)
+    counts = jobs.live_tumbling_window(spark, data, feed=Feed(ends=True, max_files=2))
+    assert_rows(counts, [(at(10 * part), at(10 * part + 10), 10) for part in range(6)])
+    portions = [progress.numInputRows for progress in started_queries[1].recentProgress]
+    assert portions[:3] == [20, 20, 20]
+
+
+@pytest.mark.parametrize("ends", [True, False])
+def test_only_a_small_complete_input_gets_fewer_partitions(spark, tmp_path, started_queries, ends):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", cores + 1)
+    RunningJob(session, tmp_path, jobs.live_group_aggregation, Feed(ends=ends)).after(tick(0))
+    (counts,) = started_queries[-1].lastProgress.stateOperators
+    assert counts.numShufflePartitions == (cores if ends else cores + 1)
+
+
 def test_an_ended_job_can_be_rerun_but_takes_no_more_input(spark, tmp_path):
     data, out = tmp_path / "data", str(tmp_path / "out")
     fleets.write(data, broker_messages=fleets.messages([tick(0)]))
