@@ -63,6 +63,7 @@ class EventClock:
     A watermark starts at the epoch, which would make all rows of a device with a clock
     before 1970 late. ``enter`` therefore puts a stream's timestamps forward by a multiple of
     ``period``, which keeps windows of that period aligned, and ``leave`` puts them back.
+    The times in a query's progress reports are thus about 1969 years ahead.
     """
 
     def __init__(self, job: StreamJob, period: timedelta = DAY):

@@ -80,12 +80,11 @@ class InputEndedError(RuntimeError):
 
 def log_progress(progress: StreamingQueryProgress) -> None:
     log.info(
-        "%s: micro-batch %d read %d rows in %d ms, watermark %s",
+        "%s: micro-batch %d read %d rows in %d ms.",
         progress.sink.description,
         progress.batchId,
         progress.numInputRows,
         progress.batchDuration,
-        progress.eventTime.get("watermark"),
     )
 
 
