@@ -13,7 +13,8 @@ _BLANK = r"\A[ \t\r\n]*+\z"
 
 
 def is_blank(text: Column) -> Column:
-    return text.rlike(_BLANK)
+    """Empty or only white space. The first test spares nearly all texts the pattern."""
+    return ~text.startswith("{") & text.rlike(_BLANK)
 
 
 def utf8_text(payload: Column) -> Column:
@@ -21,8 +22,8 @@ def utf8_text(payload: Column) -> Column:
     return F.make_valid_utf8(payload.cast("string"))
 
 
-def count_commas(text: Column) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+def has_at_most_commas(text: Column, commas: int) -> Column:
+    return F.substring_index(text, ",", commas + 1) == text
 
 
 def parse_struct(text: Column, schema: str) -> Column:

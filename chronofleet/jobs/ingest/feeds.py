@@ -14,7 +14,7 @@ from chronofleet.operators.sequences import Sequences
 from chronofleet.operators.skew import lookup_join
 from chronofleet.operators.windows import for_each_period
 from chronofleet.plans.queries import tumbling_window
-from chronofleet.sources.lines import read_records, stage_records
+from chronofleet.sources.files import read_records, stage_records
 from chronofleet.sources.loads import FileLoads
 from chronofleet.sources.messages import decode_messages, records_of
 from chronofleet.sources.records import ACTION, STATUS

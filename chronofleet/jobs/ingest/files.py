@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronofleet.sources.lines import CheckedLines, check_lines, read_lines
+from chronofleet.sources.files import CheckedLines, check_lines, read_lines
 from chronofleet.sources.loads import FileLoads
 from chronofleet.sources.records import ACTION, STATUS, USER
 from chronofleet.storage.folders import job_folder

@@ -16,12 +16,13 @@ from chronofleet.functions.time import DAY, instant
 from chronofleet.models import behaviour, load_forecast, next_action, offline_risk
 from chronofleet.sources.tables import DEVICE_ACTIONS, read_actions, read_reports
 from chronofleet.storage.folders import job_folder
-from chronofleet.storage.scratch import materialize
+from chronofleet.storage.scratch import materialize, scratch_scope
 from chronofleet.storage.tables import replace_table
 
 DEFAULT_CUT = datetime(2025, 4, 3, tzinfo=timezone.utc)
 
 
+@scratch_scope()
 def offline_risk_model(
     spark: SparkSession,
     data_dir: str,

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from chronofleet.plans import catalog
 from chronofleet.plans.live import RESULT, LiveRun
 from chronofleet.plans.queries import DEFAULTS, Parameters
-from chronofleet.sources.lines import stage_records, watch_files
+from chronofleet.sources.files import stage_records, watch_files
 from chronofleet.storage.folders import job_folder
+from chronofleet.storage.scratch import scratch_scope
 from chronofleet.storage.tables import replace_table
 from chronofleet.streaming.job import Feed, StreamJob
 
 
+@scratch_scope()
 def run_on_files(
     spark: SparkSession,
     data_dir: str,

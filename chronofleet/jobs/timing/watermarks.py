@@ -14,7 +14,7 @@ from chronofleet.operators.ranking import mark_median
 from chronofleet.operators.sequences import MAX, Sequences, fold_by
 from chronofleet.sources.tables import read_actions, read_reports
 from chronofleet.storage.folders import job_folder
-from chronofleet.storage.scratch import materialize
+from chronofleet.storage.scratch import materialize, scratch_scope
 from chronofleet.storage.tables import replace_table
 
 CANDIDATE_DELAY_SECONDS = (0, 1, 10, 60, 600, 3600, 86400)
@@ -72,6 +72,7 @@ def on_time_window_counts(
     )
 
 
+@scratch_scope()
 def late_records(
     spark: SparkSession, data_dir: str, *, out: str | None = None, window: timedelta = 10 * MINUTE
 ) -> DataFrame:

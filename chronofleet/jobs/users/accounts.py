@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronofleet.sources.lines import read_records, stage_records
+from chronofleet.sources.files import read_records, stage_records
 from chronofleet.sources.records import USER
 from chronofleet.sources.tables import read_actions
 from chronofleet.storage.folders import job_folder

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chronofleet.functions.time import to_instant, to_wall_time
 from chronofleet.operators import windows
 from chronofleet.plans.queries import DEFAULTS, Parameters
-from chronofleet.sources.lines import stage_records, watch_files
+from chronofleet.sources.files import stage_records, watch_files
 from chronofleet.sources.records import USER
 from chronofleet.storage.folders import job_folder
 from chronofleet.storage.tables import replace_table

@@ -94,6 +94,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     ``mass - damping * inflow(mass)`` lies between two positive bounds at all nodes, ``mass``
     lies between the same multiples of that solution. The loop ends when the bounds are close.
     """
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("The damping must be at least 0 and below 1, and the tolerance positive.")
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
     spread = Spread.measure(edges, outflow, "src")

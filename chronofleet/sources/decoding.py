@@ -10,7 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronofleet.functions.columns import computed_once
-from chronofleet.functions.json_fields import count_commas, parse_fields, parse_id, parse_struct
+from chronofleet.functions.json_fields import (
+    has_at_most_commas,
+    parse_fields,
+    parse_id,
+    parse_struct,
+)
 from chronofleet.sources.records import Field, RecordType
 
 FieldRule = Callable[[Column, list[str]], Column]
@@ -79,7 +84,7 @@ def _json_schema(declared: Iterable[Field]) -> str:
 def _is_plain(record: RecordType, typed: Column, text: Column) -> Column:
     """If all declared fields are there and use up all commas, there can be no other field."""
     filled = [typed[name].isNotNull() for name in record.field_names]
-    return reduce(operator.and_, filled) & (count_commas(text) == len(filled) - 1)
+    return reduce(operator.and_, filled) & has_at_most_commas(text, len(filled) - 1)
 
 
 def _value(field: Field, typed: Column, is_plain: Column, fields: Column) -> Column:

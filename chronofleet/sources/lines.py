@@ -1,38 +1,23 @@
-"""JSON-lines files: reading their lines and checking each against a declared record.
-
-Blank lines are skipped. Any other line is rejected for the first reason that applies:
-
-* ``malformed``: it is not a JSON object;
-* ``missing_field``: a declared field is absent at top level;
-* ``bad_value``: a checked field, such as an id, holds something unreadable.
-
-Extra fields are ignored and explicit nulls pass.
-"""
+"""The numbered lines of JSON-lines files, from a table of lines or from a folder of files."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chronofleet.functions.json_fields import absent_fields, is_blank, name_list
 from chronofleet.operators.skew import lookup_join
-from chronofleet.sources.decoding import decode
 from chronofleet.sources.records import RecordType
 from chronofleet.sources.tables import InputTable
 from chronofleet.storage.folders import Location, literal_glob
 from chronofleet.storage.scratch import materialize
-from chronofleet.storage.tables import replace_table
-from chronofleet.streaming.intake import Intake
 from chronofleet.streaming.job import StreamJob
 
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
-_REJECTION_COLUMNS = ("reason", "missing_fields", "line_text")
 
 
-def lines_table(record: RecordType) -> InputTable:
+def _lines_table(record: RecordType) -> InputTable:
     return InputTable(record.lines_table, LINES_SCHEMA, fan_out_by=("file_name", "line_no"))
 
 
@@ -43,11 +28,18 @@ def read_lines(
 
     ``skip`` lists, in a column ``file_name``, the files to leave out.
     """
-    table = lines_table(record)
+    table = _lines_table(record)
     if not table.location(spark, data_dir).exists():
         return _read_folder(Location(spark, data_dir), record.source, skip)
     lines = table.read(spark, data_dir)
-    return lines if skip is None else lines.join(skip, "file_name", "left_anti")
+    return lines if skip is None else _without_files(lines, skip)
+
+
+def _without_files(lines: DataFrame, skip: DataFrame) -> DataFrame:
+    """Compare the names alone, and let the range of the remaining ones prune the scan."""
+    names = materialize(lines.select("file_name").distinct().join(skip, "file_name", "left_anti"))
+    first, last = names.agg(F.min("file_name"), F.max("file_name")).first()
+    return lookup_join(lines.where(F.col("file_name").between(first, last)), names, "file_name")
 
 
 def _read_folder(root: Location, folder: str, skip: DataFrame | None) -> DataFrame:
@@ -68,7 +60,7 @@ def _read_folder(root: Location, folder: str, skip: DataFrame | None) -> DataFra
 
 def stream_lines(job: StreamJob, data_dir: str, record: RecordType) -> DataFrame:
     """``read_lines`` as a stream. Lines that it takes from a folder have no ``line_no``."""
-    table, root = lines_table(record), Location(job.spark, data_dir)
+    table, root = _lines_table(record), Location(job.spark, data_dir)
     if table.location(job.spark, data_dir).exists():
         return table.stream(job, data_dir)
     text = job.read_text(root / record.source)
@@ -97,68 +89,3 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     return lookup_join(lines, offsets, "split").select(
         "split.file_name", (F.col("position") + F.col("offset")).alias("line_no"), "line_text"
     )
-
-
-def check_lines(lines: DataFrame, record: RecordType, strict: bool = False) -> DataFrame:
-    """Give each line that is not blank a ``verdict``.
-
-    An ``accepted`` line fills the record's typed columns. A ``rejected`` one keeps its text
-    beside the reason or, in ``strict`` mode, fails the job.
-    """
-    text = F.col("line_text")
-    decoded = decode(
-        lines.where(~is_blank(text)), text, {record: F.lit(True)}, absent_fields, "missing_field"
-    )
-    passed = F.col("reason").isNull()
-    complaint = F.format_string("Rejected line %d of %s: %s", "line_no", "file_name", "reason")
-    return decoded.select(
-        "file_name",
-        "line_no",
-        *record.columns,
-        "reason",
-        name_list(F.col("wrong_fields")).alias("missing_fields"),
-        F.when(~passed, text).alias("line_text"),
-        F.when(passed, "accepted")
-        .otherwise(F.raise_error(complaint) if strict else "rejected")
-        .alias("verdict"),
-    )
-
-
-@dataclass(frozen=True)
-class CheckedLines:
-    """The two sides of a ``check_lines`` result."""
-
-    rows: DataFrame
-
-    @property
-    def accepted(self) -> DataFrame:
-        return self.rows.where(F.col("verdict") == "accepted").drop("verdict", *_REJECTION_COLUMNS)
-
-    @property
-    def rejected(self) -> DataFrame:
-        rejected = self.rows.where(F.col("verdict") == "rejected")
-        return rejected.select("file_name", "line_no", *_REJECTION_COLUMNS)
-
-
-def read_records(spark: SparkSession, data_dir: str, record: RecordType) -> DataFrame:
-    """The accepted records of all files, for a report that passes over them once."""
-    return CheckedLines(check_lines(read_lines(spark, data_dir, record), record)).accepted
-
-
-def stage_records(
-    data_dir: str, record: RecordType, folder: Location, strict: bool = False
-) -> DataFrame:
-    """Parse all files once into a table below ``folder`` and return the accepted records.
-
-    The rejected lines are set aside in the table's partition ``verdict=rejected``.
-    """
-    checked = check_lines(read_lines(folder.spark, data_dir, record), record, strict)
-    staged = replace_table(checked, folder / f"{record.kind}_records", partition_by=["verdict"])
-    return CheckedLines(staged).accepted
-
-
-def watch_files(job: StreamJob, data_dir: str, record: RecordType, strict: bool = False) -> Intake:
-    """``stage_records`` as the first stage of a streaming job."""
-    checked = check_lines(stream_lines(job, data_dir, record), record, strict)
-    intake = Intake.start(job, checked, f"{record.kind}_records", partition_by="verdict")
-    return intake.of(lambda rows: CheckedLines(rows).accepted.select(*record.columns))

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chronofleet.sources.lines import LINES_SCHEMA, CheckedLines, check_lines, read_lines
+from chronofleet.sources.files import CheckedLines, check_lines
+from chronofleet.sources.lines import LINES_SCHEMA, read_lines
 from chronofleet.sources.records import RecordType
 from chronofleet.storage.folders import Location
+from chronofleet.storage.scratch import scratch_scope
 from chronofleet.storage.tables import BatchTable, empty_frame
 
 
@@ -35,6 +37,7 @@ class FileLoads:
     def load_ids(self) -> list[int]:
         return self._files.batch_ids()
 
+    @scratch_scope()
     def load_new(self, data_dir: str, strict: bool = False) -> None:
         """Append the files that no earlier load has taken."""
         load_id = self._files.next_batch_id()

@@ -35,7 +35,10 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove, on leaving the block, the scratch tables that ``materialize`` made inside it."""
+    """Remove, on leaving the block, the scratch tables that ``materialize`` made inside it.
+
+    It can also decorate a function whose result no longer reads any of them.
+    """
     made: list[Location] = []
     token = _made_in_scope.set(made)
     try:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chronofleet import jobs
 from chronofleet.operators.sequences import SUM, Sequences, running_totals
 from chronofleet.operators.skew import lookup_join, spread_join
-from chronofleet.sources.lines import read_records
+from chronofleet.sources.files import read_records
 from chronofleet.sources.messages import decode_messages
 from chronofleet.sources.records import ACTION
 from chronofleet.sources.tables import BROKER_MESSAGES
