@@ -16,7 +16,7 @@ from chronofleet import jobs
 from chronofleet.jobs.named.entry import ENVIRONMENTS, find_environment
 from chronofleet.plans.catalog import NAMED_QUERIES, find_query
 from chronofleet.session import build_session
-from chronofleet.storage.folders import Location
+from chronofleet.storage.folders import job_folder
 from chronofleet.storage.tables import replace_table
 from chronofleet.streaming.job import STORED_LOG, Feed
 
@@ -38,9 +38,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("chronofleet").setLevel(logging.INFO)
     spark = build_session(args.master)
-    result = job(spark, args.data, **options)
-    if "out" not in options:
-        result = replace_table(result, Location(spark, args.out) / "result")
+    if "out" in options:
+        result = job(spark, args.data, **options)
+    else:
+        folder = job_folder(spark, args.out, args.name)
+        result = replace_table(job(spark, args.data, **options), folder / "result")
     result.show(args.show, truncate=60)
 
 
@@ -63,6 +65,9 @@ def _parser() -> argparse.ArgumentParser:
         help="tolerated disorder; by default none on a running feed and any on a complete one",
     )
     streams.add_argument("--max-files", type=int, help="most input files per micro-batch")
+    streams.add_argument(
+        "--hot-devices", type=int, nargs="+", default=(), help="devices that joins should spread"
+    )
 
     parser = argparse.ArgumentParser(prog="chronofleet")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -122,4 +127,6 @@ def _options(args: argparse.Namespace, job: Job) -> dict[str, object]:
 def _feed(args: argparse.Namespace) -> Feed:
     feed = Feed(poll=args.poll) if args.running or args.poll is not None else STORED_LOG
     disorder = feed.disorder if args.disorder is None else args.disorder
-    return replace(feed, disorder=disorder, max_files=args.max_files)
+    return replace(
+        feed, disorder=disorder, max_files=args.max_files, hot_devices=tuple(args.hot_devices)
+    )

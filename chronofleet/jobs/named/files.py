@@ -30,14 +30,14 @@ def run_on_files(
     Rejected lines are set aside with their reason; in ``strict`` mode they fail the job.
     With a ``feed``, the files are taken as a restartable stream instead, just as topics are.
     """
-    folder = job_folder(spark, out, f"file_{query.name}")
     if feed is None:
+        folder = job_folder(spark, out, f"file_{query.name}")
         inputs = [
             stage_records(data_dir, record, folder, strict).select(*record.columns)
             for record in query.inputs
         ]
         return replace_table(query.on_tables(*inputs, parameters), folder / RESULT)
-    with StreamJob(folder, feed) as job:
+    with StreamJob(job_folder(spark, out, f"file_stream_{query.name}"), feed) as job:
         intakes = {record: watch_files(job, data_dir, record, strict) for record in query.inputs}
         result = query.on_streams(LiveRun(job, intakes, parameters))
     return result.read()

@@ -17,6 +17,8 @@ from chronofleet.session import broadcast_rows, shuffle_partitions, task_rows
 from chronofleet.storage.scratch import materialize
 
 _CELL = "_cell"
+# Shuffling and sorting or storing an input row costs about as much as emitting this many pairs.
+_PAIRS_PER_ROW = 10
 
 
 def join_on_equal(
@@ -127,7 +129,7 @@ def size_grids(
             F.count_if("_is_left").cast("double").alias("_lefts"),
             F.count_if(~F.col("_is_left")).cast("double").alias("_rights"),
         )
-        .withColumn("_weight", lefts + rights + lefts * rights)
+        .withColumn("_weight", lefts + rights + lefts * rights / _PAIRS_PER_ROW)
     )
     heaviest = (
         _overweight(sizes)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import tempfile
 import uuid
@@ -15,10 +16,10 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path).rstrip("/")
+        self.path = str(path).rstrip("/") or "/"
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, posixpath.join(self.path, name))
 
     def __str__(self) -> str:
         return self.path
@@ -90,8 +91,16 @@ def shared_root(spark: SparkSession) -> Location:
 def job_folder(spark: SparkSession, out: str | None, job_name: str) -> Location:
     """The folder for a job's tables and checkpoints: ``out``, or else a new shared folder.
 
-    A job that is given the same folder again resumes or replaces its earlier work.
+    A job that is given the same folder again resumes or replaces its earlier work. It refuses
+    any other folder that is not empty, so that it can never replace what it did not write.
     """
-    if out is not None:
-        return Location(spark, out)
-    return shared_root(spark) / f"{job_name}-{uuid.uuid4().hex}"
+    if out is None:
+        folder = shared_root(spark) / f"{job_name}-{uuid.uuid4().hex}"
+    else:
+        folder = Location(spark, out)
+    name_plate = folder / f"_job_{job_name}"
+    if not name_plate.exists():
+        if folder.is_file() or folder.matches("*"):
+            raise FileExistsError(f"{folder} is neither empty nor a folder of the job {job_name}.")
+        name_plate.write_text("")
+    return folder

@@ -57,7 +57,7 @@ def side_by_side(request: pytest.FixtureRequest) -> Iterator[Callable]:
     """
     tests = [item for item in request.session.items if getattr(item, "cls", None) is request.cls]
     names = dict.fromkeys(item.callspec.params["name"] for item in tests)
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
 
     def start(run: Callable[[str], object]) -> dict[str, Future]:
         return {name: pool.submit(run, name) for name in names}

@@ -71,6 +71,15 @@ def test_jobs_without_a_folder_get_a_new_shared_one(spark):
     assert first != second and first.startswith(shared_root(spark).path)
 
 
+def test_a_job_refuses_a_folder_that_is_not_its_own(spark, tmp_path):
+    own = tmp_path / "own"
+    for _ in range(2):
+        assert job_folder(spark, str(own), "job").path == str(own)
+    for foreign, name in ((own, "other_job"), (tmp_path, "job")):
+        with pytest.raises(FileExistsError):
+            job_folder(spark, str(foreign), name)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
