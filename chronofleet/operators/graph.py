@@ -123,9 +123,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         stepped = materialize(masses)
         jump = F.col("before") - F.col("mass") + 1
         lowest, mean, highest, total = stepped.agg(
-            F.min(jump), F.avg(jump), F.max(jump), F.sum("mass")
+            F.min(jump), F.avg(jump), F.max(jump), F.sum("before")
         ).first()
         if total is None or highest <= lowest * (1 + tolerance):
-            return stepped.select("node", (F.col("mass") / F.lit(total)).alias("score"))
+            return stepped.select("node", (F.col("before") / F.lit(total)).alias("score"))
         # Scaling the mean jump to 1 spares the slow settling of the total mass.
         masses = stepped.select("node", (1 + (F.col("mass") - 1) / mean).alias("mass"))

@@ -13,15 +13,20 @@ from chronofleet.operators.sequences import SUM, Sequences
 def top_n(rows: DataFrame, n: int, order: Sequence[Column], keys: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows per key, or overall, ranked from 1 in ``rownum``.
 
-    Every task cuts its rows down to ``n`` per key before the shuffle, so a hot key costs
-    nothing extra. With keys, Spark does so up to the ``n`` that is set in
-    ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    The rows of each input task are cut down to ``n`` per key before a key's rows meet, so a
+    hot key costs nothing extra. Spark does that by itself, except per key for a large ``n``.
     """
     if not keys:
         rows = rows.orderBy(*order).limit(n)
+    elif n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        by_task = rows.withColumn("_task", F.spark_partition_id())
+        rows = _ranked(by_task, n, order, [*keys, "_task"]).drop("_task")
+    return _ranked(rows, n, order, keys).withColumn("rownum", F.col("rownum").cast("bigint"))
+
+
+def _ranked(rows: DataFrame, n: int, order: Sequence[Column], keys: Sequence[str]) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    ranked = rows.withColumn("rownum", rank).where(F.col("rownum") <= n)
-    return ranked.withColumn("rownum", F.col("rownum").cast("bigint"))
+    return rows.withColumn("rownum", rank).where(F.col("rownum") <= n)
 
 
 def mark_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -50,6 +50,18 @@ def test_delay_quantiles(spark, data_dir):
         assert bisect_right(delays, delay) >= (per_mille - 1) / 1000 * count - 1
 
 
+def test_heavy_hitters(spark, data_dir):
+    listed = rows_of(jobs.approx_heavy_hitters(spark, data_dir))
+    for kind in ("user", "device"):
+        statement = f"SELECT {kind}id, count({kind}id) FROM device_actions GROUP BY 1"
+        exact = Counter(dict(exact_rows(statement, data_dir)))
+        unit = exact.total() / 1000
+        estimates = {row[1]: row[2] for row in listed if row[0] == kind}
+        assert {row[3] for row in listed if row[0] == kind} == {exact.total()}
+        assert {i for i, n in exact.items() if n > 2 * unit} <= estimates.keys()
+        assert all(exact[i] >= unit and 0 <= exact[i] - n <= unit for i, n in estimates.items())
+
+
 def test_heavy_hitters_over_several_runs_keep_a_small_state(spark, tmp_path):
     seen = Counter()
     for run in range(3):

@@ -12,15 +12,16 @@ from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from chronofleet import jobs
 from chronofleet.functions.time import MINUTE
 from chronofleet.operators import windows
 from chronofleet.operators.graph import connected_components, page_rank
 from chronofleet.operators.joins import as_of_join, interval_join, look_back
 from chronofleet.operators.patterns import match_runs, number_sessions
-from chronofleet.operators.ranking import mark_median
+from chronofleet.operators.ranking import mark_median, top_n
 from chronofleet.operators.sequences import MAX, SUM, Sequences, running_totals, trailing_sums
 from chronofleet.operators.skew import Spread, split_hot, spread_join
-from tests.compare import assert_rows, rows_of
+from tests.compare import STATEMENTS, assert_rows, rows_of, run_sql
 from tests.fleets import at
 
 EVENT = st.tuples(
@@ -142,6 +143,13 @@ def test_the_median_is_the_lower_middle_value(any_spark, events):
     assert_rows(medians.select("key", "v"), expected)
 
 
+@pytest.mark.parametrize("n", [2, 1200])
+def test_top_n_for_short_and_long_rankings(spark, n):
+    rows = spark.range(20_000, numPartitions=4).withColumn("key", F.col("id") % 2)
+    expected = [(19_998 + key - 2 * place, key, place + 1) for key in (0, 1) for place in range(n)]
+    assert_rows(top_n(rows, n, [F.desc("id")], ["key"]), expected)
+
+
 @over_events
 def test_runs_end_at_any_other_row(any_spark, events):
     runs = match_runs(frame(any_spark, events), ["key"], ["rowtime", "v"], F.col("v") == 1, ["v"])
@@ -220,19 +228,33 @@ def test_components_of_a_long_chain_a_star_and_a_loop(any_spark):
     assert_rows(members.drop("component"), expected)
 
 
+def exact_page_rank(edges):
+    nodes = sorted({node for src, dst, _ in edges for node in (src, dst)})
+    index, size = {node: i for i, node in enumerate(nodes)}, len(nodes)
+    moves = np.zeros((size, size))
+    for src, dst, weight in edges:
+        moves[index[src], index[dst]] += weight
+    moves[moves.sum(axis=1) == 0] = 1
+    moves /= moves.sum(axis=1, keepdims=True)
+    scores = np.linalg.solve(np.eye(size) - 0.85 * moves.T, np.full(size, 0.15 / size))
+    return dict(zip(nodes, scores))
+
+
 def test_page_rank_is_within_its_tolerance_of_the_exact_solution(any_spark):
-    rng, nodes = random.Random(2), 60
+    rng = random.Random(2)
     hub = [(0, node, rng.randint(1, 9)) for node in range(1, 50)]
     others = [(node, rng.choice([0, node + 1]), rng.randint(1, 9)) for node in range(1, 40)]
     closed_cycle = [(node, node + 1, 1) for node in range(50, 59)] + [(59, 58, 1)]
     edges = hub + others + closed_cycle
+    scores = dict(rows_of(page_rank(edge_frame(any_spark, edges))))
+    assert scores == pytest.approx(exact_page_rank(edges), rel=1e-3)
 
-    moves = np.zeros((nodes, nodes))
-    for src, dst, weight in edges:
-        moves[src, dst] += weight
-    moves[moves.sum(axis=1) == 0] = 1
-    moves /= moves.sum(axis=1, keepdims=True)
-    exact = np.linalg.solve(np.eye(nodes) - 0.85 * moves.T, np.full(nodes, 0.15 / nodes))
 
-    scores = dict(rows_of(page_rank(edge_frame(any_spark, edges))))
-    assert scores == pytest.approx(dict(enumerate(exact)), rel=1e-3)
+def test_handover_ranks_of_the_fleet(spark, fleet_dir):
+    edges = [row[:3] for row in rows_of(run_sql(STATEMENTS["device_handover_counts"], fleet_dir))]
+    ranks = rows_of(jobs.device_handover_rank(spark, fleet_dir))
+    assert {row[0]: row[1] for row in ranks} == pytest.approx(exact_page_rank(edges), rel=1e-3)
+    arrivals = Counter()
+    for _, deviceid, handovers in edges:
+        arrivals[deviceid] += handovers
+    assert all(handovers_in == arrivals[deviceid] for deviceid, _, handovers_in in ranks)
