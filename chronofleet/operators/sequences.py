@@ -24,7 +24,6 @@ from chronofleet.storage.scratch import materialize
 
 _SLICE = "_slice"
 _POSITION = "_position"
-_SLICES_PER_PARTITION = 2
 
 
 @dataclass(frozen=True)
@@ -57,6 +56,7 @@ class Sequences:
     order: Sequence[str]
     _whole: DataFrame
     _sliced: DataFrame | None
+    _is_placed: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
@@ -85,9 +85,9 @@ class Sequences:
     def running(self, **folds: Fold) -> Sequences:
         """Replace each named column by its fold from the key's first row to this one."""
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return self._step(
+        return self._window_step(
             lambda rows: _fold_over(rows, so_far, folds),
-            lambda rows: _running_in_slices(rows, self.keys, folds),
+            lambda rows, placed: _running_in_slices(rows, placed, self.keys, folds),
         )
 
     def overall(self, **folds: Fold) -> Sequences:
@@ -100,9 +100,9 @@ class Sequences:
 
     def _neighbour(self, values: Mapping[str, Column | str], offset: int) -> Sequences:
         shifted = {name: F.lag(v, offset).over(self._window()) for name, v in values.items()}
-        return self._step(
+        return self._window_step(
             lambda rows: rows.withColumns(shifted),
-            lambda rows: _neighbour_in_slices(rows, self.keys, values, offset),
+            lambda rows, placed: _neighbour_in_slices(rows, placed, self.keys, values, offset),
         )
 
     def _window(self) -> WindowSpec:
@@ -116,6 +116,18 @@ class Sequences:
         sliced = None if self._sliced is None else (on_slices or on_whole)(self._sliced)
         return replace(self, _whole=on_whole(self._whole), _sliced=sliced)
 
+    def _window_step(
+        self,
+        on_whole: Callable[[DataFrame], DataFrame],
+        on_slices: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> Sequences:
+        """``on_slices`` gets the slices twice: as they are, to sum up, and placed, to sort."""
+
+        def with_placed(rows: DataFrame) -> DataFrame:
+            return on_slices(rows, rows if self._is_placed else _place(rows))
+
+        return replace(self._step(on_whole, with_placed), _is_placed=True)
+
 
 def running_totals(rows: DataFrame, keys: Sequence[str], time: str, **folds: Fold) -> DataFrame:
     """Replace each named column by its fold over the key's rows up to this row's time.
@@ -127,7 +139,8 @@ def running_totals(rows: DataFrame, keys: Sequence[str], time: str, **folds: Fol
     if hot is None:
         return totals
     sliced = _slice(hot, keys, [time])
-    own = _fold_over(sliced, Window.partitionBy(_SLICE, *keys).orderBy(*ascending(time)), folds)
+    in_time = Window.partitionBy(_SLICE, *keys).orderBy(*ascending(time))
+    own = _fold_over(_place(sliced), in_time, folds)
     so_far = _merge_in(own, _earlier_slices(sliced, keys, folds), keys, folds)
     complete = _merge_in(so_far, _later_ties(sliced, keys, time, folds), [*keys, time], folds)
     return totals.unionByName(complete.drop(_SLICE, _POSITION))
@@ -166,16 +179,23 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     too. The result is stored because range bounds differ from one evaluation to the next.
     """
     in_order = ascending(*keys, *order)
-    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     return materialize(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(slices, *in_order, "_origin")
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *in_order, "_origin")
         .sortWithinPartitions(*in_order)
         .withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
         .drop("_origin")
     )
 
 
+def _place(sliced: DataFrame) -> DataFrame:
+    """Give each slice a task of its own.
+
+    Sorted rows of one key compress so well that adaptive execution would merge the slices.
+    """
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
+
+
 def _fold_over(rows: DataFrame, window: WindowSpec, folds: Mapping[str, Fold]) -> DataFrame:
     return rows.withColumns({name: f.aggregate(name).over(window) for name, f in folds.items()})
 
@@ -193,7 +213,11 @@ def _with_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> D
 
 
 def _neighbour_in_slices(
-    rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column | str], offset: int
+    rows: DataFrame,
+    placed: DataFrame,
+    keys: Sequence[str],
+    values: Mapping[str, Column | str],
+    offset: int,
 ) -> DataFrame:
     packed = F.named_struct(*[part for name, v in values.items() for part in (F.lit(name), v)])
     at_edge = (F.max_by if offset > 0 else F.min_by)(packed, _POSITION)
@@ -202,7 +226,7 @@ def _neighbour_in_slices(
         .agg(at_edge.alias("_outside"))
         .withColumn("_outside", F.lag("_outside", offset).over(_across_slices(keys)))
     )
-    inside = rows.withColumn("_inside", F.lag(packed, offset).over(_within_slice(keys)))
+    inside = placed.withColumn("_inside", F.lag(packed, offset).over(_within_slice(keys)))
     neighbour = F.coalesce("_inside", "_outside")
     return (
         _with_summary(inside, edges, keys)
@@ -212,10 +236,10 @@ def _neighbour_in_slices(
 
 
 def _running_in_slices(
-    rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]
+    rows: DataFrame, placed: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]
 ) -> DataFrame:
     so_far = _within_slice(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    own = _fold_over(rows, so_far, folds)
+    own = _fold_over(placed, so_far, folds)
     return _merge_in(own, _earlier_slices(rows, keys, folds), keys, folds)
 
 

@@ -78,14 +78,17 @@ def test_a_lookup_is_broadcast_only_within_its_limit(touchy_spark):
     ],
     ids=["sequences", "running_totals", "spread_join"],
 )
-def test_no_task_gets_the_copies_that_make_up_a_third_of_the_rows(spark, operator):
+@pytest.mark.parametrize("adaptive", [False, True])
+def test_no_task_gets_the_copies_that_make_up_a_third_of_the_rows(spark, operator, adaptive):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     number = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     rows = session.range(600_000, numPartitions=64).select(
         (number % 5000).alias("key"), number.alias("time"), F.lit(1).alias("v")
     )
-    tasks = operator(rows).groupBy(F.spark_partition_id()).agg(F.count("v").alias("rows"))
+    # Adaptive execution may merge the small partitions of the other keys, but not the copies.
+    counted = F.when(F.col("key") == 0, F.col("v")) if adaptive else F.col("v")
+    tasks = operator(rows).groupBy(F.spark_partition_id()).agg(F.count(counted).alias("rows"))
     assert tasks.agg(F.max("rows")).first()[0] < 600_000 / 8
