@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
 import posixpath
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -59,11 +62,14 @@ class Location:
         file_system.mkdirs(path)
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file, which must not exist yet."""
         file_system, path = self.hadoop()
         stream = file_system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -76,18 +82,25 @@ def literal_glob(path: str) -> str:
 def shared_root(spark: SparkSession) -> Location:
     """The library's corner of the folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave that setting out.
+    Only a session on a single machine may leave that setting out. It gets a temporary folder,
+    which goes when the program ends.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="chronofleet-"))
-        root = context.getCheckpointDir()
+        root = Path(_single_machine_root().name).as_uri()
     return Location(spark, root) / "chronofleet"
 
 
+@cache
+def _single_machine_root() -> tempfile.TemporaryDirectory:
+    folder = tempfile.TemporaryDirectory(prefix="chronofleet-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder
+
+
 def job_folder(spark: SparkSession, out: str | None, job_name: str) -> Location:
     """The folder for a job's tables and checkpoints: ``out``, or else a new shared folder.
 

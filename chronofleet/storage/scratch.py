@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chronofleet.session import shuffle_partitions
 from chronofleet.storage.folders import Location, shared_root
 
+_MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -22,14 +24,45 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     ends or, outside of one, until the application does.
     """
     spark = spark or rows.sparkSession
-    folder = shared_root(spark) / f"scratch-{uuid.uuid4().hex}"
+    with _scratch_path(spark) as folder:
+        rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def materialize_by(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, but bucketed: a join or grouping on ``key`` won't shuffle the rows.
+
+    Each task writes a file per bucket that it has rows for, so it should hold few keys.
+    """
+    spark = rows.sparkSession
+    name = f"chronofleet_scratch_{uuid.uuid4().hex}"
+    buckets = min(shuffle_partitions(spark), int(spark.conf.get(_MAX_BUCKETS)))
+    with _scratch_path(spark) as folder:
+        rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=folder.path)
+    stored = spark.table(name)
+    # Only the catalog can declare buckets. The files and the resolved plan outlive the entry.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+@contextmanager
+def _scratch_path(spark: SparkSession) -> Iterator[Location]:
+    """A new path in the shared folder, for the block to create. It lasts as scratch tables do."""
+    location = shared_root(spark) / f"scratch-{uuid.uuid4().hex}"
     scope = _made_in_scope.get()
     if scope is not None:
-        scope.append(folder)
-    rows.write.parquet(folder.path)
+        scope.append(location)
+    yield location
     if scope is None:
-        file_system, path = folder.hadoop()
+        file_system, path = location.hadoop()
         file_system.deleteOnExit(path)
+
+
+def materialize_result(compute: Callable[[], DataFrame], spark: SparkSession) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the scratch tables that it made for it."""
+    with _scratch_path(spark) as folder, scratch_scope():
+        rows = compute()
+        rows.write.parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
