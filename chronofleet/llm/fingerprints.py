@@ -10,7 +10,6 @@ via Lexicon Randomization", 2004).
 from __future__ import annotations
 
 import math
-import random
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +22,9 @@ from chronofleet.storage.scratch import materialize
 
 # How often the lexicon is halved for each hash. Thin subsets outlast heavier edits, and
 # are needed for long documents to have any subset with few terms.
-HALVINGS = (0, *[halvings for halvings in range(1, 11) for _ in range(5)])
+HALVINGS = (0, 1, 1, 2, 2, 2, *[halvings for halvings in range(3, 11) for _ in range(6)])
+# A thin subset is drawn from a pool that is this many halvings denser, not from all terms.
+_HALVINGS_FROM_POOL = 3
 
 
 def _terms() -> Column:
@@ -90,12 +91,14 @@ def fingerprint_texts(
         .where(F.col("kept").isNotNull() | F.col("carried").isNotNull())
         .groupBy("text_hash", *names)
         .agg(
-            F.sort_array(F.collect_set("kept")).alias("terms"),
+            F.sort_array(F.collect_set("kept")).alias("pool_0"),
             F.first("carried", ignorenulls=True).alias("carried"),
         )
     )
-    hashes = [_subset_hash(F.col("terms"), seed, count) for seed, count in enumerate(halvings)]
-    fingerprint = F.when(F.size("terms") > 0, F.concat_ws(":", *hashes))
+    for level in range(max(halvings) - _HALVINGS_FROM_POOL):
+        sets = sets.withColumn(f"pool_{level + 1}", _with_bits(f"pool_{level}", 1 << level, 0))
+    hashes = [_subset_hash(count, halvings[:n].count(count)) for n, count in enumerate(halvings)]
+    fingerprint = F.when(F.size("pool_0") > 0, F.concat_ws(":", *hashes))
     return sets.select(
         *[F.col(name).alias(key) for key, name in zip(keys, names)],
         *[F.col("carried")[name].alias(name) for name in carry],
@@ -123,11 +126,19 @@ def _mark_kept(terms: DataFrame, lexicon: DataFrame) -> DataFrame:
     return terms.join(marks, spread.join_keys, "left")
 
 
-def _subset_hash(terms: Column, seed: int, halvings: int) -> Column:
-    """A subset holds the terms whose hashes have chosen values in ``halvings`` chosen bits."""
-    choice = random.Random(seed)
-    mask = sum(1 << bit for bit in sorted(range(63), key=lambda _: choice.random())[:halvings])
-    wanted = sum(1 << bit for bit in range(63) if choice.random() < 0.5) & mask
-    subset = F.filter(terms, lambda term: term.bitwiseAND(mask) == wanted)
+def _with_bits(terms: str, mask: int, wanted: int) -> Column:
+    return F.filter(terms, lambda term: term.bitwiseAND(mask) == wanted) if mask else F.col(terms)
+
+
+def _subset_hash(halvings: int, number: int) -> Column:
+    """Each halving fixes one more bit of the terms' hashes. The low bits make the pools.
+
+    Subsets of one density differ in the values of the same high bits until those are used up,
+    so that they overlap as little as they can.
+    """
+    own = min(halvings, _HALVINGS_FROM_POOL)
+    series, values = divmod(number, 1 << own)
+    shift = 32 + _HALVINGS_FROM_POOL * ((halvings + 7 * series) % 10)
+    subset = _with_bits(f"pool_{halvings - own}", (1 << own) - 1 << shift, values << shift)
     of_nothing = F.xxhash64(F.array().cast("array<bigint>"))
     return F.replace(F.hex(F.xxhash64(subset)), F.hex(of_nothing))
