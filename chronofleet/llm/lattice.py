@@ -13,7 +13,7 @@ _MOST_PIECES = 1_000_000
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the ``piece_ids`` of each ``word``. The rows must be distinct.
+    """Add the ``piece_ids`` of each ``word``, four big-endian bytes each. Rows must be distinct.
 
     Every substring up to the length of the longest piece is joined to the piece table. The
     matches are the edges of the word's lattice, over which ``aggregate`` folds the Viterbi
@@ -34,13 +34,13 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _edges(words: DataFrame, model: PieceModel, gains: Gains) -> DataFrame:
-    """A row per ``edge``. A character that is no piece gets one too, with a negative id."""
+    """A row per ``edge``. A character that is no piece gets one too."""
     gain_type = pa.list_(pa.int64()) if model.is_bpe else pa.float64()
     pieces = words.sparkSession.createDataFrame(
         pa.table(
             {
                 "piece": list(gains.of_piece),
-                "id": pa.array([model.ids[piece] for piece in gains.of_piece], pa.int32()),
+                "ids": [_packed([model.ids[piece]]) for piece in gains.of_piece],
                 "gain": pa.array(gains.of_piece.values(), gain_type),
             }
         )
@@ -57,56 +57,62 @@ def _edges(words: DataFrame, model: PieceModel, gains: Gains) -> DataFrame:
     edge = F.struct(
         end,
         start,
-        F.coalesce("id", -1 - F.ascii("piece")).alias("id"),
+        F.coalesce("ids", _spelled_out(F.col("piece"), model)).alias("ids"),
         F.coalesce("gain", unknown).alias("gain"),
     )
     return (
         substrings.join(F.broadcast(pieces), "piece", "left")
-        .where(F.col("id").isNotNull() | (end - start == 1))
+        .where(F.col("ids").isNotNull() | (end - start == 1))
         .select(*words.columns, edge.alias("edge"))
     )
 
 
 def _best_path(edges: Column, model: PieceModel, gains: Gains) -> Column:
-    """The ids on the best path over edges that are sorted by their end.
+    """The ids on the best path over edges that are sorted by their end, then their start.
 
-    The fold keeps a cell per position, with the best path to it. Of equal scores, the one
+    The fold keeps a cell per finished position with the best path to it, and the best so far to
+    the next. That is finished by its last edge, the single character. Of equal scores, the one
     with the longer last piece wins, as in the tokenizer.
     """
 
     def cell(score: Column, last_start: Column, ids: Column) -> Column:
         return F.struct(score.alias("score"), (-last_start).alias("reach"), ids.alias("ids"))
 
-    def extended(score: Column, edge: Column) -> Column:
-        if not model.is_bpe:
-            return score + edge["gain"]
-        merges = F.transform(edge["gain"], lambda merge: merge - edge["start"] * gains.step)
-        return F.sort_array(F.concat(score, merges), asc=False)
+    def state(cells: Column, best: Column) -> Column:
+        return F.struct(cells.alias("cells"), best.alias("best"))
 
-    def relax(cells: Column, edge: Column) -> Column:
-        before = cells[edge["start"]]
-        ids = F.array_append(before["ids"], edge["id"])
-        candidate = cell(extended(before["score"], edge), edge["start"], ids)
-        best = F.greatest(F.get(cells, edge["end"]), candidate)
-        return F.array_append(F.slice(cells, 1, edge["end"]), best)
+    def relax(paths: Column, edge: Column) -> Column:
+        before = paths["cells"][edge["start"]]
 
-    nothing = F.array().cast("array<bigint>") if model.is_bpe else F.lit(0.0)
-    origin = cell(nothing, F.lit(0), F.array().cast("array<int>"))
-    ids = F.element_at(F.aggregate(edges, F.array(origin), relax), -1)["ids"]
-    return F.flatten(F.transform(ids, lambda number: _spelled(number, model)))
+        def best_with(score: Column) -> Column:
+            ids = F.concat(before["ids"], edge["ids"])
+            return F.greatest(paths["best"], cell(score, edge["start"], ids))
 
+        if model.is_bpe:
+            merges = F.transform(edge["gain"], lambda merge: merge - edge["start"] * gains.step)
+            by_piece = F.sort_array(F.concat(before["score"], merges), asc=False)
+            by_character = before["score"]
+        else:
+            by_piece = by_character = before["score"] + edge["gain"]
+        finished = state(F.array_append(paths["cells"], best_with(by_character)), F.lit(None))
+        is_last = edge["end"] == edge["start"] + 1
+        return F.when(is_last, finished).otherwise(state(paths["cells"], best_with(by_piece)))
 
-def _spelled(number: Column, model: PieceModel) -> Column:
-    """The ids for one edge: its piece, or else the bytes of its character or the unknown id."""
+    score_type, nothing = ("array<bigint>", F.array()) if model.is_bpe else ("double", F.lit(0))
+    cell_type = f"struct<score: {score_type}, reach: int, ids: binary>"
+    origin = state(F.array(cell(nothing, F.lit(0), F.lit(b""))), F.lit(None))
+    origin = origin.cast(f"struct<cells: array<{cell_type}>, best: {cell_type}>")
+    return F.element_at(F.aggregate(edges, origin, relax)["cells"], -1)["ids"]
+
+
+def _packed(ids: list[int]) -> bytes:
+    return b"".join(number.to_bytes(4, "big") for number in ids)
+
+
+def _spelled_out(character: Column, model: PieceModel) -> Column:
+    """The ids for a character without a piece: those of its up to four bytes, or the unknown id."""
     if model.byte_ids is None:
-        return F.array(F.when(number >= 0, number).otherwise(model.unknown_id))
-    code = -1 - number
-    tails = [F.shiftright(code, shift).bitwiseAND(0x3F) + 0x80 for shift in (12, 6, 0)]
-    utf8 = (
-        F.when(code < 0x80, F.array(code))
-        .when(code < 0x800, F.array(F.shiftright(code, 6) + 0xC0, *tails[2:]))
-        .when(code < 0x10000, F.array(F.shiftright(code, 12) + 0xE0, *tails[1:]))
-        .otherwise(F.array(F.shiftright(code, 18) + 0xF0, *tails))
-    )
-    byte_ids = F.lit(model.byte_ids)
-    return F.when(number >= 0, F.array(number)).otherwise(F.transform(utf8, lambda b: byte_ids[b]))
+        return F.lit(_packed([model.unknown_id]))
+    codes = [F.conv(F.substring(F.hex(character), at, 2), 16, 10).cast("int") for at in (1, 3, 5, 7)]
+    ids = [F.substring(F.lit(_packed(model.byte_ids)), 4 * code + 1, 4) for code in codes]
+    return F.concat(*[F.coalesce(number, F.lit(b"")) for number in ids])

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronofleet.llm.arrays import as_lists, offsets_of, pack, unpack
+from chronofleet.llm.arrays import as_lists, from_blobs, offsets_of, pack, unpack
 from chronofleet.llm.lattice import LONGEST_WORD, segment_words
 from chronofleet.llm.pieces import PieceModel
 from chronofleet.llm.shards import store_shards
@@ -106,7 +106,7 @@ def _describe(model: PieceModel, docs: pa.RecordBatch) -> dict:
 
 
 def _answers(shards: DataFrame, model: PieceModel) -> DataFrame:
-    """Per shard, the ``piece_counts`` and ``piece_ids`` of its words, as they are listed."""
+    """Per shard, the packed ``piece_ids`` of its words, as they are listed."""
     listed = shards.agg(F.sum("n_words")).first()[0] or 0
     cores = shards.sparkSession.sparkContext.defaultParallelism
     neighbourhood = F.col("shard") - F.col("shard") % _BUCKETS
@@ -126,19 +126,10 @@ def _answers(shards: DataFrame, model: PieceModel) -> DataFrame:
         .select("bucket", "piece_ids", F.explode("requests").alias("request"))
         .groupBy("bucket", shard.alias("shard"))
         .agg(F.sort_array(F.collect_list(F.struct("request", "piece_ids"))).alias("words"))
-        .select(
-            "shard",
-            "bucket",
-            F.transform("words.piece_ids", F.size).alias("piece_counts"),
-            F.flatten("words.piece_ids").alias("piece_ids"),
-        )
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", "piece_counts", "piece_ids")))
-    return (
-        by_bucket.repartition("shard")
-        .groupBy("shard")
-        .agg(*[F.flatten(in_order[name]).alias(name) for name in ("piece_counts", "piece_ids")])
+        .select("shard", "bucket", "words.piece_ids")
     )
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", "piece_ids")))["piece_ids"]
+    return by_bucket.repartition("shard").groupBy("shard").agg(F.flatten(in_order).alias("piece_ids"))
 
 
 def _assemble(model: PieceModel, verify: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -162,7 +153,7 @@ def _pieces_by_slot(model: PieceModel, shard: pa.StructScalar) -> pa.ListArray:
     overlong = [model.encode_word(word) for word in shard["overlong_words"].as_py()]
     listed = pa.array(overlong, pa.list_(pa.int32()))
     if shard["piece_ids"].is_valid:
-        offsets = offsets_of(shard["piece_counts"].values.to_numpy())
-        listed = pa.concat_arrays([as_lists(shard["piece_ids"].values, offsets), listed])
+        ids, offsets = from_blobs(shard["piece_ids"].values, np.dtype(">i4"))
+        listed = pa.concat_arrays([as_lists(ids.astype(np.int32), offsets), listed])
     slots_as_listed = np.argsort(unpack(shard["buckets"].as_py()), kind="stable")
     return listed.take(np.argsort(slots_as_listed))
