@@ -29,6 +29,8 @@ DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 # SentencePiece's stand-in for a space, and how far it scores unknown characters below all pieces.
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
+# A byte that UTF-8 never uses.
+_NO_TEXT = b"\xff"
 
 _Piece = ModelProto.SentencePiece
 _Merge = tuple[int, int]
@@ -140,8 +142,7 @@ class PieceModel:
     def _separable(self) -> np.ndarray:
         """For each pair of bytes: the second starts a character, and no piece holds the pair."""
         separable = (np.arange(1 << 16) & 0xC0) != 0x80
-        # 0xFF is no byte of any text, so it keeps the pieces apart.
-        spelled = b"\xff".join(piece.encode() for piece in self.ids)
+        spelled = _NO_TEXT.join(piece.encode() for piece in self.ids)
         separable[_byte_pairs(np.frombuffer(spelled, np.uint8))] = False
         return separable
 
@@ -182,18 +183,22 @@ class PieceModel:
         offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
         spelled = pc.binary_join(as_lists(self._surfaces.take(ids), offsets), b"").to_pylist()
         rules = self._proto.normalizer_spec
-        prefix = b" " if rules.add_dummy_prefix or rules.remove_extra_whitespaces else b""
-        texts = [content.removeprefix(prefix).decode(errors="replace") for content in spelled]
+        if rules.remove_extra_whitespaces:
+            spelled = [content.lstrip(_NO_TEXT) for content in spelled]
+        elif rules.add_dummy_prefix:
+            spelled = [content.removeprefix(_NO_TEXT) for content in spelled]
+        texts = [content.replace(_NO_TEXT, b" ").decode(errors="replace") for content in spelled]
         return pa.array(texts, pa.string(), mask=id_lists.is_null().to_numpy(zero_copy_only=False))
 
     @cached_property
     def _surfaces(self) -> pa.BinaryArray:
+        """What each id spells. Spaces of pieces are marked, as only those are cut off in front."""
         surfaces = [b""] * len(self._proto.pieces)
         surfaces[self.unknown_id] = self._proto.trainer_spec.unk_surface.encode()
         for piece, number in self.ids.items():
-            surfaces[number] = piece.encode()
+            surfaces[number] = piece.encode().replace(b" ", _NO_TEXT)
         for byte, number in enumerate(self.byte_ids or []):
-            surfaces[number] = bytes([byte])
+            surfaces[number] = bytes([byte]).replace(_NO_TEXT, "\ufffd".encode())
         return pa.array(surfaces)
 
 
