@@ -7,6 +7,7 @@ bounds the lists of them that are collected and broadcast here.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from chronofleet.storage.scratch import materialize
 _CELL = "_cell"
 # Shuffling and sorting or storing an input row costs about as much as emitting this many pairs.
 _PAIRS_PER_ROW = 10
+# A row counts once more towards the limit of a broadcast for each so many bytes of its values.
+_BYTES_PER_ROW = 128
 
 
 def join_on_equal(
@@ -152,6 +155,14 @@ def with_announced(grids: DataFrame, key: str, values: Sequence[int]) -> DataFra
     return grids.where(~F.col(key).isin(*values)).union(announced)
 
 
+def with_left_heavy(grids: DataFrame, key: str, values: Sequence[int]) -> DataFrame:
+    """Give keys that will have many left rows, and no grid yet, one that copies none of those."""
+    spark = grids.sparkSession
+    height = F.lit(shuffle_partitions(spark))
+    tall = spark.range(1).select(F.explode(F.lit(list(values))).alias(key), height, F.lit(1))
+    return grids.union(tall.join(grids, key, "left_anti"))
+
+
 def _salt(rows: DataFrame) -> Column:
     """A hash that also separates identical rows, yet is the same when a task is run again."""
     return F.xxhash64(*rows.columns, F.spark_partition_id())
@@ -164,13 +175,36 @@ def spread_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(right, spread.join_keys).drop(_CELL)
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, salt_by: str) -> DataFrame:
+    """Inner join in which every key's ``rows`` are divided among tasks, without measuring them.
+
+    A key's lookup rows are copied once per part that the key really has, so rare keys cost
+    nothing extra. ``rows`` are read twice; those that are equal in ``salt_by`` stay together.
+    """
+    parts = shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn(_CELL, F.pmod(F.xxhash64(salt_by), F.lit(parts)))
+    copies = salted.select(key, _CELL).distinct().join(lookup, key)
+    return salted.join(copies, [key, _CELL]).drop(_CELL)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Inner join with a table that is usually small, which is stored and counted first.
 
-    Up to ``spark.chronofleet.broadcastRows`` it is broadcast, and ``rows`` are not shuffled at
-    all. Beyond that, this is a ``spread_join``.
+    If it ``fits_broadcast``, ``rows`` are not shuffled at all. Else this is a ``spread_join``.
     """
     lookup = materialize(lookup)
-    if lookup.count() <= broadcast_rows(rows.sparkSession):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key)
     return spread_join(rows, lookup, key)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table weighs at most ``spark.chronofleet.broadcastRows``; long values add to that."""
+    lengths = [
+        F.octet_length(F.col(name).cast("string"))
+        for name, kind in rows.dtypes
+        if re.search("string|binary|array|map", kind)
+    ]
+    length = sum((F.coalesce(length, F.lit(0)) for length in lengths), F.lit(0))
+    (weight,) = rows.agg(F.sum(1 + F.floor(length / _BYTES_PER_ROW))).first()
+    return (weight or 0) <= broadcast_rows(rows.sparkSession)
