@@ -7,6 +7,7 @@ Interactions", 2013.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -54,7 +55,7 @@ class AdditiveModel:
 
         def gain(pair: Term) -> float:
             slopes, curvatures = model._histograms(pair, model._cells(pair, bins), labels, chances)
-            return (_tree(slopes, curvatures, boosting.tree_depth) * slopes).sum()
+            return (_quadrants(slopes, curvatures) * slopes).sum()
 
         pairs = sorted(combinations(range(len(cuts)), 2), key=gain, reverse=True)
         model._boost(pairs[: boosting.interactions], bins, labels, boosting)
@@ -69,7 +70,8 @@ class AdditiveModel:
         self.tables.update({term: np.zeros(self._shape(term)) for term in terms})
         for term in terms * boosting.rounds:
             slopes, curvatures = self._histograms(term, cells[term], labels, sigmoid(log_odds))
-            step = boosting.learning_rate * _tree(slopes, curvatures, boosting.tree_depth)
+            grow = partial(_tree, depth=boosting.tree_depth) if len(term) == 1 else _quadrants
+            step = boosting.learning_rate * grow(slopes, curvatures)
             self.tables[term] += step
             log_odds += step.take(cells[term])
 
@@ -106,19 +108,31 @@ def _cut_points(values: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _tree(slopes: np.ndarray, curvatures: np.ndarray, depth: int) -> np.ndarray:
-    """The value in each cell of a tree that is grown greedily on a term's histograms."""
+    """The value in each bin of a tree that is grown greedily on one feature's histograms."""
     slope, curvature = slopes.sum(), curvatures.sum()
-    best_gain, best_split = slope**2 / (curvature + _RIDGE) + 1e-9, None
-    for axis in range(slopes.ndim if depth else 0):
-        others = tuple(other for other in range(slopes.ndim) if other != axis)
-        below, weight = (np.cumsum(cells.sum(others))[:-1] for cells in (slopes, curvatures))
-        gains = below**2 / (weight + _RIDGE) + (slope - below) ** 2 / (curvature - weight + _RIDGE)
-        if gains.max(initial=0) > best_gain:
-            # Empty bins tie; the middle one leaves a margin to both sides.
-            tied = np.flatnonzero(gains == gains.max())
-            best_gain, best_split = gains.max(), (axis, tied[len(tied) // 2] + 1)
-    if best_split is None:
-        return np.full(slopes.shape, slope / (curvature + _RIDGE))
-    axis, cut = best_split
-    halves = zip(np.split(slopes, [cut], axis), np.split(curvatures, [cut], axis))
-    return np.concatenate([_tree(*half, depth - 1) for half in halves], axis)
+    below, weight = np.cumsum(slopes)[:-1], np.cumsum(curvatures)[:-1]
+    gains = below**2 / (weight + _RIDGE) + (slope - below) ** 2 / (curvature - weight + _RIDGE)
+    if not depth or gains.max(initial=0) <= slope**2 / (curvature + _RIDGE) + 1e-9:
+        return np.full(len(slopes), slope / (curvature + _RIDGE))
+    # Empty bins tie; the middle one leaves a margin to both sides.
+    tied = np.flatnonzero(gains == gains.max())
+    cut = [tied[len(tied) // 2] + 1]
+    halves = zip(np.split(slopes, cut), np.split(curvatures, cut))
+    return np.concatenate([_tree(*half, depth - 1) for half in halves])
+
+
+def _quadrants(slopes: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+    """The value in each cell of the best tree that cuts each of two features once.
+
+    Both cuts are searched together, since in a true interaction neither gains anything alone.
+    """
+
+    def sums(cells: np.ndarray) -> np.ndarray:
+        corner = cells.cumsum(axis=0).cumsum(axis=1)
+        top, left = corner[:, -1:], corner[-1:]
+        return np.array([corner, top - corner, left - corner, cells.sum() - top - left + corner])
+
+    values = sums(slopes) / (sums(curvatures) + _RIDGE)
+    row, column = np.unravel_index((values * sums(slopes)).sum(axis=0).argmax(), slopes.shape)
+    rows, columns = np.indices(slopes.shape)
+    return values[2 * (rows > row) + (columns > column), row, column]
