@@ -178,23 +178,29 @@ def _lineage(suffixes: Sequence[str]) -> Column:
 def _prior_strength(nodes: DataFrame) -> float:
     """The weight of the beta prior that explains how much siblings' shares differ.
 
-    This is the analysis-of-variance estimate of the correlation within a node, which a
-    beta-binomial model puts at ``1 / (strength + 1)``.
+    By the method of moments, it is the variance within nodes over that between them. Nodes
+    weigh by what they would be worth under the default prior, so no huge one decides alone.
     """
-    bad, pages = F.col("bad"), F.col("pages")
+    pages, share = F.col("pages"), F.col("bad") / F.col("pages")
+    weight = pages / (pages + _DEFAULT_STRENGTH)
+
+    def less_own_part(value: Column) -> Column:
+        return F.sum(weight * value) - F.sum(weight * weight * value) / F.sum(weight)
+
     families = nodes.groupBy("parent").agg(
-        (F.count("*") - 1).alias("contrasts"),
-        (F.sum(bad * bad / pages) - F.sum(bad) ** 2 / F.sum(pages)).alias("between"),
+        F.count("*").alias("siblings"),
+        (F.sum(weight * share**2) - F.sum(weight * share) ** 2 / F.sum(weight)).alias("between"),
+        F.sum(pages * share * (1 - share)).alias("within"),
         F.sum(pages - 1).alias("repeats"),
-        F.sum(bad - bad * bad / pages).alias("within"),
-        (F.sum(pages) - F.sum(pages * pages) / F.sum(pages)).alias("size"),
+        less_own_part(1 / pages).alias("by_chance"),
+        less_own_part(F.lit(1)).alias("size"),
     )
-    totals = families.where("contrasts > 0").agg(*map(F.sum, families.columns[1:]))
-    contrasts, between, repeats, within, size = totals.first()
-    if not contrasts or repeats < 1:
+    totals = families.where("siblings > 1").agg(*map(F.sum, families.columns[2:]))
+    between, within, repeats, by_chance, size = totals.first()
+    if repeats is None or repeats < 1:
         return _DEFAULT_STRENGTH
     noise = within / repeats
-    spread = (between - contrasts * noise) / size
+    spread = (between - by_chance * noise) / size
     if spread <= 0:
         return _MOST_STRENGTH
     return min(max(noise / spread, _LEAST_STRENGTH), _MOST_STRENGTH)
