@@ -79,11 +79,14 @@ def hourly_load_forecast(
     *,
     cut: datetime = DEFAULT_CUT,
     days_ahead: int = 4,
-    days_back: int = 10,
 ) -> DataFrame:
-    """Forecast the hourly number of actions per regular event name, from a midnight ``cut``."""
-    start, end = cut - days_back * DAY, cut + days_ahead * DAY
-    hours = materialize(load_forecast.hourly_counts(read_actions(spark, data_dir), start, end))
+    """Forecast the hourly number of actions per regular event name, from a midnight ``cut``.
+
+    It is learned from all actions before the cut.
+    """
+    end = cut + days_ahead * DAY
+    counts = materialize(load_forecast.hourly_counts(read_actions(spark, data_dir), end))
+    hours = materialize(load_forecast.with_empty_hours(counts, cut, end))
     is_past = F.col("hour_start") < instant(cut)
     return load_forecast.with_forecast(hours.where(~is_past), hours.where(is_past))
 

@@ -3,7 +3,8 @@
 The forecast is the product of three factors: the name's usual share of the traffic, the
 usual traffic of that kind of day (working day or weekend), and the hour's usual share of a
 day. Sharing the last two among all names keeps rare names from fitting noise, and medians
-over the days keep storms of faults out.
+over the days keep storms of faults out. Days weigh by their traffic, so the few actions from
+clocks that were reset to some distant day do no harm.
 """
 
 from __future__ import annotations
@@ -14,22 +15,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronofleet.fleet import REGULAR_EVENTS
-from chronofleet.functions.time import HOUR, floor_time, instant, to_wall_time, utc_date
+from chronofleet.functions.time import DAY, HOUR, floor_time, instant, plus, to_wall_time, utc_date
 from chronofleet.operators.windows import for_each_period
 
+_LEAST_SHARE_OF_A_DAY = 0.1
 
-def hourly_counts(actions: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The ``actual`` count per regular event name and hour of a period, empty hours included."""
-    names = actions.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(REGULAR_EVENTS))).alias("event_name")
-    )
-    grid = for_each_period(names, "hour_start", instant(start), instant(end - HOUR), HOUR)
-    counts = (
-        actions.where(F.col("event_name").isin(*REGULAR_EVENTS))
-        .where((F.col("rowtime") >= instant(start)) & (F.col("rowtime") < instant(end)))
+
+def hourly_counts(actions: DataFrame, end: datetime) -> DataFrame:
+    """The ``actual`` count per regular event name and hour that has any, before ``end``."""
+    return (
+        actions.where(F.col("event_name").isin(*REGULAR_EVENTS) & (F.col("rowtime") < instant(end)))
         .groupBy("event_name", floor_time("rowtime", HOUR).alias("hour_start"))
         .agg(F.count("*").alias("actual"))
     )
+
+
+def with_empty_hours(counts: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Complete with zeros each day that has any count, and each day from ``start`` to ``end``."""
+    one_row = counts.sparkSession.range(1, numPartitions=1)
+    period = for_each_period(one_row, "day", instant(start), instant(end - DAY), DAY).select("day")
+    days = period.union(counts.select(floor_time("hour_start", DAY))).distinct()
+    grid = for_each_period(days, "hour_start", F.col("day"), plus("day", DAY - HOUR), HOUR).select(
+        F.explode(F.lit(list(REGULAR_EVENTS))).alias("event_name"), "hour_start"
+    )
     return grid.join(counts, ["event_name", "hour_start"], "left").fillna({"actual": 0})
 
 
@@ -43,9 +51,10 @@ def with_forecast(future: DataFrame, history: DataFrame) -> DataFrame:
     forecast = _with_calendar(future)
     for key, daily_value in factors.items():
         forecast = forecast.join(_usual(days, key, daily_value), key, "left")
-    # A history without weekends, or without working days, lends its other kind of day.
-    any_day = days.agg(F.median("day_total")).scalar()
-    traffic = F.coalesce("usual_is_weekend", any_day)
+    # A history with next to no traffic on weekends, or on working days, lends its other days.
+    any_day = days.agg(F.percentile("day_total", 0.5, F.col("actual"))).scalar()
+    is_known = F.col("weight_is_weekend") >= _LEAST_SHARE_OF_A_DAY * any_day
+    traffic = F.when(is_known, F.col("usual_is_weekend")).otherwise(any_day)
     product = F.col("usual_event_name") * F.col("usual_hour_of_day") * traffic
     return forecast.select(*future.columns, F.coalesce(product, F.lit(0.0)).alias("forecast"))
 
@@ -59,5 +68,10 @@ def _with_calendar(hours: DataFrame) -> DataFrame:
 
 
 def _usual(days: DataFrame, key: str, daily_value: Column) -> DataFrame:
-    daily = days.groupBy("day", key).agg(daily_value.alias("value"))
-    return daily.groupBy(key).agg(F.median("value").alias(f"usual_{key}"))
+    daily = days.groupBy("day", key).agg(
+        daily_value.alias("value"), F.max("day_total").alias("weight")
+    )
+    return daily.groupBy(key).agg(
+        F.percentile("value", 0.5, F.col("weight")).alias(f"usual_{key}"),
+        F.sum("weight").alias(f"weight_{key}"),
+    )

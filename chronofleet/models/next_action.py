@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chronofleet.fleet import REGULAR_EVENTS, SERVICE_USERID
 from chronofleet.operators.ranking import top_n
 from chronofleet.operators.sequences import SUM, Sequences
+from chronofleet.session import DEFAULT_BROADCAST_ROWS
 from chronofleet.sources.tables import timed
 
 _ORDER = ("rowtime", "actionid", "deviceid", "event_name")
@@ -56,7 +57,9 @@ def train(steps: DataFrame) -> DataFrame:
 
 
 def predict(model: DataFrame, steps: DataFrame) -> DataFrame:
-    """Add ``predicted_event``. The model's size is fixed by the number of regular names."""
+    """Add ``predicted_event``. A trained model's size is fixed by the number of regular names."""
+    if model.count() > DEFAULT_BROADCAST_ROWS:
+        raise ValueError("This table is too large to be a model of the next action.")
     predicted = steps
     for context, known in _CONTEXTS.items():
         rules = model.where(F.col("context") == context)

@@ -1,5 +1,6 @@
 """The models' accuracy on held-out days, and that none of them looks into the future."""
 
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -94,6 +95,14 @@ def test_load_forecast(spark, fleet_dir, tmp_path):
     assert_rows(blind, [(name, hour, 0, predicted) for name, hour, _, predicted in forecast])
 
 
+def test_the_forecast_learns_from_days_long_before_the_cut(spark, tmp_path):
+    reset = fleets.action(0, 1, 1, "reboot", 0) | {"event_time": "2000-01-03 00:00:00"}
+    history = fleets.history([reset, *[fleets.action(1, 1, 1, "signIn", 0)] * 50])
+    data = fleets.write(tmp_path, device_actions=history)
+    forecast = jobs.hourly_load_forecast(spark, data, cut=datetime(2025, 4, 21), days_ahead=1)
+    assert_rows(forecast.where("forecast > 0"), [("signIn", datetime(2025, 4, 21, 15), 0, 50)])
+
+
 def test_next_action(spark, fleet_dir, tmp_path, monkeypatch):
     predictions = jobs.next_action_model(spark, fleet_dir, out=f"{tmp_path}/out")
     steps = f"""
