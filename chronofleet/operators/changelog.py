@@ -1,4 +1,4 @@
-"""Change tables: the inserts, retractions and updates that take a result from day to day."""
+"""Change tables: the inserts, retractions and updates that take a result from state to state."""
 
 from __future__ import annotations
 

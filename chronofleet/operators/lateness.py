@@ -16,7 +16,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronofleet.functions.time import MICROSECOND, floor_time, period_end, plus
+from chronofleet.functions.time import MICROSECOND, MINUTE, floor_time, period_end, plus
 from chronofleet.operators.sequences import MAX, MIN, Sequences, fold_by, running_totals
 from chronofleet.operators.skew import lookup_join
 from chronofleet.storage.scratch import materialize
@@ -53,10 +53,29 @@ def _closing_times(rows: DataFrame, size: timedelta, delays: Mapping[str, timede
 
 
 def with_arrival_watermark(chosen: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add to the ``chosen`` rows the zero-delay ``watermark`` that ``rows`` had set by then."""
-    advances = rows.groupBy(plus("received_at", MICROSECOND).alias("received_at")).agg(
-        F.max("rowtime").alias("watermark")
+    """Add to the ``chosen`` rows the zero-delay ``watermark`` that ``rows`` had set by then.
+
+    The watermark at the start of each arrival minute comes from a table of minutes. Only minutes
+    with a chosen row are looked into, and of their arrivals only those are sorted that exceed
+    that watermark and precede a chosen row, each minute by itself.
+    """
+    minute = floor_time("received_at", MINUTE).alias("_minute")
+    chosen = materialize(chosen.select("*", minute))
+    arrivals = rows.select(minute, "received_at", "rowtime")
+    newest = materialize(arrivals.groupBy("_minute").agg(F.max("rowtime").alias("opening")))
+    openings = Sequences.of(
+        newest, [], ["_minute"]
+    ).previous(opening="opening").running(opening=MAX)
+    asked = chosen.groupBy("_minute").agg(F.max("received_at").alias("last_asked"))
+    asked = materialize(asked.join(openings.rows(), "_minute"))
+    advances = (
+        lookup_join(arrivals, asked, "_minute")
+        .where(F.col("received_at") < F.col("last_asked"))
+        .where(F.col("opening").isNull() | (F.col("rowtime") > F.col("opening")))
+        .select("_minute", plus("received_at", MICROSECOND), "rowtime")
+        .union(asked.select("_minute", "_minute", "opening"))
+        .toDF("_minute", "received_at", "watermark")
     )
     merged = chosen.withColumn("_asks", F.lit(True)).unionByName(advances, allowMissingColumns=True)
-    answered = running_totals(materialize(merged), [], "received_at", watermark=MAX)
-    return answered.where("_asks").drop("_asks")
+    answered = running_totals(materialize(merged), ["_minute"], "received_at", watermark=MAX)
+    return answered.where("_asks").drop("_asks", "_minute")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronofleet.functions.topics import filter_fault, filter_of_shape, filter_shape, levels
+from chronofleet.operators.skew import lookup_join
 
 _REQUIRED_SETTINGS = ("server_url", "client_id", "topic_filter")
 
@@ -27,9 +28,13 @@ def match_topics(topics: DataFrame, subscriptions: DataFrame) -> DataFrame:
     first_level = levels("topic_filter")[0]
     root = F.when(first_level == "#", "+").otherwise(first_level)
     fitting_roots = F.array_distinct(F.array(levels("topic")[0], F.lit("+")))
-    candidates = (
-        topics.withColumn("_root", F.explode(fitting_roots))
-        .join(shaped.select(root.alias("_root"), "_shape").distinct(), "_root")
-        .withColumn("topic_filter", filter_of_shape(F.col("topic"), F.col("_shape")))
+    shapes = shaped.select(root.alias("_root"), "_shape").distinct()
+    candidates = lookup_join(topics.withColumn("_root", F.explode(fitting_roots)), shapes, "_root")
+    candidates = candidates.withColumn(
+        "topic_filter", filter_of_shape(F.col("topic"), F.col("_shape"))
     )
-    return candidates.join(shaped, ["topic_filter", "_shape"]).drop("_root", "_shape")
+    wanted = F.struct("topic_filter", "_shape").alias("_wanted")
+    sides = candidates.select(*topics.columns, wanted), shaped.select(
+        *subscriptions.columns, wanted
+    )
+    return lookup_join(*sides, "_wanted").drop("_wanted")

@@ -199,7 +199,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table weighs at most ``spark.chronofleet.broadcastRows``; long values add to that."""
+    """Whether a table is within ``spark.chronofleet.broadcastRows``; long rows count more."""
     lengths = [
         F.octet_length(F.col(name).cast("string"))
         for name, kind in rows.dtypes
