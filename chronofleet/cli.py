@@ -11,10 +11,12 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chronofleet import jobs
 from chronofleet.jobs.named.entry import ENVIRONMENTS, find_environment
 from chronofleet.plans.catalog import NAMED_QUERIES, find_query
+from chronofleet.plans.changes import MESSAGE_ORDER
 from chronofleet.session import build_session
 from chronofleet.storage.folders import job_folder
 from chronofleet.storage.tables import replace_table
@@ -22,6 +24,16 @@ from chronofleet.streaming.job import STORED_LOG, Feed
 
 Job = Callable[..., DataFrame]
 
+_PLAIN_OPTIONS = (
+    "strict",
+    "statement",
+    "saved_model",
+    "action_path",
+    "status_path",
+    "action_filter",
+    "status_filter",
+)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -53,6 +65,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--master", help="Spark master, unless the environment sets it")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     run.add_argument("--strict", action="store_true", help="fail on a rejected line or message")
+    inputs = run.add_argument_group("inputs of named queries")
+    for stream in ("action", "status"):
+        inputs.add_argument(f"--{stream}-path", help="a file, folder or table of lines")
+        inputs.add_argument(f"--{stream}-filter", help="a topic filter; + and # are wildcards")
     streams = run.add_argument_group("streams, which by default take their input as complete")
     streams.add_argument("--running", action="store_true", help="more input is still to come")
     streams.add_argument(
@@ -75,9 +91,12 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[run], help="run a named query")
     query.add_argument("environment", help=" or ".join(ENVIRONMENTS))
     query.add_argument("name")
+    query.add_argument(
+        "--follow", action="store_true", help="print a live query's changes as they come"
+    )
     job = commands.add_parser("job", parents=[run], help="run any other job")
     job.add_argument("name")
-    job.add_argument("--statement", help="the SQL for stream_view_sql")
+    job.add_argument("--statement", help="the SQL for the jobs that run a statement")
     job.add_argument("--saved-model", help="apply this model instead of training one")
     return parser
 
@@ -105,6 +124,11 @@ def _print_catalog() -> None:
 
 
 def _chosen_job(args: argparse.Namespace) -> Job:
+    if args.command == "query" and args.follow:
+        if args.environment != "live":
+            raise ValueError("Only a live query can be followed.")
+        show = partial(_show_changes, args.show)
+        return partial(jobs.live_query_changes, name=find_query(args.name).name, on_changes=show)
     if args.command == "query":
         return partial(find_environment(args.environment), query=find_query(args.name))
     known = _other_jobs()
@@ -113,9 +137,14 @@ def _chosen_job(args: argparse.Namespace) -> Job:
     return known[args.name]
 
 
+def _show_changes(rows: int, changes: DataFrame, batch_id: int) -> None:
+    print(f"Micro-batch {batch_id}:")
+    changes.orderBy(*MESSAGE_ORDER, F.desc("op")).show(rows, truncate=60)
+
+
 def _options(args: argparse.Namespace, job: Job) -> dict[str, object]:
     accepted = inspect.signature(job).parameters
-    given = {name: getattr(args, name, None) for name in ("strict", "statement", "saved_model")}
+    given = {name: getattr(args, name, None) for name in _PLAIN_OPTIONS}
     options = {name: value for name, value in given.items() if value}
     if (feed := _feed(args)) != STORED_LOG:
         options["feed"] = feed

@@ -25,5 +25,6 @@ OFFLINE = "offline"
 
 # The account that polls the whole fleet.
 SERVICE_USERID = 1
-# Device ids up to this one belong to the gateways and to devices that were never set up.
-LAST_SHARED_DEVICEID = 2
+# The ids that stand for devices never set up, and those of the gateways that all users pass.
+SHARED_DEVICEIDS = (-1, 0, 1, 2)
+LAST_SHARED_DEVICEID = max(SHARED_DEVICEIDS)

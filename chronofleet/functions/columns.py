@@ -31,3 +31,8 @@ def all_present(*names: str) -> Column:
 def ascending(*names: str) -> list[Column]:
     """The library's order for breaking ties: ascending, with nulls last."""
     return [F.col(name).asc_nulls_last() for name in names]
+
+
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DECIMAL_INTEGER = r"\A[+-]?[0-9]+\z"
+_JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _BLANK = r"\A[ \t\r\n]*+\z"
 
 
@@ -45,6 +46,17 @@ def parse_id(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_INTEGER), text.try_cast("bigint"))
 
 
+def parse_number(text: Column) -> Column:
+    """A number in JSON notation that fits a finite double, or null for anything else."""
+    number = F.when(text.rlike(_JSON_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def parse_flag(text: Column) -> Column:
+    """JSON's ``true`` or ``false``, or null for anything else."""
+    return F.when(text.isin("true", "false"), text == "true")
+
+
 def absent_fields(fields: Column, declared: Sequence[str]) -> Column:
     return F.array_except(F.array(*map(F.lit, declared)), F.map_keys(fields))
 

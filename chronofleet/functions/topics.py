@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
+import re
+from itertools import takewhile
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What can be wrong with a filter, and a pattern that finds it both in Python and in Spark.
+_FAULTS = {
+    "empty_filter": r"(?s)\A(?!.)",
+    "wildcard_shares_level": "[^/][+#]|[+#][^/]",
+    "levels_after_wildcard": "#/",
+}
+
 
 def levels(topic: Column | str) -> Column:
     """The levels of a topic or filter. Empty levels count."""
@@ -13,11 +23,29 @@ def levels(topic: Column | str) -> Column:
 
 def filter_fault(topic_filter: Column) -> Column:
     """Why a filter is invalid, or null if it is valid."""
-    return (
-        F.when(topic_filter == "", "empty_filter")
-        .when(topic_filter.rlike("[^/][+#]|[+#][^/]"), "wildcard_shares_level")
-        .when(topic_filter.contains("#/"), "levels_after_wildcard")
-    )
+    return F.coalesce(*[F.when(topic_filter.rlike(p), fault) for fault, p in _FAULTS.items()])
+
+
+def check_filter(topic_filter: str | None) -> None:
+    """Refuse a missing or invalid filter."""
+    if topic_filter is None:
+        raise ValueError("A topic filter is missing.")
+    for fault, pattern in _FAULTS.items():
+        if re.search(pattern, topic_filter):
+            raise ValueError(f"The topic filter {topic_filter!r} is invalid: {fault}.")
+
+
+def matches_filter(topic: Column, topic_filter: str) -> Column:
+    """Whether a valid filter matches a topic. Its literal start reaches the scan."""
+    parts = topic_filter.split("/")
+    literal = list(takewhile(lambda level: level not in ("+", "#"), parts))
+    if literal == parts:
+        return topic == topic_filter
+    # Every level is matched with the slash in front of it.
+    wildcards = {"+": "/[^/]*", "#": "(/.*)?"}
+    pattern = "".join(wildcards.get(level, "/" + re.escape(level)) for level in parts)
+    start = topic.startswith("/".join(literal)) if literal else ~topic.startswith("$")
+    return start & F.concat(F.lit("/"), topic).rlike(rf"(?s)\A{pattern}\z")
 
 
 def filter_shape(topic_filter: Column | str) -> Column:

@@ -30,6 +30,8 @@ from chronofleet.jobs.estimates.sketches import (
     approx_delay_quantiles,
     approx_heavy_hitters,
 )
+from chronofleet.jobs.ingest.archive import archive_message_log
+from chronofleet.jobs.ingest.declared import declared_tables_sql, live_sensor_readings
 from chronofleet.jobs.ingest.feeds import (
     action_backfill_merge,
     broker_gaps,
@@ -54,7 +56,7 @@ from chronofleet.jobs.learning.predictions import (
     next_action_model,
     offline_risk_model,
 )
-from chronofleet.jobs.named.entry import run_named_query
+from chronofleet.jobs.named.entry import live_query_changes, run_named_query, run_subscribed_query
 from chronofleet.jobs.named.files import (
     file_cumulate_window,
     file_group_aggregation,
@@ -96,7 +98,7 @@ from chronofleet.jobs.streams.changelogs import (
     changelog_user_counts,
 )
 from chronofleet.jobs.streams.cleaning import stream_deduplicate_actions, stream_status_changes
-from chronofleet.jobs.streams.views import stream_view_sql
+from chronofleet.jobs.streams.views import stream_updating_sql, stream_view_sql
 from chronofleet.jobs.streams.windows import (
     stream_recent_status_join,
     stream_user_sessions,
@@ -129,11 +131,13 @@ __all__ = [
     "approx_active_devices",
     "approx_delay_quantiles",
     "approx_heavy_hitters",
+    "archive_message_log",
     "broker_gaps",
     "changelog_device_counts",
     "changelog_top_n",
     "changelog_user_counts",
     "daily_cumulative_users",
+    "declared_tables_sql",
     "device_behaviour_clusters",
     "device_daily_uptime",
     "device_flapping",
@@ -178,7 +182,9 @@ __all__ = [
     "live_pattern_recognition",
     "live_processing_lag",
     "live_projection",
+    "live_query_changes",
     "live_regular_join",
+    "live_sensor_readings",
     "live_top_n_filter",
     "live_tumbling_window",
     "live_where_filter",
@@ -189,12 +195,14 @@ __all__ = [
     "rejected_file_lines",
     "rejected_messages",
     "run_named_query",
+    "run_subscribed_query",
     "stream_deduplicate_actions",
     "stream_device_silence",
     "stream_fault_alerts",
     "stream_recent_status_join",
     "stream_status_changes",
     "stream_unanswered_links",
+    "stream_updating_sql",
     "stream_user_sessions",
     "stream_user_window_report",
     "stream_view_sql",

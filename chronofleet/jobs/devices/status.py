@@ -134,7 +134,7 @@ def device_state_upsert(
 
     def merge(reports: DataFrame, batch_id: int) -> None:
         # The history is batch 0 of the table, so micro-batch N becomes batch N + 1.
-        contenders = with_remembered(reports, state, ["deviceid"], batch_id + 1)
+        contenders = with_remembered(reports, state, batch_id + 1)
         state.write(_newest_reports(contenders), batch_id + 1)
 
     with StreamJob(folder, feed) as job:

@@ -19,7 +19,7 @@ def equivalent_sql() -> dict[str, str]:
     """A complete statement for each job name."""
     statements = {}
     for path in sorted(_JOBS.glob("*/*.sql")):
-        if path.parent.name != "named" or path.stem == "run_named_query":
+        if path.parent.name != "named" or path.stem in ("run_named_query", "live_query_changes"):
             statements[path.stem] = complete(path.read_text())
             continue
         for feed in ("file", "live"):

@@ -3,27 +3,28 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronofleet.functions.columns import ascending
 from chronofleet.functions.time import HOUR, MINUTE, floor_time, plus
-from chronofleet.operators.ranking import top_n
 from chronofleet.operators.sequences import Sequences
 from chronofleet.operators.skew import lookup_join
 from chronofleet.operators.windows import for_each_period
 from chronofleet.plans.queries import tumbling_window
-from chronofleet.sources.files import read_records, stage_records
+from chronofleet.sources.files import read_records
 from chronofleet.sources.loads import FileLoads
-from chronofleet.sources.messages import decode_messages, records_of
+from chronofleet.sources.messages import decode_messages, records_of, subscribe
 from chronofleet.sources.records import ACTION, STATUS
 from chronofleet.sources.tables import BROKER_MESSAGES, read_actions
 from chronofleet.storage.folders import job_folder
-from chronofleet.storage.scratch import materialize
-from chronofleet.storage.tables import BatchTable, KeyedTable, replace_table
+from chronofleet.storage.scratch import materialize, scratch_scope
+from chronofleet.storage.tables import BatchTable, KeyedTable
+from chronofleet.streaming.job import Feed, StreamJob
 
 _CONTENT = ("rowtime", "userid", "deviceid", "event_name")
+_ORIGINS = ("history", "file", "broker")
 _MERGED_SCHEMA = (
     "actionid bigint, userid bigint, deviceid bigint, event_name string, rowtime timestamp, "
     "origin string"
@@ -100,32 +101,57 @@ def _gaps(messages: DataFrame, longer_than: timedelta) -> DataFrame:
     )
 
 
+@scratch_scope()
 def action_backfill_merge(
     spark: SparkSession, data_dir: str, *, out: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Merge files and messages into the action history, storing each action id once.
 
     The history comes first, then the files, then the messages. Each step appends only the
-    ids that the table ``actions`` lacks, so a merge can be stopped and run again. Rejected
+    ids that the table ``actions`` lacks, so a merge can be stopped and run again. Only the first
+    run reads the history, and later ones only the lines and messages that are new. Rejected
     records and those without an id are set aside.
     """
     folder = job_folder(spark, out, "action_backfill_merge")
-    decoded = decode_messages(BROKER_MESSAGES.read(spark, data_dir), [ACTION], strict)
-    sources = {
-        "history": read_actions(spark, data_dir),
-        "file": stage_records(data_dir, ACTION, folder, strict),
-        "broker": records_of(
-            replace_table(decoded, folder / "decoded", ["record_kind"]), ACTION, "message_id"
-        ),
-    }
-    merged = BatchTable(folder / "actions", _MERGED_SCHEMA)
-    has_id = F.col("actionid").isNotNull()
-    for origin, records in sources.items():
-        replace_table(records.where(~has_id), folder / "without_id" / origin)
-        firsts = top_n(records.where(has_id), 1, ascending(*_CONTENT), ["actionid"])
-        unknown = firsts.join(merged.read(), "actionid", "left_anti")
-        merged.write(unknown.withColumn("origin", F.lit(origin)), merged.next_batch_id())
-    return merged.read()
+    parts = {o: BatchTable(folder / "actions" / o, _MERGED_SCHEMA) for o in _ORIGINS}
+
+    def merge(origin: str, records: DataFrame, batch_id: int) -> None:
+        has_id = F.col("actionid").isNotNull()
+        aside = BatchTable(folder / "without_id" / origin, records.schema)
+        aside.write(records.where(~has_id), batch_id)
+        firsts = _first_per_id(records.where(has_id)).withColumn("origin", F.lit(origin))
+        if origin != "history":
+            stored = [part.read(batch_id if o == origin else None) for o, part in parts.items()]
+            firsts = _with_unknown_ids(materialize(firsts, spark), reduce(DataFrame.union, stored))
+        parts[origin].write(firsts, batch_id)
+
+    if not parts["history"].batch_ids():
+        merge("history", read_actions(spark, data_dir), 0)
+    loads = FileLoads(folder, ACTION)
+    loads.load_new(data_dir, strict)
+    for load_id in loads.load_ids()[parts["file"].next_batch_id() :]:
+        merge("file", loads.read([load_id]).accepted, load_id)
+    with StreamJob(folder, Feed()) as job:
+        intake = subscribe(job, data_dir, [ACTION], strict, ["message_id"])[ACTION]
+        job.each_batch(intake.stream(), "broker", partial(merge, "broker"))
+    return reduce(DataFrame.union, [part.read() for part in parts.values()])
+
+
+def _first_per_id(records: DataFrame) -> DataFrame:
+    """The result is sorted by id within each file, which lets later merges skip most of it."""
+    nulls_last = [part for name in _CONTENT for part in (F.isnull(name), F.col(name))]
+    firsts = records.groupBy("actionid").agg(F.min(F.struct(*nulls_last)).alias("first"))
+    return firsts.sortWithinPartitions("actionid").select(
+        "actionid", *[f"first.{c}" for c in _CONTENT]
+    )
+
+
+def _with_unknown_ids(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """Of the stored table only the ids in the range of the fresh ones are read."""
+    least, greatest = fresh.agg(F.min("actionid"), F.max("actionid")).first()
+    in_range = stored.select("actionid").where(F.col("actionid").between(least, greatest))
+    known = lookup_join(in_range, fresh.select("actionid"), "actionid")
+    return fresh.join(known, "actionid", "left_anti")
 
 
 def window_count_upsert(

@@ -1,6 +1,6 @@
 """Loading and validating JSON-lines files.
 
-A load appends the files that are new since the last run in the same ``out`` folder, and a
+A load appends the lines that are new since the last run in the same ``out`` folder, and a
 stopped run leaves no row lost or doubled. Rejected lines are set aside with their reason; in
 ``strict`` mode they fail the job.
 """

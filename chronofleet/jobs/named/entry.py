@@ -1,7 +1,8 @@
-"""Choosing a named query and its environment by name."""
+"""Choosing a named query by name, with its environment, its topics or its changes."""
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -9,9 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronofleet.jobs.named.files import run_on_files
-from chronofleet.jobs.named.live import run_on_topics
+from chronofleet.jobs.named.live import run_on_topics, subscribed_records
 from chronofleet.plans.catalog import find_query
+from chronofleet.plans.changes import MESSAGE_ORDER, ChangeLog
+from chronofleet.plans.live import RESULT, LiveRun
+from chronofleet.plans.queries import DEFAULTS, Parameters
+from chronofleet.sources.messages import subscribe
+from chronofleet.sources.records import ACTION, STATUS
 from chronofleet.storage.folders import job_folder
+from chronofleet.streaming.job import STORED_LOG, BatchHandler, Feed, StreamJob
 
 ENVIRONMENTS = {"testing": run_on_files, "live": run_on_topics}
 
@@ -52,3 +59,80 @@ def run_named_query(
         result = run(spark, data_dir, query, out=(folder / environment).path, strict=strict)
         results.append(result.select(F.lit(environment).alias("environment"), "*"))
     return reduce(DataFrame.unionByName, results)
+
+
+def run_subscribed_query(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    name: str = "windowJoin",
+    action_filters: Sequence[str] = ("+/actions/#", "fleet/+/actions"),
+    status_filter: str = "fleet/status/#",
+    out: str | None = None,
+    strict: bool = False,
+    feed: Feed = STORED_LOG,
+) -> DataFrame:
+    """One named live query per filter for the actions, told apart by ``action_filter``.
+
+    In a filter, ``+`` stands for one level of a topic and ``#`` for all remaining ones. Every
+    filter is checked before anything is read. The runs follow each other, so a feed that keeps
+    running can have only one.
+    """
+    query = find_query(name)
+    for action_filter in action_filters or [None]:
+        subscribed_records(query, action_filter, status_filter)
+    if feed.poll is not None and len(action_filters) > 1:
+        raise ValueError("A polled feed takes a single filter for the actions.")
+    folder = job_folder(spark, out, f"subscribed_{query.name}")
+    results = [
+        run_on_topics(
+            spark,
+            data_dir,
+            query,
+            out=(folder / f"filter_{zlib.crc32(action_filter.encode()):08x}").path,
+            strict=strict,
+            feed=feed,
+            action_filter=action_filter,
+            status_filter=status_filter,
+        ).select(F.lit(action_filter).alias("action_filter"), "*")
+        for action_filter in action_filters
+    ]
+    return reduce(DataFrame.unionByName, results)
+
+
+def live_query_changes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    name: str = "groupAggregation",
+    out: str | None = None,
+    strict: bool = False,
+    parameters: Parameters = DEFAULTS,
+    feed: Feed = STORED_LOG,
+    action_filter: str = ACTION.topic,
+    status_filter: str = STATUS.topic,
+    on_changes: BatchHandler | None = None,
+) -> DataFrame:
+    """Follow a named live query: its inserts (``+I``), retractions (``-U``) and updates (``+U``).
+
+    Messages take effect one by one, by ``received_at`` and then ``message_id``, and no change is
+    merged with another. They wait for that order as long as the feed tolerates disorder; one
+    that comes later still takes effect. Windows, joins, running counts and patterns only ever
+    insert, and as no single message makes their rows, those have no ``message_id``.
+
+    ``on_changes`` gets each micro-batch's changes while the stream runs. The table ``changes``
+    keeps them; replay it by ``batch``, ``received_at`` and ``message_id``, retractions first.
+    """
+    query = find_query(name)
+    records = subscribed_records(query, action_filter, status_filter)
+    folder = job_folder(spark, out, f"changes_{query.name}")
+    log = ChangeLog(folder / "changes", on_changes)
+    envelope = MESSAGE_ORDER if query.by_message else ()
+    with StreamJob(folder, feed, followers={RESULT: log.insert}) as job:
+        intakes = subscribe(job, data_dir, records, strict, envelope, query.demand(parameters))
+        run = LiveRun(job, intakes, parameters)
+        if query.by_message:
+            changes = log.trace(run, query.by_message(run))
+        else:
+            changes = log.table(query.on_streams(run).read().schema)
+    return changes.read().drop("received_at")

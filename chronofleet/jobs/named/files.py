@@ -8,6 +8,7 @@ from chronofleet.plans import catalog
 from chronofleet.plans.live import RESULT, LiveRun
 from chronofleet.plans.queries import DEFAULTS, Parameters
 from chronofleet.sources.files import stage_records, watch_files
+from chronofleet.sources.records import ACTION, STATUS
 from chronofleet.storage.folders import job_folder
 from chronofleet.storage.scratch import scratch_scope
 from chronofleet.storage.tables import replace_table
@@ -24,21 +25,25 @@ def run_on_files(
     strict: bool = False,
     parameters: Parameters = DEFAULTS,
     feed: Feed | None = None,
+    action_path: str | None = None,
+    status_path: str | None = None,
 ) -> DataFrame:
     """Check all files, run a query on the accepted records and replace the table ``result``.
 
     Rejected lines are set aside with their reason; in ``strict`` mode they fail the job.
     With a ``feed``, the files are taken as a restartable stream instead, just as topics are.
+    Each input may have a path of its own: a file, a folder or a table of lines.
     """
+    paths = {ACTION: action_path, STATUS: status_path}
+    records, demand = [
+        record.at(paths[record]) for record in query.inputs
+    ], query.demand(parameters)
     if feed is None:
         folder = job_folder(spark, out, f"file_{query.name}")
-        inputs = [
-            stage_records(data_dir, record, folder, strict).select(*record.columns)
-            for record in query.inputs
-        ]
+        inputs = [stage_records(data_dir, record, folder, strict, demand) for record in records]
         return replace_table(query.on_tables(*inputs, parameters), folder / RESULT)
     with StreamJob(job_folder(spark, out, f"file_stream_{query.name}"), feed) as job:
-        intakes = {record: watch_files(job, data_dir, record, strict) for record in query.inputs}
+        intakes = {record: watch_files(job, data_dir, record, strict, demand) for record in records}
         result = query.on_streams(LiveRun(job, intakes, parameters))
     return result.read()
 

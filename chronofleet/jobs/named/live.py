@@ -8,6 +8,7 @@ from chronofleet.plans import catalog
 from chronofleet.plans.live import LiveRun
 from chronofleet.plans.queries import DEFAULTS, Parameters
 from chronofleet.sources.messages import subscribe
+from chronofleet.sources.records import ACTION, STATUS, RecordType
 from chronofleet.storage.folders import job_folder
 from chronofleet.streaming.job import STORED_LOG, Feed, StreamJob
 
@@ -21,19 +22,30 @@ def run_on_topics(
     strict: bool = False,
     parameters: Parameters = DEFAULTS,
     feed: Feed = STORED_LOG,
+    action_filter: str = ACTION.topic,
+    status_filter: str = STATUS.topic,
 ) -> DataFrame:
     """Run a query as a restartable stream from its topics to the table ``result``.
 
     Rejected messages are set aside with their reason; in ``strict`` mode they fail the job.
     ``feed`` sets the tolerated disorder: ``Feed()`` for a running feed tolerates none, and
-    ``STORED_LOG`` any.
+    ``STORED_LOG`` any. The topic filters may have wildcards; an invalid one is refused at once.
     """
+    records = subscribed_records(query, action_filter, status_filter)
     with StreamJob(job_folder(spark, out, f"live_{query.name}"), feed) as job:
-        intakes = subscribe(job, data_dir, query.inputs, strict)
+        intakes = subscribe(job, data_dir, records, strict, demand=query.demand(parameters))
         result = query.on_streams(LiveRun(job, intakes, parameters))
     return result.read()
 
 
+def subscribed_records(
+    query: catalog.NamedQuery, action_filter: str, status_filter: str
+) -> list[RecordType]:
+    """The inputs of a query, each on the topics of its filter."""
+    records = {ACTION: ACTION.on(action_filter), STATUS: STATUS.on(status_filter)}
+    return [records[record] for record in query.inputs]
+
+
 def live_projection(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The event name of every action, appended as it arrives."""
     return run_on_topics(spark, data_dir, catalog.PROJECTION, **options)

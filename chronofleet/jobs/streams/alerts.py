@@ -15,9 +15,10 @@ from chronofleet.sources.tables import stream_actions, stream_reports
 from chronofleet.storage.folders import job_folder
 from chronofleet.storage.scratch import materialize
 from chronofleet.storage.tables import KeyedTable
-from chronofleet.streaming.event_time import EventClock, settled
+from chronofleet.streaming.event_time import EventClock
 from chronofleet.streaming.job import STORED_LOG, Feed, StreamJob
-from chronofleet.streaming.operators import each_stored_batch, latest_time, stream_running_totals
+from chronofleet.streaming.operators import stream_running_totals
+from chronofleet.streaming.ordering import Ordered, Release
 
 _SILENCES_SCHEMA = "deviceid bigint, silent_from timestamp, heard_again timestamp"
 _LAST_SIGNS_SCHEMA = "deviceid bigint, rowtime timestamp, reported boolean"
@@ -86,8 +87,8 @@ def stream_unanswered_links(
             "rowtime",
         )
         matters = F.col("action_time").isNotNull() | F.col("last_online").isNotNull()
-        rows = settled(job, deadlines, reports, wanted=F.col("deviceid").isNotNull() & matters)
-        table = stream_running_totals(job, rows, "alerts", ["deviceid"], _overdue, last_online=MAX)
+        rows = Ordered(job, [deadlines, reports], wanted=F.col("deviceid").isNotNull() & matters)
+        table = stream_running_totals(rows, "alerts", ["deviceid"], _overdue, last_online=MAX)
     return table.read()
 
 
@@ -108,19 +109,21 @@ def stream_device_silence(
 ) -> DataFrame:
     """Record each time that a device is not heard on either stream for long.
 
-    A silence enters the table ``silences`` as soon as the fleet's event time shows it, with a
-    null ``heard_again``. The device's next record then fills that in.
+    A silence enters the table ``silences`` as soon as the watermark shows it, with a null
+    ``heard_again``. The device's next record then fills that in. A micro-batch looks only at the
+    devices that it hears, and at those that were heard just ``longer_than`` before.
     """
     folder = job_folder(spark, out, "stream_device_silence")
     silences = KeyedTable(folder / "silences", _SILENCES_SCHEMA, ["deviceid", "silent_from"])
     last_signs = KeyedTable(folder / "last_signs", _LAST_SIGNS_SCHEMA, ["deviceid"])
 
-    def step(rows: DataFrame, batch_id: int) -> None:
-        signs = rows.where(F.col("deviceid").isNotNull()).unionByName(
-            last_signs.read(batch_id), allowMissingColumns=True
-        )
+    def step(release: Release) -> None:
+        batch_id = release.batch_id
+        remembered = last_signs.look_up(release.rows.union(release.woken), batch_id)
+        signs = release.rows.unionByName(remembered, allowMissingColumns=True)
         is_last = F.col("heard_again").isNull()
-        silent = F.coalesce("heard_again", latest_time(rows)) > plus("rowtime", longer_than)
+        now = F.least(release.reached, release.newest)
+        silent = F.coalesce("heard_again", now) > plus("rowtime", longer_than)
         is_news = F.when(is_last, ~F.col("reported").eqNullSafe(silent)).otherwise(silent)
         news = materialize(
             Sequences.of(signs, ["deviceid"], ["rowtime"])
@@ -130,10 +133,12 @@ def stream_device_silence(
             .withColumn("reported", silent)
         )
         silences.write(news.where("reported").withColumnRenamed("rowtime", "silent_from"), batch_id)
-        last_signs.write(news.where(is_last), batch_id)
+        if not release.is_last:
+            last_signs.write(news.where(is_last), batch_id)
 
     with StreamJob(folder, feed) as job:
         streams = [stream(job, data_dir) for stream in (stream_actions, stream_reports)]
-        signs = settled(job, *[stream.select("deviceid", "rowtime") for stream in streams])
-        each_stored_batch(job, signs, "silences", step)
+        signs = [stream.select("deviceid", "rowtime") for stream in streams]
+        ordered = Ordered(job, signs, wanted=F.col("deviceid").isNotNull(), wake_after=longer_than)
+        ordered.each_release("silences", step)
     return silences.read()

@@ -6,14 +6,14 @@ value that replaces it. Replaying the table ``changes`` gives the current result
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronofleet.functions.time import utc_date
 from chronofleet.operators.changelog import change_rows
 from chronofleet.operators.ranking import top_n
 from chronofleet.operators.sequences import SUM, fold_by
-from chronofleet.plans.queries import latest_first
+from chronofleet.plans.queries import latest_first, latest_first_key
 from chronofleet.sources.records import ACTION
 from chronofleet.sources.tables import DEVICE_ACTIONS, stream_actions, timed
 from chronofleet.storage.folders import job_folder
@@ -62,7 +62,7 @@ def _publish_counts(job: StreamJob, actions: DataFrame, key: str, count: str) ->
         return fold_by(rows, [key, "day"], {count: SUM})
 
     def publish(delivered: DataFrame, batch_id: int) -> None:
-        daily = with_remembered(delivered, totals, [key], batch_id)
+        daily = with_remembered(delivered, totals, batch_id)
         changes.write(_count_changes(daily, key, count), batch_id)
         totals.write(fold_by(daily, [key], {count: SUM}), batch_id)
 
@@ -110,16 +110,25 @@ def changelog_top_n(
 
 
 def _ranking_changes(contenders: DataFrame, top: int) -> DataFrame:
-    """There are at most ``top`` contenders per day, and the published leaders without a day."""
-    standing = F.row_number().over(Window.orderBy(*latest_first())).alias("standing")
-    entries = contenders.select("day", standing, F.struct(*ACTION.columns).alias("action"))
-    so_far = F.collect_list(F.struct("standing", "action")).over(Window.orderBy("day"))
+    """There are at most ``top`` contenders per day, and the published leaders without a day.
+
+    One fold over the days merges each day's contenders into the ranking before.
+    """
+    entry = F.struct(latest_first_key().alias("key"), F.struct(*ACTION.columns).alias("action"))
+    days = contenders.groupBy("day").agg(F.collect_list(entry).alias("new"))
+
+    def advance(rankings: Column, day: Column) -> Column:
+        old = F.coalesce(F.try_element_at(rankings, F.lit(-1))["new"], F.array())
+        new = F.slice(F.sort_array(F.concat(old, day["new"])), 1, top)
+        return F.concat(rankings, F.array(day.withField("old", old).withField("new", new)))
+
+    in_order = F.sort_array(F.collect_list(F.struct("day", "new", F.col("new").alias("old"))))
     places = (
-        entries.select("day", F.slice(F.sort_array(so_far), 1, top).alias("best"))
-        .distinct()
-        .select("day", F.posexplode("best.action").alias("place", "new"))
-        .withColumn("old", F.lag("new").over(Window.partitionBy("place").orderBy("day")))
+        days.agg(in_order.alias("days"))
+        .select(F.inline(F.aggregate("days", F.slice("days", 1, 0), advance)))
         .where(F.col("day").isNotNull())
+        .select("day", "old", F.posexplode("new.action").alias("place", "new"))
+        .withColumn("old", F.get("old.action", "place"))
     )
     return change_rows(places, F.col("old"), F.col("new")).select(
         utc_date("day").alias("delivery_day"),

@@ -10,9 +10,9 @@ from chronofleet.sources.records import ACTION
 from chronofleet.sources.tables import stream_actions, stream_reports
 from chronofleet.storage.folders import job_folder
 from chronofleet.storage.tables import BatchTable, KeyedTable
-from chronofleet.streaming.event_time import settled
 from chronofleet.streaming.job import STORED_LOG, Feed, StreamJob
-from chronofleet.streaming.operators import each_stored_batch, stream_distinct, with_remembered
+from chronofleet.streaming.operators import stream_distinct, with_remembered
+from chronofleet.streaming.ordering import Ordered, Release
 
 _CHANGES_SCHEMA = (
     "deviceid bigint, changed_at timestamp, status string, previous_status string, "
@@ -39,9 +39,12 @@ def stream_status_changes(
     changes = BatchTable(folder / "changes", _CHANGES_SCHEMA)
     last_changes = KeyedTable(folder / "last_changes", _LAST_CHANGES_SCHEMA, ["deviceid"])
 
-    def step(reports: DataFrame, batch_id: int) -> None:
-        reports = with_remembered(reports, last_changes, ["deviceid"], batch_id)
+    def step(release: Release) -> None:
+        batch_id = release.batch_id
+        reports = with_remembered(release.rows, last_changes, batch_id)
         changes.write(status_changes(reports, "remembered").where(~F.col("remembered")), batch_id)
+        if release.is_last:
+            return
         latest = (
             changes.read_batches([batch_id])
             .groupBy("deviceid")
@@ -54,5 +57,5 @@ def stream_status_changes(
 
     with StreamJob(folder, feed) as job:
         reports = stream_reports(job, data_dir).drop("name", "event_time")
-        each_stored_batch(job, settled(job, reports), "changes", step)
+        Ordered(job, [reports]).each_release("changes", step)
     return changes.read()

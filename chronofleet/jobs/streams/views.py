@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronofleet.functions.time import EPOCH, instant
 from chronofleet.sources.records import ACTION, STATUS
-from chronofleet.sources.tables import (
-    DEVICE_ACTIONS,
-    DEVICE_STATUS,
-    stream_actions,
-    stream_reports,
-    with_rowtime,
-)
-from chronofleet.storage.folders import Location, job_folder
-from chronofleet.storage.tables import replace_table
+from chronofleet.sources.tables import stream_actions, stream_reports
+from chronofleet.storage.folders import job_folder
+from chronofleet.storage.tables import BatchTable, SnapshotTable, Table
 from chronofleet.streaming.event_time import with_watermark
 from chronofleet.streaming.job import STORED_LOG, Feed, StreamJob
+from chronofleet.views import sql_on
 
 # A window join that feeds a window count. Each side is counted before the join, so that a
 # busy device adds one row per name and window instead of all its pairs.
@@ -38,11 +39,31 @@ PAIRS_PER_WINDOW = """
 """
 
 
-def sql_on_views(statement: str, actions: DataFrame, reports: DataFrame) -> DataFrame:
-    """Register tables or streams as the views ``actions`` and ``statuses``, and run SQL."""
-    actions.select(*ACTION.columns).createOrReplaceTempView("actions")
-    reports.select(*STATUS.columns).createOrReplaceTempView("statuses")
-    return actions.sparkSession.sql(statement)
+@dataclass(frozen=True)
+class Statement:
+    """SQL on the views. ``keys`` may name the result columns that its ``GROUP BY`` makes."""
+
+    sql: str
+    keys: Sequence[str] = ()
+
+
+GROUP_COUNTS = {
+    "per_user": Statement(
+        "SELECT userid AS group_id, count(*) AS number_of_results FROM actions GROUP BY userid",
+        keys=["group_id"],
+    ),
+    "per_device": Statement(
+        "SELECT deviceid AS group_id, count(*) AS number_of_results FROM actions "
+        "GROUP BY deviceid HAVING deviceid > 1",
+        keys=["group_id"],
+    ),
+    "reported_once": Statement(
+        "SELECT deviceid AS group_id, count(*) AS number_of_results FROM statuses "
+        "WHERE deviceid IS NOT NULL GROUP BY deviceid HAVING count(*) = 1"
+    ),
+}
+
+_VIEWS = {"actions": (stream_actions, ACTION), "statuses": (stream_reports, STATUS)}
 
 
 def stream_view_sql(
@@ -52,35 +73,132 @@ def stream_view_sql(
     statement: str = PAIRS_PER_WINDOW,
     out: str | None = None,
     feed: Feed = STORED_LOG,
+    drop_before_1970: bool = False,
 ) -> DataFrame:
     """Run a SQL statement on both streams and append its final rows to the table ``result``.
 
     The views are ``actions (actionid, userid, deviceid, event_name, rowtime)`` and
-    ``statuses (deviceid, name, status, rowtime)``, each with a watermark on ``rowtime``.
+    ``statuses (deviceid, name, status, rowtime)``, and hold every record. A statement that
+    works row by row appends at once. One that relates rows depends on the feed:
 
-    A watermark cannot lie before 1970. If there are records dated that early, the statement
-    runs on them apart when the input ends, into the table ``result_before_1970``.
+    - If any disorder is tolerated, no row is final before the input ends. The streams are
+      collected in files, and the statement runs on them at the end.
+    - Otherwise the views have a watermark on ``rowtime``. Spark's starts in 1970, so its state
+      cannot keep a record from before. Such a record fails the job, which names it, unless
+      ``drop_before_1970`` declares it late.
     """
-    folder = job_folder(spark, out, "stream_view_sql")
-    since_epoch = F.col("rowtime").isNull() | (F.col("rowtime") >= instant(EPOCH))
-    with StreamJob(folder, feed) as job:
-        actions, reports = (
-            with_watermark(job, stream(job, data_dir).where(since_epoch), keep_ties=True)
-            for stream in (stream_actions, stream_reports)
-        )
-        table = job.append(sql_on_views(statement, actions, reports), "result")
-    early = _run_before_epoch(statement, data_dir, folder) if feed.ends else None
-    return table.read() if early is None else table.read().union(early)
-
-
-def _run_before_epoch(statement: str, data_dir: str, folder: Location) -> DataFrame | None:
-    # Readable times sort as texts, which lets the scan skip nearly everything.
-    actions, reports = (
-        with_rowtime(
-            table.read(folder.spark, data_dir).where(F.col("event_time").between("0001", "1970"))
-        ).where(F.col("rowtime").isNotNull())
-        for table in (DEVICE_ACTIONS, DEVICE_STATUS)
-    )
-    if actions.select("rowtime").union(reports.select("rowtime")).isEmpty():
-        return None
-    return replace_table(sql_on_views(statement, actions, reports), folder / "result_before_1970")
+    with StreamJob(job_folder(spark, out, "stream_view_sql"), feed) as job:
+        views = _views(job, data_dir)
+        if _works_row_by_row(result := sql_on(views, statement)):
+            table = job.append(result, "result")
+        elif feed.lossless:
+            table = _run_at_end(job, views, statement)
+        else:
+            timed = {
+                name: with_watermark(
+                    job, rows if drop_before_1970 else _since_1970(rows), keep_ties=True
+                )
+                for name, rows in views.items()
+            }
+            table = job.append(sql_on(timed, statement), "result")
+    return table.read()
+
+
+def stream_updating_sql(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    statement: str | Mapping[str, Statement] = GROUP_COUNTS,
+    out: str | None = None,
+    feed: Feed = STORED_LOG,
+) -> DataFrame:
+    """Keep the result of SQL on the stream views current, however its rows change.
+
+    The views are those of ``stream_view_sql``, without a watermark: no record is ever late.
+    Several named statements with the same columns may be given. Each has a table of its name,
+    and the results are told apart by ``statement_name``.
+
+    With ``keys``, a micro-batch writes only the groups that it changes. Without them it replaces
+    an aggregation's whole result, which lets rows leave it too. A statement without aggregation
+    appends. One that none of this keeps right is refused with the reason, before it reads a row.
+    """
+    statements = {"result": Statement(statement)} if isinstance(statement, str) else statement
+    with StreamJob(job_folder(spark, out, "stream_updating_sql"), feed) as job:
+        views = _views(job, data_dir)
+        tables = {name: _keep_current(job, views, name, s) for name, s in statements.items()}
+    labelled = [t.read().select(F.lit(n).alias("statement_name"), "*") for n, t in tables.items()]
+    return reduce(DataFrame.unionByName, labelled)
+
+
+def _views(job: StreamJob, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read(job, data_dir).select(*r.columns) for name, (read, r) in _VIEWS.items()}
+
+
+def _plan(rows: DataFrame) -> str:
+    """What ``explain`` prints: one operator per line, from the result down to the sources."""
+    # Only a plan that is built on the resolved statement knows that it reads streams.
+    execution = rows.select("*")._jdf.queryExecution()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "simple")
+
+
+def _works_row_by_row(stream: DataFrame) -> bool:
+    try:
+        return not re.search("Exchange|Limit|TakeOrdered|Subquery", _plan(stream))
+    except AnalysisException:
+        return False
+
+
+def _since_1970(rows: DataFrame) -> DataFrame:
+    record = F.to_json(F.struct("*"), {"timeZone": "UTC"})
+    complaint = F.concat(F.lit("A watermark cannot keep this record from before 1970: "), record)
+    return rows.where(F.when(F.col("rowtime") <= instant(EPOCH), F.raise_error(complaint)).isNull())
+
+
+def _run_at_end(job: StreamJob, views: Mapping[str, DataFrame], statement: str) -> Table:
+    result = BatchTable(job.folder / "result", sql_on(views, statement).schema)
+    collected = {name: job.append_files(rows, name) for name, rows in views.items()}
+
+    def finish(marks: DataFrame, batch_id: int) -> None:
+        if not result.batch_ids():
+            result.write(sql_on({name: t.read() for name, t in collected.items()}, statement), 0)
+
+    job.each_batch(job.end_of_input(), "result", finish)
+    return result
+
+
+def _keep_current(
+    job: StreamJob, views: Mapping[str, DataFrame], name: str, statement: Statement
+) -> Table:
+    rows = sql_on(views, statement.sql)
+    refusal = f"The statement {name} cannot be kept current: "
+    try:
+        plan = _plan(rows)
+        if obstacle := _obstacle(plan, statement.keys):
+            raise ValueError(refusal + obstacle)
+        if statement.keys:
+            return job.upsert(rows, name, statement.keys)
+        if "StateStoreSave" not in plan:
+            return job.append(rows, name)
+        table = SnapshotTable(job.folder / name, rows.schema)
+        job.each_batch(rows, name, table.write, mode="complete")
+        return table
+    except AnalysisException as unsupported:
+        raise ValueError(refusal + str(unsupported).splitlines()[0]) from unsupported
+
+
+def _obstacle(plan: str, keys: Sequence[str]) -> str | None:
+    """Why a plan that Spark would run all the same gives only a part of the answer."""
+    aggregations = plan.count("StateStoreSave")
+    above, _, below = plan.partition("StateStoreSave")
+    if "Subquery" in plan:
+        return "a subquery would see only one micro-batch."
+    if aggregations not in (0, plan.count("StreamingRelation")):
+        return "each use of a view must pass through exactly one aggregation, or none may."
+    if re.search("Limit|TakeOrdered", below):
+        return "a limit under an aggregation would apply to each micro-batch."
+    grouping = re.search(r"StateStoreSave \[(.*?)\]", plan)
+    if keys and (aggregations != 1 or grouping[1].count("#") != len(keys)):
+        return "its keys must be the columns of its one GROUP BY."
+    if keys and re.search(r"\b(Filter|Generate)\b|Limit|TakeOrdered|Join", above):
+        return "groups can leave its result, so it must be given without keys."
+    return None

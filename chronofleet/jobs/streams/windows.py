@@ -19,21 +19,29 @@ from chronofleet.plans.queries import PAIR_COLUMNS, action_side, report_side
 from chronofleet.sources.tables import read_actions, read_reports, stream_actions, stream_reports
 from chronofleet.storage.folders import job_folder
 from chronofleet.storage.scratch import materialize
-from chronofleet.storage.tables import BatchTable, SnapshotTable
-from chronofleet.streaming.event_time import EventClock, settled
+from chronofleet.storage.tables import BatchTable, KeyedTable
+from chronofleet.streaming.event_time import EventClock
 from chronofleet.streaming.job import STORED_LOG, Feed, StreamJob
 from chronofleet.streaming.joins import lasting_spread
-from chronofleet.streaming.operators import each_stored_batch, latest_time
+from chronofleet.streaming.ordering import Ordered, Release
 
 _SESSIONS_SCHEMA = (
     "userid bigint, session_start timestamp, session_end timestamp, actions bigint, "
     "devices bigint, faults bigint"
 )
-_OPEN_VISITS_SCHEMA = (
-    "userid bigint, deviceid bigint, session_start timestamp, rowtime timestamp, "
-    "actions bigint, faults bigint"
+_LAST_SESSIONS_SCHEMA = (
+    "userid bigint, session_start timestamp, rowtime timestamp, actions bigint, "
+    "devices bigint, faults bigint, is_over boolean"
 )
-_SESSION_FOLDS = {"session_start": MIN, "rowtime": MAX, "actions": SUM, "faults": SUM}
+_LAST_VISITS_SCHEMA = "userid bigint, deviceid bigint, last_visit timestamp"
+_SESSION_FOLDS = {
+    "session_start": MIN,
+    "rowtime": MAX,
+    "actions": SUM,
+    "devices": SUM,
+    "faults": SUM,
+}
+_VISIT = ["userid", "deviceid"]
 _RANKINGS_SCHEMA = (
     "window_start timestamp, window_end timestamp, rownum bigint, deviceid bigint, "
     "number_of_results bigint"
@@ -50,39 +58,65 @@ def stream_user_sessions(
 ) -> DataFrame:
     """Append each session of a user when a pause of more than ``idle`` has ended it.
 
-    An open session is remembered as one row per device visited. Even the endless session of
-    an account that polls the whole fleet is thus never gathered in one row or task.
+    A session is written as soon as the watermark has passed its end. What is remembered is each
+    user's last session and last visit to each device, of which a micro-batch reads and writes
+    only those that it touches. Even the endless session of an account that polls the whole
+    fleet is thus never gathered in one row or task.
     """
     folder = job_folder(spark, out, "stream_user_sessions")
     closed_sessions = BatchTable(folder / "sessions", _SESSIONS_SCHEMA)
-    open_visits = SnapshotTable(folder / "open_visits", _OPEN_VISITS_SCHEMA)
-
-    def step(actions: DataFrame, batch_id: int) -> None:
-        fresh = actions.where(F.col("userid").isNotNull()).withColumns(
-            {"session_start": F.col("rowtime"), "actions": F.lit(1)}
-        )
-        numbered = number_sessions(fresh.unionByName(open_visits.read(batch_id)), ["userid"], idle)
-        numbered = numbered.withColumn("session", F.struct("userid", "session"))
-        visits = materialize(fold_by(numbered, ["session", "userid", "deviceid"], _SESSION_FOLDS))
-        sessions = fold_by(
-            visits.withColumn("devices", F.col("deviceid").isNotNull().cast("bigint")),
-            ["session", "userid"],
-            {**_SESSION_FOLDS, "devices": SUM},
-        ).withColumn("session_end", plus("rowtime", idle))
-        is_over = F.col("session_end") <= latest_time(actions)
-        closed_sessions.write(sessions.where(is_over), batch_id)
-        # All visits of an open session bear its last time, so that they stay one session.
-        last_times = sessions.where(~is_over).select("session", "rowtime")
-        open_visits.write(lookup_join(visits.drop("rowtime"), last_times, "session"), batch_id)
+    last_sessions = KeyedTable(folder / "last_sessions", _LAST_SESSIONS_SCHEMA, ["userid"])
+    last_visits = KeyedTable(folder / "last_visits", _LAST_VISITS_SCHEMA, _VISIT)
+
+    def step(release: Release) -> None:
+        batch_id = release.batch_id
+        remembered = last_sessions.look_up(release.rows.union(release.woken), batch_id)
+        visits = materialize(_visits(release.rows, remembered.where(~F.col("is_over")), idle))
+        sessions = fold_by(visits, ["session", "userid"], _SESSION_FOLDS)
+        visits = visits.where(F.col("deviceid").isNotNull())
+        if not release.is_first:
+            sessions = _without_return_visits(
+                sessions, visits, last_visits.look_up(visits, batch_id)
+            )
+        end = plus("rowtime", idle)
+        sessions = sessions.withColumns({"session_end": end, "is_over": end < release.reached})
+        closed_sessions.write(sessions.where("is_over"), batch_id)
+        if not release.is_last:
+            latest = sessions.groupBy("userid").agg(F.max_by(F.struct("*"), "rowtime").alias("row"))
+            last_sessions.write(latest.select("row.*"), batch_id)
+            visits = visits.withColumnRenamed("rowtime", "last_visit")
+            last_visits.write(fold_by(visits, _VISIT, {"last_visit": MAX}), batch_id)
 
     with StreamJob(folder, feed) as job:
         faults = F.col("event_name").eqNullSafe(FAULT).cast("bigint").alias("faults")
         actions = stream_actions(job, data_dir).select("userid", "deviceid", "rowtime", faults)
-        in_order = settled(job, actions, wanted=F.col("userid").isNotNull(), keep_end=True)
-        each_stored_batch(job, in_order, "sessions", step)
+        ordered = Ordered(job, [actions], wanted=F.col("userid").isNotNull(), wake_after=idle)
+        ordered.each_release("sessions", step)
     return closed_sessions.read()
 
 
+def _visits(actions: DataFrame, open_sessions: DataFrame, idle: timedelta) -> DataFrame:
+    """A row per ``session`` and device. An open session takes part as an action without device."""
+    fresh = actions.withColumns({"session_start": F.col("rowtime"), "actions": F.lit(1)})
+    rows = fresh.unionByName(open_sessions, allowMissingColumns=True)
+    numbered = number_sessions(rows, ["userid"], idle)
+    numbered = numbered.withColumn("session", F.struct("userid", "session"))
+    devices = F.coalesce("devices", F.lit(0)) + F.col("deviceid").isNotNull().cast("bigint")
+    return fold_by(numbered, ["session", *_VISIT], _SESSION_FOLDS).withColumn("devices", devices)
+
+
+def _without_return_visits(sessions: DataFrame, visits: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Don't count a device again that the same session has visited in an earlier release."""
+    returns = lookup_join(
+        visits.select("session", *_VISIT).join(earlier, _VISIT),
+        sessions.select("session", "session_start"),
+        "session",
+    )
+    counts = returns.where(F.col("last_visit") >= F.col("session_start")).groupBy("session").count()
+    devices = F.col("devices") - F.coalesce("count", F.lit(0))
+    return materialize(sessions.join(counts, "session", "left").withColumn("devices", devices))
+
+
 def stream_window_top_devices(
     spark: SparkSession,
     data_dir: str,

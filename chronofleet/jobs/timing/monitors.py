@@ -5,26 +5,39 @@ from __future__ import annotations
 import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from chronofleet.functions.time import MINUTE, duration_text, millis_between
-from chronofleet.operators.windows import tumbling
+from chronofleet.functions.time import HOUR, MINUTE, floor_time, millis_between, plus
+from chronofleet.operators.lateness import flag_late
+from chronofleet.operators.sequences import MAX, MIN, SUM, fold_by
 from chronofleet.sources.messages import REJECTED, decode_messages, records_of
 from chronofleet.sources.records import ACTION, STATUS
 from chronofleet.sources.tables import BROKER_MESSAGES, timed
 from chronofleet.storage.folders import job_folder
-from chronofleet.storage.tables import BatchTable
+from chronofleet.storage.scratch import materialize
+from chronofleet.storage.tables import BatchTable, KeyedTable, SnapshotTable
 from chronofleet.streaming.job import STORED_LOG, Feed, StreamJob
-from chronofleet.streaming.replay import Replay
+from chronofleet.streaming.operators import each_stored_batch, with_remembered
 
 log = logging.getLogger(__name__)
 
-_REPORT_SCHEMA = (
-    "batch_id bigint, received_from timestamp, received_to timestamp, watermark timestamp, "
-    "actions bigint, counted bigint, dropped bigint, dropped_share double"
+_DROPS_SCHEMA = (
+    "batch_id bigint, arrival_period timestamp, actions bigint, counted bigint, dropped bigint, "
+    "dropped_share double"
 )
+_INCREMENTS_SCHEMA = "window_start timestamp, window_end timestamp, counted bigint"
+_LAG_KEYS = ["processing_minute", "topic"]
+_LAG_FOLDS = {
+    "messages": SUM,
+    "rejected": SUM,
+    "busy_ms": SUM,
+    "timed_messages": SUM,
+    "total_lag_ms": SUM,
+    "min_lag_ms": MIN,
+    "max_lag_ms": MAX,
+    "max_wait_ms": MAX,
+}
 
 
 def live_late_drop_monitor(
@@ -32,79 +45,61 @@ def live_late_drop_monitor(
     data_dir: str,
     *,
     out: str | None = None,
-    feed: Feed | None = None,
-    portions: int = 5,
+    feed: Feed = Feed(),
     window: timedelta = 10 * MINUTE,
+    period: timedelta = HOUR,
 ) -> DataFrame:
-    """Run the live window counts and report how many actions each micro-batch drops as late.
+    """Run the live window counts and report how many actions they drop as late.
 
-    With a ``feed``, the monitor follows the log as it grows. Without one, it tolerates no
-    disorder and replays the stored log in ``portions`` of arrival time; the more there are,
-    the closer this comes to a live feed. After each micro-batch, a row goes to the table
-    ``report`` and to the logger. The table ``window_increments`` holds what it added to each
-    window.
+    An action is dropped if its window ends at or before the newest event time among all actions
+    received before it, less the feed's tolerated disorder, by default none. The watermark thus
+    moves with every arrival, and the drops don't depend on how the log is cut into micro-batches.
 
-    Spark's own figure for dropped rows counts partial aggregates. The drops are therefore
-    measured as the actions that went into the aggregation, less those that it counted.
+    Each micro-batch logs its drops, and appends them per ``period`` of arrival time to the table
+    ``report``. The table ``window_increments`` holds what it added to each window's count.
     """
     folder = job_folder(spark, out, "live_late_drop_monitor")
-    report = BatchTable(folder / "report", _REPORT_SCHEMA)
-
-    def record(progress: StreamingQueryProgress) -> None:
-        if progress.observedMetrics["arrived"].actions:
-            report.write(_drop_report(spark, progress), progress.batchId)
-
-    with StreamJob(folder, feed or Feed(), on_progress=record) as job:
-        if feed is None:
-            replay = Replay(job, _action_times(BROKER_MESSAGES.read(spark, data_dir)), portions)
-            actions, run = replay.stream(), replay.run
-        else:
-            actions, run = _action_times(BROKER_MESSAGES.stream(job, data_dir)), job.run
-        counts = _observed_counts(actions, job.feed.disorder, window)
-        increments = BatchTable(folder / "window_increments", counts.schema)
-        run(counts.writeStream.outputMode("update").foreachBatch(increments.write), "counts")
-    return report.read()
+    report = BatchTable(folder / "report", _DROPS_SCHEMA)
+    increments = BatchTable(folder / "window_increments", _INCREMENTS_SCHEMA)
+    pacesetters = SnapshotTable(folder / "pacesetters", "rowtime timestamp, received_at timestamp")
 
+    def step(actions: DataFrame, batch_id: int) -> None:
+        arrivals = actions.withColumn("is_new", F.lit(True)).unionByName(
+            pacesetters.read(batch_id), allowMissingColumns=True
+        )
+        counts = materialize(
+            flag_late(arrivals, window, {"late": feed.disorder})
+            .where("is_new")
+            .groupBy("window_end", floor_time("received_at", period).alias("arrival_period"))
+            .agg(F.count_if(~F.col("late")).alias("counted"), F.count_if("late").alias("dropped"))
+            .withColumn("actions", F.col("counted") + F.col("dropped"))
+        )
+        added = fold_by(counts, ["window_end"], {"counted": SUM}).where(F.col("counted") > 0)
+        increments.write(added.withColumn("window_start", plus("window_end", -window)), batch_id)
+        drops = fold_by(counts, ["arrival_period"], dict(actions=SUM, counted=SUM, dropped=SUM))
+        share, number = F.col("dropped") / F.col("actions"), F.lit(batch_id).cast("bigint")
+        report.write(drops.withColumns({"dropped_share": share, "batch_id": number}), batch_id)
+        pacesetters.write(_pacesetters(arrivals), batch_id)
+        totals = counts.agg(F.sum("dropped"), F.sum("actions")).first()
+        log.info("Micro-batch %d dropped %d of %d actions.", batch_id, *totals)
+
+    with StreamJob(folder, feed) as job:
+        decoded = decode_messages(BROKER_MESSAGES.stream(job, data_dir), [ACTION])
+        actions = timed(records_of(decoded, ACTION, "received_at"))
+        each_stored_batch(job, actions.select("rowtime", "received_at"), "report", step)
+    return report.read()
 
-def _action_times(messages: DataFrame) -> DataFrame:
-    actions = records_of(decode_messages(messages, [ACTION]), ACTION, "received_at")
-    return timed(actions).select("rowtime", "received_at")
 
+def _pacesetters(arrivals: DataFrame) -> DataFrame:
+    """Two arrivals that make the same later ones late as all of these do.
 
-def _observed_counts(actions: DataFrame, disorder: timedelta, window: timedelta) -> DataFrame:
-    """Counts per window and micro-batch, with metrics on what goes in and what comes out."""
-    arrived = (
-        actions.withWatermark("rowtime", duration_text(disorder))
-        .observe(
-            "arrived",
-            F.count("*").alias("actions"),
-            F.unix_micros(F.min("received_at")).alias("received_from"),
-            F.unix_micros(F.max("received_at")).alias("received_to"),
-        )
-        .withColumn("proctime", F.current_timestamp())
-    )
-    counts = tumbling(arrived, window, F.count("*").alias("added"), keys=["proctime"])
-    return counts.observe("counted", F.coalesce(F.sum("added"), F.lit(0)).alias("actions"))
-
-
-def _drop_report(spark: SparkSession, progress: StreamingQueryProgress) -> DataFrame:
-    arrived = progress.observedMetrics["arrived"]
-    counted = progress.observedMetrics["counted"].actions
-    dropped = arrived.actions - counted
-    log.info("Micro-batch %d dropped %d of %d actions.", progress.batchId, dropped, arrived.actions)
-    counts = {
-        "batch_id": progress.batchId,
-        "actions": arrived.actions,
-        "counted": counted,
-        "dropped": dropped,
-    }
-    return spark.range(1, numPartitions=1).select(
-        *[F.lit(count).cast("bigint").alias(name) for name, count in counts.items()],
-        F.timestamp_micros(F.lit(arrived.received_from)).alias("received_from"),
-        F.timestamp_micros(F.lit(arrived.received_to)).alias("received_to"),
-        F.lit(progress.eventTime["watermark"]).cast("timestamp").alias("watermark"),
-        F.lit(dropped / arrived.actions).alias("dropped_share"),
-    )
+    One has the newest event time. The other has the newest among those received before it,
+    which matters to an arrival that ties with the first.
+    """
+    newest_first = F.desc("rowtime"), F.asc("received_at")
+    leader = arrivals.orderBy(*newest_first).limit(1)
+    earlier = arrivals.where(F.col("received_at") < leader.select("received_at").scalar())
+    return leader.union(earlier.orderBy(*newest_first).limit(1))
 
 
 def live_processing_lag(
@@ -112,29 +107,61 @@ def live_processing_lag(
 ) -> DataFrame:
     """Throughput and lag per topic and minute of processing time, kept current.
 
-    A message's lag is its processing time less its event time. Its wait is its processing
-    time less its arrival at the broker, which no device's clock can distort.
+    Each message is stamped by its executor's clock when it has been decoded. Its lag is that time
+    less its event time. Its wait is that time less its arrival at the broker, which no device's
+    clock can distort. ``busy_ms`` is how long micro-batches were at work in the minute, from
+    their first stamp to their last, and ``messages_per_second`` the rate during that time.
     """
-    lag, wait = (millis_between(time, "proctime") for time in ("rowtime", "received_at"))
-    with StreamJob(job_folder(spark, out, "live_processing_lag"), feed) as job:
-        stamped = (
-            decode_messages(BROKER_MESSAGES.stream(job, data_dir), [ACTION, STATUS])
-            .withColumn("proctime", F.current_timestamp())
-            .withWatermark("proctime", duration_text(MINUTE))
+    folder = job_folder(spark, out, "live_processing_lag")
+    no_messages = BROKER_MESSAGES.read(spark, data_dir).limit(0)
+    report = KeyedTable(folder / "report", _with_rates(_lags(no_messages)).schema, _LAG_KEYS)
+
+    def add(messages: DataFrame, batch_id: int) -> None:
+        minutes = with_remembered(materialize(_lags(messages), spark), report, batch_id)
+        report.write(_with_rates(fold_by(minutes, _LAG_KEYS, _LAG_FOLDS)), batch_id)
+
+    with StreamJob(folder, feed) as job:
+        messages = BROKER_MESSAGES.stream(job, data_dir)
+        job.each_batch(
+            messages.where(F.col("topic").isin(ACTION.topic, STATUS.topic)), "report", add
         )
-        minutes = tumbling(
-            stamped,
-            MINUTE,
+    return report.read().drop("timed_messages", "total_lag_ms")
+
+
+def _wall_clock() -> Column:
+    """Unlike ``current_timestamp``, this moves on while a micro-batch runs."""
+    millis = F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis"))
+    return F.timestamp_millis(millis.cast("bigint"))
+
+
+def _lags(messages: DataFrame) -> DataFrame:
+    lag, wait = (millis_between(time, "proctime") for time in ("rowtime", "received_at"))
+    minute = Window.partitionBy("processing_minute")
+    busy = millis_between(F.min("first").over(minute), F.max("last").over(minute)) + 1
+    return (
+        decode_messages(messages, [ACTION, STATUS])
+        .withColumn("proctime", _wall_clock())
+        .groupBy(floor_time("proctime", MINUTE).alias("processing_minute"), "topic")
+        .agg(
             F.count("*").alias("messages"),
             F.count_if(F.col("record_kind") == REJECTED).alias("rejected"),
-            (F.count("*") / MINUTE.total_seconds()).alias("messages_per_second"),
+            F.count(lag).alias("timed_messages"),
+            F.sum(lag.cast("double")).alias("total_lag_ms"),
             F.min(lag).alias("min_lag_ms"),
-            F.avg(lag).alias("mean_lag_ms"),
             F.max(lag).alias("max_lag_ms"),
             F.max(wait).alias("max_wait_ms"),
-            keys=["topic"],
-            time="proctime",
+            F.min("proctime").alias("first"),
+            F.max("proctime").alias("last"),
         )
-        minutes = minutes.withColumnRenamed("window_start", "processing_minute").drop("window_end")
-        report = job.upsert(minutes, "report", ["processing_minute", "topic"])
-    return report.read()
+        .withColumn("busy_ms", busy)
+        .drop("first", "last")
+    )
+
+
+def _with_rates(minutes: DataFrame) -> DataFrame:
+    return minutes.withColumns(
+        {
+            "messages_per_second": 1000 * F.col("messages") / F.col("busy_ms"),
+            "mean_lag_ms": F.try_divide("total_lag_ms", "timed_messages"),
+        }
+    )

@@ -71,7 +71,7 @@ def stream_user_window_report(
         clock = EventClock(job, parameters.period)
         users = clock.enter(_timed_ids(intake.stream()))
         counts = clock.leave(_by_kind(_counts_by_kind(users, parameters)))
-        report = job.append(_zoneless_bounds(counts), "result", partition_by=["window_kind"])
+        report = job.append_files(_zoneless_bounds(counts), "result", partition_by=["window_kind"])
     return report.read()
 
 

@@ -6,53 +6,86 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
-from chronofleet.plans import live, queries
-from chronofleet.sources.records import ACTION, STATUS, RecordType
+from pyspark.sql import Column
+
+from chronofleet.plans import changes, live, queries
+from chronofleet.plans.queries import Parameters
+from chronofleet.sources.records import ACTION, EVERYTHING, STATUS, Demand, RecordType
 from chronofleet.storage.tables import Table
 
 
 @dataclass(frozen=True)
 class NamedQuery:
-    """A query's plan over one table per input, and its way of running on streams."""
+    """A query in all its forms.
+
+    Attributes:
+        on_tables: Its plan over one table per input.
+        on_streams: Its way of running on streams.
+        demand: What it reads of its inputs; nothing else is stored for it.
+        by_message: Its way of tracing each change to a message, if single messages cause them.
+    """
 
     name: str
     on_tables: live.Plan
     on_streams: Callable[[live.LiveRun], Table]
+    demand: Callable[[Parameters], Demand] = lambda parameters: EVERYTHING
+    by_message: Callable[[live.LiveRun], changes.Tracer] | None = None
     inputs: tuple[RecordType, ...] = (ACTION,)
 
 
-def _row_by_row(name: str, plan: live.Plan) -> NamedQuery:
-    return NamedQuery(name, plan, partial(live.row_by_row, plan))
+def _reads(
+    *columns: str, where: Callable[[Parameters], Column] | None = None
+) -> Callable[[Parameters], Demand]:
+    return lambda parameters: Demand(columns, where and where(parameters))
+
 
+def _row_by_row(name: str, plan: live.Plan, demand: Callable[[Parameters], Demand]) -> NamedQuery:
+    return NamedQuery(name, plan, partial(live.row_by_row, plan), demand, changes.inserts)
 
-def _upserted(name: str, plan: live.Plan, key: str) -> NamedQuery:
-    return NamedQuery(name, plan, partial(live.upserted, plan, key))
+
+def _counted(name: str, plan: live.Plan, key: str, **chosen) -> NamedQuery:
+    on_streams, by_message = partial(live.upserted, plan, key), partial(changes.counts, plan, key)
+    return NamedQuery(name, plan, on_streams, _reads(key, **chosen), by_message)
 
 
 def _windowed(name: str, plan: live.Plan) -> NamedQuery:
-    return NamedQuery(name, plan, partial(live.windowed, plan))
+    return NamedQuery(name, plan, partial(live.windowed, plan), _reads("rowtime"))
+
+
+def _joined(name: str, plan: live.Plan, on_streams: Callable[[live.LiveRun], Table]) -> NamedQuery:
+    demand = _reads("event_name", *STATUS.columns)
+    return NamedQuery(name, plan, on_streams, demand, inputs=(ACTION, STATUS))
 
 
 def _joined_for_ever(name: str, plan: live.Plan) -> NamedQuery:
-    return NamedQuery(name, plan, partial(live.joined_for_ever, plan), (ACTION, STATUS))
+    return _joined(name, plan, partial(live.joined_for_ever, plan))
 
 
-PROJECTION = _row_by_row("projection", queries.projection)
-WHERE_FILTER = _row_by_row("whereFilter", queries.where_filter)
-GROUP_AGGREGATION = _upserted("groupAggregation", queries.group_aggregation, "userid")
-HAVING_FILTER = _upserted("havingFilter", queries.having_filter, "deviceid")
+PROJECTION = _row_by_row("projection", queries.projection, _reads("event_name"))
+WHERE_FILTER = _row_by_row(
+    "whereFilter", queries.where_filter, _reads(*ACTION.columns, where=queries.is_chosen_user)
+)
+GROUP_AGGREGATION = _counted("groupAggregation", queries.group_aggregation, "userid")
+HAVING_FILTER = _counted(
+    "havingFilter", queries.having_filter, "deviceid", where=queries.is_chosen_device
+)
 TUMBLING_WINDOW = _windowed("tumblingWindow", queries.tumbling_window)
 WINDOW_AGGREGATION = replace(TUMBLING_WINDOW, name="windowAggregation")
 HOPPING_WINDOW = _windowed("hoppingWindow", queries.hopping_window)
 CUMULATE_WINDOW = _windowed("cumulateWindow", queries.cumulate_window)
 OVER_AGGREGATION = NamedQuery("overAggregation", queries.over_aggregation, live.over_aggregation)
-TOP_N_FILTER = NamedQuery("topNFilter", queries.top_n_filter, live.top_n_filter)
+TOP_N_FILTER = NamedQuery(
+    "topNFilter", queries.top_n_filter, live.top_n_filter, by_message=changes.ranking
+)
 PATTERN_RECOGNITION = NamedQuery(
-    "patternRecognition", queries.pattern_recognition, live.pattern_recognition
+    "patternRecognition",
+    queries.pattern_recognition,
+    live.pattern_recognition,
+    _reads("userid", *queries.USER_ORDER),
 )
 REGULAR_JOIN = _joined_for_ever("regularJoin", queries.regular_join)
 INTERVAL_JOIN = _joined_for_ever("intervalJoin", queries.interval_join)
-WINDOW_JOIN = NamedQuery("windowJoin", queries.window_join, live.window_join, (ACTION, STATUS))
+WINDOW_JOIN = _joined("windowJoin", queries.window_join, live.window_join)
 
 NAMED_QUERIES = (
     PROJECTION,

@@ -17,11 +17,12 @@ from chronofleet.plans.queries import RUNNING_COUNT, USER_ORDER, Parameters
 from chronofleet.sources.records import ACTION, STATUS, RecordType
 from chronofleet.sources.tables import timed
 from chronofleet.storage.tables import Table
-from chronofleet.streaming.event_time import EventClock, settled
+from chronofleet.streaming.event_time import EventClock
 from chronofleet.streaming.intake import Intake
 from chronofleet.streaming.job import StreamJob
 from chronofleet.streaming.joins import lasting_spread
 from chronofleet.streaming.operators import stream_matches, stream_running_totals, stream_top_n
+from chronofleet.streaming.ordering import Ordered
 
 RESULT = "result"
 
@@ -85,10 +86,9 @@ def window_join(run: LiveRun) -> Table:
 
 def over_aggregation(run: LiveRun) -> Table:
     """Append each action once no earlier or tied one can still arrive."""
-    actions = settled(run.job, run.stream(ACTION))
+    actions = run.stream(ACTION)
     return stream_running_totals(
-        run.job,
-        actions.withColumn(RUNNING_COUNT, F.lit(1).cast("bigint")),
+        Ordered(run.job, [actions.withColumn(RUNNING_COUNT, F.lit(1).cast("bigint"))]),
         RESULT,
         ["deviceid"],
         finish=lambda totals: totals.select(*actions.drop("rowtime").columns, RUNNING_COUNT),
@@ -105,8 +105,7 @@ def top_n_filter(run: LiveRun) -> Table:
 def pattern_recognition(run: LiveRun) -> Table:
     """Append each match once no action can still come between its steps."""
     return stream_matches(
-        run.job,
-        settled(run.job, run.stream(ACTION).select("userid", *USER_ORDER)),
+        Ordered(run.job, [run.stream(ACTION).select("userid", *USER_ORDER)]),
         RESULT,
         ["userid"],
         USER_ORDER,

@@ -26,6 +26,7 @@ from chronofleet.sources.tables import timed
 
 USER_ORDER = ("rowtime", "actionid", "deviceid")
 RUNNING_COUNT = "number_of_results_per_device"
+_TIE_BREAKERS = ("actionid", "userid", "deviceid", "event_name")
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,21 @@ def _number_of_results() -> Column:
 
 def latest_first() -> list[Column]:
     """The order of actions by descending event time, with all ties decided."""
-    return [F.col("rowtime").desc(), *ascending("actionid", "userid", "deviceid", "event_name")]
+    return [F.col("rowtime").desc(), *ascending(*_TIE_BREAKERS)]
+
+
+def latest_first_key() -> Column:
+    """One value whose ascending order is ``latest_first``."""
+    ties = [part for name in _TIE_BREAKERS for part in (F.isnull(name), F.col(name))]
+    return F.struct(-F.unix_micros("rowtime"), *ties)
+
+
+def is_chosen_user(parameters: Parameters) -> Column:
+    return F.col("userid") == parameters.userid
+
+
+def is_chosen_device(parameters: Parameters) -> Column:
+    return F.col("deviceid") > parameters.above_deviceid
 
 
 def projection(actions: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
@@ -75,7 +90,7 @@ def projection(actions: DataFrame, parameters: Parameters = DEFAULTS) -> DataFra
 
 def where_filter(actions: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
     """All actions of one user."""
-    return actions.where(F.col("userid") == parameters.userid)
+    return actions.where(is_chosen_user(parameters))
 
 
 def group_aggregation(actions: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
@@ -86,7 +101,7 @@ def group_aggregation(actions: DataFrame, parameters: Parameters = DEFAULTS) ->
 
 def having_filter(actions: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
     """The number of actions per device, for the devices above a given id."""
-    chosen = actions.where(F.col("deviceid") > parameters.above_deviceid)
+    chosen = actions.where(is_chosen_device(parameters))
     return chosen.groupBy("deviceid").agg(F.count("*").alias("number_of_results_for_device"))
 
 
@@ -102,7 +117,11 @@ def hopping_window(actions: DataFrame, parameters: Parameters = DEFAULTS) -> Dat
 
 def cumulate_window(actions: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
     """The number of actions per cumulating window."""
-    return windows.cumulating(actions, parameters.window, parameters.step, _number_of_results())
+    size, step = parameters.window, parameters.step
+    if actions.isStreaming:
+        return windows.cumulating(actions, size, step, _number_of_results())
+    steps = actions.groupBy(floor_time("rowtime", step).alias("rowtime")).count()
+    return windows.cumulating(steps, size, step, F.sum("count").alias("number_of_results"))
 
 
 def over_aggregation(actions: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:

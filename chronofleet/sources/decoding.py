@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronofleet.functions.columns import computed_once
+from chronofleet.functions.columns import computed_once, quoted
 from chronofleet.functions.json_fields import (
     has_at_most_commas,
     parse_fields,
@@ -78,7 +78,7 @@ def decode(
 
 
 def _json_schema(declared: Iterable[Field]) -> str:
-    return ", ".join(f"{field.name} {'bigint' if field.is_id else 'string'}" for field in declared)
+    return ", ".join(f"{quoted(f.name)} {'bigint' if f.is_id else 'string'}" for f in declared)
 
 
 def _is_plain(record: RecordType, typed: Column, text: Column) -> Column:

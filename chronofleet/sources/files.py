@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from chronofleet.functions.json_fields import absent_fields, is_blank, name_list
 from chronofleet.sources.decoding import decode
 from chronofleet.sources.lines import read_lines, stream_lines
-from chronofleet.sources.records import RecordType
+from chronofleet.sources.records import EVERYTHING, Demand, RecordType
 from chronofleet.storage.folders import Location
 from chronofleet.storage.scratch import scratch_scope
 from chronofleet.storage.tables import replace_table
 from chronofleet.streaming.intake import Intake
 from chronofleet.streaming.job import StreamJob
 
+_ORIGIN = ("file_name", "line_no")
 _REJECTION_COLUMNS = ("reason", "missing_fields", "line_text")
 
 
@@ -67,7 +68,7 @@ class CheckedLines:
     @property
     def rejected(self) -> DataFrame:
         rejected = self.rows.where(F.col("verdict") == "rejected")
-        return rejected.select("file_name", "line_no", *_REJECTION_COLUMNS)
+        return rejected.select(*_ORIGIN, *_REJECTION_COLUMNS)
 
 
 def read_records(spark: SparkSession, data_dir: str, record: RecordType) -> DataFrame:
@@ -77,19 +78,31 @@ def read_records(spark: SparkSession, data_dir: str, record: RecordType) -> Data
 
 @scratch_scope()
 def stage_records(
-    data_dir: str, record: RecordType, folder: Location, strict: bool = False
+    data_dir: str,
+    record: RecordType,
+    folder: Location,
+    strict: bool = False,
+    demand: Demand = EVERYTHING,
 ) -> DataFrame:
-    """Parse all files once into a table below ``folder`` and return the accepted records.
+    """Parse all files once, and store below ``folder`` what a query demands of their records.
 
     The rejected lines are set aside in the table's partition ``verdict=rejected``.
     """
     checked = check_lines(read_lines(folder.spark, data_dir, record), record, strict)
-    staged = replace_table(checked, folder / f"{record.kind}_records", partition_by=["verdict"])
-    return CheckedLines(staged).accepted
-
-
-def watch_files(job: StreamJob, data_dir: str, record: RecordType, strict: bool = False) -> Intake:
+    narrowed = demand.narrow(checked, [record], _ORIGIN)
+    staged = replace_table(narrowed, folder / f"{record.kind}_records", partition_by=["verdict"])
+    return CheckedLines(staged).accepted.drop(*_ORIGIN)
+
+
+def watch_files(
+    job: StreamJob,
+    data_dir: str,
+    record: RecordType,
+    strict: bool = False,
+    demand: Demand = EVERYTHING,
+) -> Intake:
     """``stage_records`` as the first stage of a streaming job."""
     checked = check_lines(stream_lines(job, data_dir, record), record, strict)
-    intake = Intake.start(job, checked, f"{record.kind}_records", partition_by="verdict")
-    return intake.of(lambda rows: CheckedLines(rows).accepted.select(*record.columns))
+    narrowed = demand.narrow(checked, [record], _ORIGIN)
+    intake = Intake.start(job, narrowed, f"{record.kind}_records", partition_by="verdict")
+    return intake.of(lambda rows: CheckedLines(rows).accepted.select(*demand.columns_of(record)))

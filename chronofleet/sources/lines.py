@@ -2,70 +2,104 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import posixpath
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronofleet.operators.skew import lookup_join
 from chronofleet.sources.records import RecordType
-from chronofleet.sources.tables import InputTable
 from chronofleet.storage.folders import Location, literal_glob
 from chronofleet.storage.scratch import materialize
 from chronofleet.streaming.job import StreamJob
 
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
-
-
-def _lines_table(record: RecordType) -> InputTable:
-    return InputTable(record.lines_table, LINES_SCHEMA, fan_out_by=("file_name", "line_no"))
-
-
-def read_lines(
-    spark: SparkSession, data_dir: str, record: RecordType, skip: DataFrame | None = None
-) -> DataFrame:
-    """The lines of a record type's files: from its lines table, or else from its folder.
-
-    ``skip`` lists, in a column ``file_name``, the files to leave out.
+# How far a file has been read. Its size is in bytes or, in a table of lines, in lines.
+PROGRESS_SCHEMA = "file_name string, size bigint, last_line_no bigint"
+
+
+@dataclass(frozen=True)
+class _Place:
+    """Where a record type's lines are. Text files are named by their path below ``root``."""
+
+    location: Location
+    root: Location
+    is_table: bool
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str, record: RecordType) -> _Place:
+        root = Location(spark, data_dir)
+        if record.path is not None:
+            location = root.resolve(record.path)
+            parent = Location(spark, posixpath.dirname(location.path))
+            return cls(location, parent, location.holds_parquet())
+        table = root / f"{record.lines_table}.parquet"
+        return cls(table, root, True) if table.exists() else cls(root / record.source, root, False)
+
+    def lines(self, modified_since: Column | None = None) -> DataFrame:
+        reader, path = self.root.spark.read, literal_glob(self.location.path)
+        if self.is_table:
+            return reader.schema(LINES_SCHEMA).parquet(path)
+        text = reader.text(path, lineSep="\n", recursiveFileLookup=True)
+        if modified_since is not None:
+            text = text.where(F.col("_metadata.file_modification_time") >= modified_since)
+        start = F.col("_metadata.file_block_start").alias("start")
+        split = F.struct(self.file_name(), start).alias("split")
+        position = F.monotonically_increasing_id().alias("position")
+        return _number_lines(text.select(split, position, _line_text()))
+
+    def file_name(self) -> Column:
+        return _path_below(self.root).alias("file_name")
+
+
+def read_lines(spark: SparkSession, data_dir: str, record: RecordType) -> DataFrame:
+    """The lines of a record type's files: from its own path, its lines table, or its folder."""
+    return _Place.of(spark, data_dir, record).lines()
+
+
+def read_new_lines(
+    spark: SparkSession, data_dir: str, record: RecordType, progress: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The lines that lie beyond the ``progress`` of each file, and the files that have any.
+
+    The files come with their present ``size`` and the ``last_line_no`` read before. Only names
+    and sizes are compared, and the range of those that differ prunes the scan. A text file that
+    has become shorter was not just appended to, which fails the job.
     """
-    table = _lines_table(record)
-    if not table.location(spark, data_dir).exists():
-        return _read_folder(Location(spark, data_dir), record.source, skip)
-    lines = table.read(spark, data_dir)
-    return lines if skip is None else _without_files(lines, skip)
-
-
-def _without_files(lines: DataFrame, skip: DataFrame) -> DataFrame:
-    """Compare the names alone, and let the range of the remaining ones prune the scan."""
-    names = materialize(lines.select("file_name").distinct().join(skip, "file_name", "left_anti"))
-    first, last = names.agg(F.min("file_name"), F.max("file_name")).first()
-    return lookup_join(lines.where(F.col("file_name").between(first, last)), names, "file_name")
-
-
-def _read_folder(root: Location, folder: str, skip: DataFrame | None) -> DataFrame:
-    paths = [literal_glob((root / folder).path)]
-    file_name = _path_below(root).alias("file_name")
-    if skip is not None:
-        listing = root.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        new_files = listing.select(file_name, "_metadata.file_path").join(
-            skip, "file_name", "left_anti"
-        )
-        # These are no more paths than Spark itself holds to plan a scan of the folder.
-        paths = [literal_glob(unquote(row.file_path)) for row in new_files.toLocalIterator()]
-    text = root.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    split = F.struct(file_name, F.col("_metadata.file_block_start").alias("start")).alias("split")
-    position = F.monotonically_increasing_id().alias("position")
-    return _number_lines(text.select(split, position, _line_text()))
+    place = _Place.of(spark, data_dir, record)
+    known = progress.groupBy("file_name").agg(
+        F.max("size").alias("known_size"), F.max("last_line_no").alias("last_line_no")
+    )
+    growth = F.col("size") - F.coalesce("known_size", F.lit(0))
+    if place.is_table:
+        lines = place.lines()
+        sizes = lines.groupBy("file_name").agg(F.max("line_no").alias("size"))
+        files = materialize(sizes.join(known, "file_name", "left").where(growth > 0))
+        first, last = files.agg(F.min("file_name"), F.max("file_name")).first()
+        lines = lines.where(F.col("file_name").between(first, last))
+    else:
+        path = literal_glob(place.location.path)
+        listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        sizes = listing.select(place.file_name(), F.col("length").alias("size"), "modificationTime")
+        complaint = F.format_string("%s is shorter than when it was loaded.", "file_name")
+        has_grown = F.when(growth < 0, F.raise_error(complaint)).otherwise(growth > 0)
+        files = materialize(sizes.join(known, "file_name", "left").where(has_grown))
+        (since,) = files.agg(F.min(F.unix_micros("modificationTime"))).first()
+        lines = place.lines(F.timestamp_micros(F.lit(since).cast("bigint")))
+    unread = lookup_join(lines, files.select("file_name", "last_line_no"), "file_name").where(
+        F.col("last_line_no").isNull() | (F.col("line_no") > F.col("last_line_no"))
+    )
+    return unread.drop("last_line_no"), files.select("file_name", "size", "last_line_no")
 
 
 def stream_lines(job: StreamJob, data_dir: str, record: RecordType) -> DataFrame:
-    """``read_lines`` as a stream. Lines that it takes from a folder have no ``line_no``."""
-    table, root = _lines_table(record), Location(job.spark, data_dir)
-    if table.location(job.spark, data_dir).exists():
-        return table.stream(job, data_dir)
-    text = job.read_text(root / record.source)
+    """``read_lines`` as a stream. Text files must be complete, and their lines have no number."""
+    place = _Place.of(job.spark, data_dir, record)
+    if place.is_table:
+        return job.read_table(place.location, LINES_SCHEMA)
     no_number = F.lit(None).cast("bigint").alias("line_no")
-    return text.select(_path_below(root).alias("file_name"), no_number, _line_text())
+    return job.read_text(place.location).select(place.file_name(), no_number, _line_text())
 
 
 def _line_text() -> Column:

@@ -1,4 +1,4 @@
-"""Loading JSON-lines files run by run, each file exactly once."""
+"""Loading JSON-lines files run by run, each line exactly once."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chronofleet.operators.sequences import MAX, fold_by
 from chronofleet.sources.files import CheckedLines, check_lines
-from chronofleet.sources.lines import LINES_SCHEMA, read_lines
+from chronofleet.sources.lines import LINES_SCHEMA, PROGRESS_SCHEMA, read_new_lines
 from chronofleet.sources.records import RecordType
 from chronofleet.storage.folders import Location
 from chronofleet.storage.scratch import scratch_scope
@@ -15,11 +16,11 @@ from chronofleet.storage.tables import BatchTable, empty_frame
 
 
 class FileLoads:
-    """A typed table that grows by one batch of new files per load.
+    """A typed table that grows by one batch of new lines per load.
 
     A load writes its records first and the list of its files second. Only a load whose list
     is complete counts, so a stopped one is invisible and the next takes its place. Files
-    are known by name and must be complete when they appear.
+    are known by name, and may grow by whole lines between loads.
     """
 
     def __init__(self, folder: Location, record: RecordType, processing_time: bool = False):
@@ -32,21 +33,23 @@ class FileLoads:
             self._check(no_lines, strict=False).schema,
             partition_by=["verdict"],
         )
-        self._files = BatchTable(folder / f"{record.kind}_files", "file_name string")
+        self._files = BatchTable(folder / f"{record.kind}_files", PROGRESS_SCHEMA)
 
     def load_ids(self) -> list[int]:
         return self._files.batch_ids()
 
     @scratch_scope()
     def load_new(self, data_dir: str, strict: bool = False) -> None:
-        """Append the files that no earlier load has taken."""
+        """Append the lines that no earlier load has taken."""
         load_id = self._files.next_batch_id()
-        known = self._files.read() if load_id else None
-        lines = read_lines(self._spark, data_dir, self._record, skip=known)
+        lines, files = read_new_lines(self._spark, data_dir, self._record, self._files.read())
+        if files.isEmpty():
+            return
         self._records.write(self._check(lines, strict), load_id)
-        written = self._records.read_batches([load_id])
-        if not written.isEmpty():
-            self._files.write(written.select("file_name").distinct(), load_id)
+        written = self._records.read_batches([load_id]).withColumnRenamed("line_no", "last_line_no")
+        progress = files.unionByName(written, allowMissingColumns=True)
+        furthest = {"size": MAX, "last_line_no": MAX}
+        self._files.write(fold_by(progress, ["file_name"], furthest), load_id)
 
     def read(self, load_ids: list[int] | None = None) -> CheckedLines:
         """The lines of all completed loads, or of the given ones."""

@@ -11,19 +11,23 @@ Absent fields are null.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronofleet.functions.json_fields import name_list, undeclared_fields, utf8_text
+from chronofleet.functions.topics import matches_filter
 from chronofleet.sources.decoding import decode
-from chronofleet.sources.records import RecordType
+from chronofleet.sources.records import EVERYTHING, Demand, RecordType
 from chronofleet.sources.tables import BROKER_MESSAGES
 from chronofleet.streaming.intake import Intake
 from chronofleet.streaming.job import StreamJob
 
 REJECTED = "rejected"
+_ENVELOPE = ("message_id", "topic", "received_at")
 
 
 def decode_messages(
@@ -33,14 +37,19 @@ def decode_messages(
 
     ``record_kind`` tells which record's columns a row fills. It is ``rejected`` for a
     message that keeps its payload beside the reason; in ``strict`` mode that fails the job.
+    A message on the topics of several records is decoded as each of them.
     """
-    on_topic = {record: F.col("topic") == record.topic for record in records}
-    subscribed = messages.where(F.col("topic").isin([record.topic for record in records]))
-    decoded = decode(
-        subscribed, utf8_text(F.col("payload")), on_topic, undeclared_fields, "unknown_field"
+    on_topic = {record.kind: matches_filter(F.col("topic"), record.topic) for record in records}
+    kind = F.col("_kind")
+    subscribed = (
+        messages.where(reduce(operator.or_, on_topic.values()))
+        .withColumn("_kind", F.explode(F.array(*[F.when(c, k) for k, c in on_topic.items()])))
+        .where(kind.isNotNull())
     )
+    meant = {record: kind == record.kind for record in records}
+    text = utf8_text(F.col("payload"))
+    decoded = decode(subscribed, text, meant, undeclared_fields, "unknown_field")
     passed = F.col("reason").isNull()
-    kind = F.coalesce(*[F.when(on_topic[record], record.kind) for record in records])
     complaint = F.format_string("Rejected message %d on %s: %s", "message_id", "topic", "reason")
     return decoded.withColumns(
         {
@@ -50,7 +59,7 @@ def decode_messages(
                 F.raise_error(complaint) if strict else REJECTED
             ),
         }
-    ).drop("wrong_fields")
+    ).drop("wrong_fields", "_kind")
 
 
 def records_of(decoded: DataFrame, record: RecordType, *envelope: str) -> DataFrame:
@@ -71,15 +80,19 @@ def subscribe(
     records: Sequence[RecordType],
     strict: bool = False,
     envelope: Sequence[str] = (),
+    demand: Demand = EVERYTHING,
 ) -> dict[RecordType, Intake]:
     """Stream the log into the job's table ``decoded``, partitioned by ``record_kind``.
 
-    The rejected messages are set aside in the partition ``record_kind=rejected``.
+    Of accepted messages it keeps what the query demands, and the ``envelope`` columns of the
+    log. The rejected ones are set aside whole in the partition ``record_kind=rejected``.
     """
     decoded = decode_messages(BROKER_MESSAGES.stream(job, data_dir), records, strict)
-    intake = Intake.start(job, decoded, "decoded", partition_by="record_kind")
+    narrowed = demand.narrow(decoded, records, [name for name in _ENVELOPE if name not in envelope])
+    intake = Intake.start(job, narrowed, "decoded", partition_by="record_kind")
 
     def intake_of(record: RecordType) -> Intake:
-        return intake.of(lambda rows: records_of(rows, record, *envelope))
+        is_meant, columns = F.col("record_kind") == record.kind, demand.columns_of(record)
+        return intake.of(lambda rows: rows.where(is_meant).select(*columns, *envelope))
 
     return {record: intake_of(record) for record in records}

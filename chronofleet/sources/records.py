@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import dataclasses
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from chronofleet.functions.time import parse_instant, parse_wall_time
+from chronofleet.functions.topics import check_filter
 
 
 @dataclass(frozen=True)
@@ -48,15 +51,26 @@ EVENT_TIME = Field("event_time", "rowtime", parse=parse_instant)
 class RecordType:
     """A kind of record and the places where it arrives.
 
-    Its files lie in the folder ``source`` or, line by line, in the table ``lines_table``.
-    Its messages are published on ``topic``.
+    Its files lie in the folder ``source`` or, line by line, in the table ``lines_table``;
+    or at ``path``, if it has one, which may be either. Its messages match the filter ``topic``.
+    Record types that differ only in these places are equal.
     """
 
     kind: str
     fields: tuple[Field, ...]
-    source: str
-    lines_table: str
-    topic: str | None = None
+    source: str | None = dataclasses.field(default=None, compare=False)
+    lines_table: str | None = dataclasses.field(default=None, compare=False)
+    topic: str | None = dataclasses.field(default=None, compare=False)
+    path: str | None = dataclasses.field(default=None, compare=False)
+
+    def at(self, path: str | None) -> RecordType:
+        """The same records, read from a file, folder or table of lines of any name."""
+        return dataclasses.replace(self, path=path)
+
+    def on(self, topic_filter: str | None) -> RecordType:
+        """The same records, taken from other topics. A missing or invalid filter is refused."""
+        check_filter(topic_filter)
+        return dataclasses.replace(self, topic=topic_filter)
 
     @property
     def field_names(self) -> list[str]:
@@ -67,6 +81,29 @@ class RecordType:
         return [field.column for field in self.fields]
 
 
+@dataclass(frozen=True)
+class Demand:
+    """The ``columns`` and rows of accepted records that a query reads; by default all."""
+
+    columns: Sequence[str] | None = None
+    condition: Column | None = None
+
+    def columns_of(self, record: RecordType) -> list[str]:
+        return [name for name in record.columns if self.columns is None or name in self.columns]
+
+    def narrow(
+        self, rows: DataFrame, records: Sequence[RecordType], origin: Sequence[str]
+    ) -> DataFrame:
+        """What is worth storing of checked rows. Only rejected ones keep their ``origin``."""
+        is_rejected = F.col("reason").isNotNull()
+        if self.condition is not None:
+            rows = rows.where(is_rejected | self.condition)
+        unread = {name for r in records for name in r.columns if name not in self.columns_of(r)}
+        return rows.drop(*unread).withColumns({n: F.when(is_rejected, F.col(n)) for n in origin})
+
+
+EVERYTHING = Demand()
+
 ACTION = RecordType(
     kind="action",
     fields=(

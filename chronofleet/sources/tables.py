@@ -2,55 +2,34 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chronofleet.functions.columns import all_present, computed_once
 from chronofleet.functions.time import parse_instant
 from chronofleet.storage.folders import Location
+from chronofleet.storage.tables import FolderTable
 from chronofleet.streaming.job import StreamJob
 
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_BYTES_PER_PARSING_TASK = 128 * 1024
-
 
 @dataclass(frozen=True)
 class InputTable:
-    """A table that can be read whole or as a stream.
-
-    Raw text costs far more to parse than to read. A table of it that is too small to give
-    each core a split is therefore shuffled by its key, ``fan_out_by``. A larger one never is.
-    """
+    """A table that can be read whole or as a stream. Only its declared columns are read."""
 
     name: str
     schema: str
-    fan_out_by: tuple[str, ...] = ()
 
     def location(self, spark: SparkSession, data_dir: str) -> Location:
         return Location(spark, data_dir) / f"{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        location = self.location(spark, data_dir)
-        return self._fan_out(spark.read.schema(self.schema).parquet(location.path), location)
+        return FolderTable(self.location(spark, data_dir), StructType.fromDDL(self.schema)).read()
 
     def stream(self, job: StreamJob, data_dir: str) -> DataFrame:
-        location = self.location(job.spark, data_dir)
-        return self._fan_out(job.read_table(location, self.schema), location)
-
-    def _fan_out(self, rows: DataFrame, location: Location) -> DataFrame:
-        if not self.fan_out_by:
-            return rows
-        cores = location.spark.sparkContext.defaultParallelism
-        sizes = list(islice(location.file_sizes(), cores))
-        splits = sum(math.ceil(size / _SMALLEST_SPLIT_BYTES) for size in sizes)
-        tasks = min(cores, sum(sizes) // _BYTES_PER_PARSING_TASK)
-        if tasks <= splits:
-            return rows
-        return rows.repartition(tasks, *self.fan_out_by)
+        return job.read_table(self.location(job.spark, data_dir), self.schema)
 
 
 DEVICE_ACTIONS = InputTable(
@@ -65,7 +44,6 @@ DEVICE_STATUS = InputTable(
 BROKER_MESSAGES = InputTable(
     "broker_messages",
     "message_id bigint, topic string, payload binary, received_at timestamp",
-    fan_out_by=("message_id",),
 )
 TOPIC_SUBSCRIPTIONS = InputTable(
     "topic_subscriptions",

@@ -7,7 +7,7 @@ import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from contextlib import closing
 from functools import cache
 from pathlib import Path
 
@@ -40,12 +40,26 @@ class Location:
         file_system, path = self.hadoop()
         return file_system.isFile(path)
 
-    def file_sizes(self) -> Iterator[int]:
-        """The bytes in this file, or in each file below this folder, listed as they are needed."""
+    def resolve(self, path: str) -> Location:
+        """``path`` below this folder, unless it is absolute or a URI."""
+        return Location(self.spark, path) if re.match(r"\w+:/", path) else self / path
+
+    def extent(self) -> tuple[int, int]:
+        """The number of files at or below this path, and of their bytes."""
+        file_system, path = self.hadoop()
+        summary = file_system.getContentSummary(path)
+        return summary.getFileCount(), summary.getLength()
+
+    def holds_parquet(self) -> bool:
+        """Whether this file, or the first visible, non-empty one in this folder, is Parquet."""
         file_system, path = self.hadoop()
         files = file_system.listFiles(path, True)
         while files.hasNext():
-            yield files.next().getLen()
+            file = files.next()
+            if file.getLen() and not file.getPath().getName().startswith(("_", ".")):
+                with closing(file_system.open(file.getPath())) as stream:
+                    return stream.readNBytes(4) == b"PAR1"
+        return False
 
     def absolute(self) -> str:
         """The absolute path, without scheme and host."""
@@ -61,17 +75,19 @@ class Location:
         file_system, path = self.hadoop()
         file_system.mkdirs(path)
 
-    def write_text(self, text: str) -> None:
-        self.write_bytes(text.encode())
+    def read_text(self) -> str:
+        file_system, path = self.hadoop()
+        with closing(file_system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str, replace: bool = False) -> None:
+        self.write_bytes(text.encode(), replace)
 
-    def write_bytes(self, content: bytes) -> None:
-        """Create a small file, which must not exist yet."""
+    def write_bytes(self, content: bytes, replace: bool = False) -> None:
+        """Create a small file, which must not exist yet unless it is to be replaced."""
         file_system, path = self.hadoop()
-        stream = file_system.create(path, False)
-        try:
+        with closing(file_system.create(path, replace)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
 
 
 def literal_glob(path: str) -> str:

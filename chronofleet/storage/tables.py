@@ -6,17 +6,20 @@ counts once Spark has marked it with ``_SUCCESS``, and writing it again replaces
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Container, Sequence
 from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chronofleet.functions.columns import quoted
+from chronofleet.operators.skew import join_on_equal
 from chronofleet.storage.folders import Location
 
-KeyFilter = Callable[[DataFrame], DataFrame]
+_BUCKET, _BUCKETS = "_bucket", 4096
 
 
 class Table(Protocol):
@@ -48,18 +51,23 @@ class FolderTable:
 
     def read(self) -> DataFrame:
         reader = self.location.spark.read.schema(self.schema)
-        return reader.parquet(self.location.path).select(*map(_quoted, self.schema.names))
+        return reader.parquet(self.location.path).select(*map(quoted, self.schema.names))
 
 
 class BatchTable:
-    """A table that grows by appending numbered batches."""
+    """A table that grows by appending numbered batches. ``on_write`` gets each stored batch."""
 
     def __init__(
-        self, location: Location, schema: StructType | str, partition_by: Sequence[str] = ()
+        self,
+        location: Location,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+        on_write: Callable[[DataFrame, int], None] | None = None,
     ):
         self.location = location
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = _parsed(schema)
         self._partition_by = list(partition_by) or None
+        self._on_write = on_write
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The completely written batches, in ascending order."""
@@ -75,12 +83,14 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         (
-            rows.select(*self.schema.names)
+            rows.select(*map(quoted, self.schema.names))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(self.batch_folder(batch_id).path, partitionBy=self._partition_by)
         )
+        if self._on_write is not None:
+            self._on_write(self.read_batches([batch_id]), batch_id)
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         spark = self.location.spark
@@ -88,7 +98,7 @@ class BatchTable:
             return empty_frame(spark, self.schema)
         reader = spark.read.schema(self.schema).option("basePath", self.location.path)
         folders = [self.batch_folder(batch_id).path for batch_id in batch_ids]
-        return reader.parquet(*folders).select(*self.schema.names)
+        return reader.parquet(*folders).select(*map(quoted, self.schema.names))
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those written before a given batch."""
@@ -104,7 +114,7 @@ class SnapshotTable:
 
     def __init__(self, location: Location, schema: StructType | str):
         self.versions = BatchTable(location, schema)
-        self._own = _OwnBatches(self.versions)
+        self._own = OwnBatches(self.versions)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         self._own.write(rows, batch_id)
@@ -119,7 +129,9 @@ class KeyedTable:
     """A table with one row per key, into which each batch upserts. Null is a key value too.
 
     A batch writes only the rows that it changes. Reading lays the changes over the last
-    full version, and every ``compact_after`` batches a new full version is written.
+    full version, and every ``compact_after`` batches a new full version is written. Files are
+    sorted by a bucket of the ``lookup_keys``, by default all keys, so that looking up a few
+    keys skips the row groups and pages of all other buckets.
     """
 
     def __init__(
@@ -128,29 +140,38 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         compact_after: int = 10,
+        lookup_keys: Sequence[str] | None = None,
     ):
-        self.changes = BatchTable(location / "changes", schema)
-        self._own_changes = _OwnBatches(self.changes)
-        self._full = SnapshotTable(location / "full", schema)
+        stored = StructType([*_parsed(schema)]).add(_BUCKET, "long")
+        self.changes = BatchTable(location / "changes", stored)
+        self._own_changes = OwnBatches(self.changes)
+        self._full = SnapshotTable(location / "full", stored)
         self._keys = list(keys)
+        self._lookup_keys = list(lookup_keys or keys)
         self._compact_after = compact_after
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Insert new keys and replace known ones. ``rows`` holds each key at most once."""
-        self._own_changes.write(rows, batch_id)
+        in_buckets = rows.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET)
+        self._own_changes.write(in_buckets, batch_id)
         full_id, change_ids = self._layers(before=batch_id)
         if len(change_ids) + 1 >= self._compact_after:
-            self._full.write(self._merge(full_id, [*change_ids, batch_id]), batch_id)
+            merged = self._merge(full_id, [*change_ids, batch_id])
+            self._full.write(merged.orderBy(_BUCKET), batch_id)
             if full_id is not None:
                 self._own_changes.remove_before(full_id + 1)
 
-    def read(self, before: int | None = None, select_keys: KeyFilter | None = None) -> DataFrame:
-        """The current rows, or those that a given batch starts from.
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that a given batch starts from."""
+        return self._merge(*self._layers(before)).drop(_BUCKET)
+
+    def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Like ``read``, but only the rows whose lookup keys occur in ``wanted``."""
+        keys = wanted.select(*self._lookup_keys)
+        return self._merge(*self._layers(before), keys).drop(_BUCKET)
 
-        ``select_keys`` filters rows by their key before the layers are merged, so that looking
-        up a few keys does not shuffle the whole table.
-        """
-        return self._merge(*self._layers(before), select_keys)
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._lookup_keys), F.lit(_BUCKETS))
 
     def _layers(self, before: int | None) -> tuple[int | None, list[int]]:
         full_id = max(self._full.versions.batch_ids(before), default=None)
@@ -158,7 +179,7 @@ class KeyedTable:
         return full_id, [i for i in change_ids if full_id is None or i > full_id]
 
     def _merge(
-        self, full_id: int | None, change_ids: list[int], select_keys: KeyFilter | None = None
+        self, full_id: int | None, change_ids: list[int], wanted: DataFrame | None = None
     ) -> DataFrame:
         layers = [self.changes.read_batches([batch_id]) for batch_id in change_ids]
         if full_id is not None:
@@ -167,15 +188,17 @@ class KeyedTable:
             return self.changes.read_batches([])
         numbered = [layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)]
         rows = reduce(DataFrame.unionByName, numbered)
-        if select_keys is not None:
-            rows = select_keys(rows)
+        if wanted is not None:
+            (buckets,) = wanted.agg(F.array_join(F.collect_set(self._bucket()), ",")).first()
+            touched = rows.where(f"{_BUCKET} IN ({buckets or 'NULL'})")
+            rows = join_on_equal(touched, wanted.distinct(), self._lookup_keys, "left_semi")
         if len(layers) == 1:
             return rows.drop("_layer")
-        newest = F.max_by(F.struct(*self.changes.schema.names), "_layer")
+        newest = F.max_by(F.struct(*map(quoted, self.changes.schema.names)), "_layer")
         return rows.groupBy(*self._keys).agg(newest.alias("_row")).select("_row.*")
 
 
-class _OwnBatches:
+class OwnBatches:
     """Remembers the batches written in this run, the only ones that may be cleared away."""
 
     def __init__(self, table: BatchTable):
@@ -187,11 +210,38 @@ class _OwnBatches:
         self._written.add(batch_id)
 
     def remove_before(self, limit: int) -> None:
-        for batch_id in sorted(i for i in self._written if i < limit):
+        self.remove_all_but({batch_id for batch_id in self._written if batch_id >= limit})
+
+    def remove_all_but(self, needed: Container[int]) -> None:
+        for batch_id in sorted(i for i in self._written if i not in needed):
             file_system, path = self._table.batch_folder(batch_id).hadoop()
             file_system.delete(path, True)
             self._written.remove(batch_id)
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+class BatchNotes:
+    """A small JSON value that every micro-batch leaves for the next one."""
+
+    def __init__(self, location: Location, initial: object):
+        self._location = location
+        self._initial = initial
+        self._first_own: int | None = None
+
+    def left_for(self, batch_id: int):
+        return json.loads(self._file(batch_id - 1).read_text()) if batch_id else self._initial
+
+    def write(self, value: object, batch_id: int) -> None:
+        """The note before stays for a repeated batch; an older one goes if this object wrote it."""
+        self._file(batch_id).write_text(json.dumps(value), replace=True)
+        if self._first_own is None:
+            self._first_own = batch_id
+        if batch_id - 2 >= self._first_own:
+            file_system, path = self._file(batch_id - 2).hadoop()
+            file_system.delete(path, False)
+
+    def _file(self, batch_id: int) -> Location:
+        return self._location / f"{batch_id}.json"
+
+
+def _parsed(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,17 +1,16 @@
-"""Event time on streams: watermarks, the end of input, and rows released in order."""
+"""Event time on streams: watermarks and the end of input, for Spark's stateful operators."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
 from datetime import timedelta
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from chronofleet.functions.columns import nullable
+from chronofleet.functions.columns import computed_once, nullable
 from chronofleet.functions.time import DAY, MILLISECOND, duration_text, micros, plus
 from chronofleet.streaming.job import ANY_DISORDER, StreamJob
 
@@ -22,11 +21,7 @@ _END_OF_TIME = 2 * ANY_DISORDER
 
 
 def with_watermark(
-    job: StreamJob,
-    stream: DataFrame,
-    time: str = "rowtime",
-    keep_ties: bool = False,
-    keep_end: bool = False,
+    job: StreamJob, stream: DataFrame, time: str = "rowtime", keep_ties: bool = False
 ) -> DataFrame:
     """Declare event time, with a watermark that trails it by the feed's tolerated disorder.
 
@@ -35,10 +30,9 @@ def with_watermark(
     Args:
         keep_ties: Wait one millisecond more. Operators on single rows need this, since Spark
             counts a row as late if its time equals the watermark.
-        keep_end: Pass on a row for the end of input, which ``is_end_of_input`` recognises.
     """
     end = F.timestamp_micros(F.lit(micros(_END_OF_TIME)))
-    marks = job.end_of_input().select(F.explode(F.array(end, plus(end, _END_OF_TIME))).alias(time))
+    marks = job.end_of_input().select(computed_once(plus(end, _END_OF_TIME)).alias(time))
     delay = job.feed.disorder + (MILLISECOND if keep_ties else timedelta(0))
     # Marks are null in all other columns. Stored state must allow for that from the start.
     for field in stream.schema:
@@ -49,14 +43,10 @@ def with_watermark(
         .withWatermark(time, duration_text(delay))
         # No filter is pushed below a metric, so all rows and marks reach the watermark.
         .observe(f"watermarked_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
-        .where(F.col(time).isNull() | (F.col(time) <= end if keep_end else F.col(time) < end))
+        .where(F.col(time).isNull() | (F.col(time) < end))
     )
 
 
-def is_end_of_input(time: Column | str) -> Column:
-    return F.unix_micros(time) > micros(ANY_DISORDER)
-
-
 class EventClock:
     """Lets Spark's stateful operators work on every readable time.
 
@@ -70,10 +60,10 @@ class EventClock:
         self._job = job
         self._shift = (_BEFORE_EPOCH // period + 1) * period
 
-    def enter(self, stream: DataFrame, time: str = "rowtime", **watermark: bool) -> DataFrame:
+    def enter(self, stream: DataFrame, time: str = "rowtime", keep_ties: bool = False) -> DataFrame:
         """The rows that have a time, under a watermark; see ``with_watermark``."""
         shifted = _shift_timestamps(stream.where(F.col(time).isNotNull()), self._shift)
-        return with_watermark(self._job, shifted, time, **watermark)
+        return with_watermark(self._job, shifted, time, keep_ties)
 
     def leave(self, result: DataFrame) -> DataFrame:
         return _shift_timestamps(result, -self._shift)
@@ -86,29 +76,3 @@ class EventClock:
 def _shift_timestamps(rows: DataFrame, shift: timedelta) -> DataFrame:
     names = [field.name for field in rows.schema if isinstance(field.dataType, TimestampType)]
     return rows.withColumns({name: plus(name, shift) for name in names})
-
-
-def settled(
-    job: StreamJob, *streams: DataFrame, wanted: Column | None = None, keep_end: bool = False
-) -> DataFrame:
-    """Hold rows back until the watermark has passed their ``rowtime``, then release them.
-
-    Each micro-batch of the result thus lies wholly after the one before it in event time.
-    Of several streams the slowest sets the pace, and after a restart time moves on only when
-    each has brought a row. Rows that are not ``wanted`` advance time without being held.
-
-    Waiting rows are stored under all their columns and the task that read them. So the
-    state is spread evenly whatever the keys, and copies of a row are only counted.
-    """
-    clock = EventClock(job)
-    entered = [clock.enter(stream, keep_ties=True, keep_end=keep_end) for stream in streams]
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), entered)
-    if wanted is not None:
-        rows = rows.where(wanted | is_end_of_input("rowtime"))
-    released = (
-        rows.withColumn("_task", F.xxhash64(F.current_timestamp(), F.spark_partition_id()))
-        .groupBy(*rows.columns, "_task")
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    )
-    return clock.leave(released.select(*rows.columns))

@@ -25,7 +25,7 @@ class Intake:
     def start(cls, job: StreamJob, parsed: DataFrame, name: str, partition_by: str) -> Intake:
         """Append a stream, stamped with its processing time, to the job's table ``name``."""
         stamped = parsed.withColumn("proctime", F.current_timestamp())
-        table = job.append(stamped, name, [partition_by])
+        table = job.append_files(stamped, name, [partition_by])
         in_portions = job.feed.max_files is not None and job.feed.poll is None
         return cls(job, table, _largest_batch(table) if in_portions else None, lambda rows: rows)
 

@@ -4,27 +4,26 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from itertools import chain, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.types import StructType
 
-from chronofleet.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
+from chronofleet.session import temporary_settings
 from chronofleet.storage.folders import Location, literal_glob
 from chronofleet.storage.scratch import scratch_scope
-from chronofleet.storage.tables import FolderTable, KeyedTable
+from chronofleet.storage.tables import BatchTable, FolderTable, KeyedTable, Table
 
 log = logging.getLogger(__name__)
 
 # Longer than the distance between any two readable times, so that no row is ever late.
 ANY_DISORDER = timedelta(days=366 * 10_000)
 
-_SMALL_INPUT_FILES = 100
-_SMALL_INPUT_BYTES = 128 * 1024 * 1024
+BatchHandler = Callable[[DataFrame, int], None]
 
 _BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -47,8 +46,8 @@ class Feed:
         poll: Keep running and look for new input this often. Without it, the job works off
             what is there and stops; its next run goes on from that point.
         max_files: The most input files that one micro-batch takes.
-        hot_devices: Devices that a join should spread although its backlog does not yet show
-            them as hot. Only a job's first run can take them into account.
+        hot_devices: Devices that a join should spread, besides the shared ones and those that
+            its backlog shows as hot. Only a job's first run can take them into account.
     """
 
     disorder: timedelta = timedelta(0)
@@ -72,7 +71,7 @@ STORED_LOG = Feed(disorder=ANY_DISORDER, ends=True)
 
 
 class InputEndedError(RuntimeError):
-    """A job whose windows were closed for good has been given more input."""
+    """The input of a job has changed after its end closed the job's windows for good."""
 
     def __init__(self, folder: Location):
         super().__init__(f"The input of {folder} has ended; more of it needs a new folder.")
@@ -93,7 +92,8 @@ class StreamJob:
 
     Every query works off its backlog before the call that starts it returns. On a polled
     feed it then keeps running, and leaving the ``with`` block waits until a query stops.
-    Meanwhile ``on_progress`` hears of every micro-batch that had input.
+    Meanwhile ``on_progress`` hears of every micro-batch that had input, and a follower of an
+    output table gets the rows that are appended to it.
     """
 
     def __init__(
@@ -101,13 +101,15 @@ class StreamJob:
         folder: Location,
         feed: Feed = STORED_LOG,
         on_progress: Callable[[StreamingQueryProgress], None] = log_progress,
+        followers: Mapping[str, BatchHandler] | None = None,
     ):
         self.spark = folder.spark
         self.folder = folder
         self.feed = feed
         self._end_marks = folder / "end_of_input"
         self._awaits_end = False
-        self._inputs: list[Location] = []
+        self._inputs: list[tuple[Location, str]] = []
+        self._followers = followers or {}
         self._running: list[StreamingQuery] = []
         self._on_progress = on_progress
         self._last_reported: dict[uuid.UUID, int] = {}
@@ -131,21 +133,30 @@ class StreamJob:
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
-    def read_text(self, folder: Location) -> DataFrame:
-        """The lines of all files below a folder as a stream."""
-        self._inputs.append(folder)
+    def read_text(self, location: Location) -> DataFrame:
+        """The lines of a file, or of all files below a folder, as a stream."""
         reader = self.reader(self.feed.max_files)
-        return reader.text(folder.path, lineSep="\n", recursiveFileLookup=True)
+        return reader.text(self._admit(location), lineSep="\n", recursiveFileLookup=True)
 
     def read_table(self, location: Location, schema: str) -> DataFrame:
         """A Parquet file or folder as a stream."""
-        self._inputs.append(location)
-        reader = self.reader(self.feed.max_files).schema(schema)
+        declared = StructType.fromDDL(schema)
+        reader = self.reader(self.feed.max_files).schema(declared)
+        return reader.parquet(self._admit(location)).select(*declared.names)
+
+    def _admit(self, location: Location) -> str:
+        """Note an input and give its path for a reader, unless it has changed since its end."""
+        if self.feed.ends:
+            number = len(self._inputs)
+            seal = _seal(number, location)
+            if self._end_marks.matches(f"_input_{number}_*") and not self._end_marks.matches(seal):
+                raise InputEndedError(self.folder)
+            self._inputs.append((location, seal))
         if not location.is_file():
-            return reader.parquet(location.path)
+            return location.path
         # A stream takes folders and patterns, so a single file goes by a pattern for itself.
         parent, _, name = literal_glob(location.path).rpartition("/")
-        return reader.parquet(f"{parent}/{{{name}}}")
+        return f"{parent}/{{{name}}}"
 
     def end_of_input(self) -> DataFrame:
         """A stream that stays empty until the input is complete, and then gives a row."""
@@ -155,10 +166,22 @@ class StreamJob:
         self._awaits_end = True
         return self.spark.readStream.text(self._end_marks.path)
 
-    def append(
+    def output(self, name: str, schema: StructType) -> BatchTable:
+        """The job's table ``name``, to which micro-batches append their rows."""
+        return BatchTable(self.folder / name, schema, on_write=self._followers.get(name))
+
+    def append(self, stream: DataFrame, name: str) -> Table:
+        """Append each final row of a stream exactly once to the job's table ``name``."""
+        if name not in self._followers:
+            return self.append_files(stream, name)
+        table = self.output(name, stream.schema)
+        self.each_batch(stream, name, table.write)
+        return table
+
+    def append_files(
         self, stream: DataFrame, name: str, partition_by: Sequence[str] = ()
     ) -> FolderTable:
-        """Append each final row of a stream exactly once to the job's table ``name``."""
+        """``append`` by Spark's file sink, whose table another stream can read."""
         table = FolderTable(self.folder / name, stream.schema)
         writer = stream.writeStream.format("parquet").option("path", table.location.path)
         self.run(writer.partitionBy(*partition_by) if partition_by else writer, name)
@@ -171,11 +194,7 @@ class StreamJob:
         return table
 
     def each_batch(
-        self,
-        stream: DataFrame,
-        name: str,
-        handle: Callable[[DataFrame, int], None],
-        mode: str = "append",
+        self, stream: DataFrame, name: str, handle: BatchHandler, mode: str = "append"
     ) -> None:
         """Call ``handle`` with every micro-batch and its number; after a stop, maybe twice."""
 
@@ -198,17 +217,11 @@ class StreamJob:
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start a query that the caller looks after, with its checkpoint in the job's folder.
 
-        A session that chooses no state store gets RocksDB. Adaptive execution cannot merge
-        state partitions, so there is one per core unless the session asks for another number,
-        and never more than that for a small input that cannot grow.
+        A session that chooses no state store gets RocksDB. The state has as many partitions as
+        the session has shuffle partitions at the query's first run.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        defaults, overrides = {SHUFFLE_PARTITIONS: str(cores)}, {}
-        if shuffle_partitions(self.spark) > cores and self._input_stays_small():
-            overrides[SHUFFLE_PARTITIONS] = str(cores)
-        if self.spark.conf.get(_STATE_STORE, None) in (None, _ROCKSDB_SETTINGS[_STATE_STORE]):
-            defaults |= _ROCKSDB_SETTINGS
-        with temporary_settings(self.spark, defaults, overrides):
+        rocksdb = self.spark.conf.get(_STATE_STORE, None) in (None, _ROCKSDB_SETTINGS[_STATE_STORE])
+        with temporary_settings(self.spark, _ROCKSDB_SETTINGS if rocksdb else {}, {}):
             return writer.start(checkpointLocation=(self.folder / "checkpoints" / name).path)
 
     def report_progress(self, query: StreamingQuery) -> None:
@@ -219,47 +232,37 @@ class StreamJob:
                 self._last_reported[progress.id] = progress.batchId
                 self._on_progress(progress)
 
-    def _input_stays_small(self) -> bool:
-        if not self.feed.ends:
-            return False
-        files = chain.from_iterable(location.file_sizes() for location in self._inputs)
-        sizes = list(islice(files, _SMALL_INPUT_FILES + 1))
-        return 0 < len(sizes) <= _SMALL_INPUT_FILES and sum(sizes) <= _SMALL_INPUT_BYTES
-
     def _has_stopped(self, query: StreamingQuery) -> bool:
         """Wait up to a second for a query, raising its error if it has failed."""
         stopped = query.awaitTermination(1)
         self.report_progress(query)
         return stopped
 
-    def _drain(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+    def _drain(self, writer: DataStreamWriter, name: str) -> None:
         query = self.start(writer.trigger(availableNow=True), name)
         try:
             while not self._has_stopped(query):
                 continue
         finally:
             query.stop()
-        return query
 
     def _drain_and_close(self, writer: DataStreamWriter, name: str) -> None:
         """Mark the end of input so that it arrives with the last files, or after them.
 
         Every run writes a new mark. That makes sure of a micro-batch, which a query needs if
         it was stopped after it had read the last mark but before it had emitted its windows.
+        The inputs are sealed first, so that later runs refuse more before they consume any.
         """
-        closed = self._end_marks / f"_{name}_closed"
-        runs = [self._drain(writer, name)] if self.feed.max_files else []
+        if self.feed.max_files:
+            self._drain(writer, name)
+        for _, seal in self._inputs:
+            (self._end_marks / seal).write_text("", replace=True)
         (self._end_marks / f"{uuid.uuid4().hex}.txt").write_text("end\n")
-        runs.append(self._drain(writer, name))
-        if (self.feed.lossless or closed.exists()) and any(map(_dropped_rows, runs)):
+        self._drain(writer, name)
+        if any(seal != _seal(n, location) for n, (location, seal) in enumerate(self._inputs)):
             raise InputEndedError(self.folder)
-        if not closed.exists():
-            closed.write_text("")
 
 
-def _dropped_rows(query: StreamingQuery) -> bool:
-    return any(
-        operator.numRowsDroppedByWatermark
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
+def _seal(number: int, location: Location) -> str:
+    """The name of an empty file that records how large one of a job's inputs is."""
+    return "_input_{}_of_{}_files_and_{}_bytes".format(number, *location.extent())

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from chronofleet.operators.skew import Spread, size_grids, with_announced
+from chronofleet.fleet import SHARED_DEVICEIDS
+from chronofleet.operators.skew import Spread, size_grids, with_announced, with_left_heavy
 from chronofleet.storage.tables import BatchTable
 from chronofleet.streaming.job import StreamJob
 
@@ -15,10 +16,12 @@ def lasting_spread(
     """The spread of the job's join on ``deviceid``, measured on the backlog of its first run.
 
     Rows in the join's state stay in their cells. The spread is therefore stored in the job's
-    folder, and all later runs use the same.
+    folder, and all later runs use the same. The shared devices get many actions in any fleet,
+    so theirs are spread even if the first backlog is empty.
     """
     measured = size_grids(left, right, "deviceid", within)
     grids = BatchTable(job.folder / "join_spread", measured.schema)
     if not grids.batch_ids():
-        grids.write(with_announced(measured, "deviceid", job.feed.hot_devices), 0)
+        foreseen = with_left_heavy(measured, "deviceid", SHARED_DEVICEIDS)
+        grids.write(with_announced(foreseen, "deviceid", job.feed.hot_devices), 0)
     return Spread.of("deviceid", grids.read())

@@ -1,7 +1,7 @@
 """Streaming forms of the operators that Spark offers only for tables.
 
-Those that depend on order take ``settled`` micro-batches and run the table operator on
-each, together with a few remembered rows per key. A hot key is thereby divided among tasks
+Those that depend on order take ``Ordered`` streams and run the table operator on each
+release, together with a few remembered rows per key. A hot key is thereby divided among tasks
 just as it is in a table, which keyed state functions cannot do.
 
 Each operator writes the job's table ``name``. A micro-batch reads what was remembered
@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from chronofleet.operators.ranking import top_n
 from chronofleet.operators.sequences import MAX, Fold, fold_by, running_totals
-from chronofleet.operators.skew import join_on_equal
 from chronofleet.storage.scratch import materialize
 from chronofleet.storage.tables import BatchTable, KeyedTable, SnapshotTable, empty_frame
 from chronofleet.streaming.job import StreamJob
+from chronofleet.streaming.ordering import Ordered, Release
 
 
 def each_stored_batch(
@@ -53,26 +53,16 @@ def stream_to_tables(
     return tables
 
 
-def latest_time(settled_rows: DataFrame) -> Column:
-    """The event time that a settled micro-batch has reached, as a constant."""
-    (reached,) = settled_rows.agg(F.max(F.unix_micros("rowtime"))).first()
-    return F.timestamp_micros(F.lit(reached))
-
-
-def with_remembered(
-    rows: DataFrame, memory: KeyedTable, keys: Sequence[str], batch_id: int
-) -> DataFrame:
+def with_remembered(rows: DataFrame, memory: KeyedTable, batch_id: int) -> DataFrame:
     """A micro-batch and what is remembered of its keys, told apart by ``remembered``."""
-    touched = rows.select(*keys).distinct()
-    known = memory.read(batch_id, lambda stored: join_on_equal(stored, touched, keys, "left_semi"))
+    known = memory.look_up(rows, batch_id)
     return rows.withColumn("remembered", F.lit(False)).unionByName(
         known.withColumn("remembered", F.lit(True)), allowMissingColumns=True
     )
 
 
 def stream_running_totals(
-    job: StreamJob,
-    settled_rows: DataFrame,
+    ordered: Ordered,
     name: str,
     keys: Sequence[str],
     finish: Callable[[DataFrame], DataFrame],
@@ -86,23 +76,24 @@ def stream_running_totals(
     def totals_per_key(rows: DataFrame) -> DataFrame:
         return fold_by(rows, keys, {"rowtime": MAX, **folds})
 
-    no_rows = empty_frame(job.spark, settled_rows.schema)
-    output = BatchTable(job.folder / name, finish(no_rows).schema)
+    job = ordered.job
+    no_rows = empty_frame(job.spark, ordered.schema)
+    output = job.output(name, finish(no_rows).schema)
     memory = KeyedTable(job.folder / f"{name}_memory", totals_per_key(no_rows).schema, keys)
 
-    def step(rows: DataFrame, batch_id: int) -> None:
-        rows = with_remembered(rows, memory, keys, batch_id)
+    def step(release: Release) -> None:
+        rows = with_remembered(release.rows, memory, release.batch_id)
         totals = running_totals(rows, keys, "rowtime", **folds)
-        output.write(finish(totals.where(~F.col("remembered"))), batch_id)
-        memory.write(totals_per_key(rows), batch_id)
+        output.write(finish(totals.where(~F.col("remembered"))), release.batch_id)
+        if not release.is_last:
+            memory.write(totals_per_key(rows), release.batch_id)
 
-    each_stored_batch(job, settled_rows, name, step)
+    ordered.each_release(name, step)
     return output
 
 
 def stream_matches(
-    job: StreamJob,
-    settled_rows: DataFrame,
+    ordered: Ordered,
     name: str,
     keys: Sequence[str],
     order: Sequence[str],
@@ -119,16 +110,23 @@ def stream_matches(
     def last_rows(rows: DataFrame) -> DataFrame:
         return top_n(rows, length - 1, latest_first, keys)
 
-    no_rows = empty_frame(job.spark, settled_rows.schema)
-    output = BatchTable(job.folder / name, match(no_rows).schema)
-    memory = KeyedTable(job.folder / f"{name}_memory", last_rows(no_rows).schema, [*keys, "rownum"])
+    job = ordered.job
+    no_rows = empty_frame(job.spark, ordered.schema)
+    output = job.output(name, match(no_rows).schema)
+    memory = KeyedTable(
+        job.folder / f"{name}_memory", last_rows(no_rows).schema, [
+            *keys,
+            "rownum",
+        ], lookup_keys=keys
+    )
 
-    def step(rows: DataFrame, batch_id: int) -> None:
-        rows = with_remembered(rows, memory, keys, batch_id).select(*rows.columns)
-        output.write(match(rows), batch_id)
-        memory.write(last_rows(rows), batch_id)
+    def step(release: Release) -> None:
+        rows = with_remembered(release.rows, memory, release.batch_id).select(*no_rows.columns)
+        output.write(match(rows), release.batch_id)
+        if not release.is_last:
+            memory.write(last_rows(rows), release.batch_id)
 
-    each_stored_batch(job, settled_rows, name, step)
+    ordered.each_release(name, step)
     return output
 
 
