@@ -192,6 +192,7 @@ def odd_fleet(seed: int = 7) -> dict[str, list[tuple]]:
     published = [("fleet/actions", some_text(r).encode()) for r in most_of(recent_actions)]
     published += [("fleet/status", some_text(r).encode()) for r in most_of(recent_reports)]
     published += [(topic, b"{}") for topic in ["", *_OTHER_TOPICS]]
+    published += [("fleet/north/sensor/heat", b'{"reading": 1.5}')]
     # Deliberately corrupted bytes, made up for the tests.
     published += [("fleet/actions", b'{"event_name": "a\xb5\xe2\x82"}')]
     published += [("fleet/status", b"\x89\xfe")]

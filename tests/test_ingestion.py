@@ -190,11 +190,59 @@ def test_window_counts_take_each_file_once_and_the_history_only_at_first(
         assert_matches_sql(counts, "window_count_upsert", odd_dir)
 
 
-def test_a_stopped_merge_can_be_run_again(spark, tmp_path, monkeypatch, odd_dir):
-    fail_once(monkeypatch, "actions", 2)
+def test_a_stopped_merge_goes_on_without_the_history(spark, tmp_path, monkeypatch, odd_dir):
+    tables, out = fleets.odd_fleet(), f"{tmp_path}/out"
+    fail_once(monkeypatch, "actions/file", 0)
     with pytest.raises(InterruptedError):
-        jobs.action_backfill_merge(spark, odd_dir, out=str(tmp_path))
-    merged = jobs.action_backfill_merge(spark, odd_dir, out=str(tmp_path))
-    assert_matches_sql(merged, "action_backfill_merge", odd_dir)
-    without_id = [row for row in fleets.odd_fleet()["device_actions"] if row[0] is None]
-    assert spark.read.parquet(f"{tmp_path}/without_id/history").count() == len(without_id)
+        jobs.action_backfill_merge(spark, odd_dir, out=out)
+    without_id = [row for row in tables.pop("device_actions") if row[0] is None]
+    without_history = fleets.write(tmp_path / "data", **tables)
+    for _ in range(2):
+        merged = jobs.action_backfill_merge(spark, without_history, out=out)
+        assert_matches_sql(merged, "action_backfill_merge", odd_dir)
+    assert spark.read.parquet(f"{out}/without_id/history").count() == len(without_id)
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_the_rest_of_a_grown_file_is_loaded(spark, tmp_path, as_folder):
+    data, name = tmp_path / "data", "actions/day.jsonl"
+    texts = [json.dumps({**GOOD, "actionid": n}) if n % 2 else "" for n in range(1, 6)]
+
+    def load():
+        loaded = jobs.ingest_action_files(spark, str(data), out=f"{tmp_path}/out")
+        return loaded.select("line_no", "actionid")
+
+    for start, end in ((0, 2), (2, 5)):
+        if as_folder:
+            write_file(data / name, texts[:end])
+        else:
+            fleets.write(data, action_lines=fleets.lines(texts, name)[start:end])
+        assert_rows(load(), [(n, n) for n in range(1, end + 1, 2)])
+    if as_folder:
+        write_file(data / name, texts[:1])
+        with pytest.raises(PySparkException, match="actions/day.jsonl is shorter"):
+            load()
+
+
+@pytest.mark.parametrize("feed", [None, STORED_LOG])
+def test_each_input_may_have_a_path_of_its_own(spark, tmp_path, feed):
+    write_file(tmp_path / "one [file].txt", [json.dumps(GOOD)])
+    fleets.write(
+        tmp_path / "other", user_lines=fleets.lines([fleets.report(3, "pump", "online", 6)])
+    )
+    paths = {
+        "action_path": "one [file].txt",
+        "status_path": f"file:{tmp_path}/other/user_lines.parquet",
+    }
+    pairs = jobs.file_window_join(spark, str(tmp_path), feed=feed, **paths)
+    assert_rows(pairs, [("signIn", "pump", 3, at(0), at(10))])
+
+
+def test_only_rejects_and_what_the_query_reads_are_staged(spark, tmp_path):
+    lines = fleets.lines([GOOD, {**GOOD, "deviceid": 1}, "null"])
+    jobs.file_having_filter(
+        spark, fleets.write(tmp_path, action_lines=lines), out=f"{tmp_path}/out"
+    )
+    staged = spark.read.parquet(f"{tmp_path}/out/action_records")
+    assert set(staged.columns) & set(ACTION.columns) == {"deviceid"}
+    assert_rows(staged.select("line_no", "deviceid"), [(None, 3), (3, None)])

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from chronofleet import jobs
 from chronofleet.operators.sequences import SUM, Sequences, running_totals
 from chronofleet.operators.skew import lookup_join, spread_join
-from chronofleet.sources.files import read_records
+from chronofleet.plans.catalog import NAMED_QUERIES
+from chronofleet.plans.queries import DEFAULTS
+from chronofleet.sources.files import read_records, stage_records
 from chronofleet.sources.messages import decode_messages
 from chronofleet.sources.records import ACTION
 from chronofleet.sources.tables import BROKER_MESSAGES
+from chronofleet.storage.folders import Location
+from chronofleet.storage.tables import KeyedTable
 
 REPORTS = [
     name
@@ -38,6 +42,24 @@ class TestReports:
         assert not re.search("Python|Pandas|Cartesian|NestedLoop", plans[name].result())
 
 
+@pytest.mark.parametrize("query", NAMED_QUERIES, ids=lambda query: query.name)
+def test_named_queries_plan_well_on_just_what_they_demand(spark, odd_dir, tmp_path, query):
+    folder, demand = Location(spark, tmp_path), query.demand(DEFAULTS)
+    inputs = [stage_records(odd_dir, record, folder, demand=demand) for record in query.inputs]
+    plan = plan_of(query.on_tables(*inputs, DEFAULTS))
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
+    assert "line_text" not in plan and re.search(r"PartitionFilters: .*= accepted", plan)
+    assert plan.split("\n\n")[0].count(" Exchange") <= 2
+
+
+def test_a_lookup_of_few_keys_asks_the_scan_for_their_buckets_only(spark, tmp_path):
+    table = KeyedTable(Location(spark, tmp_path), "id bigint", ["id"])
+    table.write(spark.range(1000), 0)
+    found = table.look_up(spark.range(998, 1001))
+    assert re.search(r"PushedFilters: \[In\(_bucket, \[\d+,\d+,\d+\]\)", plan_of(found))
+    assert found.count() == 2
+
+
 def test_scans_are_pruned_and_filtered(spark, odd_dir):
     periods = plan_of(jobs.device_status_periods(spark, odd_dir))
     assert "IsNotNull(deviceid)" in periods and "name:string" not in periods

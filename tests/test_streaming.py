@@ -4,22 +4,35 @@ import itertools
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from chronofleet import jobs
+from chronofleet.fleet import SHARED_DEVICEIDS
 from chronofleet.functions.time import MINUTE
+from chronofleet.jobs.timing import monitors
 from chronofleet.operators.windows import assign_window
 from chronofleet.sources.records import ACTION
 from chronofleet.sources.tables import stream_actions
 from chronofleet.storage.folders import Location
-from chronofleet.streaming.job import Feed, InputEndedError, StreamJob
+from chronofleet.streaming.job import ANY_DISORDER, STORED_LOG, Feed, InputEndedError, StreamJob
 from tests import fleets
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, exact_rows, plain, rows_of
 from tests.fleets import action, at, report
+from tests.test_restarts import forget_last_commits
 
 DAY_MINUTES = 24 * 60
+ORDERED_STREAMS = (
+    "live_over_aggregation",
+    "live_pattern_recognition",
+    "stream_user_sessions",
+    "stream_device_silence",
+    "stream_status_changes",
+    "stream_unanswered_links",
+)
 
 
 class RunningJob:
@@ -82,7 +95,7 @@ def test_a_silence_is_recorded_at_once_and_completed_later(spark, tmp_path):
     job = RunningJob(spark, tmp_path, jobs.stream_device_silence)
 
     def fleet_at(minutes):
-        return tick(minutes), online(minutes), tick(minutes + 1), online(minutes + 1)
+        return tick(minutes), online(minutes)
 
     assert_rows(job.after(tick(0, deviceid=1), *fleet_at(DAY_MINUTES)), [])
     assert_rows(job.after(*fleet_at(DAY_MINUTES + 5)), [(1, at(0), None)])
@@ -91,9 +104,16 @@ def test_a_silence_is_recorded_at_once_and_completed_later(spark, tmp_path):
 
 def test_a_session_closes_without_a_further_action_of_its_user(spark, tmp_path):
     job = RunningJob(spark, tmp_path, jobs.stream_user_sessions)
-    assert_rows(job.after(action(1, 1, 1, "raiseFault", 0), tick(9), tick(10)), [])
-    sessions = job.after(action(2, 1, 2, "reboot", 10), tick(19), tick(21), tick(22))
-    assert_rows(sessions, [(1, at(0), at(20), 2, 2, 1)])
+    assert_rows(job.after(action(1, 1, 1, "raiseFault", 0), tick(10)), [])
+    assert_rows(
+        job.after(action(2, 1, 2, "reboot", 10), action(3, 1, 1, "reboot", 10), tick(20)), []
+    )
+    assert_rows(job.after(tick(21)), [(1, at(0), at(20), 3, 2, 1)])
+
+
+def test_the_action_that_moves_the_watermark_closes_a_session(spark, tmp_path):
+    sessions = RunningJob(spark, tmp_path, jobs.stream_user_sessions).after(tick(0), tick(60))
+    assert_rows(sessions, [(9, at(0), at(10), 1, 1, 0)])
 
 
 def test_a_straggler_joins_the_first_open_delivery(spark, tmp_path):
@@ -104,7 +124,7 @@ def test_a_straggler_joins_the_first_open_delivery(spark, tmp_path):
         job.after(tick(1), feed=Feed(ends=True)),
         [(first_day, "+I", 9, 1), (second_day, "-U", 9, 1), (second_day, "+U", 9, 3)],
     )
-    with pytest.raises(StreamingQueryException, match="has ended"):
+    with pytest.raises(InputEndedError):
         job.after(tick(2), feed=Feed(ends=True))
 
 
@@ -132,7 +152,26 @@ def test_a_join_spreads_an_announced_device_from_its_first_run(spark, tmp_path):
     job = RunningJob(spark, tmp_path, jobs.live_regular_join)
     job.after(online(0), online(0, deviceid=8), feed=Feed(hot_devices=(9,)))
     assert job.after(*map(tick, range(20)), tick(0, deviceid=8), online(1)).count() == 41
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/join_spread/batch=0"), [(9, 2, 2)])
+    grids = spark.read.parquet(f"{tmp_path}/out/join_spread/batch=0")
+    assert_rows(grids, [(9, 2, 2), *[(deviceid, 4, 1) for deviceid in SHARED_DEVICEIDS]])
+
+
+def test_a_gateway_is_spread_although_the_first_backlog_hardly_has_it(spark, tmp_path):
+    job = RunningJob(spark, tmp_path, jobs.live_regular_join)
+    job.after(online(0, deviceid=1))
+    actions = [
+        tick(minutes, deviceid=1 if minutes % 3 == 0 else 100 + minutes) for minutes in range(90)
+    ]
+    assert job.after(*actions, online(1, deviceid=1)).count() == 60
+    state = spark.read.load(f"{tmp_path}/out/checkpoints/result", "statestore", joinSide="left")
+    partitions = rows_of(state.where("value.deviceid = 1").groupBy("partition_id").count())
+    assert len(partitions) > 1 and sum(count for _, count in partitions) == 30
+
+
+@pytest.mark.parametrize("name", ORDERED_STREAMS)
+def test_ordered_streams_keep_no_rows_in_a_state_store(spark, tmp_path, started_queries, name):
+    RunningJob(spark, tmp_path, getattr(jobs, name), Feed(ANY_DISORDER)).after(tick(0), online(0))
+    assert not any(query.lastProgress.stateOperators for query in started_queries)
 
 
 def test_a_backlog_of_known_disorder_is_worked_off_in_portions(spark, tmp_path, started_queries):
@@ -147,24 +186,29 @@ def test_a_backlog_of_known_disorder_is_worked_off_in_portions(spark, tmp_path,
 
 
 @pytest.mark.parametrize("ends", [True, False])
-def test_only_a_small_complete_input_gets_fewer_partitions(spark, tmp_path, started_queries, ends):
+def test_state_has_the_sessions_partitions_however_small_the_input(
+    spark, tmp_path, started_queries, ends
+):
     session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
     session.conf.set("spark.sql.shuffle.partitions", cores + 1)
     RunningJob(session, tmp_path, jobs.live_group_aggregation, Feed(ends=ends)).after(tick(0))
     (counts,) = started_queries[-1].lastProgress.stateOperators
-    assert counts.numShufflePartitions == (cores if ends else cores + 1)
+    assert counts.numShufflePartitions == cores + 1
 
 
-def test_an_ended_job_can_be_rerun_but_takes_no_more_input(spark, tmp_path):
+def test_an_ended_job_can_be_rerun_but_takes_no_more_input(spark, tmp_path, started_queries):
     data, out = tmp_path / "data", str(tmp_path / "out")
     fleets.write(data, broker_messages=fleets.messages([tick(0)]))
     for _ in range(2):
         assert_rows(jobs.live_tumbling_window(spark, str(data), out=out), [(at(0), at(10), 1)])
+    started_queries.clear()
     with pytest.raises(InputEndedError):
         jobs.live_tumbling_window(spark, str(data), out=out, feed=Feed())
     fleets.write(data, broker_messages=fleets.messages([tick(50)], first_id=2))
-    with pytest.raises(InputEndedError):
-        jobs.live_tumbling_window(spark, str(data), out=out)
+    for _ in range(2):
+        with pytest.raises(InputEndedError):
+            jobs.live_tumbling_window(spark, str(data), out=out)
+    assert not started_queries
 
 
 def test_a_polled_job_keeps_running_until_it_is_stopped(spark, tmp_path):
@@ -199,11 +243,26 @@ def test_a_filter_in_a_users_statement_does_not_hold_back_the_watermark(spark, t
         SELECT window.end, count(*) FROM actions
         WHERE event_name = 'reboot' GROUP BY window(rowtime, '1 hour')
     """
-    assert_rows(jobs.stream_view_sql(spark, data, statement=statement), [(at(60), 1)])
+    counts = jobs.stream_view_sql(spark, data, statement=statement, feed=Feed(ends=True))
+    assert_rows(counts, [(at(60), 1)])
+
+
+def test_a_statement_relates_records_across_1970_or_says_that_it_cannot(spark, tmp_path):
+    times = ("1969-12-31 23:59:00", "1970-01-01 00:01:00")
+    data = fleets.write(
+        tmp_path, device_actions=fleets.history([tick(0) | {"event_time": t} for t in times])
+    )
+    statement = "SELECT count(*) FROM actions GROUP BY window(rowtime, '10 minutes', '5 minutes')"
+    run = partial(jobs.stream_view_sql, spark, data, statement=statement)
+    assert_rows(run(), [(1,), (2,), (1,)])
+    with pytest.raises(StreamingQueryException, match="1969-12-31T23:59"):
+        run(feed=Feed())
+    assert_rows(run(feed=Feed(ends=True), drop_before_1970=True), [(2,), (1,)])
 
 
-def test_the_views_hold_every_record(spark, odd_dir):
-    reports = jobs.stream_view_sql(spark, odd_dir, statement="SELECT * FROM statuses")
+@pytest.mark.parametrize("feed", [STORED_LOG, Feed()])
+def test_the_views_hold_every_record(spark, odd_dir, feed):
+    reports = jobs.stream_view_sql(spark, odd_dir, statement="SELECT * FROM statuses", feed=feed)
     assert reports.columns == ["deviceid", "name", "status", "rowtime"]
     assert reports.count() == len(fleets.odd_fleet()["device_status"])
 
@@ -215,19 +274,38 @@ def test_windows_are_assigned_alike_on_a_stream(spark, tmp_path, odd_dir):
     assert_matches_sql(table.read(), "window_assign", odd_dir)
 
 
-def test_the_drop_monitor_counts_rows_and_not_partial_aggregates(spark, tmp_path):
-    portions = [[20, 35], [21, 21, 22, 31], [39, 40], [39, 41]]
-    log = [
-        message
-        for number, minutes in enumerate(portions)
-        for message in fleets.messages([tick(m) for m in minutes], first_id=100 * number)
-    ]
-    monitored = jobs.live_late_drop_monitor(
-        spark, fleets.write(tmp_path, broker_messages=log), portions=len(portions)
-    ).orderBy("batch_id")
-    figures = rows_of(monitored.select("actions", "counted", "dropped"))
-    assert figures == [(2, 2, 0), (4, 1, 3), (2, 2, 0), (2, 1, 1)]
-    assert rows_of(monitored.select("watermark"))[1:] == [(at(35),), (at(35),), (at(40),)]
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_the_drop_monitor_judges_each_arrival_by_those_before_it(spark, tmp_path, max_files):
+    # Minutes of event time and of arrival. Arrivals that tie don't make each other late.
+    files = [[(20, 0), (35, 1), (21, 2), (40, 3)], [(39, 3), (29, 3), (39, 4), (41, 4)]]
+    for file in files:
+        log = fleets.messages([tick(minutes) for minutes, _ in file])
+        data = fleets.write(
+            tmp_path, broker_messages=[(*m[:3], at(n)) for m, (_, n) in zip(log, file)]
+        )
+        time.sleep(0.02)
+    out = f"{tmp_path}/out"
+    report = jobs.live_late_drop_monitor(spark, data, out=out, feed=Feed(max_files=max_files))
+    assert_rows(report.groupBy().sum("actions", "counted", "dropped"), [(8, 5, 3)])
+    counts = spark.read.parquet(f"{out}/window_increments").groupBy("window_start").sum("counted")
+    assert_rows(counts, [(at(20), 1), (at(30), 2), (at(40), 2)])
+
+
+def test_the_drop_monitor_resumes_and_matches_a_watermark_in_arrival_order(
+    spark, fleet_dir, tmp_path
+):
+    statement = """
+        SELECT count(*), count(*) FILTER (window_end <= watermark) FROM (
+            SELECT time_bucket(INTERVAL 10 MINUTE, rowtime) + INTERVAL 10 MINUTE AS window_end,
+                   max(rowtime) OVER (
+                       ORDER BY received_at GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+                   ) AS watermark
+            FROM live_actions WHERE rowtime IS NOT NULL)
+    """
+    jobs.live_late_drop_monitor(spark, fleet_dir, out=str(tmp_path))
+    forget_last_commits(tmp_path)
+    report = jobs.live_late_drop_monitor(spark, fleet_dir, out=str(tmp_path))
+    assert_rows(report.groupBy().sum("actions", "dropped"), exact_rows(statement, fleet_dir))
 
 
 def test_the_drop_monitor_follows_a_running_feed(spark, tmp_path):
@@ -240,10 +318,22 @@ def test_the_drop_monitor_follows_a_running_feed(spark, tmp_path):
 def test_lag_is_processing_time_less_event_time(spark, tmp_path):
     log = fleets.messages([tick(0), tick(10), b"not JSON"])
     lag = jobs.live_processing_lag(spark, fleets.write(tmp_path, broker_messages=log))
-    columns = ("processing_minute", "messages", "rejected", "min_lag_ms", "max_lag_ms")
-    ((minute, messages, rejected, least, greatest),) = rows_of(lag.select(*columns))
-    assert (messages, rejected, greatest - least) == (3, 1, 600_000)
-    assert minute <= at(0) + timedelta(milliseconds=greatest) < minute + MINUTE
+    minutes = plain(lag).to_pandas()
+    assert (minutes.messages.sum(), minutes.rejected.sum()) == (3, 1)
+    assert minutes.max_lag_ms.max() - minutes.min_lag_ms.min() == pytest.approx(600_000, abs=5000)
+    stamp = at(0) + timedelta(milliseconds=int(minutes.max_lag_ms.max()))
+    assert timedelta(0) <= stamp - minutes.processing_minute.min() < MINUTE
+
+
+def test_throughput_is_messages_over_the_time_that_they_took(spark, tmp_path, monkeypatch):
+    def two_seconds_per_message():
+        return F.timestamp_seconds(2 * F.col("message_id"))
+
+    monkeypatch.setattr(monitors, "_wall_clock", two_seconds_per_message)
+    log = fleets.messages([tick(0)] * 41, first_id=0)
+    lag = jobs.live_processing_lag(spark, fleets.write(tmp_path, broker_messages=log))
+    expected = [(30, 58_001, 30_000 / 58_001), (11, 20_001, 11_000 / 20_001)]
+    assert_rows(lag.select("messages", "busy_ms", "messages_per_second"), expected)
 
 
 @pytest.mark.parametrize("settings", [{"disorder": -MINUTE}, {"ends": True, "poll": MINUTE}])
