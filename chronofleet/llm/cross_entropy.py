@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from chronofleet.llm.arrays import offsets_of, owners, pack, reduce_rows, run_starts, unpack
 from chronofleet.llm.shards import store_shards, with_corpus_totals
-from chronofleet.llm.text import AT_PUNCTUATION, Words, fold_unicode, hash_strings, mix, ngram_hashes
+from chronofleet.llm.text import (
+    AT_PUNCTUATION,
+    Words,
+    fold_unicode,
+    hash_strings,
+    mix,
+    ngram_hashes,
+)
 from chronofleet.llm.workers import MEBIBYTE, portions
 from chronofleet.storage.scratch import materialize
 
@@ -163,7 +170,9 @@ def _count_ngrams(settings: NgramSettings, shard: dict) -> tuple[np.ndarray, np.
     return _tally(grams, grams.compress(np.repeat(shard["is_target"], np.diff(offsets)), axis=1))
 
 
-def _score(settings: NgramSettings, sizes: _Sizes, shard: dict, totals: np.ndarray) -> Iterator[dict]:
+def _score(
+    settings: NgramSettings, sizes: _Sizes, shard: dict, totals: np.ndarray
+) -> Iterator[dict]:
     tokens, offsets = _tokens(shard)
     grams = np.array(list(ngram_hashes(tokens, offsets, settings.order)))
     keys = np.sort(grams, axis=None)

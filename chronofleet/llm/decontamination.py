@@ -138,14 +138,18 @@ class _Phrases:
         items = owners(offsets_of(per_item)).astype(np.int32)
         starts = ranges(words.offsets[:-1], per_item).astype(np.int32)
         ids = benchmark["item_id"].combine_chunks()
-        return cls(words.vocabulary, words.slots, starts, lengths.astype(np.int32)[items], items, ids)
+        return cls(
+            words.vocabulary, words.slots, starts, lengths.astype(np.int32)[items], items, ids
+        )
 
     def search(self, index: FmIndex, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
         """The phrases that occur, with the first row and the number of their occurrences."""
         slots = pc.index_in(self.vocabulary, vocabulary).fill_null(-1).to_numpy()[self.slots]
         strangers = offsets_of(slots < 0)
         phrases = np.flatnonzero(strangers[self.starts] == strangers[self.starts + self.lengths])
-        rows, counts = index.search(slots + _FIRST_WORD, self.starts[phrases], self.lengths[phrases])
+        rows, counts = index.search(
+            slots + _FIRST_WORD, self.starts[phrases], self.lengths[phrases]
+        )
         return phrases[counts > 0], rows[counts > 0], counts[counts > 0]
 
 

@@ -78,7 +78,7 @@ class Incidence:
 
 @dataclass(frozen=True)
 class _Columns:
-    """A block by columns: shingle ``keys[i]`` is in the ``counts[i]`` rows from ``starts[i]`` on."""
+    """A block by columns: ``keys[i]`` is in the ``counts[i]`` rows from ``starts[i]`` on."""
 
     keys: np.ndarray
     starts: np.ndarray

@@ -121,4 +121,6 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         labels.select("doc_id", is_bad.alias("is_bad")), "doc_id"
     )
     judged = judge_urls(pages, fit_reputation(outcomes), URL_RULES)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_share", "bad_share_bound")
+    return judged.select(
+        "page_id", "host", "path", "rule", "verdict", "bad_share", "bad_share_bound"
+    )

@@ -200,7 +200,9 @@ def _choose_terms(sample: DataFrame, counts: DataFrame, bounds: Bounds) -> list[
         .limit(bounds.candidate_terms)
         .toArrow()
     )
-    candidates = candidates.filter(np.cumsum(candidates["toxic"].to_numpy()) <= bounds.candidate_uses)
+    candidates = candidates.filter(
+        np.cumsum(candidates["toxic"].to_numpy()) <= bounds.candidate_uses
+    )
     words = candidates["word"].combine_chunks()
     uses, offsets = _uses(sample.where("label"), words)
     text_of = owners(offsets)
@@ -245,7 +247,9 @@ def _weigh_spellings(
     """
     lexicon = FuzzyLexicon(terms)
     schema = pa.schema([("term", pa.int64()), ("edits", pa.int64())])
-    matched = annotate(counts, lambda w: dict(zip(schema.names, lexicon.match(w))), schema, ["word"])
+    matched = annotate(
+        counts, lambda w: dict(zip(schema.names, lexicon.match(w))), schema, ["word"]
+    )
     matched = materialize(matched.where(F.col("term") != NO_TERM))
     is_innocent = (F.col("edits") > 0) & (F.col("clean") >= F.col("toxic"))
     innocent = matched.where(is_innocent).orderBy(F.desc("clean"), "word")

@@ -40,7 +40,9 @@ def brute_force(rows: list[tuple], is_target, settings: NgramSettings) -> list[t
                 chance = 1 / (len(known) + 2)
                 for gram in event:
                     hits, tries = (total[key] - left_out[key] for key in (gram, (*gram[:-1], None)))
-                    chance = (hits + settings.prior_weight * chance) / (tries + settings.prior_weight)
+                    chance = (
+                        hits + settings.prior_weight * chance
+                    ) / (tries + settings.prior_weight)
                 bits -= math.log2(chance)
             yield bits / len(own)
 
@@ -54,7 +56,9 @@ def test_losses_are_exact_and_favour_the_targets_kind(spark, settings):
     kinds = SYLLABLES[:3], SYLLABLES[1:5]
     rows = [(n, prose(rng, 80, kinds[n % 2])) for n in range(80)] + odd_rows()
     docs = with_clashes(documents(spark, rows))
-    found = rows_of(cross_entropy_difference(docs, F.col("doc_id").isin(*range(0, 80, 4)), settings, 4000))
+    found = rows_of(
+        cross_entropy_difference(docs, F.col("doc_id").isin(*range(0, 80, 4)), settings, 4000)
+    )
     expected = brute_force(rows, lambda doc_id: doc_id in range(0, 80, 4), settings)
 
     def in_order(scores):

@@ -24,7 +24,11 @@ def benchmark(spark, items):
 
 
 @settings(deadline=None)
-@given(st.lists(SYMBOLS), st.integers(1, 30), st.lists(st.lists(SYMBOLS, min_size=1, max_size=4), min_size=1))
+@given(
+    st.lists(SYMBOLS),
+    st.integers(1, 30),
+    st.lists(st.lists(SYMBOLS, min_size=1, max_size=4), min_size=1),
+)
 def test_the_index_locates_every_occurrence(part, repeats, phrases):
     symbols = [*part * repeats, 70_000]
     index, lengths = FmIndex(np.array(symbols)), np.array([len(phrase) for phrase in phrases])
@@ -79,13 +83,21 @@ def test_findings_are_exact_for_any_shards_and_blocks(spark, shard_bytes, block_
 
 
 def test_passages_are_cut_out_and_nothing_else_changes(spark):
-    texts = ["Él dijo: one two three. Fin", "one two three!", "one one two three two three", "one two", None]
+    texts = [
+        "Él dijo: one two three. Fin",
+        "one two three!",
+        "one one two three two three",
+        "one two",
+        None,
+    ]
     docs = with_clashes(documents(spark, list(enumerate(texts)))).withColumn("size", F.lit(-1))
     items = benchmark(spark, [(1, "one two three")])
     cleaned = remove_contamination(docs, items, updates={"size": F.length("text")})
     assert cleaned.columns == docs.columns
     expected = [(0, "Él dijo: . Fin", 14), (3, "one two", -1), (4, None, -1)]
-    assert_rows(cleaned.select("doc_id", "text", "size", "spans"), [(*r, "spans") for r in expected])
+    assert_rows(
+        cleaned.select("doc_id", "text", "size", "spans"), [(*r, "spans") for r in expected]
+    )
 
 
 def test_empty_tables(spark):

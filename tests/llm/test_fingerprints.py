@@ -33,7 +33,9 @@ def test_fingerprints_are_equal_just_where_the_terms_in_the_band_are(any_spark):
     rows = corpus()
     docs = with_clashes(documents(any_spark, rows))
     frequencies = Counter(term for _, text in rows for term in terms(text))
-    band = {t for t, count in frequencies.items() if BAND[0] <= math.log(len(rows) / count) <= BAND[1]}
+    band = {
+        t for t, count in frequencies.items() if BAND[0] <= math.log(len(rows) / count) <= BAND[1]
+    }
     lexicon = build_lexicon(docs, BAND)
     assert lexicon.count() == len(band)
 
@@ -50,7 +52,9 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
     prints = dict(rows_of(fingerprint_texts(docs, build_lexicon(docs, BAND))))
     pairs = [(0, 100), (0, 101), (0, 102), (0, 2), (0, -1), (-1, -2)]
     both = frame(spark, [(prints[a], prints[b]) for a, b in pairs], a=pa.string(), b=pa.string())
-    same, light, heavy, other, empty, both_empty = (v for (v,) in rows_of(both.select(likeness("a", "b"))))
+    same, light, heavy, other, empty, both_empty = (
+        v for (v,) in rows_of(both.select(likeness("a", "b")))
+    )
     assert same == both_empty == 1 and same > light > heavy > other >= empty == 0
 
 

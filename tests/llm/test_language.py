@@ -44,17 +44,27 @@ def test_held_out_texts_are_identified(spark):
     assert model.languages == list(syllables)
 
     docs = with_clashes(labelled(spark, [*rows[240:], *odd, (-9, "ꙮ", None)]))
-    found = rows_of(identify_language(docs, model).select("doc_id", "text", "lang_pred", "score", "ambiguous"))
+    found = rows_of(
+        identify_language(docs, model).select("doc_id", "text", "lang_pred", "score", "ambiguous")
+    )
     assert len(found) == docs.count() and all(0 <= row[3] <= 1 for row in found)
     assert {row[:3] for row in found if not row[4]} >= set(rows[240:])
     for doc_id, text, lang, score, is_ambiguous in found:
         has_letter = any(letter.isalpha() for letter in text or "")
-        assert (lang in syllables) if has_letter else (lang, score, is_ambiguous) == ("und", 0, True)
+        assert (lang in syllables) if has_letter else (
+            lang,
+            score,
+            is_ambiguous,
+        ) == ("und", 0, True)
         assert is_ambiguous or doc_id != -9
 
 
-@pytest.mark.parametrize(("known", "expected"), [([], ("und", 0, True)), ([(1, "ba", "x")], ("x", 1, False))])
+@pytest.mark.parametrize(
+    ("known", "expected"), [([], ("und", 0, True)), ([(1, "ba", "x")], ("x", 1, False))]
+)
 def test_with_no_language_or_one(spark, known, expected):
     model = fit_language_model(labelled(spark, known))
-    assert_rows(identify_language(labelled(spark, [(2, "de", None)]), model), [(2, "de", None, *expected)])
+    assert_rows(
+        identify_language(labelled(spark, [(2, "de", None)]), model), [(2, "de", None, *expected)]
+    )
     assert_rows(identify_language(labelled(spark, []), model), [])

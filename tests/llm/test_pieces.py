@@ -35,7 +35,9 @@ def unigram_model(byte_fallback: bool) -> PieceModel:
 
 @pytest.fixture(scope="module", params=["bpe", "unigram", "unigram without bytes"])
 def model(request) -> PieceModel:
-    return PieceModel.load() if request.param == "bpe" else unigram_model(request.param == "unigram")
+    return PieceModel.load() if request.param == "bpe" else unigram_model(
+        request.param == "unigram"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +74,9 @@ def test_decoding_is_defined_for_any_ids(spark):
     model = PieceModel.load()
     the, lone_byte = model.ids[" the"], model.byte_ids[0xC3]
     lists = [None, [], [1, the, the, 2], [the, lone_byte], [the, None, -5, 10**6]]
-    encoded = frame(spark, [(ids, "old") for ids in lists], piece_ids=pa.list_(pa.int32()), text=pa.string())
+    encoded = frame(
+        spark, [(ids, "old") for ids in lists], piece_ids=pa.list_(pa.int32()), text=pa.string()
+    )
     texts = [None, "", "the the", "the\ufffd", "the" + " ⁇ " * 3]
     assert_rows(decode_pieces(encoded, model).select("text"), [(text,) for text in texts])
 

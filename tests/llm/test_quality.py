@@ -17,7 +17,9 @@ def test_an_interaction_is_found_that_single_features_cannot_express():
     is_good = (features[:, 1] > 0) != (features[:, 3] > 0.5)
 
     def fitted(interactions):
-        model = AdditiveModel.fit(features[:3000], is_good[:3000], Boosting(interactions=interactions))
+        model = AdditiveModel.fit(
+            features[:3000], is_good[:3000], Boosting(interactions=interactions)
+        )
         return model, np.mean((model.chances(features[3000:]) > 0.5) == is_good[3000:])
 
     (_, alone), (model, paired) = fitted(0), fitted(1)
@@ -38,7 +40,13 @@ def test_junk_is_told_from_prose_in_held_out_texts(spark):
     spoil = [str.upper, lambda text: text.replace(" ", " ## "), lambda text: text[:20] * 30]
     texts = [prose(rng, rng.randint(20, 200)) for _ in range(400)]
     rows = [(n, text if n % 4 else spoil[n % 3](text)) for n, text in enumerate(texts)]
-    known = [(n, int(n % 4 > 0)) for n in range(300)] + [(1, 1), (2, 0), (None, 1), (-1, 1), (-5, None)]
+    known = [(n, int(n % 4 > 0)) for n in range(300)] + [
+        (1, 1),
+        (2, 0),
+        (None, 1),
+        (-1, 1),
+        (-5, None),
+    ]
     docs = with_clashes(documents(spark, rows + odd_rows()))
     model = fit_quality_model(docs, labels(spark, "quality", known), max_training_rows=250)
     scored = rows_of(score_quality(docs, model).select("doc_id", "text", "score", "predicted"))

@@ -81,5 +81,7 @@ def test_without_labels_only_the_seeds_are_known(spark):
     nothing, docs = documents(spark, []), documents(spark, [(1, "you glorp"), (2, None)])
     for seeds, verdict in (([], 0), (["Glorp"], 1)):
         model = fit_toxicity_model(nothing, labels(spark, "toxic", []), seeds)
-        assert_rows(score_toxicity(docs, model).select("doc_id", "predicted"), [(1, verdict), (2, 0)])
+        assert_rows(
+            score_toxicity(docs, model).select("doc_id", "predicted"), [(1, verdict), (2, 0)]
+        )
     assert_rows(score_toxicity(nothing, model), [])

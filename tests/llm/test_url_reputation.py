@@ -15,7 +15,9 @@ def pages(spark, urls):
 
 
 def reputation_from(spark, tallies: dict[str, tuple[int, int]]):
-    rows = [(f"http://{host}/", n < bad) for host, (bad, seen) in tallies.items() for n in range(seen)]
+    rows = [
+        (f"http://{host}/", n < bad) for host, (bad, seen) in tallies.items() for n in range(seen)
+    ]
     rows += [(None, True), ("no scheme", True), ("http://unlabelled.test", None)]
     return fit_reputation(frame(spark, rows, url=pa.string(), is_bad=pa.bool_()))
 
@@ -23,7 +25,13 @@ def reputation_from(spark, tallies: dict[str, tuple[int, int]]):
 def test_urls_are_split_and_the_longest_rule_decides(spark):
     long_path = "/" + "x" * 100_000
     cases = [
-        ("https://A.Example.NET/en/Page?q=/de/#top", "a.example.net", "/en/Page", "example.net/en/", "allow"),
+        (
+            "https://A.Example.NET/en/Page?q=/de/#top",
+            "a.example.net",
+            "/en/Page",
+            "example.net/en/",
+            "allow",
+        ),
         ("https://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("https://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("https://myexample.net/en/", "myexample.net", "/en/", "net/", "block"),
