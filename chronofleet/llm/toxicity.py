@@ -11,22 +11,37 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronofleet.llm.arrays import as_lists, count_pairs, from_blobs, offsets_of, owners, ranges
+from chronofleet.llm.arrays import (
+    as_lists,
+    count_pairs,
+    from_blobs,
+    offsets_of,
+    owners,
+    ranges,
+    reduce_rows,
+)
 from chronofleet.llm.fuzzy_lexicon import NO_TERM, FuzzyLexicon
-from chronofleet.llm.text import AT_PUNCTUATION, Words, fold_unicode
+from chronofleet.llm.text import AT_PUNCTUATION, Words, fold_unicode, mix
 from chronofleet.llm.training import fit_logistic, labelled_sample
 from chronofleet.llm.workers import MEBIBYTE, annotate, map_portions
 from chronofleet.storage.scratch import materialize, scratch_scope
 
 _PORTION_BYTES = 6 * MEBIBYTE
 # Before any labels, one plain use of a certain term is an even chance.
-_PRIOR_CALIBRATION = np.array([4 / np.log(2), -4.0])
+_PRIOR_CALIBRATION = np.array([4 / np.log(2), 0.0, -4.0])
+# Evidence per word is scaled to a text of this many words, and no text counts as shorter.
+_USUAL_WORDS = 100
 # Choosing terms: a toxic text counts this much less for each chosen term that it already has,
 # and a term must explain more than this many toxic texts beyond the clean ones that it is in.
 _EXPLAINED, _LEAST_GAIN = 0.4, 1.5
 _TERM_COUNTS = pa.schema([("word", pa.string()), ("toxic", pa.int64()), ("clean", pa.int64())])
 _EVIDENCE = pa.schema(
-    [("evidence", pa.float64()), ("n_matches", pa.int64()), ("n_quoted", pa.int64())]
+    [
+        ("evidence", pa.float64()),
+        ("density", pa.float64()),
+        ("n_matches", pa.int64()),
+        ("n_quoted", pa.int64()),
+    ]
 )
 
 
@@ -65,13 +80,14 @@ class ToxicityModel:
     """``weights`` has a row per term, and a column for its use with 0, 1 and 2 edits.
 
     ``innocent_words`` are ordinary words that only look like misspelled terms. ``calibration``
-    is the slope and the intercept that turn the logarithm of the evidence into log odds.
+    turns the logarithms of the evidence and of its density into log odds: two slopes and an
+    intercept.
     """
 
     terms: list[str]
     weights: np.ndarray
     innocent_words: Sequence[str] = ()
-    calibration: tuple[float, float] = tuple(_PRIOR_CALIBRATION)
+    calibration: tuple[float, ...] = tuple(_PRIOR_CALIBRATION)
     context: Context = Context()
 
 
@@ -98,9 +114,10 @@ def fit_toxicity_model(
     seeds = _words(pa.array(seed_terms, pa.string()))[1].vocabulary.to_pylist()
     terms = list(dict.fromkeys([*seeds, *_choose_terms(sample, counts, bounds)]))
     model = ToxicityModel(terms, *_weigh_spellings(terms, counts, bounds), context=context)
-    weighed = _with_evidence(sample, model).groupBy("doc_id", "label").agg(F.max("evidence"))
-    _, is_toxic, evidence = weighed.toArrow().sort_by("doc_id").columns
-    fitted = fit_logistic(np.log1p(evidence.to_numpy()), is_toxic.to_numpy(), _PRIOR_CALIBRATION)
+    weighed = _with_evidence(sample, model).groupBy("doc_id", "label").max("evidence", "density")
+    _, is_toxic, *inputs = weighed.toArrow().sort_by("doc_id").columns
+    inputs = np.log1p(np.column_stack([column.to_numpy() for column in inputs]))
+    fitted = fit_logistic(inputs, is_toxic.to_numpy(), _PRIOR_CALIBRATION)
     return replace(model, calibration=tuple(fitted))
 
 
@@ -108,12 +125,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     """Add ``score``, the chance that a text is toxic, and ``predicted``: 1 from ``threshold`` up.
 
     ``n_matches`` counts the words that match a term, ``n_quoted`` those of them that are quoted
-    or reported, and ``evidence`` is the sum of their weights. Only the text counts, whole and of
-    any length; a null or empty one scores like any text without matches. Every row is kept, also
-    if repeated, and columns with the new names are replaced.
+    or reported. ``evidence`` is the sum of their weights, and ``density`` sets that against the
+    text's length. Only the text counts, whole and of any length; a null or empty one scores like
+    any text without matches. Every row is kept, also if repeated, and columns with the new names
+    are replaced.
     """
-    slope, intercept = map(float, model.calibration)
-    score = 1 / (1 + F.exp(-slope * F.log1p("evidence") - intercept))
+    by_evidence, by_density, intercept = map(float, model.calibration)
+    log_odds = by_evidence * F.log1p("evidence") + by_density * F.log1p("density") + intercept
+    score = 1 / (1 + F.exp(-log_odds))
     predicted = (score >= threshold).cast("int")
     return _with_evidence(docs, model).withColumns({"score": score, "predicted": predicted})
 
@@ -141,8 +160,10 @@ def _with_evidence(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         factors, is_mentioned = _context_factors(texts, words, matches, model.context)
         weights = model.weights[terms[slots], edits[slots]] * factors
         text_of = np.searchsorted(words.offsets, matches, "right") - 1
+        evidence = np.bincount(text_of, weights, len(texts))
         return {
-            "evidence": np.bincount(text_of, weights, len(texts)),
+            "evidence": evidence,
+            "density": evidence * _USUAL_WORDS / np.maximum(words.counts, _USUAL_WORDS),
             "n_matches": np.bincount(text_of, minlength=len(texts)),
             "n_quoted": np.bincount(text_of[is_mentioned], minlength=len(texts)),
         }
@@ -191,7 +212,8 @@ def _choose_terms(sample: DataFrame, counts: DataFrame, bounds: Bounds) -> list[
 
     A rare word can be in toxic texts alone by chance, or because one of them has many copies.
     It is left out because the real terms of those texts are chosen first, and leave little to
-    explain.
+    explain. Real terms can be left out for the same reason, so those are added that are in too
+    many unrelated toxic texts for chance.
     """
     surplus = F.col("toxic") - F.col("clean")
     candidates = (
@@ -211,13 +233,29 @@ def _choose_terms(sample: DataFrame, counts: DataFrame, bounds: Bounds) -> list[
     chosen = []
     while len(chosen) < bounds.terms and gains.max(initial=0) > _LEAST_GAIN:
         best = gains.round(6).argmax()
-        chosen.append(words[best].as_py())
+        chosen.append(best)
         texts = text_of[uses == best]
         affected = ranges(offsets[texts], np.diff(offsets)[texts])
         np.subtract.at(gains, uses[affected], (1 - _EXPLAINED) * unexplained[text_of[affected]])
         unexplained[texts] *= _EXPLAINED
         gains[best] = 0
-    return chosen
+    beyond_chance = _unrelated_texts(uses, offsets, len(words)) - 2 * candidates["clean"].to_numpy()
+    chosen += list(np.flatnonzero(beyond_chance >= _texts_beyond_chance(counts)))
+    return [words[number].as_py() for number in dict.fromkeys(chosen)][: bounds.terms]
+
+
+def _unrelated_texts(uses: np.ndarray, offsets: np.ndarray, words: int) -> np.ndarray:
+    """Per word, its texts. Near copies have the same lowest word hash, and count once."""
+    lowest = reduce_rows(mix(uses.astype(np.uint64) + 1), offsets, np.minimum, np.uint64)
+    families = (lowest >> 33).view(np.int64)[owners(offsets)]
+    return np.bincount(count_pairs(uses, families)[0], minlength=words)
+
+
+def _texts_beyond_chance(counts: DataFrame) -> float:
+    """By chance, one word in ten such vocabularies would be in this many texts, all toxic."""
+    totals = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
+    words, toxic, clean = (total or 1 for total in totals)
+    return np.log(10 * words) / np.log1p(clean / toxic)
 
 
 def _uses(docs: DataFrame, listed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
