@@ -2,18 +2,36 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronofleet.llm.arrays import as_lists
 from chronofleet.llm.pieces import Gains, PieceModel
 
 LONGEST_WORD = 256
+END_OF_WORD = "\0"
 _MOST_PIECES = 1_000_000
+# The first of the code points that no text may hold, and their number.
+_SURROGATES, _SURROGATE_COUNT = 0xD800, 0x800
+
+
+def pack_ids(ids: list[int]) -> str:
+    """A character per id. Texts are much cheaper to extend and to shuffle than arrays."""
+    return "".join(chr(n + 1 + _SURROGATE_COUNT * (n + 1 >= _SURROGATES)) for n in ids)
+
+
+def unpack_words(packed: str) -> pa.ListArray:
+    """The ids of several words, each of which is packed and followed by ``END_OF_WORD``."""
+    codes = np.frombuffer(packed.encode("utf-32-le"), "<i4")
+    ends, codes = np.flatnonzero(codes == 0), codes[codes != 0]
+    codes[codes >= _SURROGATES] -= _SURROGATE_COUNT
+    return as_lists(codes - 1, np.append(0, ends - np.arange(len(ends))))
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the ``piece_ids`` of each ``word``, four big-endian bytes each. Rows must be distinct.
+    """Add the ``piece_ids`` of each ``word``, packed as by ``pack_ids``. Rows must be distinct.
 
     Every substring up to the length of the longest piece is joined to the piece table. The
     matches are the edges of the word's lattice, over which ``aggregate`` folds the Viterbi
@@ -40,7 +58,7 @@ def _edges(words: DataFrame, model: PieceModel, gains: Gains) -> DataFrame:
         pa.table(
             {
                 "piece": list(gains.of_piece),
-                "ids": [_packed([model.ids[piece]]) for piece in gains.of_piece],
+                "ids": [pack_ids([model.ids[piece]]) for piece in gains.of_piece],
                 "gain": pa.array(gains.of_piece.values(), gain_type),
             }
         )
@@ -99,20 +117,18 @@ def _best_path(edges: Column, model: PieceModel, gains: Gains) -> Column:
         return F.when(is_last, finished).otherwise(state(paths["cells"], best_with(by_piece)))
 
     score_type, nothing = ("array<bigint>", F.array()) if model.is_bpe else ("double", F.lit(0))
-    cell_type = f"struct<score: {score_type}, reach: int, ids: binary>"
-    origin = state(F.array(cell(nothing, F.lit(0), F.lit(b""))), F.lit(None))
+    cell_type = f"struct<score: {score_type}, reach: int, ids: string>"
+    origin = state(F.array(cell(nothing, F.lit(0), F.lit(""))), F.lit(None))
     origin = origin.cast(f"struct<cells: array<{cell_type}>, best: {cell_type}>")
     return F.element_at(F.aggregate(edges, origin, relax)["cells"], -1)["ids"]
 
 
-def _packed(ids: list[int]) -> bytes:
-    return b"".join(number.to_bytes(4, "big") for number in ids)
-
-
 def _spelled_out(character: Column, model: PieceModel) -> Column:
     """The ids for a character without a piece: those of its up to four bytes, or the unknown id."""
     if model.byte_ids is None:
-        return F.lit(_packed([model.unknown_id]))
-    codes = [F.conv(F.substring(F.hex(character), at, 2), 16, 10).cast("int") for at in (1, 3, 5, 7)]
-    ids = [F.substring(F.lit(_packed(model.byte_ids)), 4 * code + 1, 4) for code in codes]
-    return F.concat(*[F.coalesce(number, F.lit(b"")) for number in ids])
+        return F.lit(pack_ids([model.unknown_id]))
+    codes = [
+        F.conv(F.substring(F.hex(character), at, 2), 16, 10).cast("int") for at in (1, 3, 5, 7)
+    ]
+    ids = [F.substring(F.lit(pack_ids(model.byte_ids)), code + 1, 1) for code in codes]
+    return F.concat_ws("", *ids)

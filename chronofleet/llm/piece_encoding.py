@@ -13,19 +13,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronofleet.llm.arrays import as_lists, from_blobs, offsets_of, pack, unpack
-from chronofleet.llm.lattice import LONGEST_WORD, segment_words
-from chronofleet.llm.pieces import PieceModel
+from chronofleet.llm.arrays import as_lists, offsets_of, pack, unpack
+from chronofleet.llm.lattice import END_OF_WORD, LONGEST_WORD, segment_words, unpack_words
+from chronofleet.llm.pieces import SPACE_MARK, PieceModel
 from chronofleet.llm.shards import store_shards
 from chronofleet.llm.text import hash_strings
 from chronofleet.llm.workers import MEBIBYTE, annotate, map_batches, portions
 
 # As many shards share their words as there are buckets, so a bucket holds about a shard's worth.
 _BUCKETS = 256
-_WORDS_PER_TASK = 100_000
+_WORDS_PER_TASK = 75_000
 _WORDS_PER_BATCH = 250_000
 _SHARDS = pa.schema(
     [
@@ -33,9 +33,9 @@ _SHARDS = pa.schema(
         ("text_hashes", pa.list_(pa.int64())),
         ("word_counts", pa.binary()),
         ("slots", pa.binary()),
-        ("buckets", pa.binary()),
+        ("listed_slots", pa.binary()),
         ("n_words", pa.int64()),
-        ("words", pa.list_(pa.list_(pa.string()))),
+        ("words", pa.list_(pa.string())),
         ("overlong_words", pa.list_(pa.string())),
     ]
 )
@@ -87,21 +87,29 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _describe(model: PieceModel, docs: pa.RecordBatch) -> dict:
-    """A shard, with its words listed by bucket. Overlong words form a last bucket that stays."""
+    """A shard, with its words listed by bucket. Overlong words form a last bucket that stays.
+
+    A bucket's words are sorted, so that they compress well, and joined by a mark that
+    normalisation has removed from them.
+    """
     words, slots, word_counts = model.split(docs["text"])
+    pa.default_memory_pool().release_unused()
+    slots = pack(slots)
     buckets = (hash_strings(words) % _BUCKETS).astype(np.int16)
     buckets[pc.utf8_length(words).to_numpy() > LONGEST_WORD] = _BUCKETS
     offsets = offsets_of(np.bincount(buckets, minlength=_BUCKETS + 1))
-    by_bucket = as_lists(words.take(np.argsort(buckets, kind="stable")), offsets).to_pylist()
+    order = pc.sort_indices(words).to_numpy()
+    order = order[np.argsort(buckets[order], kind="stable")]
+    by_bucket = as_lists(words.take(order), offsets)
     return {
         "doc_ids": docs["doc_id"].to_pylist(),
         "text_hashes": docs["text_hash"].to_pylist(),
         "word_counts": pack(word_counts),
-        "slots": pack(slots),
-        "buckets": pack(buckets),
+        "slots": slots,
+        "listed_slots": pack(order),
         "n_words": len(words),
-        "words": by_bucket[:_BUCKETS],
-        "overlong_words": by_bucket[_BUCKETS],
+        "words": pc.binary_join(by_bucket[:_BUCKETS], SPACE_MARK).to_pylist(),
+        "overlong_words": by_bucket[_BUCKETS].as_py(),
     }
 
 
@@ -109,27 +117,35 @@ def _answers(shards: DataFrame, model: PieceModel) -> DataFrame:
     """Per shard, the packed ``piece_ids`` of its words, as they are listed."""
     listed = shards.agg(F.sum("n_words")).first()[0] or 0
     cores = shards.sparkSession.sparkContext.defaultParallelism
-    neighbourhood = F.col("shard") - F.col("shard") % _BUCKETS
+    tasks = max(cores, math.ceil(listed / _WORDS_PER_TASK))
+    neighbour = F.col("shard") % _BUCKETS
     # One number names the shard within its neighbourhood and the word's place in its list.
-    request = F.col("place") * _BUCKETS + (F.col("shard") % _BUCKETS).cast("int")
+    request = F.col("place") * _BUCKETS + neighbour.cast("int")
     words = (
         shards.select("shard", F.posexplode("words").alias("bucket", "words"))
-        .withColumn("bucket", neighbourhood + F.col("bucket"))
-        .repartition(max(cores, math.ceil(listed / _WORDS_PER_TASK)), "bucket")
-        .select("shard", "bucket", F.posexplode("words").alias("place", "word"))
-        .groupBy("word", "bucket")
+        .where(F.col("words") != "")
+        .withColumn("task", F.pmod(F.hash(F.col("shard") - neighbour), tasks) + F.col("bucket"))
+        .withColumn("bucket", F.col("shard") - neighbour + F.col("bucket"))
+        .repartitionById(tasks, "task")
+        .select("*", F.posexplode(F.split("words", SPACE_MARK)).alias("place", "word"))
+        .groupBy("word", "task", "bucket")
         .agg(F.collect_list(request).alias("requests"))
     )
     shard = F.col("bucket") - F.col("bucket") % _BUCKETS + F.col("request") % _BUCKETS
-    by_bucket = (
+
+    def joined_by(order: str) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct(order, "piece_ids")))
+        return F.array_join(in_order["piece_ids"], END_OF_WORD).alias("piece_ids")
+
+    return (
         segment_words(words, model)
-        .select("bucket", "piece_ids", F.explode("requests").alias("request"))
-        .groupBy("bucket", shard.alias("shard"))
-        .agg(F.sort_array(F.collect_list(F.struct("request", "piece_ids"))).alias("words"))
-        .select("shard", "bucket", "words.piece_ids")
+        .select("task", "bucket", "piece_ids", F.explode("requests").alias("request"))
+        .groupBy(shard.alias("shard"), "task", "bucket")
+        .agg(joined_by("request"))
+        .repartition("shard")
+        .groupBy("shard")
+        .agg(joined_by("bucket"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", "piece_ids")))["piece_ids"]
-    return by_bucket.repartition("shard").groupBy("shard").agg(F.flatten(in_order).alias("piece_ids"))
 
 
 def _assemble(model: PieceModel, verify: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -151,9 +167,7 @@ def _assemble(model: PieceModel, verify: bool, batches: Iterator[pa.RecordBatch]
 
 def _pieces_by_slot(model: PieceModel, shard: pa.StructScalar) -> pa.ListArray:
     overlong = [model.encode_word(word) for word in shard["overlong_words"].as_py()]
-    listed = pa.array(overlong, pa.list_(pa.int32()))
-    if shard["piece_ids"].is_valid:
-        ids, offsets = from_blobs(shard["piece_ids"].values, np.dtype(">i4"))
-        listed = pa.concat_arrays([as_lists(ids.astype(np.int32), offsets), listed])
-    slots_as_listed = np.argsort(unpack(shard["buckets"].as_py()), kind="stable")
-    return listed.take(np.argsort(slots_as_listed))
+    packed = shard["piece_ids"].as_py()
+    answered = unpack_words(packed + END_OF_WORD if packed else "")
+    listed = pa.concat_arrays([answered, pa.array(overlong, answered.type)])
+    return listed.take(np.argsort(unpack(shard["listed_slots"].as_py())))

@@ -27,7 +27,7 @@ from chronofleet.llm.workers import PORTION_BYTES, portions
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
 # SentencePiece's stand-in for a space, and how far it scores unknown characters below all pieces.
-_SPACE_MARK = "▁"
+SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 # A byte that UTF-8 never uses.
 _NO_TEXT = b"\xff"
@@ -97,7 +97,7 @@ class PieceModel:
     def ids(self) -> dict[str, int]:
         """The id of each piece that can match text."""
         return {
-            piece.piece.replace(_SPACE_MARK, " "): number
+            piece.piece.replace(SPACE_MARK, " "): number
             for number, piece in enumerate(self._proto.pieces)
             if piece.type == _Piece.NORMAL
         }
@@ -133,9 +133,9 @@ class PieceModel:
             is_cut[1:-1] = self._separable.take(_byte_pairs(content))
             is_cut[bounds] = True
             cuts = np.flatnonzero(is_cut)
-            words.append(as_blobs(content, cuts, pa.string()))
+            words.append(as_blobs(content, cuts, pa.string()).dictionary_encode())
             counts.append(np.diff(np.searchsorted(cuts, bounds)))
-        encoded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        encoded = pa.concat_arrays(words)
         return encoded.dictionary, encoded.indices.to_numpy(), np.concatenate(counts)
 
     @cached_property
@@ -153,7 +153,7 @@ class PieceModel:
             texts = pa.array(map(self._processor.normalize, texts.to_pylist()), pa.string())
         elif rules.add_dummy_prefix:
             texts = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", " "), texts, "")
-        texts = pc.replace_substring(texts, _SPACE_MARK, " ")
+        texts = pc.replace_substring(texts, SPACE_MARK, " ")
         if self.byte_ids is None:
             texts = pc.replace_substring_regex(texts, self._unknown_run, r"\1")
         return texts

@@ -97,12 +97,26 @@ def map_portions(
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         return compute(
-            batch[part] for batch in batches for part in portions(_sizes(batch["text"]), portion)
+            batch[part]
+            for batch in _at_least(portion // 4, batches)
+            for part in portions(_sizes(batch["text"]), portion)
         )
 
     return map_batches(docs, on_partition, schema)
 
 
+def _at_least(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join small batches; Spark cuts them by rows, however short the texts are."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= size:
+            yield pa.concat_batches(held) if len(held) > 1 else batch
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def map_batches(
     rows: DataFrame,
     compute: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]],
@@ -110,10 +124,13 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields an array per column of ``schema``."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(
-        lambda batches: (pa.record_batch(columns, schema) for columns in compute(batches)),
-        from_arrow_schema(schema),
-    )
+
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (pa.record_batch(columns, schema) for columns in compute(batches))
+        # The worker lives on, and would keep its peak while the JVM's stages need the memory.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(on_partition, from_arrow_schema(schema))
 
 
 def spare_name(rows: DataFrame) -> str:
