@@ -4,6 +4,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from chronofleet.llm import queries
+from chronofleet.llm.__main__ import main
 from chronofleet.llm.pieces import PieceModel
 from tests.compare import assert_rows, connect, plain, rows_of, run_sql
 
@@ -82,3 +83,8 @@ def test_every_row_gets_a_result(spark, fleet_dir, query, table, condition):
     statement = f"SELECT count(*), (SELECT count(*) FROM {table}) FROM result WHERE {condition}"
     found, expected = evaluate(statement, query(spark, fleet_dir), fleet_dir)
     assert found == expected
+
+
+def test_the_command_line_writes_a_querys_result(spark, fleet_dir, tmp_path):
+    main(["token_counts", "--data", fleet_dir, "--out", str(tmp_path)])
+    assert spark.read.parquet(f"{tmp_path}/result").columns == ["doc_id", "n_tokens"]
