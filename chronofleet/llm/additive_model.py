@@ -22,7 +22,7 @@ _RIDGE = 1.0
 @dataclass(frozen=True)
 class Boosting:
     bins: int = 32
-    rounds: int = 50
+    cycles: int = 50
     learning_rate: float = 0.05
     tree_depth: int = 2
     interactions: int = 6
@@ -64,11 +64,11 @@ class AdditiveModel:
     def _boost(
         self, terms: list[Term], bins: np.ndarray, labels: np.ndarray, boosting: Boosting
     ) -> None:
-        """Go round the terms, adding a small share of one shallow tree to each table in turn."""
+        """Cycle through the terms, adding a small share of one shallow tree to each table."""
         log_odds = self._log_odds(bins)
         cells = {term: self._cells(term, bins) for term in terms}
         self.tables.update({term: np.zeros(self._shape(term)) for term in terms})
-        for term in terms * boosting.rounds:
+        for term in terms * boosting.cycles:
             slopes, curvatures = self._histograms(term, cells[term], labels, sigmoid(log_odds))
             grow = partial(_tree, depth=boosting.tree_depth) if len(term) == 1 else _quadrants
             step = boosting.learning_rate * grow(slopes, curvatures)
