@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins over edges with the columns ``src`` and ``dst``.
 
 Intermediate results are written to the shared folder, so a lost executor costs only the
-step that is under way.
+step that is under way. They are removed once the result is stored.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chronofleet.operators.skew import Spread, spread_join
 from chronofleet.session import task_rows
-from chronofleet.storage.scratch import materialize
+from chronofleet.storage.scratch import materialize, materialize_result
 
 _STEPS_PER_CHECK = 8
 
@@ -72,6 +72,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of any shape by a constant factor. The passes are thus logarithmic in number and ever
     cheaper (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
+    return materialize_result(lambda: _contract_and_expand(edges), edges.sparkSession)
+
+
+def _contract_and_expand(edges: DataFrame) -> DataFrame:
     passes: list[_Contraction] = []
     edges = materialize(edges.select("src", "dst").distinct())
     while (edge_count := edges.count()) or not passes:
@@ -96,6 +100,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must be at least 0 and below 1, and the tolerance positive.")
+    return materialize_result(
+        lambda: _settled_scores(edges, damping, tolerance), edges.sparkSession
+    )
+
+
+def _settled_scores(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
     spread = Spread.measure(edges, outflow, "src")

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronofleet.functions.columns import quoted
 from chronofleet.session import broadcast_rows, shuffle_partitions, task_rows
 from chronofleet.storage.scratch import materialize
 
@@ -104,7 +105,7 @@ class Spread:
 
     def _to_cells(self, rows: DataFrame, cells: Column) -> DataFrame:
         with_grid = rows.join(F.broadcast(self.grids), self.key, "left")
-        in_cells = with_grid.select(*rows.columns, F.explode(cells).alias(_CELL))
+        in_cells = with_grid.select(*map(quoted, rows.columns), F.explode(cells).alias(_CELL))
         if rows.isStreaming:
             return in_cells
         # Adaptive execution sees only the input, and would merge small cells with many pairs.
@@ -165,7 +166,8 @@ def with_left_heavy(grids: DataFrame, key: str, values: Sequence[int]) -> DataFr
 
 def _salt(rows: DataFrame) -> Column:
     """A hash that also separates identical rows, yet is the same when a task is run again."""
-    return F.xxhash64(*rows.columns, F.spark_partition_id())
+    hashable = [quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    return F.xxhash64(*hashable, F.spark_partition_id())
 
 
 def spread_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -48,6 +48,8 @@ class Feed:
         max_files: The most input files that one micro-batch takes.
         hot_devices: Devices that a join should spread, besides the shared ones and those that
             its backlog shows as hot. Only a job's first run can take them into account.
+        max_file_age: How much older than the newest file one may be and still be read. The names
+            of all files of that age are held in memory, so a feed that runs for ever should set it.
     """
 
     disorder: timedelta = timedelta(0)
@@ -55,6 +57,7 @@ class Feed:
     poll: timedelta | None = None
     max_files: int | None = None
     hot_devices: tuple[int, ...] = ()
+    max_file_age: timedelta = timedelta(days=36_500)
 
     def __post_init__(self) -> None:
         if not timedelta(0) <= self.disorder <= ANY_DISORDER:
@@ -79,11 +82,12 @@ class InputEndedError(RuntimeError):
 
 def log_progress(progress: StreamingQueryProgress) -> None:
     log.info(
-        "%s: micro-batch %d read %d rows in %d ms.",
+        "%s: micro-batch %d read %d rows in %d ms, and left %d in state.",
         progress.sink.description,
         progress.batchId,
         progress.numInputRows,
         progress.batchDuration,
+        sum(operator.numRowsTotal for operator in progress.stateOperators),
     )
 
 
@@ -92,15 +96,14 @@ class StreamJob:
 
     Every query works off its backlog before the call that starts it returns. On a polled
     feed it then keeps running, and leaving the ``with`` block waits until a query stops.
-    Meanwhile ``on_progress`` hears of every micro-batch that had input, and a follower of an
-    output table gets the rows that are appended to it.
+    Meanwhile every micro-batch that had input is logged, and a follower of an output table
+    gets the rows that are appended to it.
     """
 
     def __init__(
         self,
         folder: Location,
         feed: Feed = STORED_LOG,
-        on_progress: Callable[[StreamingQueryProgress], None] = log_progress,
         followers: Mapping[str, BatchHandler] | None = None,
     ):
         self.spark = folder.spark
@@ -111,7 +114,6 @@ class StreamJob:
         self._inputs: list[tuple[Location, str]] = []
         self._followers = followers or {}
         self._running: list[StreamingQuery] = []
-        self._on_progress = on_progress
         self._last_reported: dict[uuid.UUID, int] = {}
 
     def __enter__(self) -> StreamJob:
@@ -129,8 +131,8 @@ class StreamJob:
                 query.stop()
 
     def reader(self, max_files: int | None) -> DataStreamReader:
-        """A reader of files that skips none for its age."""
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        seconds = self.feed.max_file_age // timedelta(seconds=1)
+        reader = self.spark.readStream.option("maxFileAge", f"{seconds}s")
         return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
     def read_text(self, location: Location) -> DataFrame:
@@ -224,18 +226,18 @@ class StreamJob:
         with temporary_settings(self.spark, _ROCKSDB_SETTINGS if rocksdb else {}, {}):
             return writer.start(checkpointLocation=(self.folder / "checkpoints" / name).path)
 
-    def report_progress(self, query: StreamingQuery) -> None:
-        """Tell ``on_progress`` of the micro-batches that a query has finished since last time."""
+    def _report_progress(self, query: StreamingQuery) -> None:
+        """Log the micro-batches that a query has finished since last time."""
         for progress in query.recentProgress:
             is_new = progress.batchId > self._last_reported.get(progress.id, -1)
             if is_new and progress.numInputRows:
                 self._last_reported[progress.id] = progress.batchId
-                self._on_progress(progress)
+                log_progress(progress)
 
     def _has_stopped(self, query: StreamingQuery) -> bool:
         """Wait up to a second for a query, raising its error if it has failed."""
         stopped = query.awaitTermination(1)
-        self.report_progress(query)
+        self._report_progress(query)
         return stopped
 
     def _drain(self, writer: DataStreamWriter, name: str) -> None:
