@@ -59,11 +59,16 @@ def _sizes(values: pa.Array) -> np.ndarray:
     return measure(values).fill_null(0).to_numpy()
 
 
+def _valid_text() -> Column:
+    """Spark lets a text hold any bytes; Arrow needs those that are not UTF-8 replaced."""
+    return F.make_valid_utf8(F.col("text").cast("string"))
+
+
 def annotate(
     rows: DataFrame,
     compute: Callable[..., dict],
     schema: pa.Schema,
-    inputs: Iterable[Column | str] = ("text",),
+    inputs: Iterable[str] = ("text",),
     portion: int = PORTION_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, replacing any of the same names.
@@ -84,6 +89,7 @@ def annotate(
     function = F.arrow_udf(on_batch, from_arrow_schema(schema)).asNondeterministic()
     computed = spare_name(rows)
     fields = {name: F.col(computed)[name] for name in schema.names}
+    inputs = [_valid_text() if name == "text" else name for name in inputs]
     return rows.withColumn(computed, function(*inputs)).withColumns(fields).drop(computed)
 
 
@@ -102,7 +108,7 @@ def map_portions(
             for part in portions(_sizes(batch["text"]), portion)
         )
 
-    return map_batches(docs, on_partition, schema)
+    return map_batches(docs.withColumn("text", _valid_text()), on_partition, schema)
 
 
 def _at_least(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -70,6 +70,14 @@ def test_counts_are_the_tokenizers(spark, model, rows):
     assert_rows(counted.select("doc_id", "n_tokens", "_working"), expected)
 
 
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark):
+    # A deliberately corrupted text, made up for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF' AS STRING) AS text")
+    model = unigram_model(True)
+    assert_rows(encode_pieces(docs, model, verify=True).select("decoded"), [("a\ufffd",)])
+    assert_rows(count_tokens(docs, model).select("n_tokens"), [(4,)])
+
+
 def test_decoding_is_defined_for_any_ids(spark):
     model = PieceModel.load()
     the, lone_byte = model.ids[" the"], model.byte_ids[0xC3]
