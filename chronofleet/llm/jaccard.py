@@ -32,7 +32,7 @@ from chronofleet.llm.rows import except_rows, listed_rows, row_key
 from chronofleet.llm.shards import store_shards, with_corpus_totals
 from chronofleet.llm.workers import MEBIBYTE
 from chronofleet.operators.graph import connected_components
-from chronofleet.operators.skew import spread_join
+from chronofleet.operators.skew import salted_join
 from chronofleet.session import shuffle_partitions
 from chronofleet.storage.scratch import materialize, materialize_result
 
@@ -141,20 +141,22 @@ def _components(docs: DataFrame, similarity: Similarity, block_shingles: int) ->
         nodes = materialize(
             rows.groupBy("digest", "n_shingles")
             .agg(
+                F.min("row").alias("node"),
                 F.min(first_row).alias("first"),
                 F.count("*").alias("copies"),
                 F.first("probes").alias("probes"),
             )
-            .withColumn("node", F.monotonically_increasing_id())
         )
         links = materialize(_multiply(texts, nodes, similarity, block_shingles))
-        settled = spread_join(rows.drop("probes"), materialize(_settle(nodes, links)), "digest")
+        settled = salted_join(rows.drop("probes"), _settle(nodes, links), "digest", "row")
         is_empty = F.col("n_shingles") == 0
         return settled.select(
             "doc_id",
             "text_hash",
             "n_shingles",
-            F.when(is_empty, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+            F.when(
+                is_empty, F.col("doc_id")
+            ).otherwise(F.col("first.doc_id")).alias("component_id"),
             F.when(is_empty, 0).otherwise(F.col("n_links")).alias("n_links"),
             (first_row == F.col("first")).alias("is_keeper"),
         )
@@ -163,7 +165,7 @@ def _components(docs: DataFrame, similarity: Similarity, block_shingles: int) ->
 
 
 def _with_probes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row with its set's ``digest`` and size, and those probes that any other row has."""
+    """Each numbered ``row`` with its set's ``digest`` and size, and the probes that others have."""
 
     def describe(docs: pa.RecordBatch) -> dict:
         sets = Incidence.of(docs["text"], similarity.width)
@@ -205,7 +207,8 @@ def _with_probes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     keyed = texts.select("doc_id", row_key()["text_hash"].alias("text_hash"), "text")
     shards = store_shards(keyed, describe, _SHARDS, 6 * MEBIBYTE)
     key_count = shards.agg(F.sum("n_keys")).first()[0] or 0
-    return with_corpus_totals(shards, count, choose, _PROBED, key_count)
+    probed = with_corpus_totals(shards, count, choose, _PROBED, key_count)
+    return probed.withColumn("row", F.monotonically_increasing_id())
 
 
 def _place(nodes: DataFrame, block_shingles: int) -> DataFrame:
@@ -215,35 +218,33 @@ def _place(nodes: DataFrame, block_shingles: int) -> DataFrame:
     probes keeps near copies together, so that few tiles are needed.
     """
     postings = nodes.select("node", F.explode("probes").alias("probe"))
-    leaders = materialize(
+    leaders = (
         postings.groupBy("probe")
         .agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
         .where(F.col("nodes") > 1)
     )
     led = materialize(
-        spread_join(postings, leaders, "probe")
+        salted_join(postings, leaders, "probe", "node")
         .groupBy("node")
-        .agg(F.min("leader").alias("leader"))
-        .join(nodes, "node")
+        .agg(F.min("leader").alias("leader"), F.collect_list("probe").alias("probes"))
+        .join(nodes.drop("probes"), "node")
     )
     # The least weight keeps a tile's matrix of overlaps no larger than a block.
     weight = F.greatest("n_shingles", F.lit(math.isqrt(block_shingles)))
     splits = led.groupBy("leader").agg(F.ceil(F.sum(weight) / block_shingles).alias("splits"))
     block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), F.col("splits")))
-    return materialize(spread_join(led, splits, "leader").withColumn("block", block))
+    return materialize(salted_join(led, splits, "leader", "node").withColumn("block", block))
 
 
 def _visits(placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each ``node``, every ``other`` block with one of its probes in a set of a fitting size."""
+    """For each ``node``, every ``other`` block with one of its probes in a set of fitting size."""
     size = F.col("n_shingles")
     postings = placed.select("node", "block", size, F.explode("probes").alias("probe"))
-    holders = materialize(
-        postings.groupBy("probe", F.col("block").alias("other")).agg(
-            F.min(size).alias("least"), F.max(size).alias("most"), F.count("*").alias("nodes")
-        )
+    holders = postings.groupBy("probe", F.col("block").alias("other")).agg(
+        F.min(size).alias("least"), F.max(size).alias("most"), F.count("*").alias("nodes")
     )
     return (
-        spread_join(postings, holders, "probe")
+        salted_join(postings, holders, "probe", "block")
         .where((F.col("other") != F.col("block")) | (F.col("nodes") > 1))
         .where(similarity.reached(size, F.col("least")) & similarity.reached(F.col("most"), size))
         .select("node", "other")
@@ -303,12 +304,22 @@ def _roots(size: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def _settle(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Per ``digest``: the ``first`` row of its component, and ``n_links`` over all tiles."""
-    edges = links.select(F.col("node").alias("src"), F.col("root").alias("dst"))
-    counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    components = materialize(connected_components(edges).join(counts, "node"))
-    members = components.join(nodes.select("node", "first"), "node")
-    firsts = materialize(members.groupBy("component").agg(F.min("first").alias("lowest")))
-    return nodes.join(spread_join(components, firsts, "component"), "node", "left").select(
+    linked = materialize(
+        links.groupBy("node").agg(F.min("root").alias("anchor"), F.sum("n_links").alias("n_links"))
+    )
+    # Most groups lie within one tile. Only nodes with several roots join the groups of tiles.
+    bridges = links.join(linked, "node").where(F.col("root") != F.col("anchor"))
+    joined = connected_components(bridges.select("root", "anchor").toDF("src", "dst"))
+    anchors = materialize(
+        linked.join(nodes, "node")
+        .groupBy("anchor")
+        .agg(F.min("first").alias("first"))
+        .join(joined.withColumnRenamed("node", "anchor"), "anchor", "left")
+    )
+    firsts = anchors.groupBy("component").agg(F.min("first").alias("lowest"))
+    lowest = salted_join(anchors, firsts, "component", "anchor").select("anchor", "lowest")
+    lowest = lowest.union(anchors.where(F.col("component").isNull()).select("anchor", "first"))
+    return nodes.join(salted_join(linked, lowest, "anchor", "node"), "node", "left").select(
         "digest",
         F.coalesce("lowest", "first").alias("first"),
         (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
