@@ -8,7 +8,9 @@ its transpose. It is computed in blocks, and only where a link is possible:
    size, any node that it links with has one of them as a probe too.
 3. Nodes that share probes are gathered in *blocks* of bounded size, and two blocks that share
    a probe make a *tile*.
-4. A task multiplies the two sides of a tile. It emits no pairs, just each node's number of
+4. Where near copies fill several blocks, those close to their centre are certain to link with
+   each other. They form a *clique*, within which no tiles are needed.
+5. A task multiplies the two sides of a tile. It emits no pairs, just each node's number of
    links and one edge towards its component.
 """
 
@@ -26,7 +28,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from chronofleet.llm.arrays import as_lists, offsets_of, pack, ranges, unpack
+from chronofleet.llm.arrays import (
+    as_lists,
+    from_blobs,
+    offsets_of,
+    pack,
+    ranges,
+    reduce_rows,
+    unpack,
+)
 from chronofleet.llm.incidence import Incidence
 from chronofleet.llm.rows import except_rows, listed_rows, row_key
 from chronofleet.llm.shards import store_shards, with_corpus_totals
@@ -229,22 +239,76 @@ def _place(nodes: DataFrame, block_shingles: int) -> DataFrame:
         .agg(F.min("leader").alias("leader"), F.collect_list("probe").alias("probes"))
         .join(nodes.drop("probes"), "node")
     )
+    return _in_blocks(led.withColumn("clique", F.lit(None).cast("bigint")), block_shingles)
+
+
+def _in_blocks(led: DataFrame, block_shingles: int) -> DataFrame:
+    """Deal the nodes of each ``leader`` and ``clique`` into as many ``parts`` as they fill."""
+    led = led.withColumn("group", F.xxhash64("leader", "clique"))
     # The least weight keeps a tile's matrix of overlaps no larger than a block.
     weight = F.greatest("n_shingles", F.lit(math.isqrt(block_shingles)))
-    splits = led.groupBy("leader").agg(F.ceil(F.sum(weight) / block_shingles).alias("splits"))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), F.col("splits")))
-    return materialize(salted_join(led, splits, "leader", "node").withColumn("block", block))
+    sizes = led.groupBy("group").agg(F.ceil(F.sum(weight) / block_shingles).alias("parts"))
+    part = F.pmod(F.xxhash64("node"), F.col("parts"))
+    dealt = {"part": part, "block": F.xxhash64("group", part)}
+    return materialize(salted_join(led, sizes, "group", "node").withColumns(dealt))
+
+
+def _with_texts(texts: DataFrame, placed: DataFrame, *columns: str) -> DataFrame:
+    key = F.struct("first.doc_id", "first.text_hash").alias("row_key")
+    return listed_rows(texts, placed.select(key, "node", "block", *columns))
+
+
+def _with_cliques(
+    texts: DataFrame, placed: DataFrame, similarity: Similarity, block_shingles: int
+) -> DataFrame:
+    """Move the nodes near the centre of each large group to blocks of their own ``clique``.
+
+    The centre is the shingles that most of one block have. Two sets share all of it but what
+    either lacks, and add to it no more than their extras. So they link if each would link with
+    a set that differs from the centre as much as it does itself, but in other shingles.
+    """
+    crowded = placed.where(F.col("parts") > 1)
+    if crowded.isEmpty():
+        return placed
+
+    def centre_of(block: pa.Table) -> pa.Table:
+        sets = Incidence.of(block["text"], similarity.width)
+        shingles, counts = np.unique(sets.shingles, return_counts=True)
+        centre = shingles[2 * counts > len(block)].tobytes()
+        return pa.table({"leader": block["leader"][:1], "centre": [centre]})
+
+    def near_centre(block: pa.Table, own: pa.Table) -> pa.Table:
+        sets = Incidence.of(block["text"], similarity.width)
+        centre = from_blobs(own["centre"], np.uint64)[0]
+        shared = reduce_rows(np.isin(sets.shingles, centre), sets.offsets, dtype=np.int64)
+        lacking, extra = len(centre) - shared, sets.sizes - shared
+        is_near = similarity.reached(len(centre) - 2 * lacking, len(centre) + 2 * extra)
+        return pa.table({"node": block["node"], "clique": block["leader"]}).filter(is_near)
+
+    members = materialize(_with_texts(texts, crowded, "leader", "part"))
+    first_blocks = members.where(F.col("part") == 0).groupBy("leader")
+    centres = first_blocks.applyInArrow(centre_of, "leader bigint, centre binary")
+    per_block = crowded.select("leader", "block").distinct().join(centres, "leader")
+    together = members.groupBy("block").cogroup(per_block.groupBy("block"))
+    cliques = materialize(together.applyInArrow(near_centre, "node bigint, clique bigint"))
+    return _in_blocks(placed.drop("clique", "parts").join(cliques, "node", "left"), block_shingles)
 
 
 def _visits(placed: DataFrame, similarity: Similarity) -> DataFrame:
     """For each ``node``, every ``other`` block with one of its probes in a set of fitting size."""
     size = F.col("n_shingles")
-    postings = placed.select("node", "block", size, F.explode("probes").alias("probe"))
-    holders = postings.groupBy("probe", F.col("block").alias("other")).agg(
+    postings = placed.select("node", "block", "clique", size, F.explode("probes").alias("probe"))
+    other = F.col("block").alias("other"), F.col("clique").alias("other_clique")
+    holders = postings.groupBy("probe", *other).agg(
         F.min(size).alias("least"), F.max(size).alias("most"), F.count("*").alias("nodes")
     )
+    # A clique's members would meet all its blocks, only to skip them. They ask once per probe.
+    askers = postings.select("probe", "clique").distinct().join(holders, "probe")
+    is_own_clique = (F.col("clique") == F.col("other_clique")).eqNullSafe(True)
+    asker = F.struct("probe", "clique").alias("asker")
+    offers = askers.where(~is_own_clique).select(asker, "other", "least", "most", "nodes")
     return (
-        salted_join(postings, holders, "probe", "block")
+        salted_join(postings.select(asker, "node", "block", size), offers, "asker", "block")
         .where((F.col("other") != F.col("block")) | (F.col("nodes") > 1))
         .where(similarity.reached(size, F.col("least")) & similarity.reached(F.col("most"), size))
         .select("node", "other")
@@ -259,16 +323,20 @@ def _multiply(
 
     Tiles get texts, which are smaller than their hashed shingles.
     """
-    placed = _place(nodes, block_shingles)
-    key = F.struct("first.doc_id", "first.text_hash").alias("row_key")
-    candidates = listed_rows(texts, placed.select(key, "node", "block", "copies"))
+    placed = _with_cliques(texts, _place(nodes, block_shingles), similarity, block_shingles)
+    cliques = placed.groupBy("clique").agg(
+        F.min("node").alias("root"), F.sum("copies").alias("rows")
+    )
+    within_cliques = salted_join(placed, cliques, "clique", "node")
     ends = "block", "other"
     return (
-        candidates.join(_visits(placed, similarity), "node")
+        _with_texts(texts, placed, "copies")
+        .join(_visits(placed, similarity), "node")
         .select("node", "copies", "text", "block", F.sort_array(F.array(*ends)).alias("tile"))
         .repartition(shuffle_partitions(texts.sparkSession), "tile")
         .groupBy("tile")
         .applyInArrow(lambda tile: _link_tile(tile, similarity), from_arrow_schema(_LINKS))
+        .union(within_cliques.select("node", "root", F.col("rows") - F.col("copies")))
     )
 
 

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from chronofleet.llm import jaccard
 from chronofleet.llm.incidence import Incidence
 from chronofleet.llm.jaccard import Similarity, drop_near_duplicates, jaccard_components
 from tests.compare import assert_rows
@@ -63,6 +64,21 @@ def test_links_and_components_are_exact(spark, touchy_spark, width, threshold, b
     assert_rows(found, brute_force(rows, width, Fraction(threshold)))
 
 
+def test_a_mass_of_close_copies_is_not_multiplied_with_itself(spark, monkeypatch):
+    visits, find_visits = [], jaccard._visits
+
+    def count_visits(*arguments):
+        visits.append(find_visits(*arguments).count())
+        return find_visits(*arguments)
+
+    monkeypatch.setattr(jaccard, "_visits", count_visits)
+    text = prose(random.Random(1), 100)
+    rows = [(n, f"{text} copy{n}") for n in range(3000)] + [(-1, f"{text} a b c d e f g h")]
+    found = jaccard_components(documents(spark, rows), Similarity(3, 0.9), block_shingles=5000)
+    assert_rows(found.drop("n_shingles"), [(doc_id, -1, 3000) for doc_id, _ in rows])
+    assert visits[0] < 2 * len(rows)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(random.Random(1), 60)
     group = [(4, text + " more"), (4, text + " more"), (9, text), (None, text.upper())]
