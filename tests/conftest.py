@@ -22,13 +22,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "2g",
         # Tests run thousands of tiny plans, which never repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        # Without its native library, Hadoop starts a process for each local file that it creates.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "spark.sql.streaming.checkpointFileManagerClass": (
-            "org.apache.spark.sql.execution.streaming.checkpointing"
-            ".FileSystemBasedCheckpointFileManager"
-        ),
-        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

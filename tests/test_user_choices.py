@@ -1,19 +1,25 @@
 """Jobs that take a user's own topics, record types and statements. All records are made up."""
 
 import json
+import math
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
+from contextlib import suppress
+from datetime import datetime
+from statistics import fmean
 
 import pytest
 from pyspark.errors import PySparkException
 
 from chronofleet import jobs
+from chronofleet.functions.time import MINUTE
 from chronofleet.jobs.streams.views import Statement
 from chronofleet.plans.queries import Parameters
 from chronofleet.sources.declarations import Declaration
 from chronofleet.streaming.job import Feed
 from tests import fleets
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, exact_rows, rows_of
 from tests.fleets import action, at, report
 
 
@@ -81,6 +87,22 @@ def test_sensor_readings_are_summarised_by_topic_level_and_arrival(spark, tmp_pa
     assert_rows(reasons, [("bad_value",)] * 3 + [("unknown_field",)])
 
 
+def test_the_fleets_sensor_readings_against_plain_python(spark, fleet_dir):
+    windows = defaultdict(list)
+    for _, topic, payload, received in exact_rows("FROM broker_messages", fleet_dir):
+        if levels := re.fullmatch("fleet/([^/]*)/sensor/([^/]*)", topic):
+            with suppress(ValueError, TypeError, AttributeError):
+                ((name, value),) = json.loads(payload).items()
+                if name == "reading" and math.isfinite(reading := float(str(value))):
+                    start = received - (received - datetime.min) % (10 * MINUTE)
+                    windows[(*levels.groups(), start, start + 10 * MINUTE)].append(reading)
+    found = {row[:4]: row[4:] for row in rows_of(jobs.live_sensor_readings(spark, fleet_dir))}
+    assert windows and found == {
+        key: pytest.approx((len(values), min(values), max(values), fmean(values)))
+        for key, values in windows.items()
+    }
+
+
 def test_declared_fields_may_have_any_name_and_type(spark, tmp_path):
     fields = {"reason": "string", "a.b": "double", "line_no": "boolean", "at": "timestamp"}
     record = dict(zip(fields, ("why", "0.5", True, fleets.time_text(3))))
