@@ -84,6 +84,9 @@ def _parser() -> argparse.ArgumentParser:
     streams.add_argument(
         "--hot-devices", type=int, nargs="+", default=(), help="devices that joins should spread"
     )
+    streams.add_argument(
+        "--respread", action="store_true", help="rebuild a join's state for the devices now hot"
+    )
 
     parser = argparse.ArgumentParser(prog="chronofleet")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -156,6 +159,5 @@ def _options(args: argparse.Namespace, job: Job) -> dict[str, object]:
 def _feed(args: argparse.Namespace) -> Feed:
     feed = Feed(poll=args.poll) if args.running or args.poll is not None else STORED_LOG
     disorder = feed.disorder if args.disorder is None else args.disorder
-    return replace(
-        feed, disorder=disorder, max_files=args.max_files, hot_devices=tuple(args.hot_devices)
-    )
+    spread = {"hot_devices": tuple(args.hot_devices), "respread": args.respread}
+    return replace(feed, disorder=disorder, max_files=args.max_files, **spread)

@@ -123,6 +123,8 @@ def live_query_changes(
     ``on_changes`` gets each micro-batch's changes while the stream runs. The table ``changes``
     keeps them; replay it by ``batch``, ``received_at`` and ``message_id``, retractions first.
     """
+    if feed.respread:
+        raise ValueError("A join whose changes are followed keeps the spread of its first run.")
     query = find_query(name)
     records = subscribed_records(query, action_filter, status_filter)
     folder = job_folder(spark, out, f"changes_{query.name}")

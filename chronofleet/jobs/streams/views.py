@@ -159,7 +159,7 @@ def _run_at_end(job: StreamJob, views: Mapping[str, DataFrame], statement: str)
     collected = {name: job.append_files(rows, name) for name, rows in views.items()}
 
     def finish(marks: DataFrame, batch_id: int) -> None:
-        if not result.batch_ids():
+        if not marks.isEmpty() and not result.batch_ids():
             result.write(sql_on({name: t.read() for name, t in collected.items()}, statement), 0)
 
     job.each_batch(job.end_of_input(), "result", finish)

@@ -13,7 +13,7 @@ from chronofleet.operators.joins import interval_join
 from chronofleet.operators.patterns import number_sessions
 from chronofleet.operators.ranking import top_n
 from chronofleet.operators.sequences import MAX, MIN, SUM, fold_by
-from chronofleet.operators.skew import lookup_join
+from chronofleet.operators.skew import Spread, lookup_join
 from chronofleet.operators.windows import tumbling
 from chronofleet.plans.queries import PAIR_COLUMNS, action_side, report_side
 from chronofleet.sources.tables import read_actions, read_reports, stream_actions, stream_reports
@@ -22,7 +22,7 @@ from chronofleet.storage.scratch import materialize
 from chronofleet.storage.tables import BatchTable, KeyedTable
 from chronofleet.streaming.event_time import EventClock
 from chronofleet.streaming.job import STORED_LOG, Feed, StreamJob
-from chronofleet.streaming.joins import lasting_spread
+from chronofleet.streaming.joins import append_spread_join
 from chronofleet.streaming.ordering import Ordered, Release
 
 _SESSIONS_SCHEMA = (
@@ -157,9 +157,11 @@ def stream_recent_status_join(
 
     Records that can no longer pair are forgotten, so the join can run for ever.
     """
-    with StreamJob(job_folder(spark, out, "stream_recent_status_join"), feed) as job:
-        backlog = read_actions(spark, data_dir), read_reports(spark, data_dir)
-        spread = lasting_spread(job, *backlog, floor_time("rowtime", max(max_age, MICROSECOND)))
+
+    def backlog() -> list[DataFrame]:
+        return [read_actions(spark, data_dir), read_reports(spark, data_dir)]
+
+    def join(spread: Spread) -> DataFrame:
         actions, reports = spread.apply(
             action_side(stream_actions(job, data_dir)), report_side(stream_reports(job, data_dir))
         )
@@ -172,5 +174,9 @@ def stream_recent_status_join(
             "device_status_time",
             max_age,
         )
-        table = job.append(clock.leave(pairs).select(*PAIR_COLUMNS), "pairs")
+        return clock.leave(pairs).select(*PAIR_COLUMNS)
+
+    with StreamJob(job_folder(spark, out, "stream_recent_status_join"), feed) as job:
+        nearby = floor_time("rowtime", max(max_age, MICROSECOND))
+        table = append_spread_join(job, "pairs", join, backlog, nearby)
     return table.read()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from chronofleet.storage.tables import Table
 from chronofleet.streaming.event_time import EventClock
 from chronofleet.streaming.intake import Intake
 from chronofleet.streaming.job import StreamJob
-from chronofleet.streaming.joins import lasting_spread
+from chronofleet.streaming.joins import append_spread_join
 from chronofleet.streaming.operators import stream_matches, stream_running_totals, stream_top_n
 from chronofleet.streaming.ordering import Ordered
 
@@ -43,9 +44,13 @@ class LiveRun:
     def clock(self) -> EventClock:
         return EventClock(self.job, self.parameters.period)
 
-    def device_spread(self, within: Column | None = None) -> Spread:
-        actions, reports = (self.intakes[record].backlog() for record in (ACTION, STATUS))
-        return lasting_spread(self.job, actions, reports, within)
+    def append_join(
+        self, join: Callable[[Spread], DataFrame], within: Column | None = None
+    ) -> Table:
+        def backlog() -> list[DataFrame]:
+            return [self.intakes[record].backlog() for record in (ACTION, STATUS)]
+
+        return append_spread_join(self.job, RESULT, join, backlog, within)
 
 
 def row_by_row(plan: Plan, run: LiveRun) -> Table:
@@ -69,19 +74,21 @@ def joined_for_ever(plan: Plan, run: LiveRun) -> Table:
 
     These joins reach back without limit, so they keep all records and take no watermark.
     """
-    pairs = plan(run.stream(ACTION), run.stream(STATUS), run.parameters, run.device_spread())
-    return run.job.append(pairs, RESULT)
+    return run.append_join(partial(plan, run.stream(ACTION), run.stream(STATUS), run.parameters))
 
 
 def window_join(run: LiveRun) -> Table:
     """Append each pair when its second record arrives, and forget closed windows."""
     size = run.parameters.window
-    spread = run.device_spread(within=floor_time("rowtime", size))
-    pairs = run.clock().run(
-        lambda actions, reports: joins.window_join(actions, reports, spread.join_keys, size),
-        *spread.apply(run.stream(ACTION), run.stream(STATUS)),
-    )
-    return run.job.append(pairs.select(*queries.WINDOW_PAIR_COLUMNS), RESULT)
+
+    def join(spread: Spread) -> DataFrame:
+        pairs = run.clock().run(
+            lambda actions, reports: joins.window_join(actions, reports, spread.join_keys, size),
+            *spread.apply(run.stream(ACTION), run.stream(STATUS)),
+        )
+        return pairs.select(*queries.WINDOW_PAIR_COLUMNS)
+
+    return run.append_join(join, within=floor_time("rowtime", size))
 
 
 def over_aggregation(run: LiveRun) -> Table:

@@ -47,7 +47,8 @@ class Feed:
             what is there and stops; its next run goes on from that point.
         max_files: The most input files that one micro-batch takes.
         hot_devices: Devices that a join should spread, besides the shared ones and those that
-            its backlog shows as hot. Only a job's first run can take them into account.
+            its backlog shows as hot. They count in a job's first run, and when it respreads.
+        respread: Make a join measure its hot devices again and rebuild its state accordingly.
         max_file_age: How much older than the newest file one may be and still be read. The names
             of all files of that age are held in memory, so a feed that runs for ever should set it.
     """
@@ -57,6 +58,7 @@ class Feed:
     poll: timedelta | None = None
     max_files: int | None = None
     hot_devices: tuple[int, ...] = ()
+    respread: bool = False
     max_file_age: timedelta = timedelta(days=36_500)
 
     def __post_init__(self) -> None:
@@ -64,6 +66,8 @@ class Feed:
             raise ValueError(f"The tolerated disorder {self.disorder} is out of range.")
         if self.ends and self.poll is not None:
             raise ValueError("An input that has ended cannot be polled for more.")
+        if self.respread and (self.ends or self.poll is not None):
+            raise ValueError("Respreading needs a run of its own, which neither ends nor polls.")
 
     @property
     def lossless(self) -> bool:

@@ -1,27 +1,82 @@
-"""Spreading the hot keys of a stream-stream join over its state partitions."""
+"""Spreading the hot devices of a stream-stream join over its state partitions."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from chronofleet.fleet import SHARED_DEVICEIDS
 from chronofleet.operators.skew import Spread, size_grids, with_announced, with_left_heavy
-from chronofleet.storage.tables import BatchTable
+from chronofleet.storage.scratch import materialize
+from chronofleet.storage.tables import BatchTable, FolderTable, Table
 from chronofleet.streaming.job import StreamJob
 
+_GRIDS_SCHEMA = "deviceid bigint, _height bigint, _width bigint, query string"
+
+
+@dataclass(frozen=True)
+class _Generations:
+    tables: Sequence[Table]
+
+    def read(self) -> DataFrame:
+        return reduce(DataFrame.union, [table.read() for table in self.tables])
 
-def lasting_spread(
-    job: StreamJob, left: DataFrame, right: DataFrame, within: Column | None = None
-) -> Spread:
-    """The spread of the job's join on ``deviceid``, measured on the backlog of its first run.
 
-    Rows in the join's state stay in their cells. The spread is therefore stored in the job's
-    folder, and all later runs use the same. The shared devices get many actions in any fleet,
-    so theirs are spread even if the first backlog is empty.
+def append_spread_join(
+    job: StreamJob,
+    name: str,
+    join: Callable[[Spread], DataFrame],
+    backlog: Callable[[], Sequence[DataFrame]],
+    within: Column | None = None,
+) -> Table:
+    """Append the pairs of a ``join`` on ``deviceid``, spread as its stored ``backlog`` suggests.
+
+    The shared devices get many actions in any fleet, so they are spread even if the first backlog
+    is empty. Rows in the join's state stay in their cells, and later runs keep the spread.
+
+    A feed can ask to ``respread``. The stored input is then measured again and replayed into the
+    state of a new query, whose pairs are discarded as they are all known. That query takes over
+    from the next run on, and appends to a table of its own name.
     """
-    measured = size_grids(left, right, "deviceid", within)
-    grids = BatchTable(job.folder / "join_spread", measured.schema)
-    if not grids.batch_ids():
+    grids = BatchTable(job.folder / "join_spread", _GRIDS_SCHEMA)
+
+    def measure(query: str) -> DataFrame:
+        measured = size_grids(*backlog(), "deviceid", within)
         foreseen = with_left_heavy(measured, "deviceid", SHARED_DEVICEIDS)
-        grids.write(with_announced(foreseen, "deviceid", job.feed.hot_devices), 0)
-    return Spread.of("deviceid", grids.read())
+        announced = with_announced(foreseen, "deviceid", job.feed.hot_devices)
+        return announced.withColumn("query", F.lit(query))
+
+    def joined_by(grid: DataFrame) -> DataFrame:
+        return join(Spread.of("deviceid", grid.drop("query")))
+
+    if not grids.batch_ids():
+        grids.write(measure(name), 0)
+    generations = [grids.read_batches([number]) for number in grids.batch_ids()]
+    successors = [grid.first()["query"] for grid in generations[1:]]
+    sizes = [rows.count() for rows in backlog()] if job.feed.respread else None
+
+    pairs = joined_by(generations[-1])
+    if successors:
+        tables = [FolderTable(job.folder / name, pairs.schema)]
+        tables += [job.output(query, pairs.schema) for query in successors]
+        job.each_batch(pairs, successors[-1], tables[-1].write)
+    else:
+        tables = [job.append(pairs, name)]
+
+    if job.feed.respread:
+        successor = f"{name}_{uuid.uuid4().hex[:8]}"
+        grid = materialize(measure(successor))
+        job.each_batch(joined_by(grid), successor, _discard)
+        if sizes != [rows.count() for rows in backlog()]:
+            raise RuntimeError("The input grew while it was replayed, so the old spread stays.")
+        grids.write(grid, len(generations))
+    return _Generations(tables)
+
+
+def _discard(pairs: DataFrame, batch_id: int) -> None:
+    pairs.write.format("noop").mode("append").save()

@@ -15,6 +15,7 @@ from chronofleet.fleet import SHARED_DEVICEIDS
 from chronofleet.functions.time import MINUTE
 from chronofleet.jobs.timing import monitors
 from chronofleet.operators.windows import assign_window
+from chronofleet.session import TASK_ROWS
 from chronofleet.sources.records import ACTION
 from chronofleet.sources.tables import stream_actions
 from chronofleet.storage.folders import Location
@@ -152,7 +153,7 @@ def test_a_join_spreads_an_announced_device_from_its_first_run(spark, tmp_path):
     job = RunningJob(spark, tmp_path, jobs.live_regular_join)
     job.after(online(0), online(0, deviceid=8), feed=Feed(hot_devices=(9,)))
     assert job.after(*map(tick, range(20)), tick(0, deviceid=8), online(1)).count() == 41
-    grids = spark.read.parquet(f"{tmp_path}/out/join_spread/batch=0")
+    grids = spark.read.parquet(f"{tmp_path}/out/join_spread/batch=0").drop("query")
     assert_rows(grids, [(9, 2, 2), *[(deviceid, 4, 1) for deviceid in SHARED_DEVICEIDS]])
 
 
@@ -168,6 +169,19 @@ def test_a_gateway_is_spread_although_the_first_backlog_hardly_has_it(spark, tmp
     assert len(partitions) > 1 and sum(count for _, count in partitions) == 30
 
 
+@pytest.mark.parametrize("name", ["live_regular_join", "stream_recent_status_join"])
+def test_respreading_divides_a_device_that_became_hot_and_repeats_no_pair(spark, tmp_path, name):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, "5")
+    job = RunningJob(session, tmp_path, getattr(jobs, name))
+    job.after(online(0))
+    assert job.after(*[tick(n / 30) for n in range(31)], feed=Feed(respread=True)).count() == 31
+    pairs = job.after(tick(2), online(1))
+    assert pairs.count() == pairs.distinct().count() == (64 if name == "live_regular_join" else 34)
+    grid = spark.read.parquet(f"{tmp_path}/out/join_spread/batch=1").where("deviceid = 9").first()
+    assert grid["_height"] > 1
+
+
 @pytest.mark.parametrize("name", ORDERED_STREAMS)
 def test_ordered_streams_keep_no_rows_in_a_state_store(spark, tmp_path, started_queries, name):
     RunningJob(spark, tmp_path, getattr(jobs, name), Feed(ANY_DISORDER)).after(tick(0), online(0))
