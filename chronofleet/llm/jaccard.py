@@ -16,100 +16,16 @@ its transpose. It is computed in blocks, and only where a link is possible:
 
 from __future__ import annotations
 
-import hashlib
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from chronofleet.llm.arrays import (
-    as_lists,
-    from_blobs,
-    offsets_of,
-    pack,
-    ranges,
-    reduce_rows,
-    unpack,
-)
-from chronofleet.llm.incidence import Incidence
-from chronofleet.llm.rows import except_rows, listed_rows, row_key
-from chronofleet.llm.shards import store_shards, with_corpus_totals
-from chronofleet.llm.workers import MEBIBYTE
+from chronofleet.llm.probes import Similarity, with_probes
+from chronofleet.llm.rows import except_rows, listed_rows
+from chronofleet.llm.tiles import multiply_tiles
 from chronofleet.operators.graph import connected_components
 from chronofleet.operators.skew import salted_join
-from chronofleet.session import shuffle_partitions
 from chronofleet.storage.scratch import materialize, materialize_result
 
-_SHARDS = pa.schema(
-    [
-        ("doc_ids", pa.list_(pa.int64())),
-        ("text_hashes", pa.list_(pa.int64())),
-        ("digests", pa.list_(pa.binary())),
-        ("sizes", pa.binary()),
-        ("slots", pa.binary()),
-        ("keys", pa.binary()),
-        ("n_keys", pa.int64()),
-    ]
-)
-_PROBED = pa.schema(
-    [
-        ("doc_id", pa.int64()),
-        ("text_hash", pa.int64()),
-        ("digest", pa.binary()),
-        ("n_shingles", pa.int64()),
-        ("probes", pa.list_(pa.int64())),
-    ]
-)
-_LINKS = pa.schema([("node", pa.int64()), ("root", pa.int64()), ("n_links", pa.int64())])
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Documents link if their sets of ``width``-word shingles have this Jaccard similarity."""
-
-    width: int = 5
-    threshold: float = 0.8
-
-    def __post_init__(self) -> None:
-        if self.width < 1 or not 0 < self.ratio <= 1:
-            raise ValueError("Shingles need a word, and the threshold must be above 0, up to 1.")
-
-    @property
-    def ratio(self) -> Fraction:
-        return Fraction(self.threshold).limit_denominator(1_000_000)
-
-    def reached(self, shared, union):
-        """Whether ``shared / union`` reaches the threshold, for arrays or columns of integers."""
-        return shared * self.ratio.denominator >= union * self.ratio.numerator
-
-    @property
-    def _sketch_share(self) -> Fraction:
-        return min(max(3 * (1 - self.ratio), Fraction(1, 10)), Fraction(1))
-
-    def sketch_sizes(self, sizes: np.ndarray) -> np.ndarray:
-        """A set's sketch is this many of its lowest hashes; only those are counted corpus-wide."""
-        return _times(sizes, self._sketch_share)
-
-    def probe_counts(self, sizes: np.ndarray) -> np.ndarray:
-        """How many of a sketch's rarest shingles must include one of any linked set's.
-
-        Linked sets share at least ``threshold`` times the larger size, of which each sketch
-        misses at most ``1 - sketch share`` times its set's size, always the highest hashes.
-        The rest is in both sketches, and the rarest of it cannot come later than this.
-        """
-        return self.sketch_sizes(sizes) - _times(sizes, self.ratio - 1 + self._sketch_share) + 1
-
-
-def _times(sizes: np.ndarray, share: Fraction) -> np.ndarray:
-    """Rounded up."""
-    return -(-sizes.astype(np.int64) * share.numerator // share.denominator)
-
 
 def jaccard_components(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = 500_000
@@ -147,7 +63,7 @@ def _components(docs: DataFrame, similarity: Similarity, block_shingles: int) ->
     first_row = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
 
     def compute() -> DataFrame:
-        rows = materialize_result(lambda: _with_probes(texts, similarity), spark)
+        rows = materialize_result(lambda: with_probes(texts, similarity), spark)
         nodes = materialize(
             rows.groupBy("digest", "n_shingles")
             .agg(
@@ -157,16 +73,15 @@ def _components(docs: DataFrame, similarity: Similarity, block_shingles: int) ->
                 F.first("probes").alias("probes"),
             )
         )
-        links = materialize(_multiply(texts, nodes, similarity, block_shingles))
+        links = materialize(multiply_tiles(texts, nodes, similarity, block_shingles))
         settled = salted_join(rows.drop("probes"), _settle(nodes, links), "digest", "row")
         is_empty = F.col("n_shingles") == 0
+        component_id = F.when(is_empty, F.col("doc_id")).otherwise(F.col("first.doc_id"))
         return settled.select(
             "doc_id",
             "text_hash",
             "n_shingles",
-            F.when(
-                is_empty, F.col("doc_id")
-            ).otherwise(F.col("first.doc_id")).alias("component_id"),
+            component_id.alias("component_id"),
             F.when(is_empty, 0).otherwise(F.col("n_links")).alias("n_links"),
             (first_row == F.col("first")).alias("is_keeper"),
         )
@@ -174,202 +89,6 @@ def _components(docs: DataFrame, similarity: Similarity, block_shingles: int) ->
     return materialize_result(compute, spark)
 
 
-def _with_probes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each numbered ``row`` with its set's ``digest`` and size, and the probes that others have."""
-
-    def describe(docs: pa.RecordBatch) -> dict:
-        sets = Incidence.of(docs["text"], similarity.width)
-        sketches = sets.shingles[ranges(sets.offsets[:-1], similarity.sketch_sizes(sets.sizes))]
-        keys, slots = np.unique(sketches, return_inverse=True)
-        return {
-            "doc_ids": docs["doc_id"].to_pylist(),
-            "text_hashes": docs["text_hash"].to_pylist(),
-            "digests": [hashlib.blake2b(row, digest_size=16).digest() for row in sets.rows()],
-            "sizes": pack(sets.sizes),
-            "slots": pack(slots),
-            "keys": keys.tobytes(),
-            "n_keys": len(keys),
-        }
-
-    def count(shard: dict) -> tuple[np.ndarray, np.ndarray]:
-        return np.frombuffer(shard["keys"], np.uint64), np.bincount(unpack(shard["slots"]))
-
-    def choose(shard: dict, frequencies: np.ndarray) -> Iterator[dict]:
-        sizes, slots = unpack(shard["sizes"]), unpack(shard["slots"])
-        offsets = offsets_of(similarity.sketch_sizes(sizes))
-        # Slots follow the hashes, so every shard puts shingles in the same order.
-        by_rarity = np.minimum(frequencies, 1 << 30)[slots] << 32 | slots
-        for sketch in np.split(by_rarity, offsets[1:-1]):
-            sketch.sort()
-        counts = similarity.probe_counts(sizes)
-        counts[sizes == 0] = 0
-        probes = by_rarity[ranges(offsets[:-1], counts)]
-        shared = np.flatnonzero(probes >> 32 > 1)
-        hashes = np.frombuffer(shard["keys"], np.int64)[probes[shared] & 0xFFFFFFFF]
-        yield {
-            "doc_id": shard["doc_ids"],
-            "text_hash": shard["text_hashes"],
-            "digest": shard["digests"],
-            "n_shingles": sizes,
-            "probes": as_lists(hashes, np.searchsorted(shared, offsets_of(counts))),
-        }
-
-    keyed = texts.select("doc_id", row_key()["text_hash"].alias("text_hash"), "text")
-    shards = store_shards(keyed, describe, _SHARDS, 6 * MEBIBYTE)
-    key_count = shards.agg(F.sum("n_keys")).first()[0] or 0
-    probed = with_corpus_totals(shards, count, choose, _PROBED, key_count)
-    return probed.withColumn("row", F.monotonically_increasing_id())
-
-
-def _place(nodes: DataFrame, block_shingles: int) -> DataFrame:
-    """Give a ``block`` to each node that shares a probe with another.
-
-    Any placement would give the right links. Following the lowest node that has one of its
-    probes keeps near copies together, so that few tiles are needed.
-    """
-    postings = nodes.select("node", F.explode("probes").alias("probe"))
-    leaders = (
-        postings.groupBy("probe")
-        .agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
-        .where(F.col("nodes") > 1)
-    )
-    led = materialize(
-        salted_join(postings, leaders, "probe", "node")
-        .groupBy("node")
-        .agg(F.min("leader").alias("leader"), F.collect_list("probe").alias("probes"))
-        .join(nodes.drop("probes"), "node")
-    )
-    return _in_blocks(led.withColumn("clique", F.lit(None).cast("bigint")), block_shingles)
-
-
-def _in_blocks(led: DataFrame, block_shingles: int) -> DataFrame:
-    """Deal the nodes of each ``leader`` and ``clique`` into as many ``parts`` as they fill."""
-    led = led.withColumn("group", F.xxhash64("leader", "clique"))
-    # The least weight keeps a tile's matrix of overlaps no larger than a block.
-    weight = F.greatest("n_shingles", F.lit(math.isqrt(block_shingles)))
-    sizes = led.groupBy("group").agg(F.ceil(F.sum(weight) / block_shingles).alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    dealt = {"part": part, "block": F.xxhash64("group", part)}
-    return materialize(salted_join(led, sizes, "group", "node").withColumns(dealt))
-
-
-def _with_texts(texts: DataFrame, placed: DataFrame, *columns: str) -> DataFrame:
-    key = F.struct("first.doc_id", "first.text_hash").alias("row_key")
-    return listed_rows(texts, placed.select(key, "node", "block", *columns))
-
-
-def _with_cliques(
-    texts: DataFrame, placed: DataFrame, similarity: Similarity, block_shingles: int
-) -> DataFrame:
-    """Move the nodes near the centre of each large group to blocks of their own ``clique``.
-
-    The centre is the shingles that most of one block have. Two sets share all of it but what
-    either lacks, and add to it no more than their extras. So they link if each would link with
-    a set that differs from the centre as much as it does itself, but in other shingles.
-    """
-    crowded = placed.where(F.col("parts") > 1)
-    if crowded.isEmpty():
-        return placed
-
-    def centre_of(block: pa.Table) -> pa.Table:
-        sets = Incidence.of(block["text"], similarity.width)
-        shingles, counts = np.unique(sets.shingles, return_counts=True)
-        centre = shingles[2 * counts > len(block)].tobytes()
-        return pa.table({"leader": block["leader"][:1], "centre": [centre]})
-
-    def near_centre(block: pa.Table, own: pa.Table) -> pa.Table:
-        sets = Incidence.of(block["text"], similarity.width)
-        centre = from_blobs(own["centre"], np.uint64)[0]
-        shared = reduce_rows(np.isin(sets.shingles, centre), sets.offsets, dtype=np.int64)
-        lacking, extra = len(centre) - shared, sets.sizes - shared
-        is_near = similarity.reached(len(centre) - 2 * lacking, len(centre) + 2 * extra)
-        return pa.table({"node": block["node"], "clique": block["leader"]}).filter(is_near)
-
-    members = materialize(_with_texts(texts, crowded, "leader", "part"))
-    first_blocks = members.where(F.col("part") == 0).groupBy("leader")
-    centres = first_blocks.applyInArrow(centre_of, "leader bigint, centre binary")
-    per_block = crowded.select("leader", "block").distinct().join(centres, "leader")
-    together = members.groupBy("block").cogroup(per_block.groupBy("block"))
-    cliques = materialize(together.applyInArrow(near_centre, "node bigint, clique bigint"))
-    return _in_blocks(placed.drop("clique", "parts").join(cliques, "node", "left"), block_shingles)
-
-
-def _visits(placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each ``node``, every ``other`` block with one of its probes in a set of fitting size."""
-    size = F.col("n_shingles")
-    postings = placed.select("node", "block", "clique", size, F.explode("probes").alias("probe"))
-    other = F.col("block").alias("other"), F.col("clique").alias("other_clique")
-    holders = postings.groupBy("probe", *other).agg(
-        F.min(size).alias("least"), F.max(size).alias("most"), F.count("*").alias("nodes")
-    )
-    # A clique's members would meet all its blocks, only to skip them. They ask once per probe.
-    askers = postings.select("probe", "clique").distinct().join(holders, "probe")
-    is_own_clique = (F.col("clique") == F.col("other_clique")).eqNullSafe(True)
-    asker = F.struct("probe", "clique").alias("asker")
-    offers = askers.where(~is_own_clique).select(asker, "other", "least", "most", "nodes")
-    return (
-        salted_join(postings.select(asker, "node", "block", size), offers, "asker", "block")
-        .where((F.col("other") != F.col("block")) | (F.col("nodes") > 1))
-        .where(similarity.reached(size, F.col("least")) & similarity.reached(F.col("most"), size))
-        .select("node", "other")
-        .distinct()
-    )
-
-
-def _multiply(
-    texts: DataFrame, nodes: DataFrame, similarity: Similarity, block_shingles: int
-) -> DataFrame:
-    """Per tile and linked ``node``: its ``n_links`` there and the ``root`` that they lead to.
-
-    Tiles get texts, which are smaller than their hashed shingles.
-    """
-    placed = _with_cliques(texts, _place(nodes, block_shingles), similarity, block_shingles)
-    cliques = placed.groupBy("clique").agg(
-        F.min("node").alias("root"), F.sum("copies").alias("rows")
-    )
-    within_cliques = salted_join(placed, cliques, "clique", "node")
-    ends = "block", "other"
-    return (
-        _with_texts(texts, placed, "copies")
-        .join(_visits(placed, similarity), "node")
-        .select("node", "copies", "text", "block", F.sort_array(F.array(*ends)).alias("tile"))
-        .repartition(shuffle_partitions(texts.sparkSession), "tile")
-        .groupBy("tile")
-        .applyInArrow(lambda tile: _link_tile(tile, similarity), from_arrow_schema(_LINKS))
-        .union(within_cliques.select("node", "root", F.col("rows") - F.col("copies")))
-    )
-
-
-def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    first_block, second_block = tile["tile"][0].as_py()
-    blocks, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
-    lefts, rights = np.flatnonzero(blocks == first_block), np.flatnonzero(blocks == second_block)
-    left = right = Incidence.of(tile["text"].take(lefts), similarity.width)
-    if first_block != second_block:
-        right = Incidence.of(tile["text"].take(rights), similarity.width)
-    overlaps = left.overlaps(right)
-    is_linked = similarity.reached(overlaps, left.sizes[:, None] + right.sizes - overlaps)
-    ones, others = np.nonzero(np.triu(is_linked, 1) if left is right else is_linked)
-    ones, others = lefts[ones], rights[others]
-
-    n_links = np.zeros(len(tile), np.int64)
-    np.add.at(n_links, ones, copies[others])
-    np.add.at(n_links, others, copies[ones])
-    roots = tile["node"].take(_roots(len(tile), ones, others))
-    return pa.table([tile["node"], roots, n_links], _LINKS).filter(n_links > 0)
-
-
-def _roots(size: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The lowest vertex of each vertex's component, by hooking trees and halving their paths."""
-    roots = np.arange(size)
-    while (apart := roots[ones] != roots[others]).any():
-        ones, others = roots[ones[apart]], roots[others[apart]]
-        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
-
-
 def _settle(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Per ``digest``: the ``first`` row of its component, and ``n_links`` over all tiles."""
     linked = materialize(

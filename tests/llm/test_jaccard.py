@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chronofleet.llm import jaccard
+from chronofleet.llm import tiles
 from chronofleet.llm.incidence import Incidence
 from chronofleet.llm.jaccard import Similarity, drop_near_duplicates, jaccard_components
 from tests.compare import assert_rows
@@ -65,13 +65,13 @@ def test_links_and_components_are_exact(spark, touchy_spark, width, threshold, b
 
 
 def test_a_mass_of_close_copies_is_not_multiplied_with_itself(spark, monkeypatch):
-    visits, find_visits = [], jaccard._visits
+    visits, find_visits = [], tiles._visits
 
     def count_visits(*arguments):
         visits.append(find_visits(*arguments).count())
         return find_visits(*arguments)
 
-    monkeypatch.setattr(jaccard, "_visits", count_visits)
+    monkeypatch.setattr(tiles, "_visits", count_visits)
     text = prose(random.Random(1), 100)
     rows = [(n, f"{text} copy{n}") for n in range(3000)] + [(-1, f"{text} a b c d e f g h")]
     found = jaccard_components(documents(spark, rows), Similarity(3, 0.9), block_shingles=5000)
@@ -110,10 +110,11 @@ def test_linked_sets_share_a_probe_in_any_order_of_rarity(percent, union, rng):
     assert probes(elements[:cut] + elements[own:]) & probes(elements[cut:])
 
 
-def test_block_products_with_rare_and_common_shingles():
+@pytest.mark.parametrize("heights", [(200, 150), (3, 0), (0, 3)])
+def test_block_products_with_rare_and_common_shingles(heights):
     rng = random.Random(2)
-    sides = [[prose(rng, rng.randrange(150)) for _ in range(count)] for count in (200, 150)]
-    left, right = (Incidence.of(pa.array(texts), 1) for texts in sides)
+    sides = [[prose(rng, rng.randrange(150)) for _ in range(count)] for count in heights]
+    left, right = (Incidence.of(pa.chunked_array([texts], pa.string()), 1) for texts in sides)
     lefts, rights = ([shingles(text, 1) for text in texts] for texts in sides)
     assert left.overlaps(right).tolist() == [[len(a & b) for b in rights] for a in lefts]
 
