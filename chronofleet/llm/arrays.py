@@ -76,9 +76,36 @@ def from_blobs(blobs: pa.Array, dtype: type = np.uint8) -> tuple[np.ndarray, np.
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def as_varints(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """``as_blobs`` for counts: seven bits to a byte, whose top bit says that more follow."""
+    rest = numbers.ravel()
+    lengths = np.ones(len(rest), np.int8)
+    for shift in range(7, int(rest.max(initial=0)).bit_length(), 7):
+        lengths += rest >= 1 << shift
+    starts = offsets_of(lengths)
+    content, at = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(rest):
+        more = np.flatnonzero(rest > 127)
+        content[at] = rest & 127
+        content[at[more]] |= 128
+        at, rest = at[more] + 1, rest[more] >> 7
+    return as_blobs(content, starts[offsets * int(np.prod(numbers.shape[1:]))])
+
+
+def from_varints(blobs: pa.Array) -> np.ndarray:
+    content = from_blobs(blobs)[0]
+    at = np.flatnonzero(content < 128)
+    numbers, longer = content[at].astype(np.int64), np.arange(len(at))
+    while len(at):
+        more = np.flatnonzero(content[at - 1] >= 128)
+        longer, at = longer[more], at[more] - 1
+        numbers[longer] = numbers[longer] << 7 | content[at] & 127
+    return numbers
+
+
 def pack(numbers: np.ndarray) -> bytes:
     """Compress 32-bit numbers. Bytes of equal weight are put together, as they are alike."""
-    planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T
+    planes = np.ascontiguousarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T
     return zstandard.compress(planes.tobytes(), level=1)
 
 

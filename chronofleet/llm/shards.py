@@ -18,13 +18,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from chronofleet.llm.arrays import as_blobs, from_blobs, reduce_rows, run_starts
+from chronofleet.llm.arrays import (
+    as_blobs,
+    as_varints,
+    from_blobs,
+    from_varints,
+    reduce_rows,
+    run_starts,
+)
 from chronofleet.llm.workers import map_batches, map_portions
 from chronofleet.session import shuffle_partitions
 from chronofleet.storage.scratch import materialize_by
 
 _KEYS_PER_RANGE = 1_000_000
-_ADDRESS = [("shard", pa.int64()), ("key_range", pa.int64())]
+_ADDRESS = [("shard", pa.int64()), ("key_range", pa.int32())]
 _REQUESTS = pa.schema([*_ADDRESS, ("keys", pa.binary()), ("counts", pa.binary())])
 _ANSWERS = pa.schema([*_ADDRESS, ("totals", pa.binary())])
 
@@ -76,7 +83,8 @@ def with_corpus_totals(
     for each. ``finish`` gets the totals in the same order, flattened. ``most_keys`` bounds the
     keys of all shards together, and decides into how many ranges they are divided.
     """
-    range_count = max(shuffle_partitions(shards.sparkSession), math.ceil(most_keys / _KEYS_PER_RANGE))
+    tasks = shuffle_partitions(shards.sparkSession)
+    range_count = tasks * max(math.ceil(most_keys / _KEYS_PER_RANGE / tasks), 1)
 
     def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for shard in each_row(batches):
@@ -88,14 +96,14 @@ def with_corpus_totals(
                 "shard": np.full(len(heads), shard["shard"]),
                 "key_range": key_ranges[heads],
                 "keys": as_blobs(keys, offsets),
-                "counts": as_blobs(counts.astype(np.int32, copy=False), offsets),
+                "counts": as_varints(counts, offsets),
             }
 
     def deliver(shard: dict, answers: pa.Table) -> Iterator[dict]:
-        return finish(shard, from_blobs(answers.sort_by("key_range")["totals"], np.int64)[0])
+        return finish(shard, from_varints(answers.sort_by("key_range")["totals"]))
 
-    by_range = map_batches(shards, requests, _REQUESTS).groupBy("key_range")
-    answers = by_range.applyInArrow(_add_up, from_arrow_schema(_ANSWERS))
+    dealt = map_batches(shards, requests, _REQUESTS).repartitionById(tasks, "key_range")
+    answers = dealt.groupBy("key_range").applyInArrow(_add_up, from_arrow_schema(_ANSWERS))
     return with_answers(shards, answers, deliver, schema)
 
 
@@ -108,10 +116,11 @@ def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 def _add_up(requests: pa.Table) -> pa.Table:
     keys, offsets = from_blobs(requests["keys"], np.uint64)
-    counts = from_blobs(requests["counts"], np.int32)[0].reshape(len(keys), -1)
+    counts = from_varints(requests["counts"]).reshape(len(keys), -1)
     order = np.argsort(keys)
     runs = np.append(np.flatnonzero(run_starts(keys[order])), len(keys))
     sums = reduce_rows(counts.take(order, axis=0), runs, dtype=np.int64)
     totals = np.empty(counts.shape, np.int64)
     totals[order] = np.repeat(sums, np.diff(runs), axis=0)
-    return pa.table([requests["shard"], requests["key_range"], as_blobs(totals, offsets)], _ANSWERS)
+    address = requests["shard"], requests["key_range"]
+    return pa.table([*address, as_varints(totals, offsets)], _ANSWERS)
