@@ -26,7 +26,7 @@ from chronofleet.llm.arrays import (
     reduce_rows,
     run_starts,
 )
-from chronofleet.llm.workers import map_batches, map_portions
+from chronofleet.llm.workers import batches_of, map_batches, map_portions
 from chronofleet.session import shuffle_partitions
 from chronofleet.storage.scratch import materialize_by
 
@@ -51,7 +51,8 @@ def store_shards(
             yield {name: [value] for name, value in row.items()}
 
     numbered = schema.insert(0, pa.field("shard", pa.int64()))
-    return materialize_by(map_portions(docs, on_partition, numbered, shard_bytes), "shard")
+    with batches_of(max(shard_bytes // 5, 1), docs.sparkSession):
+        return materialize_by(map_portions(docs, on_partition, numbered, shard_bytes), "shard")
 
 
 def with_answers(

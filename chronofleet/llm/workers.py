@@ -7,6 +7,7 @@ import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -24,6 +25,7 @@ from chronofleet.storage.folders import shared_root
 MEBIBYTE = 1 << 20
 PORTION_BYTES = 2 * MEBIBYTE
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplied_lock = threading.Lock()
@@ -104,7 +106,7 @@ def map_portions(
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         return compute(
             batch[part]
-            for batch in _at_least(portion // 4, batches)
+            for batch in _at_least(portion * 3 // 4, batches)
             for part in portions(_sizes(batch["text"]), portion)
         )
 
@@ -114,13 +116,34 @@ def map_portions(
 def _at_least(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join small batches; Spark cuts them by rows, however short the texts are."""
     held = []
+
+    def take_all() -> pa.RecordBatch:
+        joined = pa.concat_batches(held) if len(held) > 1 else held[0]
+        held.clear()
+        return joined
+
     for batch in batches:
         held.append(batch)
         if sum(part.nbytes for part in held) >= size:
-            yield pa.concat_batches(held) if len(held) > 1 else batch
-            held = []
+            yield take_all()
     if held:
-        yield pa.concat_batches(held)
+        yield take_all()
+
+
+@contextmanager
+def batches_of(size: int, spark: SparkSession) -> Iterator[None]:
+    """Within the block, send Python batches of this size, unless the session has its own.
+
+    The JVM holds each batch twice outside its heap, which counts against an executor's overhead.
+    """
+    is_open = spark.conf.get(_BATCH_BYTES, None) is None
+    if is_open:
+        spark.conf.set(_BATCH_BYTES, size)
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(_BATCH_BYTES)
 
 
 def map_batches(
