@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from chronofleet.storage.folders import Location
 
 
+def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
+    return Location(spark, data_dir) / f"{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of these Parquet tables, with any further columns that it has.
 
@@ -15,4 +19,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     - ``benchmark``: ``item_id``, ``text``
     - ``pages``: ``page_id``, ``url``, ``html``
     """
-    return spark.read.parquet((Location(spark, data_dir) / f"{name}.parquet").path)
+    return spark.read.parquet(table_location(spark, data_dir, name).path)

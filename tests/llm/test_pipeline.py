@@ -82,6 +82,5 @@ class TestOddRows:
         result = results[name].result()
         assert result.num_rows == len(odd_rows()) - dropped
         if name != "sentencepiece":
-            assert result.column_names == docs.columns and set(
-                rows_of(result)
-            ) <= set(rows_of(docs))
+            assert result.column_names == docs.columns
+            assert set(rows_of(result)) <= set(rows_of(docs))
