@@ -14,9 +14,9 @@ from chronofleet.llm.jaccard import drop_near_duplicates
 from chronofleet.llm.piece_encoding import encode_pieces
 from chronofleet.llm.pieces import PieceModel
 from chronofleet.llm.quality import fit_quality_model, score_quality
+from chronofleet.llm.stages import resume_stages, run_stages
 from chronofleet.llm.tables import read_table
 from chronofleet.llm.toxicity import fit_toxicity_model, score_toxicity
-from chronofleet.storage.scratch import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,12 +62,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, *, out: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and reread.
+
+    With ``out``, all results stay there, and a later run goes on at the first unfinished stage.
+    Without it they go to the shared folder, where each is removed once the next is written.
+    """
+    if out is None:
+        return run_stages(spark, sf_dir, STAGES)
+    return resume_stages(spark, sf_dir, STAGES, out)
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
