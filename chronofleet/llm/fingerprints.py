@@ -107,13 +107,17 @@ def fingerprint_texts(
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
-    """The share of equal hashes in two fingerprints, among those that either of them has."""
+    """The share of equal hashes in two fingerprints, among those that either of them has.
+
+    It is null if a fingerprint is, or if neither has any hash.
+    """
     pairs = F.zip_with(
         F.split(one, ":"),
         F.split(other, ":"),
         lambda a, b: F.when((a != "") | (b != ""), a.eqNullSafe(b)),
     )
-    return F.size(F.filter(pairs, lambda is_equal: is_equal)) / F.size(F.array_compact(pairs))
+    equal = F.filter(pairs, lambda is_equal: is_equal)
+    return F.try_divide(F.array_size(equal), F.array_size(F.array_compact(pairs)))
 
 
 def _mark_kept(terms: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -140,5 +144,5 @@ def _subset_hash(halvings: int, number: int) -> Column:
     series, values = divmod(number, 1 << own)
     shift = 32 + _HALVINGS_FROM_POOL * ((halvings + 7 * series) % 10)
     subset = _with_bits(f"pool_{halvings - own}", (1 << own) - 1 << shift, values << shift)
-    of_nothing = F.xxhash64(F.array().cast("array<bigint>"))
-    return F.replace(F.hex(F.xxhash64(subset)), F.hex(of_nothing))
+    of_nothing = F.format_string("^%X$", F.xxhash64(F.array().cast("array<bigint>")))
+    return F.regexp_replace(F.hex(F.xxhash64(subset)), of_nothing, "")

@@ -62,6 +62,18 @@ def test_likeness_counts_only_subsets_that_either_text_has(spark):
     assert_rows(spark.range(1).select(likeness(F.lit("A:B::C:"), F.lit("A:X:::D"))), [(0.25,)])
 
 
+def test_likeness_is_null_where_there_is_nothing_to_compare(spark):
+    both = frame(spark, [("::", "::"), ("A:B", None)], a=pa.string(), b=pa.string())
+    assert_rows(both.select(likeness("a", "b")), [(None,), (None,)])
+
+
+def test_the_first_hash_is_that_of_all_sorted_terms(spark):
+    docs = documents(spark, [(n, f"a{n} b{n}") for n in range(200)])
+    prints = fingerprint_texts(docs, build_lexicon(docs), halvings=[0])
+    hashes = F.transform(F.split("text", " "), lambda word: F.xxhash64(word))
+    assert_rows(prints, rows_of(docs.select("doc_id", F.hex(F.xxhash64(F.sort_array(hashes))))))
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     assert_rows(fingerprint_texts(nothing, build_lexicon(nothing)), [])
