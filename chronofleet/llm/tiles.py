@@ -112,7 +112,8 @@ def _with_cliques(
     members = materialize(_with_texts(texts, crowded, "leader", "part"))
     first_blocks = members.where(F.col("part") == 0).groupBy("leader")
     centres = first_blocks.applyInArrow(centre_of, "leader bigint, centre binary")
-    per_block = crowded.select("leader", "block").distinct().join(centres, "leader")
+    blocks = crowded.select("leader", "block").distinct()
+    per_block = salted_join(blocks, centres, "leader", "block")
     together = members.groupBy("block").cogroup(per_block.groupBy("block"))
     cliques = materialize(together.applyInArrow(near_centre, "node bigint, clique bigint"))
     return _in_blocks(placed.drop("clique", "parts").join(cliques, "node", "left"), block_shingles)
