@@ -11,8 +11,9 @@ from chronofleet.operators.skew import lookup_join
 from chronofleet.sources.messages import dead_letters, decode_messages, records_of
 from chronofleet.sources.records import ACTION, STATUS
 from chronofleet.sources.tables import BROKER_MESSAGES, TOPIC_SUBSCRIPTIONS
+from chronofleet.storage.appended import AppendedTable
 from chronofleet.storage.folders import job_folder
-from chronofleet.storage.tables import BatchTable, replace_table
+from chronofleet.storage.tables import replace_table
 from chronofleet.streaming.job import STORED_LOG, Feed, StreamJob
 from chronofleet.streaming.operators import stream_to_tables
 
@@ -95,7 +96,7 @@ def topic_subscription_fanout(
     subscriptions = check_subscriptions(TOPIC_SUBSCRIPTIONS.read(spark, data_dir))
     is_valid = F.col("reason").isNull()
     replace_table(subscriptions.where(~is_valid), folder / "invalid_subscriptions")
-    routed = BatchTable(folder / "routed", _ROUTED_SCHEMA)
+    routed = AppendedTable(folder / "routed", _ROUTED_SCHEMA)
 
     def route(messages: DataFrame, batch_id: int) -> None:
         matches = match_topics(messages.select("topic").distinct(), subscriptions.where(is_valid))

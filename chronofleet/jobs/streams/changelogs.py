@@ -16,8 +16,9 @@ from chronofleet.operators.sequences import SUM, fold_by
 from chronofleet.plans.queries import latest_first, latest_first_key
 from chronofleet.sources.records import ACTION
 from chronofleet.sources.tables import DEVICE_ACTIONS, stream_actions, timed
+from chronofleet.storage.appended import AppendedTable
 from chronofleet.storage.folders import job_folder
-from chronofleet.storage.tables import BatchTable, KeyedTable, SnapshotTable
+from chronofleet.storage.tables import KeyedTable, SnapshotTable
 from chronofleet.streaming.deliveries import each_delivery
 from chronofleet.streaming.job import STORED_LOG, Feed, StreamJob
 from chronofleet.streaming.operators import with_remembered
@@ -53,9 +54,9 @@ def changelog_device_counts(
     return changes.read()
 
 
-def _publish_counts(job: StreamJob, actions: DataFrame, key: str, count: str) -> BatchTable:
+def _publish_counts(job: StreamJob, actions: DataFrame, key: str, count: str) -> AppendedTable:
     schema = f"{key} bigint, {count} bigint"
-    changes = BatchTable(job.folder / "changes", f"{_CHANGE_SCHEMA}, {schema}")
+    changes = AppendedTable(job.folder / "changes", f"{_CHANGE_SCHEMA}, {schema}")
     totals = KeyedTable(job.folder / "totals", schema, [key])
 
     def condense(rows: DataFrame) -> DataFrame:
@@ -92,7 +93,8 @@ def changelog_top_n(
 ) -> DataFrame:
     """The changes of the ranking of the latest actions, place by place."""
     folder = job_folder(spark, out, "changelog_top_n")
-    changes = BatchTable(folder / "changes", f"{_CHANGE_SCHEMA}, rownum bigint, {_ACTION_SCHEMA}")
+    schema = f"{_CHANGE_SCHEMA}, rownum bigint, {_ACTION_SCHEMA}"
+    changes = AppendedTable(folder / "changes", schema)
     leaders = SnapshotTable(folder / "leaders", _ACTION_SCHEMA)
 
     def condense(actions: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from chronofleet.operators.timeline import status_changes
 from chronofleet.sources.records import ACTION
 from chronofleet.sources.tables import stream_actions, stream_reports
+from chronofleet.storage.appended import AppendedTable
 from chronofleet.storage.folders import job_folder
-from chronofleet.storage.tables import BatchTable, KeyedTable
+from chronofleet.storage.tables import KeyedTable
 from chronofleet.streaming.job import STORED_LOG, Feed, StreamJob
 from chronofleet.streaming.operators import stream_distinct, with_remembered
 from chronofleet.streaming.ordering import Ordered, Release
@@ -36,7 +37,7 @@ def stream_status_changes(
 ) -> DataFrame:
     """Append each real change of a device's status, once no report can still precede it."""
     folder = job_folder(spark, out, "stream_status_changes")
-    changes = BatchTable(folder / "changes", _CHANGES_SCHEMA)
+    changes = AppendedTable(folder / "changes", _CHANGES_SCHEMA)
     last_changes = KeyedTable(folder / "last_changes", _LAST_CHANGES_SCHEMA, ["deviceid"])
 
     def step(release: Release) -> None:

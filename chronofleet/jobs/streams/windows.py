@@ -17,9 +17,10 @@ from chronofleet.operators.skew import Spread, lookup_join
 from chronofleet.operators.windows import tumbling
 from chronofleet.plans.queries import PAIR_COLUMNS, action_side, report_side
 from chronofleet.sources.tables import read_actions, read_reports, stream_actions, stream_reports
+from chronofleet.storage.appended import AppendedTable
 from chronofleet.storage.folders import job_folder
 from chronofleet.storage.scratch import materialize
-from chronofleet.storage.tables import BatchTable, KeyedTable
+from chronofleet.storage.tables import KeyedTable
 from chronofleet.streaming.event_time import EventClock
 from chronofleet.streaming.job import STORED_LOG, Feed, StreamJob
 from chronofleet.streaming.joins import append_spread_join
@@ -64,7 +65,7 @@ def stream_user_sessions(
     fleet is thus never gathered in one row or task.
     """
     folder = job_folder(spark, out, "stream_user_sessions")
-    closed_sessions = BatchTable(folder / "sessions", _SESSIONS_SCHEMA)
+    closed_sessions = AppendedTable(folder / "sessions", _SESSIONS_SCHEMA)
     last_sessions = KeyedTable(folder / "last_sessions", _LAST_SESSIONS_SCHEMA, ["userid"])
     last_visits = KeyedTable(folder / "last_visits", _LAST_VISITS_SCHEMA, _VISIT)
 
@@ -128,7 +129,7 @@ def stream_window_top_devices(
 ) -> DataFrame:
     """Append the ranking of the busiest devices of each window when it closes."""
     folder = job_folder(spark, out, "stream_window_top_devices")
-    rankings = BatchTable(folder / "rankings", _RANKINGS_SCHEMA)
+    rankings = AppendedTable(folder / "rankings", _RANKINGS_SCHEMA)
     busiest_first = [F.desc("number_of_results"), F.asc("deviceid")]
 
     def count(actions: DataFrame) -> DataFrame:

@@ -14,9 +14,10 @@ from chronofleet.operators.sequences import MAX, MIN, SUM, fold_by
 from chronofleet.sources.messages import REJECTED, decode_messages, records_of
 from chronofleet.sources.records import ACTION, STATUS
 from chronofleet.sources.tables import BROKER_MESSAGES, timed
+from chronofleet.storage.appended import AppendedTable
 from chronofleet.storage.folders import job_folder
 from chronofleet.storage.scratch import materialize
-from chronofleet.storage.tables import BatchTable, KeyedTable, SnapshotTable
+from chronofleet.storage.tables import KeyedTable, SnapshotTable
 from chronofleet.streaming.job import STORED_LOG, Feed, StreamJob
 from chronofleet.streaming.operators import each_stored_batch, with_remembered
 
@@ -59,8 +60,8 @@ def live_late_drop_monitor(
     ``report``. The table ``window_increments`` holds what it added to each window's count.
     """
     folder = job_folder(spark, out, "live_late_drop_monitor")
-    report = BatchTable(folder / "report", _DROPS_SCHEMA)
-    increments = BatchTable(folder / "window_increments", _INCREMENTS_SCHEMA)
+    report = AppendedTable(folder / "report", _DROPS_SCHEMA)
+    increments = AppendedTable(folder / "window_increments", _INCREMENTS_SCHEMA)
     pacesetters = SnapshotTable(folder / "pacesetters", "rowtime timestamp, received_at timestamp")
 
     def step(actions: DataFrame, batch_id: int) -> None:

@@ -203,7 +203,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table is within ``spark.chronofleet.broadcastRows``; long rows count more."""
     lengths = [
-        F.octet_length(F.col(name).cast("string"))
+        F.octet_length(F.col(quoted(name)).cast("string"))
         for name, kind in rows.dtypes
         if re.search("string|binary|array|map", kind)
     ]

@@ -15,9 +15,10 @@ from chronofleet.operators.sequences import MIN, SUM, Sequences, fold_by
 from chronofleet.plans.live import LiveRun, Plan
 from chronofleet.plans.queries import latest_first, latest_first_key
 from chronofleet.sources.records import ACTION
+from chronofleet.storage.appended import AppendedTable
 from chronofleet.storage.folders import Location
 from chronofleet.storage.scratch import materialize
-from chronofleet.storage.tables import BatchTable, KeyedTable, SnapshotTable, empty_frame
+from chronofleet.storage.tables import KeyedTable, SnapshotTable, empty_frame
 from chronofleet.streaming.job import BatchHandler
 from chronofleet.streaming.operators import with_remembered
 from chronofleet.streaming.ordering import Ordered, Release
@@ -36,16 +37,20 @@ class Tracer:
     changes: Callable[[Release], DataFrame]
 
 
-@dataclass(frozen=True)
 class ChangeLog:
     """A change table that grows by micro-batch, and whoever wants to see each of them."""
 
-    location: Location
-    on_changes: BatchHandler | None = None
+    def __init__(self, location: Location, on_changes: BatchHandler | None = None):
+        self._location = location
+        self._on_changes = on_changes
+        self._table: AppendedTable | None = None
 
-    def table(self, result: StructType) -> BatchTable:
-        schema = StructType([*StructType.fromDDL(_CAUSE_SCHEMA), *result])
-        return BatchTable(self.location, schema, on_write=self.on_changes)
+    def table(self, result: StructType) -> AppendedTable:
+        """Always the same object, which thus knows the folders that it may clear away."""
+        if self._table is None:
+            schema = StructType([*StructType.fromDDL(_CAUSE_SCHEMA), *result])
+            self._table = AppendedTable(self._location, schema, on_write=self._on_changes)
+        return self._table
 
     def insert(self, rows: DataFrame, batch_id: int) -> None:
         """Append final rows that no single message has made."""
@@ -54,7 +59,7 @@ class ChangeLog:
         inserted = rows.withColumn("op", F.lit(INSERT))
         table.write(no_changes.unionByName(inserted, allowMissingColumns=True), batch_id)
 
-    def trace(self, run: LiveRun, tracer: Tracer) -> BatchTable:
+    def trace(self, run: LiveRun, tracer: Tracer) -> AppendedTable:
         """Append the changes that the actions make, in the order of their arrival."""
         table = self.table(tracer.result)
         ordered = Ordered(run.job, [run.stream(ACTION)], time="received_at", lenient=True)

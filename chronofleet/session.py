@@ -13,6 +13,8 @@ TASK_ROWS = "spark.chronofleet.taskRows"
 DEFAULT_TASK_ROWS = 100_000
 BROADCAST_ROWS = "spark.chronofleet.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
+MERGE_AFTER = "spark.chronofleet.mergeAfter"
+DEFAULT_MERGE_AFTER = 100
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -51,6 +53,11 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
 
 
+def merge_after(spark: SparkSession) -> int:
+    """After how many micro-batches an appended table merges its small ones; 0 for never."""
+    return int(spark.conf.get(MERGE_AFTER, str(DEFAULT_MERGE_AFTER)))
+
+
 @contextmanager
 def temporary_settings(
     spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str]

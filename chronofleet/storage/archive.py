@@ -54,7 +54,7 @@ class MessageArchive:
 
     def append(self, messages: DataFrame, batch_id: int) -> None:
         """Archive a micro-batch, unless an earlier try has. Its manifest comes from the source."""
-        if batch_id not in self._manifest.batch_ids():
+        if not self._manifest.has_batch(batch_id):
             self._parts.write(_with_day(messages), batch_id)
             self._manifest.write(_manifest_of(messages), batch_id)
 
@@ -115,10 +115,9 @@ class MessageArchive:
                 folders[_day_of(folder)] = [folder]
                 covered[_day_of(folder)] = verified[_batch_of(folder)]
         for folder in self._parts.location.matches("batch=*/arrival_day=*"):
-            if _batch_of(folder) in complete and _batch_of(folder) > covered.get(
-                _day_of(folder), -1
-            ):
-                folders[_day_of(folder)].append(folder)
+            part, day = _batch_of(folder), _day_of(folder)
+            if part in complete and part > covered.get(day, -1):
+                folders[day].append(folder)
         return folders
 
 

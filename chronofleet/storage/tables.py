@@ -75,6 +75,9 @@ class BatchTable:
         ids = (int(mark.split("/")[-2].removeprefix("batch=")) for mark in marks)
         return sorted(batch_id for batch_id in ids if before is None or batch_id < before)
 
+    def has_batch(self, batch_id: int) -> bool:
+        return (self.batch_folder(batch_id) / "_SUCCESS").exists()
+
     def next_batch_id(self) -> int:
         return max(self.batch_ids(), default=-1) + 1
 

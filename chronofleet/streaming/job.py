@@ -14,9 +14,10 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from chronofleet.session import temporary_settings
+from chronofleet.storage.appended import AppendedTable
 from chronofleet.storage.folders import Location, literal_glob
 from chronofleet.storage.scratch import scratch_scope
-from chronofleet.storage.tables import BatchTable, FolderTable, KeyedTable, Table
+from chronofleet.storage.tables import FolderTable, KeyedTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -172,9 +173,9 @@ class StreamJob:
         self._awaits_end = True
         return self.spark.readStream.text(self._end_marks.path)
 
-    def output(self, name: str, schema: StructType) -> BatchTable:
+    def output(self, name: str, schema: StructType) -> AppendedTable:
         """The job's table ``name``, to which micro-batches append their rows."""
-        return BatchTable(self.folder / name, schema, on_write=self._followers.get(name))
+        return AppendedTable(self.folder / name, schema, on_write=self._followers.get(name))
 
     def append(self, stream: DataFrame, name: str) -> Table:
         """Append each final row of a stream exactly once to the job's table ``name``."""

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from chronofleet.operators.ranking import top_n
 from chronofleet.operators.sequences import MAX, Fold, fold_by, running_totals
+from chronofleet.storage.appended import AppendedTable
 from chronofleet.storage.scratch import materialize
-from chronofleet.storage.tables import BatchTable, KeyedTable, SnapshotTable, empty_frame
+from chronofleet.storage.tables import KeyedTable, SnapshotTable, empty_frame
 from chronofleet.streaming.job import StreamJob
 from chronofleet.streaming.ordering import Ordered, Release
 
@@ -41,9 +42,9 @@ def stream_to_tables(
     stream: DataFrame,
     name: str,
     parts: Mapping[str, Callable[[DataFrame], DataFrame]],
-) -> dict[str, BatchTable]:
+) -> dict[str, AppendedTable]:
     """Compute a stream once, and append each of its ``parts`` to the table of that name."""
-    tables = {key: BatchTable(job.folder / key, part(stream).schema) for key, part in parts.items()}
+    tables = {key: job.output(key, part(stream).schema) for key, part in parts.items()}
 
     def step(rows: DataFrame, batch_id: int) -> None:
         for key, part in parts.items():
@@ -67,7 +68,7 @@ def stream_running_totals(
     keys: Sequence[str],
     finish: Callable[[DataFrame], DataFrame],
     **folds: Fold,
-) -> BatchTable:
+) -> AppendedTable:
     """``running_totals`` over ``rowtime``, remembering one row of totals per key.
 
     ``finish`` turns the rows with their totals into the rows to append.
@@ -99,7 +100,7 @@ def stream_matches(
     order: Sequence[str],
     length: int,
     match: Callable[[DataFrame], DataFrame],
-) -> BatchTable:
+) -> AppendedTable:
     """Append the matches of a pattern of ``length`` consecutive rows, as ``match`` finds them.
 
     Each key remembers one row less than a match takes. So a match can span micro-batches,
@@ -113,12 +114,8 @@ def stream_matches(
     job = ordered.job
     no_rows = empty_frame(job.spark, ordered.schema)
     output = job.output(name, match(no_rows).schema)
-    memory = KeyedTable(
-        job.folder / f"{name}_memory", last_rows(no_rows).schema, [
-            *keys,
-            "rownum",
-        ], lookup_keys=keys
-    )
+    schema = last_rows(no_rows).schema
+    memory = KeyedTable(job.folder / f"{name}_memory", schema, [*keys, "rownum"], lookup_keys=keys)
 
     def step(release: Release) -> None:
         rows = with_remembered(release.rows, memory, release.batch_id).select(*no_rows.columns)
@@ -145,13 +142,13 @@ def stream_top_n(
     return ranking
 
 
-def stream_distinct(job: StreamJob, stream: DataFrame, name: str) -> BatchTable:
+def stream_distinct(job: StreamJob, stream: DataFrame, name: str) -> AppendedTable:
     """Append each distinct row of a stream once, as soon as it is first seen.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregation combines
     them before the shuffle: a row is new if all its sightings bear one micro-batch's time.
     """
-    output = BatchTable(job.folder / name, stream.schema)
+    output = job.output(name, stream.schema)
     sightings = (
         stream.withColumn("_seen", F.current_timestamp())
         .groupBy(*stream.columns)
