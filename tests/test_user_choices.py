@@ -188,13 +188,8 @@ class TestReplayedChanges:
         )
 
     @pytest.mark.parametrize(
-        "name", [
-            "where_filter",
-            "having_filter",
-            "hopping_window",
-            "over_aggregation",
-            "window_join",
-        ]
+        "name",
+        ["where_filter", "having_filter", "hopping_window", "over_aggregation", "window_join"],
     )
     def test_they_leave_the_querys_result(self, changes, odd_dir, name):
         rows = changes[name].result().drop("message_id")
