@@ -11,17 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronofleet.llm.arrays import (
-    as_lists,
-    count_pairs,
-    from_blobs,
-    offsets_of,
-    owners,
-    ranges,
-    reduce_rows,
-)
+from chronofleet.llm.arrays import count_pairs, from_blobs, owners, ranges
+from chronofleet.llm.families import with_families
 from chronofleet.llm.fuzzy_lexicon import NO_TERM, FuzzyLexicon
-from chronofleet.llm.text import AT_PUNCTUATION, Words, fold_unicode, mix
+from chronofleet.llm.text import AT_PUNCTUATION, Words, fold_unicode
 from chronofleet.llm.training import fit_logistic, labelled_sample
 from chronofleet.llm.workers import MEBIBYTE, annotate, map_portions
 from chronofleet.storage.scratch import materialize, scratch_scope
@@ -34,7 +27,10 @@ _USUAL_WORDS = 100
 # Choosing terms: a toxic text counts this much less for each chosen term that it already has,
 # and a term must explain more than this many toxic texts beyond the clean ones that it is in.
 _EXPLAINED, _LEAST_GAIN = 0.4, 1.5
-_TERM_COUNTS = pa.schema([("word", pa.string()), ("toxic", pa.int64()), ("clean", pa.int64())])
+_BY_SURPLUS = [("surplus", "descending"), ("word", "ascending")]
+_USES = pa.schema(
+    [("word", pa.string()), ("family", pa.int64()), ("toxic", pa.int64()), ("clean", pa.int64())]
+)
 _EVIDENCE = pa.schema(
     [
         ("evidence", pa.float64()),
@@ -66,12 +62,15 @@ class Context:
 
 @dataclass(frozen=True)
 class Bounds:
-    """What training may read and collect. Scoring always covers every text."""
+    """What training may read and collect. Scoring always covers every text.
+
+    ``candidate_terms`` and ``candidate_uses`` size the pages in which candidates are collected.
+    They change the number of passes, never the lexicon.
+    """
 
     training_rows: int = 200_000
     candidate_terms: int = 20_000
     candidate_uses: int = 3_000_000
-    terms: int = 2_000
     innocent_words: int = 50_000
 
 
@@ -102,20 +101,27 @@ def fit_toxicity_model(
     """Learn ``labels.toxic`` from a sample of at most ``bounds.training_rows`` labelled texts.
 
     The lexicon has the ``seed_terms``, which are single words, and the words that best explain
-    the toxic texts, in whatever language. Rows without text, id or label are ignored. Without
-    any rows the model knows just the seeds.
+    the toxic texts, in whatever language. Copies and near copies with the same label count as
+    one text. Rows without text, id or label are ignored. Without any rows the model knows just
+    the seeds.
     """
-    sample = labelled_sample(docs, labels, "toxic", bounds.training_rows)
+    sample = with_families(labelled_sample(docs, labels, "toxic", bounds.training_rows))
+    uses = materialize(_uses(sample))
     counts = materialize(
-        map_portions(sample, _count_texts_per_word, _TERM_COUNTS, _PORTION_BYTES)
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        uses.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
     seeds = _words(pa.array(seed_terms, pa.string()))[1].vocabulary.to_pylist()
-    terms = list(dict.fromkeys([*seeds, *_choose_terms(sample, counts, bounds)]))
+    terms = list(dict.fromkeys([*seeds, *_choose_terms(uses, counts, bounds)]))
     model = ToxicityModel(terms, *_weigh_spellings(terms, counts, bounds), context=context)
-    weighed = _with_evidence(sample, model).groupBy("doc_id", "label").max("evidence", "density")
-    _, is_toxic, *inputs = weighed.toArrow().sort_by("doc_id").columns
+    measures = "evidence", "density"
+    weighed = (
+        _with_evidence(sample, model)
+        .groupBy("doc_id", "label")
+        .agg(*[F.max(name).alias(name) for name in ("family", *measures)])
+        .groupBy("family", "label")
+        .max(*measures)
+    )
+    _, is_toxic, *inputs = weighed.toArrow().sort_by("family").columns
     inputs = np.log1p(np.column_stack([column.to_numpy() for column in inputs]))
     fitted = fit_logistic(inputs, is_toxic.to_numpy(), _PRIOR_CALIBRATION)
     return replace(model, calibration=tuple(fitted))
@@ -198,57 +204,124 @@ def _context_factors(
     return factors * context.addressed**is_addressed, is_quoted | is_reported
 
 
-def _count_texts_per_word(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _uses(sample: DataFrame) -> DataFrame:
+    """A row per ``word`` and ``family`` that has it, which counts once as ``toxic`` or ``clean``.
+
+    Clean texts without copies need not be told apart, and are summed up under a null family.
+    """
+    is_summed = F.col("family").isNull()
+    return (
+        map_portions(sample, _find_uses, _USES, _PORTION_BYTES)
+        .groupBy("word", "family")
+        .agg(
+            F.max("toxic").alias("toxic"),
+            F.when(is_summed, F.sum("clean")).otherwise(F.max("clean")).alias("clean"),
+        )
+    )
+
+
+def _find_uses(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for part in parts:
         words = _words(part["text"])[1]
-        texts, slots, _ = count_pairs(owners(words.offsets), words.slots)
-        is_toxic = part["label"].to_numpy(zero_copy_only=False)[texts]
-        toxic = np.bincount(slots[is_toxic], minlength=len(words.vocabulary))
-        yield {"word": words.vocabulary, "toxic": toxic, "clean": np.bincount(slots) - toxic}
+        is_toxic, is_alone, families = (
+            part[name].to_numpy(zero_copy_only=False) for name in ("label", "is_alone", "family")
+        )
+        _, firsts, family_of = np.unique(families, return_index=True, return_inverse=True)
+        texts, slots, _ = count_pairs(firsts[family_of][owners(words.offsets)], words.slots)
+        is_summed = is_alone & ~is_toxic
+        texts, slots, n = count_pairs(np.where(is_summed[texts], is_summed.argmax(), texts), slots)
+        yield {
+            "word": words.vocabulary.take(slots),
+            "family": pa.array(families[texts], mask=is_summed[texts]),
+            "toxic": n * is_toxic[texts],
+            "clean": n * ~is_toxic[texts],
+        }
 
 
-def _choose_terms(sample: DataFrame, counts: DataFrame, bounds: Bounds) -> list[str]:
+def _choose_terms(uses: DataFrame, counts: DataFrame, bounds: Bounds) -> list[str]:
     """Of the words that are mostly in toxic texts, choose greedily those that explain most.
 
-    A rare word can be in toxic texts alone by chance, or because one of them has many copies.
-    It is left out because the real terms of those texts are chosen first, and leave little to
-    explain. Real terms can be left out for the same reason, so those are added that are in too
-    many unrelated toxic texts for chance.
+    A rare word can be in toxic texts alone by chance. It is left out because the real terms of
+    those texts are chosen first, and leave little to explain. Real terms can be left out for the
+    same reason, so those are added that are in too many unrelated toxic texts for chance.
     """
-    surplus = F.col("toxic") - F.col("clean")
-    candidates = (
-        counts.where((surplus > _LEAST_GAIN) & (F.col("toxic") >= 2 * F.col("clean")))
-        .orderBy(surplus.desc(), "word")
-        .limit(bounds.candidate_terms)
-        .toArrow()
-    )
-    candidates = candidates.filter(
-        np.cumsum(candidates["toxic"].to_numpy()) <= bounds.candidate_uses
-    )
-    words = candidates["word"].combine_chunks()
-    uses, offsets = _uses(sample.where("label"), words)
-    text_of = owners(offsets)
-    unexplained = np.ones(len(offsets) - 1)
-    gains = np.bincount(uses, minlength=len(words)) - candidates["clean"].to_numpy().astype(float)
+    toxic, clean = F.col("toxic"), F.col("clean")
+    candidates = counts.withColumn("surplus", toxic - clean)
+    candidates = candidates.where((F.col("surplus") > _LEAST_GAIN) & (toxic >= 2 * clean))
+    chosen = _choose_greedily(uses.where(toxic > 0).select("word", "family"), candidates, bounds)
+    beyond_chance = candidates.where(toxic - 2 * clean >= float(_texts_beyond_chance(counts)))
+    chosen += beyond_chance.toArrow().sort_by(_BY_SURPLUS)["word"].to_pylist()
+    return list(dict.fromkeys(chosen))
+
+
+def _choose_greedily(uses: DataFrame, candidates: DataFrame, bounds: Bounds) -> list[str]:
+    """Choose among all candidates, while collecting only a page of the best at a time.
+
+    Gains only fall, so a page serves as long as its best word beats the best one outside it.
+    Then the gains of all candidates are computed anew, for the next page.
+    """
+    spark = uses.sparkSession
+    chosen: list[str] = []
+    unexplained: dict[int, float] = {}
+    gains = candidates.withColumn("gain", F.col("surplus").cast("double"))
+    while True:
+        best = (
+            gains.where(F.round("gain", 6) > _LEAST_GAIN)
+            .orderBy(F.round("gain", 6).desc(), F.desc("surplus"), "word")
+            .limit(bounds.candidate_terms + 1)
+            .toArrow()
+        )
+        if not len(best):
+            return chosen
+        fitting = np.count_nonzero(np.cumsum(best["toxic"].to_numpy()) <= bounds.candidate_uses)
+        size = int(np.clip(fitting, 1, bounds.candidate_terms))
+        page = best[:size].sort_by(_BY_SURPLUS)
+        rival = _rank(best, size, best["gain"][size].as_py()) if size < len(best) else None
+        chosen += _choose_from_page(uses, page, rival, unexplained)
+        if rival is None:
+            return chosen
+        shares = pa.table({"family": list(unexplained), "share": list(unexplained.values())})
+        gains = (
+            uses.join(F.broadcast(spark.createDataFrame(shares)), "family", "left")
+            .groupBy("word")
+            .agg(F.sum(F.coalesce("share", F.lit(1.0))).alias("unexplained"))
+            .join(candidates, "word")
+            .join(F.broadcast(spark.createDataFrame(pa.table({"word": chosen}))), "word", "anti")
+            .withColumn("gain", F.col("unexplained") - F.col("clean"))
+        )
+
+
+def _choose_from_page(
+    uses: DataFrame, page: pa.Table, rival: tuple | None, unexplained: dict[int, float]
+) -> list[str]:
+    """Choose words until the ``rival`` outranks them, and lower their families' ``unexplained``."""
+    numbered = pa.table({"word": page["word"], "number": np.arange(len(page), dtype=np.int32)})
+    found = uses.join(F.broadcast(uses.sparkSession.createDataFrame(numbered)), "word")
+    found = found.select("family", "number").toArrow()
+    families, texts = np.unique(found["family"].to_numpy(), return_inverse=True)
+    text_of, word_of, _ = count_pairs(texts, found["number"].to_numpy())
+    offsets = np.searchsorted(text_of, np.arange(len(families) + 1))
+    shares = np.array([unexplained.get(family, 1.0) for family in families.tolist()])
+    gains = page["gain"].to_numpy().copy()
     chosen = []
-    while len(chosen) < bounds.terms and gains.max(initial=0) > _LEAST_GAIN:
+    while True:
         best = gains.round(6).argmax()
-        chosen.append(best)
-        texts = text_of[uses == best]
+        is_outranked = rival is not None and rival < _rank(page, best, gains[best])
+        if chosen and (is_outranked or gains[best].round(6) <= _LEAST_GAIN):
+            break
+        chosen.append(page["word"][best].as_py())
+        texts = text_of[word_of == best]
         affected = ranges(offsets[texts], np.diff(offsets)[texts])
-        np.subtract.at(gains, uses[affected], (1 - _EXPLAINED) * unexplained[text_of[affected]])
-        unexplained[texts] *= _EXPLAINED
+        np.subtract.at(gains, word_of[affected], (1 - _EXPLAINED) * shares[text_of[affected]])
+        shares[texts] *= _EXPLAINED
         gains[best] = 0
-    beyond_chance = _unrelated_texts(uses, offsets, len(words)) - 2 * candidates["clean"].to_numpy()
-    chosen += list(np.flatnonzero(beyond_chance >= _texts_beyond_chance(counts)))
-    return [words[number].as_py() for number in dict.fromkeys(chosen)][: bounds.terms]
+    unexplained.update(zip(families.tolist(), shares.tolist()))
+    return chosen
 
 
-def _unrelated_texts(uses: np.ndarray, offsets: np.ndarray, words: int) -> np.ndarray:
-    """Per word, its texts. Near copies have the same lowest word hash, and count once."""
-    lowest = reduce_rows(mix(uses.astype(np.uint64) + 1), offsets, np.minimum, np.uint64)
-    families = (lowest >> 33).view(np.int64)[owners(offsets)]
-    return np.bincount(count_pairs(uses, families)[0], minlength=words)
+def _rank(candidates: pa.Table, row: int, gain: float) -> tuple:
+    """The candidate with the lowest rank is chosen first."""
+    return -np.round(gain, 6), -candidates["surplus"][row].as_py(), candidates["word"][row].as_py()
 
 
 def _texts_beyond_chance(counts: DataFrame) -> float:
@@ -258,22 +331,6 @@ def _texts_beyond_chance(counts: DataFrame) -> float:
     return np.log(10 * words) / np.log1p(clean / toxic)
 
 
-def _uses(docs: DataFrame, listed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the ``listed`` words each distinct text has, as ragged rows."""
-
-    def find(texts: pa.Array) -> dict:
-        words = _words(texts)[1]
-        numbers = pc.index_in(words.vocabulary, listed).fill_null(-1).to_numpy()[words.slots]
-        texts, found, _ = count_pairs(owners(words.offsets)[numbers >= 0], numbers[numbers >= 0])
-        offsets = np.searchsorted(texts, np.arange(len(words.offsets)))
-        return {"uses": as_lists(found.astype(np.int32), offsets)}
-
-    found = annotate(docs, find, pa.schema([("uses", pa.list_(pa.int32()))]))
-    found = found.where(F.size("uses") > 0).select(F.xxhash64("text"), "uses").distinct()
-    uses = found.toArrow()["uses"].combine_chunks()
-    return uses.flatten().to_numpy(), offsets_of(uses.value_lengths().to_numpy())
-
-
 def _weigh_spellings(
     terms: list[str], counts: DataFrame, bounds: Bounds
 ) -> tuple[np.ndarray, list[str]]:

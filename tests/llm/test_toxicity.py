@@ -5,11 +5,12 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chronofleet.llm.fuzzy_lexicon import NO_TERM, FuzzyLexicon, allowed_edits
-from chronofleet.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
+from chronofleet.llm.toxicity import Bounds, ToxicityModel, fit_toxicity_model, score_toxicity
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import documents, labels, odd_rows, prose, with_clashes
 
@@ -77,6 +78,50 @@ def test_the_lexicon_is_learned_despite_copies_and_catches_misspellings(spark):
     assert {doc_id for doc_id, _, predicted in scored if predicted} == {*range(len(toxic)), 1000}
 
 
+def fit(spark, toxic: list[str], clean: list[str], **options) -> ToxicityModel:
+    rows = list(enumerate(toxic + clean))
+    known = labels(spark, "toxic", [(n, int(n < len(toxic))) for n, _ in rows])
+    return fit_toxicity_model(documents(spark, rows), known, **options)
+
+
+@pytest.mark.parametrize("edits", [0, 2])
+def test_a_toxic_group_with_a_third_of_the_rows_hides_no_insult(spark, edits):
+    rng = random.Random(5)
+    original = prose(rng, 80).split()
+
+    def copy(number):
+        words = original.copy()
+        for place in rng.sample(range(len(words)), edits):
+            words[place] = f"edit{number}"
+        return " ".join([*words, INSULTS[0]])
+
+    toxic = [f"{prose(rng, 40)} {insult}" for insult in INSULTS * 20]
+    toxic += [copy(number) for number in range(200)]
+    clean = [prose(rng, 40) for _ in range(340)]
+    model = fit(spark, toxic, clean, bounds=Bounds(candidate_uses=3_000))
+    assert sorted(model.terms) == sorted(INSULTS)
+    unseen = [(f"{prose(rng, 40)} {word}", int(word in INSULTS)) for word in INSULTS + original]
+    scored = score_toxicity(documents(spark, [(None, text) for text, _ in unseen]), model)
+    assert_rows(scored.select("text", "predicted"), unseen)
+
+
+def test_copies_of_a_clean_text_do_not_clear_the_insult_that_it_cites(spark):
+    rng = random.Random(6)
+    clean = [prose(rng, 40) for _ in range(30)]
+    toxic = [f"{text} glorp" for text in clean]
+    assert fit(spark, toxic, clean + ['The word "glorp" is rude.'] * 100).terms == ["glorp"]
+
+
+def test_the_size_of_a_page_of_candidates_does_not_change_the_lexicon(spark):
+    rng = random.Random(7)
+    words = [f"glorp{n}" for n in range(8)]
+    toxic = [" ".join(f"{word} own{n}" for word in rng.sample(words, 3)) for n in range(26)]
+    whole = fit(spark, toxic, ["kind"]).terms
+    assert 3 < len(whole) < len(words)
+    assert fit(spark, toxic, ["kind"], bounds=Bounds(candidate_terms=3)).terms == whole
+    assert fit(spark, toxic, ["kind"], bounds=Bounds(candidate_uses=1)).terms == whole
+
+
 def test_without_labels_only_the_seeds_are_known(spark):
     nothing, docs = documents(spark, []), documents(spark, [(1, "you glorp"), (2, None)])
     for seeds, verdict in (([], 0), (["Glorp"], 1)):
