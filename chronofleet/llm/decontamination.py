@@ -89,26 +89,34 @@ def remove_contamination(
 ) -> DataFrame:
     """``docs`` with the spans of ``find_contamination`` cut out of their texts.
 
-    A document goes if that leaves no word, or joins its remains into a new benchmark phrase.
+    Where the remains join into a new benchmark phrase, that is cut too, with one more pass over
+    just those documents, until none is left. A document goes only if that leaves it no word.
     ``updates`` gives new values for further columns of the cut documents, such as their length.
     Documents without hits, null texts included, stay as they are.
     """
     whole = docs.select(F.struct("*").alias("row"), "text", row_key().alias("row_key"))
     found = find_contamination(whole, benchmark, window).where(F.col("n_hit") > 0)
     cut = materialize(found.select("row", "row_key", _without_spans().alias("text")))
-    mended = (
-        find_contamination(cut, benchmark, window)
-        .where((F.col("n_hit") == 0) & (F.col("n_words") > 0))
-        .select(F.col("row").withField("text", F.col("text")).alias("row"))
-        .select("row.*")
-    )
-    return except_rows(docs, cut).union(mended.withColumns(updates or {}))
+    kept = except_rows(docs, cut)
+    while not cut.isEmpty():
+        found = find_contamination(cut, benchmark, window).where(F.col("n_words") > 0)
+        searched = materialize(found.select("row", "n_hit", _without_spans().alias("text")))
+        mended = (
+            searched.where(F.col("n_hit") == 0)
+            .select(F.col("row").withField("text", F.col("text")).alias("row"))
+            .select("row.*")
+        )
+        kept = kept.union(mended.withColumns(updates or {}))
+        cut = searched.where(F.col("n_hit") > 0)
+    return kept
 
 
 def _without_spans() -> Column:
+    """Offsets refer to the text as it was searched, with bytes that are not UTF-8 replaced."""
+    text = F.make_valid_utf8("text")
     starts = F.array_prepend("spans.end", 0)
-    ends = F.array_append("spans.start", F.length("text"))
-    kept = F.zip_with(starts, ends, lambda start, end: F.substring("text", start + 1, end - start))
+    ends = F.array_append("spans.start", F.length(text))
+    kept = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
     return F.array_join(kept, "")
 
 

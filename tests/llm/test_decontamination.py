@@ -100,6 +100,23 @@ def test_passages_are_cut_out_and_nothing_else_changes(spark):
     )
 
 
+def test_nested_passages_are_cut_until_only_clean_text_is_left(spark):
+    rows = [(n, f"Keep {'one ' * n}{'two three ' * n}this") for n in (0, 1, 2, 2, 4)]
+    docs = documents(spark, rows).withColumn("size", F.length("text"))
+    items = benchmark(spark, [(1, "one two three")])
+    cleaned = remove_contamination(docs, items, updates={"size": F.length("text")})
+    found = [(n, text.split(), size == len(text)) for n, text, size in rows_of(cleaned)]
+    assert sorted(found) == [(n, ["Keep", "this"], True) for n, _ in rows]
+
+
+def test_bytes_that_are_not_utf8_do_not_shift_the_cut(spark):
+    # The corrupted text is made up for the test.
+    text = F.lit(b"\xf0 " * 6 + b"keep leak").cast("string")
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), text.alias("text"))
+    cleaned = remove_contamination(docs, benchmark(spark, [(1, "leak")]))
+    assert_rows(cleaned, [(0, "\ufffd " * 6 + "keep ")])
+
+
 def test_empty_tables(spark):
     found = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
     assert rows_of(found.select("n_words", "n_hit", "spans", "item_ids")) == [(2, 0, [], [])]
