@@ -71,7 +71,6 @@ class Bounds:
     training_rows: int = 200_000
     candidate_terms: int = 20_000
     candidate_uses: int = 3_000_000
-    innocent_words: int = 50_000
 
 
 @dataclass(frozen=True)
@@ -112,7 +111,7 @@ def fit_toxicity_model(
     )
     seeds = _words(pa.array(seed_terms, pa.string()))[1].vocabulary.to_pylist()
     terms = list(dict.fromkeys([*seeds, *_choose_terms(uses, counts, bounds)]))
-    model = ToxicityModel(terms, *_weigh_spellings(terms, counts, bounds), context=context)
+    model = ToxicityModel(terms, *_weigh_spellings(terms, counts), context=context)
     measures = "evidence", "density"
     weighed = (
         _with_evidence(sample, model)
@@ -331,10 +330,8 @@ def _texts_beyond_chance(counts: DataFrame) -> float:
     return np.log(10 * words) / np.log1p(clean / toxic)
 
 
-def _weigh_spellings(
-    terms: list[str], counts: DataFrame, bounds: Bounds
-) -> tuple[np.ndarray, list[str]]:
-    """The weights of the terms at each number of edits, and the innocent words near them.
+def _weigh_spellings(terms: list[str], counts: DataFrame) -> tuple[np.ndarray, list[str]]:
+    """The weights of the terms at each number of edits, and all innocent words near them.
 
     A weight is the share of toxic texts among those with such a spelling. Spellings that were
     never seen start from the weight of the next closer ones. Innocent words count once each
@@ -347,7 +344,7 @@ def _weigh_spellings(
     )
     matched = materialize(matched.where(F.col("term") != NO_TERM))
     is_innocent = (F.col("edits") > 0) & (F.col("clean") >= F.col("toxic"))
-    innocent = matched.where(is_innocent).orderBy(F.desc("clean"), "word")
+    innocent = matched.where(is_innocent).select("word")
     tallies = matched.groupBy("term", "edits").agg(
         F.sum(F.when(is_innocent, 0).otherwise(F.col("toxic"))),
         F.sum(F.when(is_innocent, 1).otherwise(F.col("toxic") + F.col("clean"))),
@@ -358,5 +355,5 @@ def _weigh_spellings(
     weights = [np.ones(len(terms))]
     for count in range(3):
         weights.append((toxic[:, count] + 2 * weights[-1]) / (seen[:, count] + 2))
-    innocent_words = innocent.limit(bounds.innocent_words).toArrow()["word"].to_pylist()
+    innocent_words = sorted(innocent.toArrow()["word"].to_pylist())
     return np.column_stack(weights[1:]), innocent_words

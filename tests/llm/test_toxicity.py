@@ -2,6 +2,7 @@
 
 import random
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -122,6 +123,18 @@ def test_the_size_of_a_page_of_candidates_does_not_change_the_lexicon(spark):
     assert fit(spark, toxic, ["kind"], bounds=Bounds(candidate_uses=1)).terms == whole
 
 
+def test_every_look_alike_in_clean_texts_is_innocent(spark):
+    rng = random.Random(8)
+    # Made-up words: an insult followed by any two of 230 letters.
+    letters = [chr(0x4E00 + n) for n in range(230)]
+    alike = [f"snarfwit{one}{other}" for one, other in product(letters, repeat=2)]
+    clean = [" ".join(alike[n::50]) for n in range(50)]
+    model = fit(spark, [f"{prose(rng, 5)} snarfwit" for _ in range(10)], clean)
+    assert len(model.innocent_words) == len(alike)
+    scored = score_toxicity(documents(spark, list(enumerate(clean))), model)
+    assert_rows(scored.select("n_matches").distinct(), [(0,)])
+
+
 def test_without_labels_only_the_seeds_are_known(spark):
     nothing, docs = documents(spark, []), documents(spark, [(1, "you glorp"), (2, None)])
     for seeds, verdict in (([], 0), (["Glorp"], 1)):
