@@ -4,7 +4,8 @@ Very common terms say little about a document, and very rare ones are often nois
 the sorted set of the terms in between, so that edits to all others leave the hash as it is.
 Further hashes over random subsets of that lexicon survive edits to the terms that they lack
 (Kołcz, Chowdhury and Alspector, "Improved Robustness of Signature-Based Near-Replica Detection
-via Lexicon Randomization", 2004).
+via Lexicon Randomization", 2004). A large group of near copies makes all its own terms common,
+so texts with few terms in between use the common ones too, as a secondary lexicon.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from chronofleet.storage.scratch import materialize
 HALVINGS = (0, 1, 1, 2, 2, 2, *[halvings for halvings in range(3, 11) for _ in range(6)])
 # A thin subset is drawn from a pool that is this many halvings denser, not from all terms.
 _HALVINGS_FROM_POOL = 3
+# A text's common terms count if it has more than so many for each term in the band, and enough
+# in all that unrelated texts do not have just the same ones.
+_COMMON_PER_BAND_TERM, _LEAST_COMMON = 4, 8
 
 
 def _terms() -> Column:
@@ -33,24 +37,36 @@ def _terms() -> Column:
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = (3.0, 9.0)) -> DataFrame:
-    """The hashed ``term`` of all words whose inverse document frequency lies in the band.
+    """The hashed ``term`` of all words whose inverse document frequency lies in or below the band.
 
-    That frequency is the natural logarithm of all rows over the rows with the word. Null texts
-    count as rows without words, and repeated rows as often as they occur. The result is stored;
+    Those below it are marked ``is_common``. That frequency is the natural logarithm of all
+    distinct texts over those with the word; null counts as the empty text. The result is stored;
     keep it to fingerprint later documents alike.
     """
-    rows = docs.count()
-    most, least = (rows * math.exp(-bound) for bound in idf_band)
+    texts, count = _distinct_texts(docs)
+    most, least = (count * math.exp(-bound) for bound in idf_band)
     return materialize(
-        docs.select(F.explode_outer(_terms()).alias("word"))
+        texts.select(F.explode_outer(_terms()).alias("word"))
         .where(F.col("word") != "")
         .groupBy(F.xxhash64("word").alias("term"))
         .count()
-        .where(F.col("count").between(least, most))
-        .select("term")
+        .where(F.col("count") >= least)
+        .select("term", (F.col("count") > most).alias("is_common"))
     )
 
 
+def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each text once, and their number. If few have copies, only those are shuffled."""
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    counts = materialize(texts.groupBy("text_hash").count())
+    copied = counts.where(F.col("count") > 1).select("text_hash")
+    if copied.count() > broadcast_rows(docs.sparkSession):
+        return texts.distinct(), counts.count()
+    lone, copies = (texts.join(F.broadcast(copied), "text_hash", how) for how in ("anti", "semi"))
+    return lone.union(copies.distinct()), counts.count()
+
+
 def fingerprint_texts(
     docs: DataFrame,
     lexicon: DataFrame,
@@ -62,8 +78,9 @@ def fingerprint_texts(
 
     A fingerprint has a hash per entry of ``halvings``, separated by colons and left blank where
     the text has no term of that subset. The first covers the whole lexicon by default, and is
-    the key by which I-Match groups near copies. A text without any term of the lexicon has one
-    hash of itself instead, so that it matches only its copies. Null counts as the empty text.
+    the key by which I-Match groups near copies. Common terms count only for a text that has at
+    least eight, and more than four for each term in the band. A text without any term that counts
+    has one hash of itself instead, so that it matches only its copies. Null is the empty text.
 
     Rows with the same keys and text give one row; null keys are keys like any other. Further
     columns are ignored, and no rows give no rows. If the lexicon is short enough to broadcast and
@@ -91,9 +108,11 @@ def fingerprint_texts(
         .where(F.col("kept").isNotNull() | F.col("carried").isNotNull())
         .groupBy("text_hash", *names)
         .agg(
-            F.sort_array(F.collect_set("kept")).alias("pool_0"),
+            F.collect_set(F.when(~F.col("is_common"), F.col("kept"))).alias("in_band"),
+            F.collect_set(F.when(F.col("is_common"), F.col("kept"))).alias("common"),
             F.first("carried", ignorenulls=True).alias("carried"),
         )
+        .withColumn("pool_0", F.sort_array(_counted_terms()))
     )
     for level in range(max(halvings) - _HALVINGS_FROM_POOL):
         sets = sets.withColumn(f"pool_{level + 1}", _with_bits(f"pool_{level}", 1 << level, 0))
@@ -120,9 +139,17 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return F.try_divide(F.array_size(equal), F.array_size(F.array_compact(pairs)))
 
 
+def _counted_terms() -> Column:
+    common = F.size("common")
+    has_few = (common >= _LEAST_COMMON) & (common > _COMMON_PER_BAND_TERM * F.size("in_band"))
+    return F.when(has_few, F.concat("in_band", "common")).otherwise(F.col("in_band"))
+
+
 def _mark_kept(terms: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``kept``: the term if the lexicon has it. A large lexicon has its hot terms spread."""
-    marks = lexicon.select("term", F.col("term").alias("kept"))
+    if "is_common" not in lexicon.columns:
+        lexicon = lexicon.withColumn("is_common", F.lit(False))
+    marks = lexicon.select("term", F.col("term").alias("kept"), "is_common")
     if lexicon.count() <= broadcast_rows(terms.sparkSession):
         return terms.join(F.broadcast(marks), "term", "left")
     spread = Spread.measure(terms, marks, "term")

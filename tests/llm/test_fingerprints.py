@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 import regex
 from pyspark.sql import functions as F
 
@@ -32,12 +33,13 @@ def corpus() -> list[tuple]:
 def test_fingerprints_are_equal_just_where_the_terms_in_the_band_are(any_spark):
     rows = corpus()
     docs = with_clashes(documents(any_spark, rows))
-    frequencies = Counter(term for _, text in rows for term in terms(text))
-    band = {
-        t for t, count in frequencies.items() if BAND[0] <= math.log(len(rows) / count) <= BAND[1]
-    }
+    texts = {text or "" for _, text in rows}
+    frequencies = Counter(term for text in texts for term in terms(text))
+    idf = {term: math.log(len(texts) / count) for term, count in frequencies.items()}
+    band = {term for term in idf if BAND[0] <= idf[term] <= BAND[1]}
     lexicon = build_lexicon(docs, BAND)
-    assert lexicon.count() == len(band)
+    assert lexicon.where("NOT is_common").count() == len(band)
+    assert lexicon.where("is_common").count() == sum(value < BAND[0] for value in idf.values())
 
     prints = fingerprint_texts(docs, lexicon, carry=["text", "term"])
     assert not regex.search("Python|Pandas|InArrow", plan_of(prints))
@@ -58,6 +60,19 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
     assert same == both_empty == 1 and same > light > heavy > other >= empty == 0
 
 
+@pytest.mark.parametrize("ending", ["", " copy{}"])
+def test_near_copies_of_a_much_copied_text_are_alike(spark, ending):
+    rng = random.Random(10)
+    original = prose(rng, 100)
+    texts = [f"{original} first", f"{original} second", *[prose(rng, 100) for _ in range(100)]]
+    texts += [original + ending.format(n) for n in range(50)]
+    docs = documents(spark, list(enumerate(texts)))
+    prints = dict(rows_of(fingerprint_texts(docs, build_lexicon(docs))))
+    both = frame(spark, [(prints[0], prints[n]) for n in (1, 2)], a=pa.string(), b=pa.string())
+    (near,), (other,) = rows_of(both.select(likeness("a", "b")))
+    assert near > 0.5 and other < 0.1
+
+
 def test_likeness_counts_only_subsets_that_either_text_has(spark):
     assert_rows(spark.range(1).select(likeness(F.lit("A:B::C:"), F.lit("A:X:::D"))), [(0.25,)])
 
