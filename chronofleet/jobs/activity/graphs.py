@@ -45,5 +45,6 @@ def device_handover_rank(spark: SparkSession, data_dir: str, *, damping: float =
     ends = [F.col("from_deviceid").alias("src"), F.col("to_deviceid").alias("dst")]
     edges = materialize(moves.groupBy(*ends).agg(F.count("*").alias("weight")))
     arrivals = edges.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("handovers_in"))
-    ranked = page_rank(edges, damping).join(arrivals, "node", "left").fillna({"handovers_in": 0})
-    return ranked.withColumnRenamed("node", "deviceid")
+    # Both sides have a row per device, so neither should be broadcast.
+    ranked = page_rank(edges, damping).join(arrivals.hint("merge"), "node", "left")
+    return ranked.fillna({"handovers_in": 0}).withColumnRenamed("node", "deviceid")

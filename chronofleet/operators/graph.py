@@ -111,7 +111,8 @@ def _settled_scores(edges: DataFrame, damping: float, tolerance: float) -> DataF
     spread = Spread.measure(edges, outflow, "src")
 
     def per_edge(links: DataFrame, sources: DataFrame) -> DataFrame:
-        links, sources = spread.apply(links, sources)
+        # Every task reports the metrics of all chained steps, so needless tasks add up quickly.
+        links, sources = spread.apply(links, sources, many_to_one=True)
         return links.join(sources.hint("shuffle_hash"), spread.join_keys)
 
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")

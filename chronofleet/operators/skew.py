@@ -92,21 +92,27 @@ class Spread:
         """The columns on which to join the two sides that ``apply`` returns."""
         return [self.key] if self.grids is None else [self.key, _CELL]
 
-    def apply(self, left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Copy each row of a table or stream to its cells."""
+    def apply(
+        self, left: DataFrame, right: DataFrame, *, many_to_one: bool = False
+    ) -> tuple[DataFrame, DataFrame]:
+        """Copy each row of a table or stream to its cells.
+
+        A ``many_to_one`` join has one right row per key, and so no more pairs than left rows.
+        Its tasks are sized by their input, instead of one for each shuffle partition.
+        """
         if self.grids is None:
             return left, right
         height, width = (F.coalesce(name, F.lit(1)) for name in ("_height", "_width"))
         row, column = F.pmod(_salt(left), height), F.pmod(_salt(right), width)
         return (
-            self._to_cells(left, F.sequence(row * width, (row + 1) * width - 1)),
-            self._to_cells(right, F.sequence(column, height * width - 1, width)),
+            self._to_cells(left, F.sequence(row * width, (row + 1) * width - 1), many_to_one),
+            self._to_cells(right, F.sequence(column, height * width - 1, width), many_to_one),
         )
 
-    def _to_cells(self, rows: DataFrame, cells: Column) -> DataFrame:
+    def _to_cells(self, rows: DataFrame, cells: Column, many_to_one: bool) -> DataFrame:
         with_grid = rows.join(F.broadcast(self.grids), self.key, "left")
         in_cells = with_grid.select(*map(quoted, rows.columns), F.explode(cells).alias(_CELL))
-        if rows.isStreaming:
+        if rows.isStreaming or many_to_one:
             return in_cells
         # Adaptive execution sees only the input, and would merge small cells with many pairs.
         return in_cells.repartition(shuffle_partitions(rows.sparkSession), *self.join_keys)

@@ -21,6 +21,7 @@ from chronofleet.operators.patterns import match_runs, number_sessions
 from chronofleet.operators.ranking import mark_median, top_n
 from chronofleet.operators.sequences import MAX, SUM, Sequences, running_totals, trailing_sums
 from chronofleet.operators.skew import Spread, split_hot, spread_join
+from chronofleet.session import SHUFFLE_PARTITIONS, TASK_ROWS
 from tests.compare import STATEMENTS, assert_rows, rows_of, run_sql
 from tests.fleets import at
 
@@ -250,6 +251,27 @@ def test_page_rank_is_within_its_tolerance_of_the_exact_solution(any_spark):
     assert scores == pytest.approx(exact_page_rank(edges), rel=1e-3)
 
 
+def test_page_rank_with_a_hub_runs_only_as_many_tasks_as_the_graph_needs(spark):
+    session, context, partitions = spark.newSession(), spark.sparkContext, 100
+    session.conf.set(TASK_ROWS, "20")
+    session.conf.set(SHUFFLE_PARTITIONS, partitions)
+    edges = [(0, node, node) for node in range(1, 50)]
+    links = edge_frame(session, edges).coalesce(1)
+    assert Spread.measure(links, links.select("src").distinct(), "src").grids is not None
+
+    context.setLocalProperty("spark.jobGroup.id", "hub")
+    try:
+        ranked = page_rank(links)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert dict(rows_of(ranked)) == pytest.approx(exact_page_rank(edges), rel=1e-3)
+
+    tracker = context.statusTracker()
+    ran = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("hub")]
+    stages = [tracker.getStageInfo(stage) for job in ran for stage in job.stageIds]
+    assert 0 < sum(stage.numCompletedTasks for stage in stages if stage) < partitions
+
+
 def test_handover_ranks_of_the_fleet(spark, fleet_dir):
     edges = [row[:3] for row in rows_of(run_sql(STATEMENTS["device_handover_counts"], fleet_dir))]
     ranks = rows_of(jobs.device_handover_rank(spark, fleet_dir))
