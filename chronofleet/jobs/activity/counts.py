@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronofleet.functions.time import DAY, HOUR, MINUTE, floor_time, micros, plus
@@ -56,31 +56,40 @@ def daily_cumulative_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def action_rollup(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """A reporting table of actions and active devices per event name, at three time grains.
 
-    Each period also has a row over all names, marked by ``is_total``.
+    Each period also has a row over all names, marked by ``is_total``. A device counts where it
+    first appears in a period, which turns the exact distinct counts into sums. Sorting finds
+    those places, so no task keeps an entry for each device in each period.
     """
     finest = floor_time("rowtime", min(_GRAINS.values())).alias("start")
     cells = timed(read_actions(spark, data_dir)).groupBy(finest, "event_name", "deviceid").count()
-    groupings = [
-        F.struct(
+
+    def start_before(*keys: str) -> Column:
+        return F.lag("start").over(Window.partitionBy("deviceid", "day", *keys).orderBy("start"))
+
+    def grouping(grain: str, is_total: bool) -> Column:
+        period_start = floor_time("start", _GRAINS[grain])
+        seen = F.col("last_seen" if is_total else "last_seen_with_name")
+        is_new = F.col("deviceid").isNotNull() & (seen.isNull() | (seen < period_start))
+        return F.struct(
             F.lit(grain).alias("grain"),
-            floor_time("start", size).alias("period_start"),
+            period_start.alias("period_start"),
             F.lit(is_total).alias("is_total"),
             F.when(F.lit(not is_total), F.col("event_name")).alias("event_name"),
+            F.count_if(is_new).alias("devices"),
         )
-        for grain, size in _GRAINS.items()
-        for is_total in (False, True)
-    ]
-    # A device's day has at most one cell per window and name. With all of them in one task,
-    # the device is counted for all groupings without shuffling a copy for each.
-    periods = ["grain", "period_start", "is_total", "event_name"]
+
+    groupings = [grouping(grain, is_total) for grain in _GRAINS for is_total in (False, True)]
+    # However busy a device is, its day has at most one cell per window and name.
     rollup = (
         cells.withColumn("day", floor_time("start", max(_GRAINS.values())))
         .repartition("deviceid", "day")
-        .select("deviceid", "day", "count", F.inline(F.array(*groupings)))
-        .groupBy("deviceid", "day", *periods)
-        .agg(F.sum("count").alias("actions"))
-        .groupBy(*periods)
-        .agg(F.sum("actions").alias("actions"), F.count("deviceid").alias("devices"))
+        .withColumn("last_seen", start_before())
+        .withColumn("last_seen_with_name", start_before("event_name"))
+        .groupBy("start", "event_name")
+        .agg(F.sum("count").alias("actions"), F.array(*groupings).alias("groupings"))
+        .select("actions", F.inline("groupings"))
+        .groupBy("grain", "period_start", "is_total", "event_name")
+        .agg(F.sum("actions").alias("actions"), F.sum("devices").alias("devices"))
     )
     return replace_table(rollup, job_folder(spark, out, "action_rollup") / "rollup")
 
